@@ -11,9 +11,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgauge.sources import tables
+from shopgauge.sources.stored import StoredTable
 from shopgauge.sources.tables import SourceTable
 
 ALL_TABLES = [value for value in vars(tables).values() if isinstance(value, SourceTable)]
@@ -112,3 +114,23 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def stopped_while_writing(table_name: str) -> Iterator[None]:
+    """Make the block die in its next write to a table, with the files out but not yet committed."""
+    write = StoredTable._write
+
+    def interrupted(table, *arguments):
+        folder = Path(table.path)
+        committed = set(folder.glob("*/_SUCCESS"))
+        write(table, *arguments)
+        if folder.name == table_name:
+            for marker in set(folder.glob("*/_SUCCESS")) - committed:
+                marker.unlink()
+                raise InterruptedError("the job was stopped")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StoredTable, "_write", interrupted)
+        with pytest.raises(Exception, match="the job was stopped"):
+            yield
