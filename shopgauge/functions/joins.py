@@ -9,17 +9,24 @@ from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, in which a key may be very frequent, to a ``table`` with one row per key.
+    """Join ``rows``, in which a key may be very frequent, to a ``table`` with few rows per key.
 
     Null keys match each other, as they do in ``groupBy``, and the key columns appear once.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing above
-    relies on the join's partitioning. Joining rows back to their own aggregate with ``==`` breaks
-    both conditions. Null-safe equality hashes the keys differently from ``groupBy``, so this join
-    always gets shuffles of its own, or a broadcast when Spark measures ``table`` to be small.
+    relies on the join's partitioning. Joining rows back to their own aggregate on its keys breaks
+    both conditions. Joining on a hash of the keys, and comparing the keys afterwards, gives the join
+    shuffles of its own, or a broadcast when Spark measures ``table`` to be small. One integer is
+    also about three times as fast to match as null-safe keys.
     """
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if differing := [key for key in keys if row_types[key] != table_types[key]]:
+        raise TypeError(f"Keys must have the same type on both sides to hash alike: {differing}.")
+
     aliases = {key: f"_table_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    matches = [F.xxhash64(*aliases) == F.xxhash64(*aliases.values())]
+    for key, alias in aliases.items():
+        matches.append(F.expr(f"coalesce(`{key}` = `{alias}`, `{key}` <=> `{alias}`)"))
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 

@@ -22,7 +22,7 @@ FIRST_SLICE = "_first_slice"
 LAST_SLICE = "_last_slice"
 
 SLICES_PER_PARTITION = 16
-MIN_SLICE_ROWS = 500
+MIN_SLICE_ROWS = 10_000
 SAMPLES_PER_SLICE = 32
 # A key is hot once it would fill this many slices: half of an average shuffle partition.
 HOT_KEY_SLICES = 8
@@ -107,16 +107,20 @@ def slice_hot_keys(
 def _sample_hot_keys(
     rows: DataFrame, key: str, order: Sequence[str], overlap: int
 ) -> DataFrame | None:
-    """One row per hot key with its sorted cuts, or None if the input is too small to have any."""
-    total = rows.count()
+    """One row per hot key with its sorted cuts, or None if a first look at the keys finds none."""
+    glance = min(1.0, SAMPLES_PER_SLICE / MIN_SLICE_ROWS)
+    sizes = rows.select(key).sample(glance, seed=0).groupBy(key).count()
+    total, largest = sizes.agg(F.sum("count") / glance, F.max("count") / glance).first()
+    if total is None:
+        return None
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(partitions * SLICES_PER_PARTITION, total // MIN_SLICE_ROWS, MAX_SLICES)
-    if slices < HOT_KEY_SLICES:
+    slice_rows = max(total / min(partitions * SLICES_PER_PARTITION, MAX_SLICES), MIN_SLICE_ROWS)
+    if largest < HOT_KEY_SLICES * slice_rows:
         return None
 
     sample = (
         rows.select(key, *order)
-        .sample(min(1.0, slices * SAMPLES_PER_SLICE / total), seed=0)
+        .sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
         .repartition(key)
         .groupBy(key, F.struct(*order).alias("end"))
         .agg(F.count("*").alias("copies"))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from shopgauge.functions.joins import lookup
 from shopgauge.session import checkpointed
 
-# With no more states and measures than this, every matrix of the direct solution is at most 8 MB.
-DIRECT_SOLVE_STATES = 1_000
+# With no more rewards than this, every matrix of the direct solution is at most 32 MB.
+DIRECT_SOLVE_REWARDS = 2_000
 NEGLIGIBLE_GAIN = 1e-13
 
 
@@ -22,7 +22,7 @@ def state_id(*columns: str) -> Column:
 
 
 def expected_totals(
-    moves: DataFrame, rewards: DataFrame, *, direct_limit: int = DIRECT_SOLVE_STATES
+    moves: DataFrame, rewards: DataFrame, *, direct_limit: int = DIRECT_SOLVE_REWARDS
 ) -> DataFrame:
     """How much of each measure a walk collects, on average, from each state until it stops.
 
@@ -33,14 +33,12 @@ def expected_totals(
 
     A chain that is counted to be small is solved directly, a larger one by iterating in Spark.
     """
-    size = F.greatest(F.count_distinct("state"), F.count_distinct("measure"))
-    if rewards.agg(size).first()[0] <= direct_limit:
-        return _solve(moves, rewards)
-    return _iterate(moves, rewards)
+    gains = rewards.limit(direct_limit + 1).toArrow()
+    return _solve(moves, gains) if len(gains) <= direct_limit else _iterate(moves, rewards)
 
 
-def _solve(moves: DataFrame, rewards: DataFrame) -> DataFrame:
-    steps, gains = moves.toArrow(), rewards.toArrow()
+def _solve(moves: DataFrame, gains: pa.Table) -> DataFrame:
+    steps = moves.toArrow()
     states, measures = pc.unique(gains["state"]).sort(), pc.unique(gains["measure"]).sort()
 
     def matrix(cells: pa.Table, column: str, labels: pa.Array, value: str) -> np.ndarray:

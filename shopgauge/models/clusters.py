@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopgauge.functions.columns import days_between, log_size
 from shopgauge.operators.customers import buyer_histories
-from shopgauge.session import cached, concurrently, small_table
+from shopgauge.session import cached, checkpointed, concurrently, small_table
 from shopgauge.sources.stored import load, store
 
 MEASURES = ("recency_days", "order_count", "total_spend")
@@ -72,7 +72,8 @@ def fit_segmentation(buyers: DataFrame, k: int = 5, starts: int = 4) -> Segmenta
     grid = buyers.groupBy(*(F.floor(value / GRID_STEP) for value in point)).agg(
         F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("buyers")
     )
-    with cached(grid.select(array_to_vector("mean").alias("features"), "buyers")) as points:
+    points = checkpointed(grid.select(array_to_vector("mean").alias("features"), "buyers"))
+    with cached(points):
         few = points.take(k + 1)
         if len(few) <= k:
             centres = [row.features.tolist() for row in few] or [[0.0] * len(MEASURES)]

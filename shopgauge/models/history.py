@@ -17,6 +17,7 @@ RECENT_DAYS = 90
 # bounded quantities, so an account with a third of all orders is no outlier to a linear model.
 FEATURES = {
     "recency": "ln(1 + least(coalesce(recency_days, 365), 365))",
+    "lapse": f"least(coalesce(recency_days, 365), 365) / {RECENT_DAYS}",
     "loyalty": "orders / (orders + 3)",
     "recent_loyalty": "recent_orders / (recent_orders + 3)",
     "bulk_buying": "recent_orders / (recent_orders + 100)",

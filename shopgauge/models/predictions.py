@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopgauge.models.history import feature, snapshots
-from shopgauge.session import cached, small_table
+from shopgauge.session import cached, checkpointed, small_table
 from shopgauge.sources.stored import load, store
 
 Weights = Mapping[str, float]
@@ -75,7 +75,7 @@ FUTURE_SPEND = Target(
     family="poisson",
     horizon_days=90,
     training_days_back=(90, 135),
-    features=("loyalty", "recent_loyalty", "bulk_buying", "order_value", *_ACTIVITY),
+    features=("lapse", "recent_loyalty", "bulk_buying", "order_value", *_ACTIVITY),
     offset="ln(1 + recent_orders)",
 )
 
@@ -95,14 +95,23 @@ def train(
             array_to_vector(F.array(*map(feature, target.features))).alias("features"),
         )
     )
-    with cached(examples):
-        count, least, most = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
-        if least == most:
-            return _constant_model(target, count, most or 0.0)
-        model = GeneralizedLinearRegression(
-            family=target.family, offsetCol="offset", regParam=PRIOR_EXAMPLES / count, tol=1e-4
-        ).fit(examples)
-    return {INTERCEPT: model.intercept, **dict(zip(target.features, model.coefficients.tolist()))}
+    with cached(checkpointed(examples)) as examples:
+        return _fit(target, examples)
+
+
+def _fit(target: Target, examples: DataFrame) -> Weights:
+    count, least, most, unit = examples.selectExpr(
+        "count(*)", "min(label)", "max(label)", "exp(avg(ln(label)))"
+    ).first()
+    if least == most:
+        return _constant_model(target, count, most or 0.0)
+    # The solver's first guess suits outcomes near 1 and makes it diverge on amounts of money, so
+    # outcomes are measured in units of the typical positive one.
+    model = GeneralizedLinearRegression(
+        family=target.family, offsetCol="offset", regParam=PRIOR_EXAMPLES / count, tol=1e-3
+    ).fit(examples.withColumn("label", F.col("label") / unit))
+    slopes = dict(zip(target.features, model.coefficients.tolist()))
+    return {INTERCEPT: model.intercept + math.log(unit), **slopes}
 
 
 def _constant_model(target: Target, count: int, outcome: float) -> Weights:

@@ -176,28 +176,36 @@ def markov_attribution(events: DataFrame, purchase: str = PURCHASE) -> DataFrame
     is lost without a source are the walks that visit it and then succeed. Its visits divided by the
     visits per visiting walk count those walks, so one solution of the chain serves all sources.
     """
-    buys, sourced = F.col("event_type").eqNullSafe(purchase), F.col("traffic_source").isNotNull()
-    touches = timed_events(events, "traffic_source", "event_type").where(buys | sourced)
-    touches = touches.withColumn("buys", buys).drop("event_type")
-    purchases = touches.where("buys").agg(F.count_distinct("event_id")).scalar()
-
-    goes_on = F.col("next_traffic_source").isNotNull()
+    # A purchase without a source stays as a state of its own, from which the walk always succeeds.
+    touches = (
+        timed_events(events, "traffic_source", "event_type")
+        .withColumn("buys", F.col("event_type").eqNullSafe(purchase))
+        .where(F.col("buys") | present("traffic_source"))
+    )
     states, moves = observed_walk(
-        with_next(touches, "traffic_source", "buys").where(sourced),
+        with_next(touches, "traffic_source", "buys"),
         ["traffic_source"],
-        succeeds=F.col("buys") | (F.col("next_buys") & ~goes_on),
-        goes_on=goes_on,
+        succeeds=F.col("buys"),
+        goes_on=present("next_buys"),
     )
-    rewards = F.stack(F.lit(2), F.lit("success"), "success_share", "state", F.lit(1.0))
+    success = ratio("successes", "event_count")
+    rewards = F.stack(F.lit(2), F.lit("success"), success, "state", F.lit(1.0))
     totals = expected_totals(moves, states.select("state", rewards.alias("measure", "reward")))
     outlook = totals.groupBy("state").agg(
         F.sum(F.when(F.col("measure") == "success", F.col("total"))).alias("success"),
         F.sum(F.when(F.col("measure") == F.col("state"), F.col("total"))).alias("own_visits"),
     )
+
     lost = F.col("event_count") / F.col("own_visits") * F.greatest("success", F.lit(0.0))
-    losses = states.join(outlook, "state").select("traffic_source", lost.alias("lost"))
-    return losses.select(
-        "traffic_source",
-        ratio("lost", purchases).alias("removal_effect"),
-        (ratio("lost", losses.agg(F.sum("lost")).scalar()) * purchases).alias("attributed_purchases"),
+    all_sources = Window.partitionBy()
+    credit = ratio(lost, F.sum(lost).over(all_sources)) * F.col("purchases")
+    return (
+        states.join(outlook, "state")
+        .withColumn("purchases", F.sum("successes").over(all_sources))
+        .where(present("traffic_source"))
+        .select(
+            "traffic_source",
+            ratio(lost, "purchases").alias("removal_effect"),
+            credit.alias("attributed_purchases"),
+        )
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopgauge.functions.columns import present, sum_or_zero
+from shopgauge.functions.columns import present
 from shopgauge.functions.components import SINGLE_TASK_EDGES, connected_components
 from shopgauge.functions.joins import lookup
 from shopgauge.session import checkpointed
@@ -24,27 +24,43 @@ def stitch_user_identities(events: DataFrame, *, finish_at: int = SINGLE_TASK_ED
         .groupBy("visitor_id", "user_id")
         .agg(F.count_distinct(signed_out_event).alias("anonymous"))
     )
-    with_browser = sightings.where(present("visitor_id"))
-    browsers = with_browser.groupBy("visitor_id").agg(F.min("user_id").alias("owner"))
-    owned = lookup(with_browser, browsers.where(present("owner")), ["visitor_id"], "inner")
-
-    links = owned.select(F.col("user_id").alias("a"), F.col("owner").alias("b"))
-    components = connected_components(links, finish_at=finish_at)
+    known = sightings.where(present("user_id")).drop("anonymous")
+    browsers = checkpointed(
+        sightings.where(present("visitor_id"))
+        .groupBy("visitor_id")
+        .agg(
+            F.min("user_id").alias("owner"),
+            (F.count("user_id") > 1).alias("shared"),
+            F.sum("anonymous").alias("anonymous"),
+        )
+        .where(F.col("shared") | (present("owner") & (F.col("anonymous") > 0)))
+    )
+    links = lookup(known, browsers.where("shared"), ["visitor_id"], "inner")
+    linked = connected_components(
+        links.selectExpr("user_id AS a", "owner AS b"), finish_at=finish_at
+    ).withColumnRenamed("node", "user_id")
 
-    credited = with_browser.groupBy("visitor_id").agg(
-        F.min("user_id").alias("user_id"), F.sum("anonymous").alias("anonymous")
+    credits = browsers.groupBy(F.col("owner").alias("user_id")).agg(
+        F.sum("anonymous").alias("anonymous")
     )
-    members = (
-        sightings.unionByName(credited.where(F.col("anonymous") > 0))
-        .where(present("user_id"))
-        .groupBy("user_id")
-        .agg(F.sum("anonymous").alias("anonymous"))
-        .join(components.withColumnRenamed("node", "user_id"), "user_id", "left")
-        .withColumn("component", F.coalesce("component", "user_id"))
+    groups = (
+        linked.join(credits, "user_id", "left")
+        .groupBy("component")
+        .agg(
+            F.min("user_id").alias("least"),
+            F.count("*").alias("members"),
+            F.sum("anonymous").alias("pooled"),
+        )
     )
-    groups = members.groupBy("component").agg(
-        F.min("user_id").alias("group_id"),
-        F.count("*").alias("group_users"),
-        sum_or_zero("anonymous").alias("anonymous_events"),
+    return (
+        known.select("user_id")
+        .distinct()
+        .join(lookup(linked, groups, ["component"]), "user_id", "left")
+        .join(credits, "user_id", "left")
+        .select(
+            "user_id",
+            F.coalesce("least", "user_id").alias("group_id"),
+            F.coalesce("members", F.lit(1)).alias("group_users"),
+            F.coalesce("pooled", "anonymous", F.lit(0)).alias("anonymous_events"),
+        )
     )
-    return lookup(members, groups, ["component"]).drop("component", "anonymous")

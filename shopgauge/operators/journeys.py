@@ -84,7 +84,7 @@ def observed_walk(
 
     Each row of ``steps`` ends in success if ``succeeds``, else moves to the state of its
     ``next_<column>`` values if ``goes_on``, else ends in failure. Returns the states (``columns``,
-    ``state``, ``event_count``, ``success_share``) and the moves between them.
+    ``state``, ``event_count``, ``successes``) and the moves between them.
     """
     following = [f"next_{column}" for column in columns]
     ending = F.when(succeeds, "success").when(goes_on, None).otherwise("failure")
@@ -95,7 +95,7 @@ def observed_walk(
 
     states = counts.groupBy(*columns, "state").agg(
         F.sum("count").alias("event_count"),
-        sum_or_zero(F.when(F.col("ending") == "success", F.col("share"))).alias("success_share"),
+        sum_or_zero(F.when(F.col("ending") == "success", F.col("count"))).alias("successes"),
     )
     moves = counts.where(F.col("ending").isNull()).select(
         "state", state_id(*following).alias("next_state"), "share"
@@ -117,7 +117,10 @@ def journey_purchase_probability(
     stays = seconds_between("event_ts", "next_event_ts") <= gap.total_seconds()
     states, moves = observed_walk(steps, state, stays & (F.col("next_event_type") == purchase), stays)
 
-    measures = {"purchase_probability": F.col("success_share"), "expected_moves": F.lit(1.0)}
+    measures = {
+        "purchase_probability": ratio("successes", "event_count"),
+        "expected_moves": F.lit(1.0),
+    }
     rewards = states.withColumns(measures).unpivot("state", list(measures), "measure", "reward")
     totals = expected_totals(moves, rewards).groupBy("state").pivot("measure", list(measures))
     # The bounds hold exactly; they only remove the last bits of floating-point error.

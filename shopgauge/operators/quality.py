@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopgauge.functions import bitsets
 from shopgauge.functions.columns import present, sum_or_zero
 from shopgauge.operators.common import COMPLETED, PURCHASE, completed_orders
 
@@ -68,12 +69,9 @@ def _fact_failures(
 
 
 def _repeated_ids(rows: DataFrame, identifier: str) -> DataFrame:
-    """Rows minus distinct identifiers. Serial numbers are shuffled as one bit each, 64 to a row."""
-    bit = F.call_function(
-        "shiftleft", F.lit(1).cast("long"), F.pmod(identifier, F.lit(64)).cast("int")
-    )
-    words = rows.groupBy(F.shiftright(identifier, 6)).agg(
-        F.count("*").alias("rows"), F.bit_count(F.bit_or(bit)).alias("ids")
+    """Rows minus distinct identifiers."""
+    words = rows.groupBy(bitsets.word(identifier)).agg(
+        F.count("*").alias("rows"), F.bit_count(bitsets.bits(identifier)).alias("ids")
     )
     return words.agg(
         sum_or_zero("rows").alias("total_rows"),

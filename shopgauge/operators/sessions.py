@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopgauge.functions.columns import ratio, seconds_between
 from shopgauge.functions.ranks import positioned, value_at
-from shopgauge.functions.slices import slice_hot_keys
+from shopgauge.functions.slices import SLICE, slice_hot_keys
 from shopgauge.operators.common import EVENT_ORDER, PURCHASE, timed_events
 from shopgauge.session import checkpointed
 
@@ -45,7 +45,7 @@ def sessions(
         )
     )
     merged = merge_spans(spans, slices.partition, gap, entry, tiebreak=["event_id"])
-    return merge_spans(merged, ["user_id"], gap, entry, slices.partition[1:]) if slices.any_hot else merged
+    return merge_spans(merged, ["user_id"], gap, entry, [SLICE]) if slices.any_hot else merged
 
 
 def merge_spans(
@@ -63,11 +63,15 @@ def merge_spans(
     reached = F.max("session_end").over(along.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.col("_reached").isNull() | (F.col("session_start") > F.col("_reached") + F.lit(gap))
     so_far = along.rowsBetween(Window.unboundedPreceding, 0)
-    opener = F.last(F.when(opens, F.struct("session_start", *entry)), ignorenulls=True).over(so_far)
+
+    def at_opening(value: Column) -> Column:
+        return F.last(F.when(opens, value), ignorenulls=True).over(so_far)
+
+    # The struct keeps a null entry value from being skipped in favour of an earlier session's.
+    opening = {name: at_opening(F.struct(name))[name] for name in entry}
     return (
         spans.withColumn("_reached", reached)
-        .withColumn("_opener", opener)
-        .select(*keys, "_opener.*", "session_end", "event_count", "purchase_count")
+        .withColumns({"session_start": at_opening(F.col("session_start")), **opening})
         .groupBy(*keys, "session_start", *entry)
         .agg(
             F.max("session_end").alias("session_end"),

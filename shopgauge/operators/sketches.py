@@ -47,6 +47,7 @@ def approx_source_overlap(events: DataFrame, bits: int = SKETCH_BITS) -> DataFra
         .groupBy("traffic_source")
         .agg(F.theta_sketch_agg("user_id", bits).alias("sketch"))
         .withColumn("place", F.row_number().over(Window.orderBy("traffic_source")))
+        .repartition("traffic_source")
     )
     earlier = sources.select(
         "place", F.col("traffic_source").alias("source_a"), F.col("sketch").alias("a")

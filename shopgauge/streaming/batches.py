@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopgauge.functions import bitsets
 from shopgauge.functions.columns import or_zero, sum_or_zero
-from shopgauge.functions.joins import lookup
-from shopgauge.session import cached
+from shopgauge.functions.joins import lookup, matching
 from shopgauge.sources.stored import REMOVED, StoredTable
 
 # How far an event's own clock may lie behind, and ahead of, the collector's.
@@ -33,16 +33,9 @@ def start_batches(
 
     ``every`` is an interval such as "1 minute". Without it the query takes what is there and ends.
     """
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # State is committed only once the batch is read in full, even if every write is skipped.
-            batch.count()
-            apply_batch(batch, batch_id + 1)
-
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(on_batch)
+        stream.writeStream.foreachBatch(lambda batch, batch_id: apply_batch(batch, batch_id + 1))
         .outputMode(output_mode)
         .option("checkpointLocation", f"{output}/checkpoint")
         .trigger(**trigger)
@@ -61,20 +54,27 @@ def on_time(events: DataFrame) -> DataFrame:
     )
 
 
-def once_each(events: DataFrame, forget_after: str | None) -> DataFrame:
-    """Drop copies of events, remembering only their identifiers.
+def unseen_events(batch: DataFrame, output: str, version: int) -> DataFrame:
+    """Record the batch's event identifiers, and return its rows that no earlier batch had.
+
+    Copies within the batch are left to the caller, which can often drop them at no extra cost.
 
-    By default they are remembered for good, which is right for any order of arrival. A feed that
-    is known to deliver every row and copy within some time of its ``received_ts`` can name that
-    time, such as "45 days", as ``forget_after``; this bounds the state and discards older rows.
+    A copy may come any time after its original, so no watermark could expire the state of a
+    streaming ``dropDuplicates``: the executors would hold an entry for every event there ever was.
+    Here an event takes one bit in a stored table, of which a batch reads only its own range.
     """
-    if forget_after is None:
-        return events.dropDuplicates(["event_id"])
+    schema = "word bigint, members bigint, version bigint"
+    seen = StoredTable(batch.sparkSession, f"{output}/seen_events", schema, sort_by=["word"])
+    words = batch.groupBy(bitsets.word("event_id")).agg(bitsets.bits("event_id").alias("members"))
+    seen.append(words.withColumn("version", F.lit(version)), version)
+
+    own = seen.read(version).where(F.col("version") == version)
+    in_range = seen.read(version - 1).where(F.col("word") >= own.agg(F.min("word")).scalar())
+    earlier = matching(in_range, own, ["word"]).groupBy("word").agg(F.bit_or("members").alias("seen"))
     return (
-        events.withColumn("_received", F.col("received_ts").cast("timestamp"))
-        .withWatermark("_received", forget_after)
-        .dropDuplicates(["event_id", "_received"])
-        .drop("_received")
+        lookup(batch.select("*", bitsets.word("event_id")), earlier, ["word"])
+        .where(~bitsets.contains("seen", "event_id"))
+        .select(*batch.columns)
     )
 
 

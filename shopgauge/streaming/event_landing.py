@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopgauge.session import concurrently
 from shopgauge.sources.stored import StoredTable
 from shopgauge.sources.tables import EVENTS
-from shopgauge.streaming.batches import MAX_DELAY, once_each, start_batches
+from shopgauge.streaming.batches import MAX_DELAY, start_batches, unseen_events
 
 
 def table(spark: SparkSession, output: str, destination: str) -> StoredTable:
@@ -17,22 +17,21 @@ def table(spark: SparkSession, output: str, destination: str) -> StoredTable:
     return StoredTable(spark, f"{output}/{destination}", EVENTS.schema, compact_after=None)
 
 
-def start(
-    events: DataFrame, output: str, *, every: str | None = None, forget_after: str | None = None
-) -> StreamingQuery:
+def start(events: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
     """Append each event to ``late`` if it took over 72 hours to be received, else to ``main``."""
     spark = events.sparkSession
     main, late = table(spark, output, "main"), table(spark, output, "late")
     is_late = (F.col("event_ts") < F.col("received_ts") - F.lit(MAX_DELAY)).eqNullSafe(True)
 
     def apply_batch(batch: DataFrame, version: int) -> None:
+        new = unseen_events(batch, output, version)
         concurrently(
             spark,
-            lambda: main.append(batch.where(~is_late), version),
-            lambda: late.append(batch.where(is_late), version),
+            lambda: main.append(new.where(~is_late).distinct(), version),
+            lambda: late.append(new.where(is_late).distinct(), version),
         )
 
-    return start_batches(once_each(events, forget_after), output, apply_batch, every)
+    return start_batches(events, output, apply_batch, every)
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from shopgauge.functions.joins import lookup, matching
 from shopgauge.operators.common import PRODUCT_VIEW, timed_events
 from shopgauge.operators.funnels import PURCHASE_STEPS, PURCHASE_WINDOW, step_times
-from shopgauge.session import cached, concurrently
 from shopgauge.sources.stored import StoredTable
 from shopgauge.streaming.batches import start_batches
 
@@ -19,7 +18,9 @@ _TIMES = ("viewed_at", "carted_at", "checked_out_at", "purchased_at")
 _SCHEMA = ", ".join(
     ["user_id bigint", "steps_reached bigint", *(f"{name} timestamp_ntz" for name in _TIMES)]
 )
-_STEP_SCHEMA = "user_id bigint, event_ts timestamp_ntz, event_id bigint, event_type string"
+_STEP_SCHEMA = (
+    "user_id bigint, event_ts timestamp_ntz, event_id bigint, event_type string, version bigint"
+)
 
 
 def _table(spark: SparkSession, output: str) -> StoredTable:
@@ -35,18 +36,15 @@ def start(
     steps more than ``within`` after the start, are discarded: a regular's history does not grow.
     """
     spark = events.sparkSession
-    progress, steps = _table(spark, output), StoredTable(spark, f"{output}/steps", _STEP_SCHEMA)
+    progress = _table(spark, output)
+    steps = StoredTable(spark, f"{output}/steps", _STEP_SCHEMA, sort_by=["event_type"])
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        with cached(_still_relevant(batch, progress.read(version - 1), within)) as gained:
-            earlier = matching(steps.read(version - 1), gained, ["user_id"])
-            with cached(earlier.unionByName(gained)) as history:
-                reached = step_times(history, PURCHASE_STEPS, _TIMES, within)
-                concurrently(
-                    spark,
-                    lambda: steps.append(gained, version),
-                    lambda: progress.upsert(reached, version),
-                )
+        gained = _still_relevant(batch, progress.read(version - 1), within)
+        steps.append(gained.withColumn("version", F.lit(version)), version)
+        kept = steps.read(version)
+        history = matching(kept, kept.where(F.col("version") == version), ["user_id"])
+        progress.upsert(step_times(history, PURCHASE_STEPS, _TIMES, within), version)
 
     funnel_events = events.where(F.col("event_type").isin(*PURCHASE_STEPS))
     return start_batches(timed_events(funnel_events, "event_type"), output, apply_batch, every)

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopgauge.functions import bitsets
 from shopgauge.functions.columns import cell_start, time_cell
 from shopgauge.operators.common import PURCHASE, with_profile
 from shopgauge.sources.stored import StoredTable
-from shopgauge.streaming.batches import accumulate, on_time, once_each, start_batches
+from shopgauge.streaming.batches import accumulate, on_time, start_batches, unseen_events
 
 PERIOD = timedelta(hours=1)
 STEP = timedelta(minutes=15)
 
-_COUNTS = ("event_count", "purchase_count")
 _SCHEMA = "period_start timestamp_ntz, device string, event_count bigint, purchase_count bigint"
 
 
@@ -25,35 +25,32 @@ def _table(spark: SparkSession, output: str) -> StoredTable:
 
 
 def start(
-    events: DataFrame,
-    users: DataFrame,
-    output: str,
-    *,
-    every: str | None = None,
-    forget_after: str | None = None,
+    events: DataFrame, users: DataFrame, output: str, *, every: str | None = None
 ) -> StreamingQuery:
     """Add each believable event once to the overlapping periods it lies in.
 
-    Events are counted per user and quarter hour before they meet the profiles, and only the totals
-    per device are copied into the periods.
+    Events are counted per quarter hour first, and only those totals are copied into the periods.
+    Adaptive execution splits the join to the profiles where one user is hot.
     """
     table = _table(events.sparkSession, output)
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        per_user = batch.groupBy("user_id", "step").agg(
-            F.count("*").alias("event_count"), F.count_if("purchased").alias("purchase_count")
-        )
-        first_steps = F.sequence(F.col("step") - (PERIOD // STEP - 1), "step")
-        periods = (
-            with_profile(per_user, users, "device")
+        steps = (
+            with_profile(unseen_events(batch, output, version), users, "device")
+            .groupBy("step", "device", "purchased", bitsets.word("event_id"))
+            .agg(F.bit_count(bitsets.bits("event_id")).alias("events"))
             .groupBy("step", "device")
-            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
-            .withColumn("first_step", F.explode(first_steps))
-            .withColumn("period_start", cell_start("first_step", STEP))
+            .agg(
+                F.sum("events").alias("event_count"),
+                F.sum(F.when(F.col("purchased"), F.col("events"))).alias("purchase_count"),
+            )
         )
-        accumulate(table, periods, version)
+        first_steps = F.sequence(F.col("step") - (PERIOD // STEP - 1), "step")
+        periods = steps.withColumn("first_step", F.explode(first_steps))
+        accumulate(table, periods.withColumn("period_start", cell_start("first_step", STEP)), version)
 
-    counted = once_each(on_time(events), forget_after).select(
+    counted = on_time(events).select(
+        "event_id",
         "user_id",
         time_cell("event_ts", STEP).alias("step"),
         (F.col("event_type") == PURCHASE).alias("purchased"),

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopgauge.functions.columns import present
 from shopgauge.functions.joins import matching
 from shopgauge.operators.common import timed_events
 from shopgauge.operators.sessions import SESSION_GAP, merge_spans, sessions
 from shopgauge.sources.stored import REMOVED, StoredTable
-from shopgauge.streaming.batches import on_time, once_each, start_batches
+from shopgauge.streaming.batches import on_time, start_batches, unseen_events
 
 _KEY = ["user_id", "session_start"]
 _SCHEMA = (
@@ -27,12 +26,7 @@ def _table(spark: SparkSession, output: str) -> StoredTable:
 
 
 def start(
-    events: DataFrame,
-    output: str,
-    *,
-    gap: timedelta = SESSION_GAP,
-    every: str | None = None,
-    forget_after: str | None = None,
+    events: DataFrame, output: str, *, gap: timedelta = SESSION_GAP, every: str | None = None
 ) -> StreamingQuery:
     """Cut each batch into sessions and merge them with the same users' recent stored ones.
 
@@ -45,13 +39,13 @@ def start(
         reach = batch.agg(F.min("event_ts") - F.lit(gap)).scalar()
         recent = table.read(version - 1).where(F.col("session_end") >= reach)
         before = matching(recent, batch, ["user_id"])
-        after = merge_spans(before.unionByName(sessions(batch, gap)), ["user_id"], gap)
+        added = sessions(unseen_events(batch, output, version), gap)
+        after = merge_spans(before.unionByName(added), ["user_id"], gap)
         # A stored session whose start no longer opens one has been absorbed by an earlier session.
         changes = after.join(before.select(*_KEY), _KEY, "full")
         table.upsert(changes.withColumn(REMOVED, F.col("session_end").isNull()), version)
 
-    counted = once_each(on_time(events).where(present("user_id")), forget_after)
-    return start_batches(timed_events(counted, "event_type"), output, apply_batch, every)
+    return start_batches(timed_events(on_time(events), "event_type"), output, apply_batch, every)
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:

@@ -72,14 +72,14 @@ def test_sum_through_each_period(rows):
 )
 def test_a_third_of_the_rows_is_spread_over_small_slices(spark, hot_position, keep_copies):
     period, identifier = hot_position
-    rows = spark.range(300_000).selectExpr(
+    rows = spark.range(3_000_000).selectExpr(
         "if(id % 3 = 0, -1, id % 5000) AS key",
         f"if(id % 3 = 0, {period}, id % 365) AS period",
         f"if(id % 3 = 0, {identifier}, id) AS id",
     )
     assigned = slice_hot_keys(rows, "key", ORDER, keep_copies=keep_copies).assigned()
     sizes = assigned.groupBy("key", SLICE).count().collect()
-    assert max(row["count"] for row in sizes) < 300_000 / 50
+    assert max(row["count"] for row in sizes) < 3_000_000 / 50
     assert {row[SLICE] for row in sizes if row.key != -1} == {0}
 
 
