@@ -16,7 +16,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shopgauge", description=__doc__)
     commands = parser.add_subparsers(dest="plan", metavar="PLAN", required=True)
     for name, plan in all_plans().items():
-        command = commands.add_parser(name, help=plan.__doc__, description=plan.__doc__)
+        summary = plan.__doc__.replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=plan.__doc__)
         command.add_argument("source", help="folder that holds the source tables")
         command.add_argument("--master", help="Spark master, unless spark-submit names one")
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")

@@ -70,7 +70,7 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
 
 
 def time_cell(moment: Column | str, width: timedelta) -> Column:
-    """The number of the period of ``width`` (whole seconds) that a time lies in, from the year 1."""
+    """Which period of ``width`` (whole seconds), counted from the year 1, a time lies in."""
     seconds = (_column(moment) - wall_clock(datetime.min)).cast("long")
     return F.floor(seconds / width.total_seconds())
 

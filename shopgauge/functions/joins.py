@@ -15,8 +15,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing above
     relies on the join's partitioning. Joining rows back to their own aggregate on its keys breaks
-    both conditions. Joining on a hash of the keys, and comparing the keys afterwards, gives the join
-    shuffles of its own, or a broadcast when Spark measures ``table`` to be small. One integer is
+    both conditions. Joining on a hash of the keys, and comparing the keys afterwards, gives the
+    join shuffles of its own, or a broadcast when Spark measures a side to be small. One integer is
     also about three times as fast to match as null-safe keys.
     """
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)

@@ -59,7 +59,8 @@ class Slices:
         if not self.any_hot:
             return self.rows.withColumns(dict.fromkeys((SLICE, FIRST_SLICE, LAST_SLICE), F.lit(0)))
 
-        rows = lookup(self.rows, F.broadcast(self.cuts), [self.key], "inner" if hot_only else "left")
+        how = "inner" if hot_only else "left"
+        rows = lookup(self.rows, F.broadcast(self.cuts), [self.key], how)
         rows = rows.withColumns({"_position": F.struct(*self.order), FIRST_SLICE: F.lit(0)})
         position, found = F.col("_position"), F.col(FIRST_SLICE)
         # A binary search, one projection per step, since array lambdas are not compiled.

@@ -52,8 +52,8 @@ def _solve(moves: DataFrame, gains: pa.Table) -> DataFrame:
         matrix(gains, "measure", measures, "reward"),
     )
     row, column = np.indices(totals.shape).reshape(2, -1)
-    solution = {"state": states.take(row), "measure": measures.take(column), "total": totals.ravel()}
-    return moves.sparkSession.createDataFrame(pa.table(solution))
+    solution = [states.take(row), measures.take(column), totals.ravel()]
+    return moves.sparkSession.createDataFrame(pa.table(solution, ["state", "measure", "total"]))
 
 
 def _iterate(moves: DataFrame, rewards: DataFrame) -> DataFrame:

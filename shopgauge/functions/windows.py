@@ -2,7 +2,8 @@
 
 Each function shuffles the rows once. With ``ordered=True`` that one shuffle is by range, so the
 result comes out sorted by key and order without a second one. In ``order``, nulls come first and
-the last column identifies the row.
+the last column identifies the row. What is broadcast has one row per slice, and the number of
+slices is bounded whatever the size of the input.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopgauge.functions.columns import present
 from shopgauge.functions.joins import lookup
 from shopgauge.functions.slices import FIRST_SLICE, LAST_SLICE, SLICE, Slices, slice_hot_keys
 
@@ -118,7 +120,7 @@ def with_sum_through(
             .groupBy(key, SLICE, "_carried")
             .agg(F.max(F.struct(period, "total")).alias("_last"))
         )
-        in_last_period = F.col("_last").isNotNull() & F.col(period).eqNullSafe(F.col("_last")[period])
+        in_last_period = present("_last") & F.col(period).eqNullSafe(F.col("_last")[period])
         summed = lookup(summed, F.broadcast(carried), [key, SLICE]).withColumn(
             name, F.when(in_last_period, F.col("_last.total")).otherwise(_plus("_carried", name))
         )

@@ -49,7 +49,7 @@ def refresh_daily_metrics(
     """Take in the events received since the last run and before ``until`` (default: all of them).
 
     The first run builds every day, with ``refresh_action`` ``kept``. Later runs recompute only the
-    days that their events touch and mark them ``inserted`` or ``updated``. The rows and the position
+    days that their events touch and mark them ``inserted`` or ``updated``. Rows and position
     are one write, so a run that stops or repeats leaves the same table. Returns the table.
     """
     table = metrics_table(events.sparkSession, output)

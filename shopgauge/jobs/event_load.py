@@ -47,7 +47,8 @@ def load_event_lines(lines: DataFrame, events: DataFrame, output: str) -> DataFr
     )
     decoded = [name for name in table.schema.names if name != "received_ts"]
     marks = loaded.select("line_id", F.lit(True).alias("loaded"))
-    return parsed.join(marks, "line_id", "left").select("line_id", outcome.alias("outcome"), *decoded)
+    marked = parsed.join(marks, "line_id", "left")
+    return marked.select("line_id", outcome.alias("outcome"), *decoded)
 
 
 def _without_valid_text(lines: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ def order_table(spark: SparkSession, output: str) -> StoredTable:
 
 def initial_states(orders: DataFrame) -> DataFrame:
     """A snapshot of orders as rows of :func:`order_table`, older than every change."""
-    return orders.withColumns({**dict.fromkeys(_CHANGE_ORDER, F.lit(None)), "deleted": F.lit(False)})
+    never_changed = dict.fromkeys(_CHANGE_ORDER, F.lit(None))
+    return orders.withColumns({**never_changed, "deleted": F.lit(False)})
 
 
 def state_changes(changes: DataFrame, states: DataFrame) -> DataFrame:
@@ -42,9 +43,10 @@ def state_changes(changes: DataFrame, states: DataFrame) -> DataFrame:
         F.col("change_id").alias("last_change_id"),
         (F.col("change_type") == DELETE).alias("deleted"),
     )
-    before = matching(states, changes, ["order_id"]).select("order_id", F.struct("*").alias("before"))
+    before = matching(states, changes, ["order_id"]).selectExpr("order_id", "struct(*) AS before")
     newer = F.struct(*_CHANGE_ORDER) > F.struct(*(f"before.{name}" for name in _CHANGE_ORDER))
-    return last_rows(proposed, ["order_id"], _CHANGE_ORDER).join(before, "order_id", "left").where(newer)
+    latest = last_rows(proposed, ["order_id"], _CHANGE_ORDER)
+    return latest.join(before, "order_id", "left").where(newer)
 
 
 def merge_order_changes(changes: DataFrame, orders: DataFrame, output: str) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopgauge.session import concurrently
+from shopgauge.session import cached, concurrently
 from shopgauge.sources.stored import store
 
 REPORT_TOTALS_SQL = """
@@ -27,10 +28,15 @@ class Report(NamedTuple):
 
 
 def run_reports(
-    spark: SparkSession, reports: Sequence[Report], source: str, output: str
+    spark: SparkSession,
+    reports: Sequence[Report],
+    source: str,
+    output: str,
+    shared: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """Store each report at ``output/<its function's name>``, in place of the earlier result.
 
+    ``shared`` are aggregates that several reports contain; they are computed once for all of them.
     Returns one row per report with the ``row_count`` and ``control_total`` of what was stored.
     """
 
@@ -46,4 +52,7 @@ def run_reports(
         )
 
     runs = (partial(run, number, report) for number, report in enumerate(reports, 1))
-    return reduce(DataFrame.unionByName, concurrently(spark, *runs))
+    with ExitStack() as caches:
+        for aggregate in shared:
+            caches.enter_context(cached(aggregate))
+        return reduce(DataFrame.unionByName, concurrently(spark, *runs))

@@ -27,8 +27,8 @@ def upsert_user_export(lines: DataFrame, users: DataFrame, output: str) -> DataF
     """Apply each user's newest valid line to the stored table, which starts out as ``users``.
 
     Invalid lines are quarantined. An export that arrives after a newer one changes nothing, even in
-    a later run. Returns the resulting table with this run's ``outcome`` for each user: ``inserted``,
-    ``updated`` or ``unchanged``.
+    a later run. Returns the resulting table with this run's ``outcome`` for each user:
+    ``inserted``, ``updated`` or ``unchanged``.
     """
     spark = lines.sparkSession
     table = user_table(spark, output)

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopgauge.functions.columns import days_between, log_size
+from shopgauge.functions.columns import days_between, log_size, or_zero
 from shopgauge.operators.customers import buyer_histories
 from shopgauge.session import cached, checkpointed, concurrently, small_table
 from shopgauge.sources.stored import load, store
@@ -63,9 +63,10 @@ def fit_segmentation(buyers: DataFrame, k: int = 5, starts: int = 4) -> Segmenta
     The runs iterate over a fine grid of the buyers, whose size hardly grows with their number.
     """
     logs = [log_size(name) for name in MEASURES]
+    spreads = (F.when(F.min(log) < F.max(log), F.stddev_pop(log)) for log in logs)
     means, scales = buyers.agg(
-        F.array(*(F.coalesce(F.avg(log), F.lit(0.0)) for log in logs)),
-        F.array(*(F.when(F.min(log) < F.max(log), 1 / F.stddev_pop(log)).otherwise(0.0) for log in logs)),
+        F.array(*(or_zero(F.avg(log)) for log in logs)),
+        F.array(*(or_zero(1 / spread) for spread in spreads)),
     ).first()
 
     point = _standardised(means, scales)
@@ -74,17 +75,18 @@ def fit_segmentation(buyers: DataFrame, k: int = 5, starts: int = 4) -> Segmenta
     )
     points = checkpointed(grid.select(array_to_vector("mean").alias("features"), "buyers"))
     with cached(points):
-        few = points.take(k + 1)
-        if len(few) <= k:
-            centres = [row.features.tolist() for row in few] or [[0.0] * len(MEASURES)]
-        else:
-            runs = (
-                partial(KMeans(k=k, seed=seed, weightCol="buyers", tol=0.005, maxIter=100).fit, points)
-                for seed in range(starts)
-            )
-            best = min(concurrently(buyers.sparkSession, *runs), key=lambda m: m.summary.trainingCost)
-            centres = [centre.tolist() for centre in best.clusterCenters()]
-    return Segmentation(means, scales, sorted(centres))
+        return Segmentation(means, scales, sorted(_best_centres(points, k, starts)))
+
+
+def _best_centres(points: DataFrame, k: int, starts: int) -> list[list[float]]:
+    few = points.take(k + 1)
+    if len(few) <= k:
+        return [row.features.tolist() for row in few] or [[0.0] * len(MEASURES)]
+    k_means = KMeans(k=k, weightCol="buyers", tol=0.005, maxIter=100)
+    runs = (partial(k_means.fit, points, {k_means.seed: seed}) for seed in range(starts))
+    models = concurrently(points.sparkSession, *runs)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def _standardised(means: list[float], scales: list[float]) -> list[Column]:

@@ -17,7 +17,7 @@ TREND_DAYS = 28
 def gmv_forecast(
     orders: DataFrame, users: DataFrame, cutoff: date, horizon_days: int = 28
 ) -> DataFrame:
-    """``forecast_gmv`` beside ``actual_gmv`` for the days after ``cutoff``, per country seen by then.
+    """``forecast_gmv`` beside ``actual_gmv`` after ``cutoff``, per day and country seen by then.
 
     The forecast is the country's level times the weekday's factor times the recent trend. Most
     countries sell too little to show a pattern of their own, so the last two are learned from all

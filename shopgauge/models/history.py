@@ -22,7 +22,7 @@ FEATURES = {
     "recent_loyalty": "recent_orders / (recent_orders + 3)",
     "bulk_buying": "recent_orders / (recent_orders + 100)",
     "order_value": "ln(1 + greatest(try_divide(double(spend), orders), 0))",
-    "idleness": f"ln(1 + coalesce(idle_days, {RECENT_DAYS}))",
+    "idleness": f"ln(1 + coalesce(unseen_days, {RECENT_DAYS}))",
     "month_activity": "ln(1 + active_days_30)",
     "recent_activity": "ln(1 + active_days)",
     "cart_activity": "ln(1 + cart_days)",
@@ -36,43 +36,53 @@ def feature(name: str) -> Column:
     return F.expr(FEATURES[name]).cast("double")
 
 
+def known_on() -> Column:
+    """The first day on which an event could be used: a late one is unknown until it is received."""
+    return F.greatest("event_date", F.greatest("event_ts", "received_ts").cast("date"))
+
+
 def user_days(orders: DataFrame, events: DataFrame) -> DataFrame:
     """One row per known user and ``day`` on which they were active or completed an order."""
     visits = events.where(present("user_id", "event_date")).select(
         "user_id",
         F.col("event_date").alias("day"),
-        F.col("event_type").eqNullSafe(ADD_TO_CART).alias("carted"),
+        known_on().alias("visit_known_on"),
+        F.when(F.col("event_type") == ADD_TO_CART, known_on()).alias("cart_known_on"),
     )
     sales = completed_orders(orders).where(present("user_id", "order_date"))
-    sales = sales.select("user_id", F.col("order_date").alias("day"), "amount")
-    is_visit = F.col("carted").isNotNull()
+    sales = sales.select("user_id", F.col("order_date").alias("day"), "order_id", "amount")
     return (
         visits.unionByName(sales, allowMissingColumns=True)
         .groupBy("user_id", "day")
         .agg(
-            F.bool_or(is_visit).alias("active"),
-            F.bool_or("carted").alias("carted"),
-            F.count_if(~is_visit).alias("day_orders"),
+            F.min("visit_known_on").alias("visit_known_on"),
+            F.min("cart_known_on").alias("cart_known_on"),
+            F.count("order_id").alias("day_orders"),
             F.sum("amount").alias("day_spend"),
         )
     )
 
 
-def history_until(as_of: Column | str) -> list[Column]:
-    """Aggregates over :func:`user_days` that see nothing after the day ``as_of``."""
+def history_until(as_of: Column) -> list[Column]:
+    """Aggregates over :func:`user_days` that see nothing after the day ``as_of``.
+
+    Only ``idle_days``, which describes the user and is no feature, includes events received later.
+    """
     age = F.datediff(as_of, "day")
-    known, recent = age >= 0, age.between(0, RECENT_DAYS - 1)
-    orders, spend, active = F.col("day_orders"), F.col("day_spend"), F.col("active")
+    past, recent = age >= 0, age.between(0, RECENT_DAYS - 1)
+    orders, spend = F.col("day_orders"), F.col("day_spend")
+    seen = recent & (F.col("visit_known_on") <= as_of)
     return [
-        F.min(F.when(known & (orders > 0), age)).cast("long").alias("recency_days"),
-        sum_or_zero(F.when(known, orders)).alias("orders"),
-        sum_or_zero(F.when(known, spend)).alias("spend"),
+        F.min(F.when(past & (orders > 0), age)).cast("long").alias("recency_days"),
+        sum_or_zero(F.when(past, orders)).alias("orders"),
+        sum_or_zero(F.when(past, spend)).alias("spend"),
         sum_or_zero(F.when(recent, orders)).alias("recent_orders"),
         sum_or_zero(F.when(recent, spend)).alias("recent_spend"),
-        F.min(F.when(recent & active, age)).cast("long").alias("idle_days"),
-        F.count_if(recent & active).alias("active_days"),
-        F.count_if(age.between(0, 29) & active).alias("active_days_30"),
-        F.count_if(recent & F.col("carted")).alias("cart_days"),
+        F.min(F.when(recent & present("visit_known_on"), age)).cast("long").alias("idle_days"),
+        F.min(F.when(seen, age)).alias("unseen_days"),
+        F.count_if(seen).alias("active_days"),
+        F.count_if(seen & (age < 30)).alias("active_days_30"),
+        F.count_if(recent & (F.col("cart_known_on") <= as_of)).alias("cart_days"),
     ]
 
 
@@ -97,7 +107,7 @@ def snapshots(
         .withColumn("as_of", F.explode(F.lit(list(days))))
         .groupBy("user_id", "as_of")
         .agg(
-            *history_until("as_of"),
+            *history_until(F.col("as_of")),
             sum_or_zero(F.when(ahead, F.col("day_orders"))).alias("future_orders"),
             sum_or_zero(F.when(ahead, F.col("day_spend"))).alias("future_spend"),
         )

@@ -17,7 +17,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopgauge.models.history import feature, snapshots
+from shopgauge.models.history import feature, known_on, snapshots
 from shopgauge.session import cached, checkpointed, small_table
 from shopgauge.sources.stored import load, store
 
@@ -59,7 +59,7 @@ CHURN = Target(
 )
 FIRST_PURCHASE = Target(
     name="first_purchase",
-    population="active_days_30 > 0 AND orders = 0",
+    population="idle_days < 30 AND orders = 0",
     outcome="future_orders > 0",
     family="binomial",
     horizon_days=30,
@@ -86,8 +86,9 @@ def train(
     """Fit the target's model to what was known on the ``cutoff`` day."""
     days = [cutoff - timedelta(back) for back in target.training_days_back]
     known_orders = orders.where(F.col("order_date") <= cutoff)
+    known_events = events.where(known_on() <= cutoff)
     examples = (
-        snapshots(users, known_orders, events, days, target.horizon_days)
+        snapshots(users, known_orders, known_events, days, target.horizon_days)
         .where(target.population)
         .select(
             F.expr(target.outcome).cast("double").alias("label"),
@@ -136,9 +137,9 @@ def score(
     for name in sorted(weights.keys() - {INTERCEPT}):
         linear += feature(name) * weights[name]
     prediction = 1 / (1 + F.exp(-linear)) if target.family == "binomial" else F.exp(linear)
-    population = snapshots(users, orders, events, [as_of], target.horizon_days).where(target.population)
+    histories = snapshots(users, orders, events, [as_of], target.horizon_days)
     # Six decimals hide the noise that the order of floating-point sums leaves in the weights.
-    return population.withColumns(
+    return histories.where(target.population).withColumns(
         {"outcome": F.expr(target.outcome), "prediction": F.round(prediction, 6)}
     )
 

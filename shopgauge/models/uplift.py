@@ -7,7 +7,7 @@ so without evidence that users differ, everyone is given the test's average effe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopgauge.functions.columns import ratio
@@ -114,12 +114,13 @@ def uplift_check(scores: DataFrame) -> DataFrame:
     standard errors allow.
     """
 
-    def arm(member):
+    def arm(member: Column) -> tuple[Column, Column]:
         rate = F.avg(F.when(member, F.col("converted").cast("int")))
         return rate, ratio(rate * (1 - rate), F.count_if(member))
 
     is_treated = F.col("shown_variant") == F.col("variant")
-    (treated, treated_variance), (control, control_variance) = arm(is_treated), arm(F.col("is_control"))
+    treated, treated_variance = arm(is_treated)
+    control, control_variance = arm(F.col("is_control"))
     return (
         scores.where(is_treated | F.col("is_control"))
         .groupBy(*ARM, "above_average")

@@ -66,7 +66,7 @@ def last_touch_order_attribution(
 
     This as-of join runs over one row per user and day, which carries the day's last touch forward.
     """
-    sales = completed_orders(orders, completed).select("order_id", "user_id", "order_date", "amount")
+    sales = completed_orders(orders, completed).drop("status")
     touch = F.struct("event_date", "event_ts", "event_id", "traffic_source").alias("touch")
     touches = events.where(present("user_id", "event_date", "traffic_source")).select(
         "user_id", F.col("event_date").alias("order_date"), touch
@@ -74,9 +74,7 @@ def last_touch_order_attribution(
     order_days = sales.where(present("user_id", "order_date")).select(
         "user_id", "order_date", F.lit(True).alias("ordered")
     )
-    latest = F.last("touch", ignorenulls=True).over(
-        Window.partitionBy("user_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, 0)
-    )
+    latest = F.max("touch").over(Window.partitionBy("user_id").orderBy("order_date"))
     credited = (
         touches.unionByName(order_days, allowMissingColumns=True)
         .groupBy("user_id", "order_date")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shopgauge.functions.columns import (
     days_between,
     month_start,
+    or_zero,
     present,
     ratio,
     sum_or_zero,
@@ -70,7 +71,8 @@ def signup_cohort_retention(users: DataFrame, events: DataFrame, by: str = "devi
 
     Activity dated before an account's signup does not count.
     """
-    members = users.where(present("signup_date")).withColumn("cohort_week", week_start("signup_date"))
+    dated = users.where(present("signup_date"))
+    members = dated.withColumn("cohort_week", week_start("signup_date"))
     sizes = members.groupBy("cohort_week", by).agg(F.count("*").alias("cohort_size"))
     offset = (F.datediff("week", "cohort_week") / 7).cast("long")
     active = (
@@ -89,15 +91,19 @@ def signup_cohort_retention(users: DataFrame, events: DataFrame, by: str = "devi
     )
 
 
-def cohort_revenue(orders: DataFrame, completed: str = COMPLETED) -> DataFrame:
-    """Buyers and revenue of monthly first-purchase cohorts, month by month and cumulatively."""
-    buyer_months = (
+def _buyer_months(orders: DataFrame, completed: str) -> DataFrame:
+    return (
         completed_orders(orders, completed)
         .where(present("user_id", "order_date"))
         .groupBy("user_id", month_start("order_date").alias("month"))
-        .agg(F.sum("amount").alias("spend"))
-        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+        .agg(sum_or_zero("amount").alias("spend"))
     )
+
+
+def cohort_revenue(orders: DataFrame, completed: str = COMPLETED) -> DataFrame:
+    """Buyers and revenue of monthly first-purchase cohorts, month by month and cumulatively."""
+    first_month = F.min("month").over(Window.partitionBy("user_id"))
+    buyer_months = _buyer_months(orders, completed).withColumn("cohort_month", first_month)
     offset = F.months_between("month", "cohort_month").cast("long")
     cells = buyer_months.groupBy("cohort_month", offset.alias("month_offset")).agg(
         F.count("*").alias("buyers"), sum_or_zero("spend").alias("gmv")
@@ -114,6 +120,40 @@ def cohort_revenue(orders: DataFrame, completed: str = COMPLETED) -> DataFrame:
     )
 
 
+def monthly_revenue_bridge(orders: DataFrame, completed: str = COMPLETED) -> DataFrame:
+    """Explain each month's change in known buyers' GMV by who came, left, or spent more or less.
+
+    The five parts add up to ``gmv`` minus that of the calendar month before.
+    """
+    this_and_next = "stack(2, month, spend, NULL, add_months(month, 1), NULL, spend)"
+    now, before = F.col("now"), F.col("before")
+    is_first = F.row_number().over(Window.partitionBy("user_id").orderBy("month_start")) == 1
+    parts = {
+        "new_gmv": F.col("is_first"),
+        "resurrected_gmv": before.isNull() & ~F.col("is_first"),
+        "expansion_gmv": now > before,
+        "contraction_gmv": now < before,
+        "churned_gmv": now.isNull(),
+    }
+    change = or_zero(now) - or_zero(before)
+    months = (
+        _buyer_months(orders, completed)
+        .repartition("user_id")
+        .selectExpr("user_id", f"{this_and_next} AS (month_start, now, before)")
+        .groupBy("user_id", "month_start")
+        .agg(F.max(now).alias("now"), F.max(before).alias("before"))
+        .withColumn("is_first", is_first)
+        .groupBy("month_start")
+        .agg(
+            sum_or_zero(now).alias("gmv"),
+            *(sum_or_zero(F.when(test, change)).alias(part) for part, test in parts.items()),
+        )
+    )
+    # The last row is the month after the data ends, in which everyone would seem to have churned.
+    has_ended = F.lead("month_start").over(Window.orderBy("month_start")).isNull()
+    return months.withColumn("has_ended", has_ended).where(~F.col("has_ended")).drop("has_ended")
+
+
 def new_customers(orders: DataFrame, completed: str = COMPLETED) -> DataFrame:
     """Each day's buyers, split by whether it is the first day they bought on."""
     first_day = F.min("order_date").over(Window.partitionBy("user_id"))
@@ -128,14 +168,10 @@ def new_customers(orders: DataFrame, completed: str = COMPLETED) -> DataFrame:
     )
 
 
-def second_order_survival(orders: DataFrame, completed: str = COMPLETED) -> DataFrame:
-    """The Kaplan-Meier curve of the days from a buyer's first order day to their second.
-
-    Buyers who have not come back are censored at the last day of the data. Leaving them out, or
-    counting them as lost, would bias the curve against recent buyers.
-    """
+def _buyer_milestones(orders: DataFrame, completed: str) -> DataFrame:
+    """Each buyer's first, second and last day with a completed order."""
     number = F.row_number().over(Window.partitionBy("user_id").orderBy("order_date"))
-    buyers = (
+    return (
         buyer_days(orders, completed)
         .withColumn("number", number)
         .groupBy("user_id")
@@ -145,8 +181,44 @@ def second_order_survival(orders: DataFrame, completed: str = COMPLETED) -> Data
             F.max("order_date").alias("last_day"),
         )
     )
+
+
+def repeat_purchase_by_cohort(
+    orders: DataFrame, days: Sequence[int] = (30, 60, 90), completed: str = COMPLETED
+) -> DataFrame:
+    """The share of each month's new buyers who order on another day within so many ``days``.
+
+    Only buyers who have had that long count, so unlike the overall repeat rate this does not rise
+    merely because the history grows.
+    """
+    in_time = F.datediff("second_day", "first_day") <= F.col("within_days")
+    starts = (
+        _buyer_milestones(orders, completed)
+        .withColumn("within_days", F.explode(F.lit(list(days)).cast("array<long>")))
+        .groupBy("first_day", "within_days")
+        .agg(
+            F.count("*").alias("buyers"),
+            F.count_if(in_time).alias("repeats"),
+            F.max("last_day").alias("last_day"),
+        )
+    )
+    return (
+        starts.withColumn("last_day", F.max("last_day").over(Window.partitionBy("within_days")))
+        .where(F.datediff("last_day", "first_day") >= F.col("within_days"))
+        .groupBy(month_start("first_day").alias("cohort_month"), "within_days")
+        .agg(F.sum("buyers").alias("buyers"), F.sum("repeats").alias("repeat_buyers"))
+        .withColumn("repeat_rate", ratio("repeat_buyers", "buyers"))
+    )
+
+
+def second_order_survival(orders: DataFrame, completed: str = COMPLETED) -> DataFrame:
+    """The Kaplan-Meier curve of the days from a buyer's first order day to their second.
+
+    Buyers who have not come back are censored at the last day of the data. Leaving them out, or
+    counting them as lost, would bias the curve against recent buyers.
+    """
     # One row per waiting time or, for the others, per first day: small enough for a single window.
-    groups = buyers.groupBy(
+    groups = _buyer_milestones(orders, completed).groupBy(
         days_between("first_day", "second_day").alias("waited"),
         F.when(F.col("second_day").isNull(), F.col("first_day")).alias("waiting_since"),
     ).agg(
@@ -162,7 +234,8 @@ def second_order_survival(orders: DataFrame, completed: str = COMPLETED) -> Data
     )
     ending = F.col("repeat_buyers") + F.col("censored")
     at_risk = F.sum(ending).over(Window.orderBy(F.desc("duration_days")))
-    survival = F.product(1 - ratio("repeat_buyers", "at_risk")).over(Window.orderBy("duration_days"))
+    hazard = ratio("repeat_buyers", "at_risk")
+    survival = F.product(1 - hazard).over(Window.orderBy("duration_days"))
     return durations.select(
         "duration_days", at_risk.alias("at_risk"), "repeat_buyers", "censored"
     ).withColumn("survival", survival)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -113,7 +114,7 @@ def customer_lifecycle(
     churn_days: int = 90,
     completed: str = COMPLETED,
 ) -> DataFrame:
-    """Label buyers active, at risk or churned by the days since their last order up to ``as_of``."""
+    """Label buyers active, at risk or churned on ``as_of``, by the days since their last order."""
     recency = days_between("last_order_date", F.lit(as_of))
     segment = (
         F.when(recency <= active_days, "active")
@@ -153,6 +154,31 @@ def rfm_segments(orders: DataFrame, grades: int = 5, completed: str = COMPLETED)
     return buyers.withColumn("_tops", boundaries.scalar()).withColumns(scores).drop("_tops")
 
 
+def revenue_concentration(
+    orders: DataFrame, percents: Sequence[int] = (1, 5, 10, 20, 50), completed: str = COMPLETED
+) -> DataFrame:
+    """What the top ``percents`` of known buyers spend, and the ``least_spend`` that gets one in.
+
+    That amount is a threshold for :func:`high_value_users` that follows the data.
+    """
+    buyers = buyer_histories(orders, completed).withColumn("everyone", F.lit(True))
+    wanted = F.ceil(F.col("total") * F.col("top_percent") / 100)
+    above = F.col("total") - F.col("below") - F.col("ties")
+    taken = F.when(wanted > above, F.least(wanted - above, "ties"))
+    spend = F.col("total_spend")
+    return (
+        value_positions(buyers, "everyone", "total_spend")
+        .withColumn("top_percent", F.explode(F.lit(list(percents)).cast("array<long>")))
+        .groupBy("top_percent")
+        .agg(
+            F.sum(taken).alias("buyers"),
+            F.min(F.when(wanted > above, spend)).alias("least_spend"),
+            F.sum(taken * spend).alias("gmv"),
+            ratio(F.sum(taken * spend), F.sum(F.col("ties") * spend)).alias("gmv_share"),
+        )
+    )
+
+
 def user_summary(
     users: DataFrame, orders: DataFrame, events: DataFrame, completed: str = COMPLETED
 ) -> DataFrame:

@@ -37,7 +37,7 @@ def user_counts(
 
 def daily_active_users(events: DataFrame) -> DataFrame:
     """Signed-in users with any event, per day (DAU)."""
-    return events.groupBy("event_date").agg(F.count_distinct("user_id").alias("dau"))
+    return user_counts(events, ["event_date"]).selectExpr("event_date", "active_users AS dau")
 
 
 def daily_purchase_users(events: DataFrame, purchase: str = PURCHASE) -> DataFrame:
@@ -110,7 +110,8 @@ def rolling_active_users(events: DataFrame, week_days: int = 7, month_days: int
         (total_until(f"{name}_begun", 0) - total_until(f"{name}_ended", length)).alias(name)
         for name, length in windows.items()
     )
-    return daily.select("event_date", "dau", *trailing).withColumn("stickiness", ratio("dau", "mau"))
+    counts = daily.select("event_date", "dau", *trailing)
+    return counts.withColumn("stickiness", ratio("dau", "mau"))
 
 
 def weekly_growth_accounting(events: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopgauge.functions.columns import ratio, seconds_between, time_cell
 from shopgauge.functions.joins import lookup
-from shopgauge.functions.ranks import first_rows
+from shopgauge.functions.ranks import first_rows, value_at, value_positions
 from shopgauge.operators.common import (
     ADD_TO_CART,
     CHECKOUT,
@@ -53,8 +53,8 @@ def steps_reached(
         starts = first_rows(of_type(steps[0], *entry), ["user_id"], EVENT_ORDER)
     else:
         starts = of_type(steps[0]).groupBy("user_id").agg(F.min("event_ts").alias("event_ts"))
-    start = F.col("event_ts")
-    levels = [starts.select("user_id", *entry, start.alias("started_at"), start.alias("reached_at"))]
+    times = (F.col("event_ts").alias(name) for name in ("started_at", "reached_at"))
+    levels = [starts.select("user_id", *entry, *times)]
 
     counts = F.col("event_ts") > F.col("reached_at")
     if within is not None:
@@ -122,6 +122,30 @@ def funnel_by_segment(
     )
 
 
+def funnel_step_durations(
+    events: DataFrame,
+    steps: Sequence[str] = PURCHASE_STEPS,
+    within: timedelta | None = PURCHASE_WINDOW,
+) -> DataFrame:
+    """The exact times within which half, and nine in ten, of the users who take a step take it."""
+    previous = F.lag("reached_at").over(Window.partitionBy("user_id").orderBy("step"))
+    waits = (
+        steps_reached(events, steps, within)
+        .withColumn("seconds", seconds_between(previous, "reached_at"))
+        .where(F.col("step") > 1)
+    )
+    quantiles = (
+        value_at("seconds", F.col("total") * p / 100).cast("double").alias(f"p{p}_seconds")
+        for p in (50, 90)
+    )
+    event_type = F.element_at(F.lit(list(steps)), F.col("step"))
+    return (
+        value_positions(waits, "step", "seconds")
+        .groupBy(F.col("step").cast("long").alias("step"), event_type.alias("event_type"))
+        .agg(F.sum("ties").alias("users"), *quantiles)
+    )
+
+
 def time_to_conversion(events: DataFrame, start: str = SIGNUP, goal: str = PURCHASE) -> DataFrame:
     """Seconds from each user's first ``start`` event to the first ``goal`` after it, if any."""
     times = ("started_at", "converted_at")
@@ -167,7 +191,7 @@ def viewer_eventual_conversion(
 
 
 def purchase_spans(purchases: DataFrame, within: timedelta) -> DataFrame:
-    """Each user's ``first_purchase`` and ``last_purchase`` per period (``cell``) as long as ``within``.
+    """Each user's ``first_purchase`` and ``last_purchase`` per ``cell`` of length ``within``.
 
     That is all :func:`with_purchase_after` needs, and it is bounded by the calendar per user.
     """
@@ -181,18 +205,13 @@ def with_purchase_after(
 ) -> DataFrame:
     """Add ``converted``: whether the user purchases after ``moment`` and at most ``within`` later.
 
-    ``inclusive`` also counts a purchase at the moment itself. ``spans`` is one or a union of several
-    results of :func:`purchase_spans`. Such a purchase exists exactly if the last one of the moment's
-    own period or the first one of the next is one, which replaces a range join by a one-to-one join.
+    ``inclusive`` also counts a purchase at the moment itself. ``spans`` is a result of
+    :func:`purchase_spans`, or a union of several. If any purchase qualifies, then so does the last
+    of the moment's own cell or the first of the next, so a one-to-one join replaces a range join.
     """
-    own = F.struct("cell", "last_purchase", F.lit(None).cast("timestamp_ntz").alias("next_purchase"))
-    preceding = F.struct(
-        (F.col("cell") - 1).alias("cell"),
-        F.lit(None).cast("timestamp_ntz").alias("last_purchase"),
-        F.col("first_purchase").alias("next_purchase"),
-    )
+    own_and_preceding = "stack(2, cell, last_purchase, NULL, cell - 1, NULL, first_purchase)"
     candidates = (
-        spans.select("user_id", F.inline(F.array(own, preceding)))
+        spans.selectExpr("user_id", f"{own_and_preceding} AS (cell, last_purchase, next_purchase)")
         .groupBy("user_id", "cell")
         .agg(F.max("last_purchase").alias("_last"), F.min("next_purchase").alias("_next"))
     )

@@ -115,7 +115,8 @@ def journey_purchase_probability(
     steps = with_next(timed_events(events, *state), *state, "event_ts")
     steps = steps.where(~F.col("event_type").eqNullSafe(purchase))
     stays = seconds_between("event_ts", "next_event_ts") <= gap.total_seconds()
-    states, moves = observed_walk(steps, state, stays & (F.col("next_event_type") == purchase), stays)
+    buys = stays & (F.col("next_event_type") == purchase)
+    states, moves = observed_walk(steps, state, succeeds=buys, goes_on=stays)
 
     measures = {
         "purchase_probability": ratio("successes", "event_count"),

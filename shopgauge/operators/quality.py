@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopgauge.functions import bitsets
-from shopgauge.functions.columns import present, sum_or_zero
+from shopgauge.functions.columns import or_zero, present, ratio, sum_or_zero
 from shopgauge.operators.common import COMPLETED, PURCHASE, completed_orders
+from shopgauge.operators.engagement import user_counts
+from shopgauge.operators.revenue import daily_gmv
 
 
 def source_checks(users: DataFrame, orders: DataFrame, events: DataFrame) -> DataFrame:
@@ -109,3 +111,30 @@ def purchase_order_reconciliation(
         .where(F.col("purchase_events") != F.col("completed_orders"))
         .withColumn("finding", finding)
     )
+
+
+def daily_metric_anomalies(
+    events: DataFrame, orders: DataFrame, factor: float = 2.0, weeks: int = 8
+) -> DataFrame:
+    """Days on which a metric is more than ``factor`` times above or below what is ``usual``.
+
+    Usual is the median of the same weekday over the ``weeks`` before, at least half of which must
+    have data. Outages of tracking or of order booking show up here as days near 0.
+    """
+    metrics = ("active_users", "purchase_users", "order_count", "gmv")
+    activity = user_counts(events, ["event_date"]).withColumnRenamed("event_date", "day")
+    values = (
+        activity.join(daily_gmv(orders).withColumnRenamed("order_date", "day"), "day", "full")
+        .where(present("day"))
+        .withColumns({name: or_zero(name).cast("double") for name in metrics})
+        .unpivot("day", metrics, "metric", "value")
+    )
+    day_number = F.unix_date("day")
+    same_weekdays = Window.partitionBy("metric", F.pmod(day_number, F.lit(7))).orderBy(day_number)
+    before = same_weekdays.rangeBetween(-7 * weeks, -7)
+    usual = F.when(F.count("*").over(before) >= weeks / 2, F.percentile("value", 0.5).over(before))
+    return (
+        values.withColumn("usual", usual)
+        .withColumn("times_usual", ratio("value", "usual"))
+        .where(~F.col("times_usual").between(1 / factor, factor))
+    )

@@ -101,7 +101,9 @@ def avg_order_by_device(users: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def device_performance(orders: DataFrame, users: DataFrame, completed: str = COMPLETED) -> DataFrame:
+def device_performance(
+    orders: DataFrame, users: DataFrame, completed: str = COMPLETED
+) -> DataFrame:
     """Completed orders, GMV and AOV per device. Buyers without a profile fall under null."""
     return (
         with_profile(buyer_totals(completed_orders(orders, completed)), users, "device")
@@ -131,8 +133,10 @@ def country_gmv(
     )
 
 
-def gmv_change_drivers(orders: DataFrame, users: DataFrame, completed: str = COMPLETED) -> DataFrame:
-    """Split each country's week-on-week GMV factor into an order volume and an order size factor."""
+def gmv_change_drivers(
+    orders: DataFrame, users: DataFrame, completed: str = COMPLETED
+) -> DataFrame:
+    """Split each country's week-on-week GMV factor into order volume and order size."""
     dated = orders.withColumn("week_start", week_start("order_date"))
     weeks = Window.partitionBy("country").orderBy("week_start")
     follows_on = F.datediff("week_start", F.lag("week_start").over(weeks)) == 7
@@ -163,9 +167,12 @@ def segment_metrics_cube(
     activity = events.where(present("event_date")).select(
         "user_id", month_start("event_date").alias("month_start"), F.lit(True).alias("active")
     )
-    sales = completed_orders(orders, completed).where(present("order_date"))
-    sales = sales.select(
-        "user_id", month_start("order_date").alias("month_start"), "amount", F.lit(True).alias("buying")
+    dated_sales = completed_orders(orders, completed).where(present("order_date"))
+    sales = dated_sales.select(
+        "user_id",
+        month_start("order_date").alias("month_start"),
+        F.lit(True).alias("buying"),
+        "amount",
     )
     user_months = (
         activity.unionByName(sales, allowMissingColumns=True)

@@ -71,7 +71,7 @@ def first_purchase_event(events: DataFrame, purchase: str = PURCHASE) -> DataFra
 
 
 def event_gaps(events: DataFrame, *, ordered: bool = False) -> DataFrame:
-    """For each event row, copies included, the date of the user's previous one and the days since."""
+    """For each event row, copies included, the user's previous event date and the days since."""
     rows = events.select("user_id", "event_id", "event_type", "event_date")
     lags = {"last_event_date": ("event_date", 1)}
     return with_lags(

@@ -95,7 +95,8 @@ def approx_heavy_users(events: DataFrame, one_in: int = 1000) -> DataFrame:
     Counts are combined within each task before the shuffle. That is as cheap as a frequent-items
     sketch followed by the pass that would verify it, so ``approx_rows`` is in fact exact.
     """
-    counts = events.where(present("user_id")).groupBy("user_id").agg(F.count("*").alias("approx_rows"))
+    signed_in = events.where(present("user_id"))
+    counts = signed_in.groupBy("user_id").agg(F.count("*").alias("approx_rows"))
     return counts.withColumn("total_rows", counts.agg(F.sum("approx_rows")).scalar()).where(
         F.col("approx_rows") * one_in >= F.col("total_rows")
     )

@@ -1,5 +1,6 @@
 WITH RECURSIVE reached (step, user_id, entry_source, started_at, reached_at) AS (
-    SELECT 1, user_id, first(traffic_source ORDER BY event_ts, event_id), min(event_ts), min(event_ts)
+    SELECT 1, user_id, first(traffic_source ORDER BY event_ts, event_id),
+           min(event_ts), min(event_ts)
     FROM shop_events
     WHERE event_type = 'view_product' AND user_id IS NOT NULL AND event_ts IS NOT NULL
     GROUP BY user_id

@@ -1,6 +1,7 @@
 WITH sales AS (FROM shop_orders WHERE status = 'completed'),
 calendar AS (
-    SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS order_date
+    SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE
+               AS order_date
     FROM sales
 ),
 daily AS (

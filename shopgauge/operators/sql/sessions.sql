@@ -7,6 +7,7 @@ numbered AS (
     SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY event_ts) AS visit
     FROM pauses
 )
-SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS event_count
+SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_end,
+       count(*) AS event_count
 FROM numbered
 GROUP BY user_id, visit

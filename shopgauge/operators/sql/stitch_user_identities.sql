@@ -7,12 +7,15 @@ linked (user_id, other) AS (
     SELECT linked.user_id, far.user_id
     FROM linked JOIN seen near ON near.user_id = other JOIN seen far USING (visitor_id)
 ),
-members AS (SELECT user_id, min(other) AS group_id, count(*) AS group_users FROM linked GROUP BY ALL),
+members AS (
+    SELECT user_id, min(other) AS group_id, count(*) AS group_users FROM linked GROUP BY ALL
+),
 credited AS (
     SELECT group_id, count(DISTINCT event_id) AS anonymous_events
     FROM members
     JOIN seen USING (user_id)
-    LEFT JOIN (SELECT visitor_id, event_id FROM shop_events WHERE user_id IS NULL) USING (visitor_id)
+    LEFT JOIN (SELECT visitor_id, event_id FROM shop_events WHERE user_id IS NULL)
+        USING (visitor_id)
     GROUP BY ALL
 )
 FROM members JOIN credited USING (group_id)

@@ -28,11 +28,21 @@ def cohort_revenue(spark: SparkSession, source: str) -> DataFrame:
     return report(cohorts.cohort_revenue(ORDERS.read(spark, source)))
 
 
+def monthly_revenue_bridge(spark: SparkSession, source: str) -> DataFrame:
+    """Each month's change in GMV, from new, returning, growing, shrinking and lost buyers."""
+    return report(cohorts.monthly_revenue_bridge(ORDERS.read(spark, source)), "month_start")
+
+
 def new_customers(spark: SparkSession, source: str) -> DataFrame:
     """Each day's new and returning buyers."""
     return cohorts.new_customers(ORDERS.read(spark, source))
 
 
+def repeat_purchase_by_cohort(spark: SparkSession, source: str) -> DataFrame:
+    """The share of each month's new buyers who order again within 30, 60 and 90 days."""
+    return cohorts.repeat_purchase_by_cohort(ORDERS.read(spark, source))
+
+
 def second_order_survival(spark: SparkSession, source: str) -> DataFrame:
     """How long buyers take to order again, allowing for those who have not yet had the time."""
     return cohorts.second_order_survival(ORDERS.read(spark, source))
@@ -55,6 +65,11 @@ def spend_rank(spark: SparkSession, source: str, *, by: str = "country") -> Data
     return report(customers.spend_rank(ORDERS.read(spark, source), USERS.read(spark, source), by))
 
 
+def revenue_concentration(spark: SparkSession, source: str) -> DataFrame:
+    """The share of GMV that the top 1% to 50% of buyers bring, and the spend it takes to be one."""
+    return report(customers.revenue_concentration(ORDERS.read(spark, source)))
+
+
 def user_summary(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Store one row per account that combines its profile, activity and purchases."""
     users, orders, events = (table.read(spark, source) for table in (USERS, ORDERS, EVENTS))

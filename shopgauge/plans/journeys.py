@@ -22,6 +22,11 @@ def funnel_by_segment(spark: SparkSession, source: str, *, hours: int = 72) -> D
     return funnels.funnel_by_segment(events, users, timedelta(hours=hours))
 
 
+def funnel_step_durations(spark: SparkSession, source: str, *, hours: int = 72) -> DataFrame:
+    """How long users take from each step of the purchase funnel to the next."""
+    return funnels.funnel_step_durations(EVENTS.read(spark, source), within=timedelta(hours=hours))
+
+
 def time_to_conversion(spark: SparkSession, source: str) -> DataFrame:
     """Time from each user's signup event to their first purchase after it."""
     return funnels.time_to_conversion(EVENTS.read(spark, source))

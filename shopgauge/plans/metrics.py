@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopgauge.jobs.reports import Report, run_reports
 from shopgauge.operators import customers, engagement, revenue
+from shopgauge.operators.common import buyer_totals, completed_orders
 from shopgauge.plans.presentation import report
 from shopgauge.session import scratch_folder
 from shopgauge.sources.tables import EVENTS, ORDERS, USERS
@@ -110,4 +111,10 @@ def product_metrics_report_run(
     spark: SparkSession, source: str, *, output: str | None = None
 ) -> DataFrame:
     """Store the ten product metric reports and list each one's rows and control total."""
-    return run_reports(spark, REPORTS, source, output or scratch_folder(spark, "metrics"))
+    events, orders = EVENTS.read(spark, source), ORDERS.read(spark, source)
+    shared = [
+        engagement.user_counts(events, ["event_date"]),
+        revenue.daily_gmv(orders),
+        buyer_totals(completed_orders(orders)),
+    ]
+    return run_reports(spark, REPORTS, source, output or scratch_folder(spark, "metrics"), shared)

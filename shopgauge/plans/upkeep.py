@@ -26,6 +26,12 @@ def purchase_order_reconciliation(spark: SparkSession, source: str) -> DataFrame
     return report(quality.purchase_order_reconciliation(events, orders))
 
 
+def daily_metric_anomalies(spark: SparkSession, source: str, *, factor: float = 2.0) -> DataFrame:
+    """Days whose users, orders or GMV are far from usual for the weekday, as in an outage."""
+    events, orders = EVENTS.read(spark, source), ORDERS.read(spark, source)
+    return quality.daily_metric_anomalies(events, orders, factor)
+
+
 def load_event_lines(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Load raw JSON lines into the stored events and tell what became of each line."""
     lines, events = EVENT_LINES.read(spark, source), EVENTS.read(spark, source)

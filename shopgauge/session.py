@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -60,7 +62,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def small_table(spark: SparkSession, **columns: list) -> DataFrame:
-    """A few local values, such as a model's weights, as one partition that needs no Python worker."""
+    """A few local values, such as a model's weights, as a DataFrame of one partition."""
     return spark.createDataFrame(pa.table(columns)).coalesce(1)
 
 

@@ -79,7 +79,8 @@ def parse_user_lines(lines: DataFrame) -> DataFrame:
             values[field.name] = F.when(text.rlike(r"\A\d+\z"), text.try_cast("bigint"))
         else:
             values[field.name] = _typed(text, field.dataType)
-        faults.append(F.when(text.isNotNull() & F.col(field.name).isNull(), f"invalid {field.name}"))
+        unreadable = text.isNotNull() & F.col(field.name).isNull()
+        faults.append(F.when(unreadable, f"invalid {field.name}"))
     return _judged(split.withColumns(values), fields, faults).drop("_cells")
 
 

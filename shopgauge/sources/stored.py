@@ -156,7 +156,7 @@ def load(spark: SparkSession, path: str) -> DataFrame:
 
 
 def superseded(spark: SparkSession, path: str) -> list[str]:
-    """A table's subfolders that its last two versions do not need, for a retention job to expire."""
+    """A table's subfolders that its last two versions do not need, and that may be expired."""
     latest = next(_writes(spark, path), None)
     if latest is None:
         return []

@@ -73,5 +73,7 @@ ORDER_CHANGES = SourceTable(
     "change_id bigint, order_id bigint, change_type string, changed_ts timestamp_ntz, "
     "user_id bigint, order_date date, amount decimal(18,2), status string",
 )
-EVENT_LINES = SourceTable("event_lines", "line_id bigint, received_ts timestamp_ntz, raw_line string")
+EVENT_LINES = SourceTable(
+    "event_lines", "line_id bigint, received_ts timestamp_ntz, raw_line string"
+)
 USER_LINES = SourceTable("user_lines", "line_id bigint, exported_ts timestamp_ntz, raw_line string")

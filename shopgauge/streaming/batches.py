@@ -70,7 +70,8 @@ def unseen_events(batch: DataFrame, output: str, version: int) -> DataFrame:
 
     own = seen.read(version).where(F.col("version") == version)
     in_range = seen.read(version - 1).where(F.col("word") >= own.agg(F.min("word")).scalar())
-    earlier = matching(in_range, own, ["word"]).groupBy("word").agg(F.bit_or("members").alias("seen"))
+    same_words = matching(in_range, own, ["word"])
+    earlier = same_words.groupBy("word").agg(F.bit_or("members").alias("seen"))
     return (
         lookup(batch.select("*", bitsets.word("event_id")), earlier, ["word"])
         .where(~bitsets.contains("seen", "event_id"))

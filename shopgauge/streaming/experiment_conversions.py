@@ -21,6 +21,7 @@ from shopgauge.streaming.batches import accumulate, start_batches
 CONVERSION_WINDOW = timedelta(hours=168)
 
 _SCHEMA = "experiment_id bigint, variant string, users bigint, conversions bigint"
+_UNIT_SCHEMA = f"{EXPOSURES.schema}, converted boolean"
 
 
 def _table(spark: SparkSession, output: str) -> StoredTable:
@@ -30,14 +31,14 @@ def _table(spark: SparkSession, output: str) -> StoredTable:
 def start(
     exposures: DataFrame, events: DataFrame, output: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Count users under their first exposure, and as converted if they purchase within a week of it.
+    """Count users under their first exposure, and as converted if they buy within a week of it.
 
     Either row may arrive first, however late. Each batch re-decides the units of the users it
     mentions, and moves the difference into the totals.
     """
     spark = events.sparkSession
     arms = _table(spark, output)
-    units = StoredTable(spark, f"{output}/units", f"{EXPOSURES.schema}, converted boolean", key=UNIT)
+    units = StoredTable(spark, f"{output}/units", _UNIT_SCHEMA, key=UNIT)
     purchases = StoredTable(spark, f"{output}/purchases", SPAN_SCHEMA)
 
     def apply_batch(batch: DataFrame, version: int) -> None:

@@ -64,6 +64,7 @@ def _still_relevant(batch: DataFrame, progress: DataFrame, within: timedelta) ->
         lookup(batch, starts, ["user_id"])
         .where(F.col("start").isNull() | (F.col("event_ts") <= latest_useful))
         .drop("start")
+        .distinct()
     )
 
 

@@ -47,7 +47,8 @@ def start(
         )
         first_steps = F.sequence(F.col("step") - (PERIOD // STEP - 1), "step")
         periods = steps.withColumn("first_step", F.explode(first_steps))
-        accumulate(table, periods.withColumn("period_start", cell_start("first_step", STEP)), version)
+        periods = periods.withColumn("period_start", cell_start("first_step", STEP))
+        accumulate(table, periods, version)
 
     counted = on_time(events).select(
         "event_id",

@@ -54,12 +54,15 @@ def awkward_rows(seed: int = 0) -> dict[SourceTable, list[tuple]]:
         rng.shuffle(rows)
         return rows
 
+    countries = ("US", "US", "us", "NA", "")
     users = [
-        (n, pick(*DAYS[:9], date(2023, 1, 1)), pick("US", "US", "us", "NA", ""), pick("mobile", "tv", ""))
+        (n, pick(*DAYS[:9], date(2023, 1, 1)), pick(*countries), pick("mobile", "tv", ""))
         for n in range(-2, 50)
         if n % 9 != 4
     ]
     orders = [(n, *order_values()) for n in rng.sample(range(-50, 1000), 260)]
+    day_without_events = FIRST_DAY + timedelta(42)
+    orders.append((1000, 1, day_without_events, Decimal(1), "completed"))
 
     events = []
     for event_id in rng.sample(range(-100, 5000), 1300):
@@ -72,7 +75,7 @@ def awkward_rows(seed: int = 0) -> dict[SourceTable, list[tuple]]:
                 user_id,
                 pick(*[happened.date()] * 9, rng.choice(DAYS)),
                 pick(*steps, "signup", "view", "view", "Purchase", "", "a>b"),
-                pick("organic", "organic", "email", "Email", "", "café", "café"),
+                pick("organic", "organic", "email", "Email", "", "caf\u00e9", "cafe\u0301"),
                 maybe(happened),
                 happened + timedelta(hours=rng.choice([0, 0, 0, 0, 0, 0, -1, -2, 72, 73, 5000])),
                 pick(*[f"own-{user_id}"] * 12, f"shared-{rng.randrange(150)}"),
@@ -89,7 +92,8 @@ def awkward_rows(seed: int = 0) -> dict[SourceTable, list[tuple]]:
     exposures = [(-1, 5, 1, "control", moment(1)), (-2, 5, 2, "b", moment(2))]
     for exposure_id in range(220):
         user_id, variant = user(), rng.choice(["control", "a", ""])
-        exposures.append((exposure_id, rng.choice([1, 2, 3, 99]), user_id, variant, moment(user_id)))
+        experiment_id = rng.choice([1, 2, 3, 99])
+        exposures.append((exposure_id, experiment_id, user_id, variant, moment(user_id)))
 
     changes = []
     for change_id in rng.sample(range(1000), 240):

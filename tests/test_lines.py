@@ -21,7 +21,8 @@ NOW = datetime(2024, 10, 1)
 EVENT_CASES = {
     '{"event_id":1}': None,
     ' {"user_id":null, "event_id":-9223372036854775808} \n': None,
-    '{"event_id":2,"event_type":" caf\\u00e9\\ud83d\\ude00","visitor_id":"","x":{"user_id":"a"}}': None,
+    '{"event_id":2,"event_type":" caf\\u00e9\\ud83d\\ude00","visitor_id":""}': None,
+    '{"context":{"user_id":"a"},"event_id":4}': None,
     '{"event_id":2,"event_date":"2024-02-29","event_ts":"2024-03-10T02:30:00.001"}': None,
     '{"event_id":3,"extra":{"twice":1,"twice":2},"huge":1e999}': None,
     None: "empty line",

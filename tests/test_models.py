@@ -16,7 +16,15 @@ from shopgauge.models.forecast import gmv_forecast
 from shopgauge.models.predictions import CHURN, load_weights, score
 from shopgauge.plans import experiments, predictions
 from shopgauge.sources.tables import EVENTS, ORDERS, USERS
-from tests.support import add_file, assert_same_rows, data_folder, frame, rows_of, run_sql, table_rows
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    data_folder,
+    frame,
+    rows_of,
+    run_sql,
+    table_rows,
+)
 
 HISTORIES_SQL = """
 WITH sales AS (
@@ -47,7 +55,9 @@ FACTS = {
 def check_facts(result, name: str, folder: str, cutoff: date) -> pd.DataFrame:
     """Compare all but the last column, the prediction, with SQL."""
     horizon, columns, population = FACTS[name]
-    sql = HISTORIES_SQL.format(cutoff=cutoff, horizon=horizon, columns=columns, population=population)
+    sql = HISTORIES_SQL.format(
+        cutoff=cutoff, horizon=horizon, columns=columns, population=population
+    )
     table = result.toArrow()
     assert_same_rows([row[:-1] for row in rows_of(table)], rows_of(run_sql(sql, folder)))
     rows = table.to_pandas()
@@ -70,7 +80,8 @@ def test_churn_beats_recency_and_scores_again_from_the_stored_model(spark, tmp_p
 
     tables = (table.read(spark, folder) for table in (USERS, ORDERS, EVENTS))
     again = score(CHURN, load_weights(spark, f"{tmp_path}/churn_model"), *tables, cutoff)
-    assert_same_rows(again.select("user_id", "prediction"), zip(rows.user_id, rows.churn_probability))
+    first = zip(rows.user_id, rows.churn_probability)
+    assert_same_rows(again.select("user_id", "prediction"), first)
 
 
 def test_first_purchase_beats_idleness(spark):
@@ -109,6 +120,10 @@ def test_rows_after_the_cutoff_do_not_change_predictions(spark, tmp_path, name):
         # The forecast learns from orders alone; profiles only say which country an order is in.
         if (name, table) != ("gmv_forecast", USERS):
             known = [row for row in known if row[day] and row[day] <= cutoff]
+        # Nor may it matter whether events that were dated in time but received late are there,
+        # except where their dates decide who is scored.
+        if table is EVENTS and name != "first_purchase_propensity":
+            known = [row for row in known if row[6].date() <= cutoff]
         add_file(tmp_path, table, known[::-1])
 
     def predicted(source: str) -> list[tuple]:
@@ -150,12 +165,13 @@ def test_clusters_are_close_to_the_best_of_many_local_runs(spark):
 
 def test_few_alike_buyers_cluster_and_new_ones_can_be_assigned(spark, tmp_path):
     amounts = [Decimal(-5), None, Decimal(900), Decimal(900)]
-    add_file(tmp_path, ORDERS, [(n, n, date(2024, 1, 1), a, "completed") for n, a in enumerate(amounts)])
+    orders = [(n, n, date(2024, 1, 1), amount, "completed") for n, amount in enumerate(amounts)]
+    add_file(tmp_path, ORDERS, orders)
     found = predictions.customer_clusters(spark, str(tmp_path), output=str(tmp_path))
     expected = [(0, 0, 1, -5.0, 0), (1, 0, 1, 0.0, 0), (2, 0, 1, 900.0, 1), (3, 0, 1, 900.0, 1)]
     assert_same_rows(found, expected)
 
-    newcomer = frame(spark, "recency_days bigint, order_count bigint, total_spend double", [(9, 9, 700)])
+    newcomer = spark.sql("SELECT 9 AS recency_days, 9 AS order_count, 700 AS total_spend")
     stored = clusters.Segmentation.load(spark, f"{tmp_path}/segmentation")
     assert stored.assign(newcomer).first().cluster_id == 1
 
@@ -183,7 +199,7 @@ def test_forecast_beats_repeating_the_last_week(spark):
 
 def test_forecast_continues_a_weekly_pattern_from_a_short_history(spark):
     days = [date(2024, 1, 1) + timedelta(n) for n in range(49)]
-    orders = [(n, None, day, Decimal(10 * day.weekday()), "completed") for n, day in enumerate(days)]
+    orders = [(n, None, day, Decimal(day.weekday()), "completed") for n, day in enumerate(days)]
     found = gmv_forecast(frame(spark, ORDERS, orders), frame(spark, USERS, []), days[20]).collect()
     assert len(found) == 28
     assert all(row.forecast_gmv == pytest.approx(float(row.actual_gmv)) for row in found)
@@ -193,7 +209,8 @@ def test_uplift_finds_a_planted_effect_on_held_out_users(spark):
     # The variant adds 20 points of conversion, but only for users with the first trait.
     units = (
         spark.range(40_000, numPartitions=4)
-        .selectExpr("1L AS experiment_id", "id AS user_id", "id % 5 AS fold", "id % 2 = 0 AS is_control")
+        .selectExpr("1L AS experiment_id", "id AS user_id", "id % 5 AS fold")
+        .withColumn("is_control", F.expr("user_id % 2 = 0"))
         .withColumn("variant", F.expr("if(is_control, 'control', 'new')"))
         .withColumn("keen", (F.rand(1) < 0.5).cast("double"))
         .withColumn("traits", F.array(F.lit(1.0), "keen", *(F.rand(n * 99) for n in range(1, 6))))

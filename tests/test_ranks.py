@@ -39,6 +39,7 @@ def test_middle_values_of_odd_and_even_groups(spark):
 
 
 def test_null_is_the_first_value(spark):
-    rows = frame(spark, "key bigint, day bigint, id bigint", [(1, 5, 1), (1, None, 3), (1, None, 2)])
+    schema = "key bigint, day bigint, id bigint"
+    rows = frame(spark, schema, [(1, 5, 1), (1, None, 3), (1, None, 2)])
     assert_same_rows(first_rows(rows, ["key"], ["day", "id"]), [(1, None, 2)])
     assert_same_rows(last_rows(rows, ["key"], ["day", "id"]), [(1, 5, 1)])

@@ -32,7 +32,9 @@ def test_concurrent_actions_keep_their_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("report", "nightly")
     try:
-        found = concurrently(spark, spark.range(3).count, lambda: context.getLocalProperty("report"))
+        found = concurrently(
+            spark, spark.range(3).count, lambda: context.getLocalProperty("report")
+        )
     finally:
         context.setLocalProperty("report", None)
     assert found == [3, "nightly"]

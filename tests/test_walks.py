@@ -85,7 +85,8 @@ def test_removal_effects_match_removing_each_source_in_turn(spark, folder):
 
 def test_removal_effects_without_anything_to_divide(spark):
     time = datetime(2024, 1, 1)
-    visit, unsourced_purchase = (1, 1, None, "view", "ads", time), (2, 2, None, "purchase", None, time)
+    visit = (1, 1, None, "view", "ads", time)
+    unsourced_purchase = (2, 2, None, "purchase", None, time)
     assert_same_rows(markov_attribution(frame(spark, EVENTS, [visit])), [("ads", None, None)])
     both = frame(spark, EVENTS, [visit, unsourced_purchase])
     assert_same_rows(markov_attribution(both), [("ads", 0.0, None)])

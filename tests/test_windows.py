@@ -41,12 +41,14 @@ def rows(spark, request, tiny_slices):
 def test_lags_and_leads_count_copies_once(rows, distance):
     shifts = {"near": ("value", 1), "far": ("id", distance)}
     for shifted, shift in ((with_lags, F.lag), (with_leads, F.lead)):
-        expected = rows.distinct().select("*", *(shift(*how).over(plain()) for how in shifts.values()))
+        neighbours = (shift(*how).over(plain()) for how in shifts.values())
+        expected = rows.distinct().select("*", *neighbours)
         assert_same_rows(shifted(rows, "key", ORDER, shifts), rows_of(expected))
 
 
 def test_lags_can_keep_copies_and_come_out_sorted(rows):
-    found = rows_of(with_lags(rows, "key", ORDER, {"last": ("id", 1)}, keep_copies=True, ordered=True))
+    lags = {"last": ("id", 1)}
+    found = rows_of(with_lags(rows, "key", ORDER, lags, keep_copies=True, ordered=True))
     expected = rows_of(rows.select("*", F.lag("id").over(plain())).orderBy("key", *ORDER))
     assert_same_rows(found, expected)
     assert [row[:3] for row in found] == [row[:3] for row in expected]

@@ -144,7 +144,8 @@ def test_arpu_follows_the_days_with_activity(events, orders):
 
 
 def test_another_status_can_count_as_revenue(orders):
-    check(revenue.daily_gmv(orders, "cancelled"), "order_date gmv", [(jan(3), 40.0), (jan(4), 50.0)])
+    cancelled = revenue.daily_gmv(orders, "cancelled")
+    check(cancelled, "order_date gmv", [(jan(3), 40.0), (jan(4), 50.0)])
 
 
 def test_guests_are_one_buyer_who_never_repeats(spark, orders):
