@@ -183,14 +183,15 @@ def user_summary(
     users: DataFrame, orders: DataFrame, events: DataFrame, completed: str = COMPLETED
 ) -> DataFrame:
     """One row per account with its profile, activity and purchases: the base for segmentation."""
+    # Both sets are bounded, one by its block of 65,536 identifiers and one by the calendar. They
+    # drop copies while shuffling a row per visit, where a distinct count would shuffle each event.
     activity = (
         events.where(present("user_id"))
-        .select("user_id", "event_date", "event_id")
-        .distinct()
+        .groupBy("user_id", "event_date", F.shiftright("event_id", 16))
+        .agg(F.size(F.collect_set("event_id")).alias("events"))
         .groupBy("user_id")
         .agg(
-            F.count("*").alias("event_count"),
-            # The calendar bounds this set, and it saves the shuffle of a second distinct count.
+            F.sum("events").alias("event_count"),
             F.size(F.collect_set("event_date")).cast("long").alias("active_days"),
             F.max("event_date").alias("last_active_date"),
         )

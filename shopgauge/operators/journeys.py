@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopgauge.functions.columns import days_between, ratio, seconds_between, sum_or_zero
+from shopgauge.functions.columns import days_between, ratio, sum_or_zero
 from shopgauge.functions.walks import expected_totals, state_id
 from shopgauge.functions.windows import with_lags, with_leads
 from shopgauge.operators.common import EVENT_ORDER, PURCHASE, timed_events
@@ -114,7 +114,7 @@ def journey_purchase_probability(
     state = ("traffic_source", "event_type")
     steps = with_next(timed_events(events, *state), *state, "event_ts")
     steps = steps.where(~F.col("event_type").eqNullSafe(purchase))
-    stays = seconds_between("event_ts", "next_event_ts") <= gap.total_seconds()
+    stays = F.col("next_event_ts") <= F.col("event_ts") + F.lit(gap)
     buys = stays & (F.col("next_event_type") == purchase)
     states, moves = observed_walk(steps, state, succeeds=buys, goes_on=stays)
 

@@ -64,9 +64,8 @@ def start(events: DataFrame, output: str, *, every: str | None = None) -> Stream
         )
 
     relevant = on_time(events).where(F.col("event_type").isin(ADD_TO_CART, PURCHASE))
-    return start_batches(
-        timed_events(relevant, "event_type", "traffic_source"), output, apply_batch, every
-    )
+    stream = timed_events(relevant, "event_type", "traffic_source")
+    return start_batches(stream, output, apply_batch, every, cache=True)
 
 
 def read(spark: SparkSession, output: str, *, received_until: datetime | None = None) -> DataFrame:

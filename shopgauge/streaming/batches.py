@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopgauge.functions import bitsets
 from shopgauge.functions.columns import or_zero, sum_or_zero
 from shopgauge.functions.joins import lookup, matching
+from shopgauge.session import cached
 from shopgauge.sources.stored import REMOVED, StoredTable
 
 # How far an event's own clock may lie behind, and ahead of, the collector's.
@@ -24,6 +26,8 @@ def start_batches(
     output: str,
     apply_batch: Callable[[DataFrame, int], None],
     every: str | None,
+    *,
+    cache: bool = False,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``apply_batch(rows, version)`` for each batch, with versions rising from 1.
@@ -32,10 +36,16 @@ def start_batches(
     after a stop then sees what it saw before, and only the writes that did not complete are redone.
 
     ``every`` is an interval such as "1 minute". Without it the query takes what is there and ends.
+    ``cache`` pays where a batch is a small part of its source and is read several times.
     """
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) if cache else nullcontext():
+            apply_batch(batch, batch_id + 1)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, batch_id: apply_batch(batch, batch_id + 1))
+        stream.writeStream.foreachBatch(on_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{output}/checkpoint")
         .trigger(**trigger)

@@ -69,7 +69,7 @@ def start(
             with cached(amounts):
                 accumulate(table, amounts, version)
 
-    return start_batches(newcomers, output, apply_batch, every, "update")
+    return start_batches(newcomers, output, apply_batch, every, output_mode="update")
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:

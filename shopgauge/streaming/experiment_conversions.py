@@ -60,7 +60,7 @@ def start(
 
     bought = events.where((F.col("event_type") == PURCHASE) & present("event_ts"))
     both = exposures.unionByName(bought.select("user_id", "event_ts"), allowMissingColumns=True)
-    return start_batches(both.where(present("user_id")), output, apply_batch, every)
+    return start_batches(both.where(present("user_id")), output, apply_batch, every, cache=True)
 
 
 def _tally(units: DataFrame, sign: int) -> DataFrame:
