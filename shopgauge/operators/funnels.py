@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopgauge.functions.columns import ratio, seconds_between, time_cell
+from shopgauge.functions.columns import present, ratio, seconds_between, time_cell
 from shopgauge.functions.joins import lookup
 from shopgauge.functions.ranks import first_rows, value_at, value_positions
 from shopgauge.operators.common import (
@@ -47,10 +47,11 @@ def steps_reached(
     """
 
     def of_type(event_type: str, *columns: str) -> DataFrame:
-        return timed_events(events.where(F.col("event_type") == event_type), *columns)
+        usable = (F.col("event_type") == event_type) & present("user_id", "event_ts")
+        return events.where(usable).select("user_id", "event_ts", *columns)
 
     if entry:
-        starts = first_rows(of_type(steps[0], *entry), ["user_id"], EVENT_ORDER)
+        starts = first_rows(of_type(steps[0], "event_id", *entry), ["user_id"], EVENT_ORDER)
     else:
         starts = of_type(steps[0]).groupBy("user_id").agg(F.min("event_ts").alias("event_ts"))
     times = (F.col("event_ts").alias(name) for name in ("started_at", "reached_at"))

@@ -18,9 +18,7 @@ _TIMES = ("viewed_at", "carted_at", "checked_out_at", "purchased_at")
 _SCHEMA = ", ".join(
     ["user_id bigint", "steps_reached bigint", *(f"{name} timestamp_ntz" for name in _TIMES)]
 )
-_STEP_SCHEMA = (
-    "user_id bigint, event_ts timestamp_ntz, event_id bigint, event_type string, version bigint"
-)
+_STEP_SCHEMA = "user_id bigint, event_ts timestamp_ntz, event_type string, version bigint"
 
 
 def _table(spark: SparkSession, output: str) -> StoredTable:
@@ -47,11 +45,19 @@ def start(
         progress.upsert(step_times(history, PURCHASE_STEPS, _TIMES, within), version)
 
     funnel_events = events.where(F.col("event_type").isin(*PURCHASE_STEPS))
-    return start_batches(timed_events(funnel_events, "event_type"), output, apply_batch, every)
+    stream = timed_events(funnel_events, "event_type").drop("event_id")
+    return start_batches(stream, output, apply_batch, every)
 
 
 def _still_relevant(batch: DataFrame, progress: DataFrame, within: timedelta) -> DataFrame:
+    """Views that set or move a start, and other steps that are not too long after the start."""
     is_view = F.col("event_type") == PRODUCT_VIEW
+    # Of a user's views only the earliest can count, and of simultaneous steps any one will do.
+    candidates = (
+        batch.groupBy("user_id", "event_type", F.when(~is_view, F.col("event_ts")))
+        .agg(F.min("event_ts").alias("event_ts"))
+        .select(*batch.columns)
+    )
     starts = (
         matching(progress, batch, ["user_id"])
         .select("user_id", F.col("viewed_at").alias("event_ts"))
@@ -61,10 +67,9 @@ def _still_relevant(batch: DataFrame, progress: DataFrame, within: timedelta) ->
     )
     latest_useful = F.when(is_view, F.col("start")).otherwise(F.col("start") + F.lit(within))
     return (
-        lookup(batch, starts, ["user_id"])
+        lookup(candidates, starts, ["user_id"])
         .where(F.col("start").isNull() | (F.col("event_ts") <= latest_useful))
         .drop("start")
-        .distinct()
     )
 
 
