@@ -15,9 +15,15 @@ def word(identifier: str) -> Column:
     return F.shiftright(identifier, 6).alias("word")
 
 
-def bits(identifier: str) -> Column:
+def bits(identifier: str, where: Column | None = None) -> Column:
     """Aggregate: the group's identifiers, which must share a word, as one bit each."""
-    return F.expr(f"bit_or(shiftleft(1L, int(`{identifier}` & 63)))")
+    bit = F.expr(f"shiftleft(1L, int(`{identifier}` & 63))")
+    return F.bit_or(bit if where is None else F.when(where, bit).otherwise(0))
+
+
+def count(identifier: str, where: Column | None = None) -> Column:
+    """Aggregate: the number of distinct identifiers, which must share a word, in the group."""
+    return F.bit_count(bits(identifier, where))
 
 
 def contains(members: str, identifier: str) -> Column:

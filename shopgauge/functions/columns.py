@@ -69,12 +69,10 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return (_column(later) - _column(earlier)).cast("decimal(18,6)")
 
 
-def time_cell(moment: Column | str, width: timedelta) -> Column:
-    """Which period of ``width`` (whole seconds), counted from the year 1, a time lies in."""
-    seconds = (_column(moment) - wall_clock(datetime.min)).cast("long")
-    return F.floor(seconds / width.total_seconds())
+def time_cell(moment: Column | str, width: timedelta, every: timedelta | None = None) -> Column:
+    """The start of the period of ``width`` that a time lies in. Rows without a time drop out.
 
-
-def cell_start(cell: Column | str, width: timedelta) -> Column:
-    """The first instant of a period numbered by :func:`time_cell`."""
-    return wall_clock(datetime.min) + F.lit(width) * _column(cell)
+    If periods start ``every`` shorter interval, a row is repeated for each period it lies in.
+    """
+    length, slide = (f"{span.total_seconds():f} seconds" for span in (width, every or width))
+    return F.window(moment, length, slide)["start"]

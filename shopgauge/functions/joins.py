@@ -33,3 +33,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose keys occur in ``wanted``. Few keys are broadcast, sparing a shuffle."""
     return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+
+
+def in_range_of(wanted: DataFrame, key: str) -> Column:
+    """True unless ``key`` is below all its values in ``wanted``. This reaches the file scan.
+
+    Where keys rise with time, as serial numbers do, it spares a join the reading of old history.
+    """
+    return F.col(key) >= wanted.agg(F.min(key)).scalar()

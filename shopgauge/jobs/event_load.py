@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopgauge.functions.joins import matching
+from shopgauge.functions.joins import in_range_of
 from shopgauge.functions.ranks import first_rows
 from shopgauge.jobs.quarantine import quarantine
 from shopgauge.session import checkpointed, concurrently
@@ -16,7 +16,7 @@ from shopgauge.sources.tables import EVENT_LINES, EVENTS
 
 def event_table(spark: SparkSession, output: str) -> StoredTable:
     """The stored events. The table is too large to be copied, so it is only ever added to."""
-    return StoredTable(spark, f"{output}/events", EVENTS.schema, compact_after=None)
+    return StoredTable(spark, f"{output}/events", EVENTS.schema, combine_every=None)
 
 
 def load_event_lines(lines: DataFrame, events: DataFrame, output: str) -> DataFrame:
@@ -33,7 +33,9 @@ def load_event_lines(lines: DataFrame, events: DataFrame, output: str) -> DataFr
 
     def append_new() -> DataFrame:
         valid = parsed.where(F.col("reason").isNull()).drop("raw_line", "reason")
-        known = matching(table.read().select("event_id"), valid, ["event_id"]).distinct()
+        offered = valid.select("event_id")
+        stored = table.read(where=in_range_of(offered, "event_id"), among=offered)
+        known = stored.select("event_id").distinct()
         first = first_rows(valid, ["event_id"], ["received_ts", "line_id"])
         new = checkpointed(first.join(known, "event_id", "left_anti"))
         table.append(new)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopgauge.functions.joins import matching
+from shopgauge.functions.joins import in_range_of
 from shopgauge.functions.ranks import last_rows
 from shopgauge.sources.stored import StoredTable
 from shopgauge.sources.tables import ORDERS
@@ -31,7 +31,7 @@ def initial_states(orders: DataFrame) -> DataFrame:
     return orders.withColumns({**never_changed, "deleted": F.lit(False)})
 
 
-def state_changes(changes: DataFrame, states: DataFrame) -> DataFrame:
+def state_changes(changes: DataFrame, states: StoredTable, as_of: int | None = None) -> DataFrame:
     """The new state of each order whose latest change is newer than its row in ``states``.
 
     The struct ``before`` holds that row, or null for an order not seen so far.
@@ -43,7 +43,9 @@ def state_changes(changes: DataFrame, states: DataFrame) -> DataFrame:
         F.col("change_id").alias("last_change_id"),
         (F.col("change_type") == DELETE).alias("deleted"),
     )
-    before = matching(states, changes, ["order_id"]).selectExpr("order_id", "struct(*) AS before")
+    changed = changes.select("order_id")
+    stored = states.read(as_of, where=in_range_of(changed, "order_id"), among=changed)
+    before = stored.selectExpr("order_id", "struct(*) AS before")
     newer = F.struct(*_CHANGE_ORDER) > F.struct(*(f"before.{name}" for name in _CHANGE_ORDER))
     latest = last_rows(proposed, ["order_id"], _CHANGE_ORDER)
     return latest.join(before, "order_id", "left").where(newer)
@@ -57,5 +59,5 @@ def merge_order_changes(changes: DataFrame, orders: DataFrame, output: str) -> D
     """
     table = order_table(changes.sparkSession, output)
     table.seed(initial_states(orders))
-    table.upsert(state_changes(changes, table.read()))
+    table.upsert(state_changes(changes, table))
     return table.read().where(~F.col("deleted")).drop("changed_ts", "deleted")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopgauge.functions.joins import matching
 from shopgauge.functions.ranks import last_rows
 from shopgauge.jobs.quarantine import quarantine
 from shopgauge.operators.customers import PROFILE
@@ -38,7 +37,7 @@ def upsert_user_export(lines: DataFrame, users: DataFrame, output: str) -> DataF
             spark, lambda: table.seed(original), lambda: quarantine(parsed, output, USER_LINES)
         )
         valid = parsed.where(F.col("reason").isNull()).select(*table.schema.names)
-        changes = checkpointed(_newer_profiles(valid, table.read()))
+        changes = checkpointed(_newer_profiles(valid, table.read(among=valid.select("user_id"))))
     table.upsert(changes)
 
     outcome = F.coalesce("outcome", F.lit("unchanged")).alias("outcome")
@@ -48,7 +47,7 @@ def upsert_user_export(lines: DataFrame, users: DataFrame, output: str) -> DataF
 
 def _newer_profiles(exported: DataFrame, stored: DataFrame) -> DataFrame:
     position, profile = F.struct(*_EXPORT_ORDER), F.struct(*PROFILE)
-    before = matching(stored, exported, ["user_id"]).select(
+    before = stored.select(
         "user_id", position.alias("stored_position"), profile.alias("stored_profile")
     )
     is_new = F.col("stored_position").isNull()

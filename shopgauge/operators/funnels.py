@@ -26,7 +26,7 @@ from shopgauge.operators.common import (
 PURCHASE_STEPS = (PRODUCT_VIEW, ADD_TO_CART, CHECKOUT, PURCHASE)
 PURCHASE_WINDOW = timedelta(hours=72)
 SPAN_SCHEMA = (
-    "user_id bigint, cell bigint, first_purchase timestamp_ntz, last_purchase timestamp_ntz"
+    "user_id bigint, cell timestamp_ntz, first_purchase timestamp_ntz, last_purchase timestamp_ntz"
 )
 
 
@@ -210,9 +210,10 @@ def with_purchase_after(
     :func:`purchase_spans`, or a union of several. If any purchase qualifies, then so does the last
     of the moment's own cell or the first of the next, so a one-to-one join replaces a range join.
     """
-    own_and_preceding = "stack(2, cell, last_purchase, NULL, cell - 1, NULL, first_purchase)"
+    own_and_preceding = "stack(2, cell, last_purchase, NULL, preceding, NULL, first_purchase)"
     candidates = (
-        spans.selectExpr("user_id", f"{own_and_preceding} AS (cell, last_purchase, next_purchase)")
+        spans.withColumn("preceding", F.col("cell") - F.lit(within))
+        .selectExpr("user_id", f"{own_and_preceding} AS (cell, last_purchase, next_purchase)")
         .groupBy("user_id", "cell")
         .agg(F.max("last_purchase").alias("_last"), F.min("next_purchase").alias("_next"))
     )

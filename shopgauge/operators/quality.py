@@ -73,7 +73,7 @@ def _fact_failures(
 def _repeated_ids(rows: DataFrame, identifier: str) -> DataFrame:
     """Rows minus distinct identifiers."""
     words = rows.groupBy(bitsets.word(identifier)).agg(
-        F.count("*").alias("rows"), F.bit_count(bitsets.bits(identifier)).alias("ids")
+        F.count("*").alias("rows"), bitsets.count(identifier).alias("ids")
     )
     return words.agg(
         sum_or_zero("rows").alias("total_rows"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopgauge.functions.columns import ratio, seconds_between
@@ -62,16 +62,11 @@ def merge_spans(
     along = Window.partitionBy(*keys).orderBy("session_start", *tiebreak)
     reached = F.max("session_end").over(along.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.col("_reached").isNull() | (F.col("session_start") > F.col("_reached") + F.lit(gap))
-    so_far = along.rowsBetween(Window.unboundedPreceding, 0)
-
-    def at_opening(value: Column) -> Column:
-        return F.last(F.when(opens, value), ignorenulls=True).over(so_far)
-
-    # The struct keeps a null entry value from being skipped in favour of an earlier session's.
-    opening = {name: at_opening(F.struct(name))[name] for name in entry}
+    opening = F.last(F.when(opens, F.struct("session_start", *entry)), ignorenulls=True)
     return (
         spans.withColumn("_reached", reached)
-        .withColumns({"session_start": at_opening(F.col("session_start")), **opening})
+        .withColumn("_opening", opening.over(along.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumns({name: F.col("_opening")[name] for name in ("session_start", *entry)})
         .groupBy(*keys, "session_start", *entry)
         .agg(
             F.max("session_end").alias("session_end"),

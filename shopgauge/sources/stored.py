@@ -5,24 +5,28 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopgauge.functions.joins import lookup
+from shopgauge.functions.joins import lookup, matching
 from shopgauge.functions.ranks import last_rows
 
 REMOVED = "_removed"
 
 _VERSION = "_version"
-_FOLDER_NAME = re.compile(r"(\d{10})-(full|append|upsert)-[0-9a-f]{8}")
+_FOLDER_NAME = re.compile(r"(\d{10})-(full|append|upsert)-since(\d+)-[0-9a-f]{8}")
 
 
 class _Write(NamedTuple):
+    """A subfolder that holds what the writes from ``since`` through ``version`` brought."""
+
     version: int
     kind: str
+    since: int
     path: str
 
 
@@ -34,8 +38,11 @@ class StoredTable:
     already at is skipped, which makes a replayed streaming batch harmless.
 
     A table with a ``key`` takes upserts and one without takes appends; both store only what is new.
-    After ``compact_after`` of them the next is stored as a full copy, which keeps reads short. Full
-    copies are sorted by ``sort_by`` within each file, so that filters on it skip most of the data.
+    To keep the subfolders few, every ``combine_every``-th write takes in the ones since the last
+    such write, and those are combined likewise. A row is thus copied only a handful of times in a
+    million writes, and the table's first contents never are.
+
+    Files are sorted by ``sort_by``, so that filters on it skip most of the data.
     """
 
     def __init__(
@@ -45,37 +52,53 @@ class StoredTable:
         schema: StructType | str,
         key: Sequence[str] = (),
         sort_by: Sequence[str] = (),
-        compact_after: int | None = 32,
+        combine_every: int | None = 16,
     ) -> None:
+        if combine_every is not None and combine_every < 2:
+            raise ValueError("combine_every must be at least 2, or None to never combine writes.")
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = key
         self.sort_by = sort_by
-        self.compact_after = compact_after
+        self.combine_every = combine_every
 
     def version(self) -> int | None:
         """The number of the last complete write, or None if there is none."""
         return next((write.version for write in _writes(self.spark, self.path)), None)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those after write ``as_of``. Later writes do not affect them."""
+    def read(
+        self,
+        as_of: int | None = None,
+        *,
+        where: Column | None = None,
+        among: DataFrame | None = None,
+    ) -> DataFrame:
+        """The current rows, or those after write ``as_of``. Later writes do not affect them.
+
+        ``where`` keeps the rows that pass a filter, and ``among`` those that agree with one of its
+        rows in all its columns. Both apply before anything is shuffled, while a key may still have
+        several rows, so if they admit a row they must admit the later ones of its key too.
+        """
         writes = list(_writes(self.spark, self.path, as_of))
-        whole = [write.path for write in writes if write.kind != "upsert"]
-        upserts = [write.path for write in writes if write.kind == "upsert"]
-        if not whole:
+        if not writes:
             # A false filter lets the optimizer drop the joins and unions the table takes part in.
             blank = self.spark.range(1).withColumns(dict.fromkeys(self.schema.names, F.lit(None)))
             return self._conformed(blank).where(F.lit(False))
 
-        rows = self.spark.read.schema(self.schema).parquet(*whole)
-        if not upserts:
-            return rows
-        schema = StructType(list(self.schema)).add(REMOVED, "boolean").add(_VERSION, "long")
-        changes = self.spark.read.schema(schema).parquet(*upserts)
+        def wanted(parts: Sequence[_Write]) -> DataFrame:
+            rows = self._scan(parts) if where is None else self._scan(parts).where(where)
+            return rows if among is None else matching(rows, among, among.columns)
+
+        if not self.key or len(writes) == 1:
+            return wanted(writes)
+        *upserts, full = writes
+        changes = wanted(upserts)
         if len(upserts) > 1:
             changes = last_rows(changes, self.key, [_VERSION])
-        return self._changed(rows, changes)
+        # While the changes are few, Spark broadcasts their keys and the full copy is not shuffled.
+        untouched = lookup(wanted([full]), changes.select(*self.key), self.key, "left_anti")
+        return untouched.unionByName(changes.where(~F.col(REMOVED)).select(*self.schema.names))
 
     def seed(self, rows: DataFrame) -> None:
         """Make ``rows`` version 0, unless something has been stored before."""
@@ -84,19 +107,13 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        rows = self._conformed(rows)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.sort_by)
-        self._write(rows, "full", version)
+        self._write(self._conformed(rows), "full", version)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows``."""
         if self.key:
             raise ValueError(f"{self.path} has a key; use upsert.")
-        if self._due_for_full_copy():
-            self.replace(self.read().unionByName(self._conformed(rows)), version)
-        else:
-            self._write(self._conformed(rows), "append", version)
+        self._write(self._conformed(rows), "full" if self.version() is None else "append", version)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Set one row per key. A row whose optional ``REMOVED`` column is true deletes its key."""
@@ -104,25 +121,20 @@ class StoredTable:
             raise ValueError(f"{self.path} has no key; use append.")
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        changes = self._conformed(rows, REMOVED)
-        if self._due_for_full_copy():
-            self.replace(self._changed(self.read(), changes), version)
+        if self.version() is None:
+            self.replace(rows.where(~F.col(REMOVED)), version)
         else:
-            self._write(changes, "upsert", version)
-
-    def _due_for_full_copy(self) -> bool:
-        if self.compact_after is None:
-            return self.version() is None
-        return not 0 < len(list(_writes(self.spark, self.path))) <= self.compact_after
+            self._write(self._conformed(rows, REMOVED), "upsert", version)
 
     def _conformed(self, rows: DataFrame, *others: str) -> DataFrame:
         declared = (f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema)
         return rows.selectExpr(*declared, *others)
 
-    def _changed(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        """While the changes are few, Spark broadcasts their keys and ``rows`` are not shuffled."""
-        untouched = lookup(rows, changes.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(changes.where(~F.col(REMOVED)).select(*rows.columns))
+    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+        schema = StructType(list(self.schema))
+        if writes[0].kind == "upsert":
+            schema.add(REMOVED, "boolean").add(_VERSION, "long")
+        return self.spark.read.schema(schema).parquet(*(write.path for write in writes))
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
         current = self.version()
@@ -132,11 +144,27 @@ class StoredTable:
             return
         elif current is not None and version < current:
             raise ValueError(f"{self.path} is at version {current} and cannot take {version}.")
+
+        since = 0 if kind == "full" else version
         if kind == "upsert":
             rows = rows.withColumn(_VERSION, F.lit(version).cast("long"))
-        folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+        if kind != "full" and (earlier := self._due_for_combining(version)):
+            rows, since = rows.unionByName(self._scan(earlier)), earlier[-1].since
+            if self.key:
+                rows = last_rows(rows, self.key, [_VERSION])
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.sort_by)
+        folder = f"{self.path}/{version:010d}-{kind}-since{since}-{uuid.uuid4().hex[:8]}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
+    def _due_for_combining(self, version: int) -> list[_Write]:
+        """With 16: version 16 covers the writes from 1, 32 those from 17 and 256 those from 1."""
+        span = 1
+        while self.combine_every and version % (span * self.combine_every) == 0:
+            span *= self.combine_every
+        writes = _writes(self.spark, self.path)
+        return list(takewhile(lambda write: write.since > version - span, writes))
+
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return what was stored."""
@@ -166,7 +194,7 @@ def superseded(spark: SparkSession, path: str) -> list[str]:
 
 
 def _writes(spark: SparkSession, path: str, as_of: int | None = None) -> Iterator[_Write]:
-    """Complete writes, newest first, back to the last full one."""
+    """The complete writes that make up a version, newest first, back to the last full one."""
     for attempt in sorted(_attempts(spark, path), reverse=True):
         if as_of is not None and attempt.version > as_of:
             continue
@@ -175,14 +203,14 @@ def _writes(spark: SparkSession, path: str, as_of: int | None = None) -> Iterato
             yield attempt
             if attempt.kind == "full":
                 return
-            as_of = attempt.version - 1
+            as_of = attempt.since - 1
 
 
 def _attempts(spark: SparkSession, path: str) -> Iterator[_Write]:
     files, root = _locate(spark, path)
     for status in files.listStatus(root) if files.exists(root) else ():
         if name := _FOLDER_NAME.fullmatch(status.getPath().getName()):
-            yield _Write(int(name[1]), name[2], f"{path}/{name[0]}")
+            yield _Write(int(name[1]), name[2], int(name[3]), f"{path}/{name[0]}")
 
 
 def _locate(spark: SparkSession, path: str):

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopgauge.functions.columns import wall_clock
-from shopgauge.functions.joins import matching
 from shopgauge.operators.common import ADD_TO_CART, PURCHASE, timed_events
 from shopgauge.operators.funnels import SPAN_SCHEMA, purchase_spans, with_purchase_after
 from shopgauge.session import concurrently
@@ -33,9 +32,10 @@ def start(events: DataFrame, output: str, *, every: str | None = None) -> Stream
 
     def apply_batch(batch: DataFrame, version: int) -> None:
         reach = batch.agg(F.min("event_ts") - F.lit(PATIENCE)).scalar()
+        users = batch.select("user_id")
 
         def recent(table: StoredTable, time: str) -> DataFrame:
-            return matching(table.read(version - 1).where(F.col(time) >= reach), batch, ["user_id"])
+            return table.read(version - 1, where=F.col(time) >= reach, among=users)
 
         new_spans = purchase_spans(batch.where(F.col("event_type") == PURCHASE), PATIENCE)
         waiting = recent(carts, "carted_at")

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopgauge.functions import bitsets
 from shopgauge.functions.columns import or_zero, sum_or_zero
-from shopgauge.functions.joins import lookup, matching
+from shopgauge.functions.joins import in_range_of, lookup
 from shopgauge.session import cached
 from shopgauge.sources.stored import REMOVED, StoredTable
 
@@ -78,9 +78,8 @@ def unseen_events(batch: DataFrame, output: str, version: int) -> DataFrame:
     words = batch.groupBy(bitsets.word("event_id")).agg(bitsets.bits("event_id").alias("members"))
     seen.append(words.withColumn("version", F.lit(version)), version)
 
-    own = seen.read(version).where(F.col("version") == version)
-    in_range = seen.read(version - 1).where(F.col("word") >= own.agg(F.min("word")).scalar())
-    same_words = matching(in_range, own, ["word"])
+    own = seen.read(version, where=F.col("version") == version).select("word")
+    same_words = seen.read(version - 1, where=in_range_of(own, "word"), among=own)
     earlier = same_words.groupBy("word").agg(F.bit_or("members").alias("seen"))
     return (
         lookup(batch.select("*", bitsets.word("event_id")), earlier, ["word"])

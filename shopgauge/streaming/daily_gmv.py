@@ -36,7 +36,7 @@ def start(
         )
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        with cached(state_changes(batch, states.read(version - 1))) as changed:
+        with cached(state_changes(batch, states, version - 1)) as changed:
             amounts = _sales(changed, 1).unionByName(_sales(changed.select("before.*"), -1))
             concurrently(
                 spark,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,7 @@ from shopgauge.streaming.batches import MAX_DELAY, start_batches, unseen_events
 
 def table(spark: SparkSession, output: str, destination: str) -> StoredTable:
     """The ``main`` or the ``late`` events."""
-    return StoredTable(spark, f"{output}/{destination}", EVENTS.schema, compact_after=None)
+    return StoredTable(spark, f"{output}/{destination}", EVENTS.schema, combine_every=None)
 
 
 def start(events: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
@@ -27,13 +27,22 @@ def start(events: DataFrame, output: str, *, every: str | None = None) -> Stream
         new = unseen_events(batch, output, version)
         concurrently(
             spark,
-            lambda: main.append(new.where(~is_late).distinct(), version),
-            lambda: late.append(new.where(is_late).distinct(), version),
+            lambda: main.append(_without_copies(new.where(~is_late)), version),
+            lambda: late.append(_without_copies(new.where(is_late)), version),
         )
 
     return start_batches(events, output, apply_batch, every)
 
 
+def _without_copies(events: DataFrame) -> DataFrame:
+    """Like ``distinct``, also before the shuffle, but files come out in the order of receipt.
+
+    They compress better for it, and filters on time skip most of their pages.
+    """
+    copy = F.row_number().over(Window.partitionBy("event_id").orderBy("event_id"))
+    return events.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
+
+
 def read(spark: SparkSession, output: str) -> DataFrame:
     """Both tables together, each event with its ``destination``."""
     main, late = (

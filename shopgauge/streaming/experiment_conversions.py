@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopgauge.functions.columns import present, ratio
-from shopgauge.functions.joins import matching
 from shopgauge.operators.common import PURCHASE
 from shopgauge.operators.experiments import ARM, UNIT, first_exposures
 from shopgauge.operators.funnels import SPAN_SCHEMA, purchase_spans, with_purchase_after
@@ -42,10 +41,11 @@ def start(
     purchases = StoredTable(spark, f"{output}/purchases", SPAN_SCHEMA)
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        before = matching(units.read(version - 1), batch, ["user_id"])
+        users = batch.select("user_id")
+        before = units.read(version - 1, among=users)
         seen = before.unionByName(batch.where(present("exposure_id")), allowMissingColumns=True)
         new_spans = purchase_spans(batch.where(present("event_ts")), CONVERSION_WINDOW)
-        spans = matching(purchases.read(version - 1), batch, ["user_id"]).unionByName(new_spans)
+        spans = purchases.read(version - 1, among=users).unionByName(new_spans)
         after = with_purchase_after(
             first_exposures(seen), "exposed_ts", spans, CONVERSION_WINDOW, inclusive=True
         )

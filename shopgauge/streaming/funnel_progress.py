@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopgauge.functions.joins import lookup, matching
+from shopgauge.functions.joins import lookup
 from shopgauge.operators.common import PRODUCT_VIEW, timed_events
 from shopgauge.operators.funnels import PURCHASE_STEPS, PURCHASE_WINDOW, step_times
 from shopgauge.sources.stored import StoredTable
@@ -38,10 +38,11 @@ def start(
     steps = StoredTable(spark, f"{output}/steps", _STEP_SCHEMA, sort_by=["event_type"])
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        gained = _still_relevant(batch, progress.read(version - 1), within)
+        before = progress.read(version - 1, among=batch.select("user_id"))
+        gained = _still_relevant(batch, before, within)
         steps.append(gained.withColumn("version", F.lit(version)), version)
-        kept = steps.read(version)
-        history = matching(kept, kept.where(F.col("version") == version), ["user_id"])
+        gainers = steps.read(version, where=F.col("version") == version).select("user_id")
+        history = steps.read(version, among=gainers if version > 1 else None)
         progress.upsert(step_times(history, PURCHASE_STEPS, _TIMES, within), version)
 
     funnel_events = events.where(F.col("event_type").isin(*PURCHASE_STEPS))
@@ -59,8 +60,7 @@ def _still_relevant(batch: DataFrame, progress: DataFrame, within: timedelta) ->
         .select(*batch.columns)
     )
     starts = (
-        matching(progress, batch, ["user_id"])
-        .select("user_id", F.col("viewed_at").alias("event_ts"))
+        progress.select("user_id", F.col("viewed_at").alias("event_ts"))
         .unionByName(batch.where(is_view).select("user_id", "event_ts"))
         .groupBy("user_id")
         .agg(F.min("event_ts").alias("start"))

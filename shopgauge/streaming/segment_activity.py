@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopgauge.functions import bitsets
-from shopgauge.functions.columns import cell_start, time_cell
+from shopgauge.functions.columns import time_cell
 from shopgauge.operators.common import PURCHASE, with_profile
 from shopgauge.sources.stored import StoredTable
 from shopgauge.streaming.batches import accumulate, on_time, start_batches, unseen_events
@@ -38,16 +38,14 @@ def start(
         steps = (
             with_profile(unseen_events(batch, output, version), users, "device")
             .groupBy("step", "device", "purchased", bitsets.word("event_id"))
-            .agg(F.bit_count(bitsets.bits("event_id")).alias("events"))
+            .agg(bitsets.count("event_id").alias("events"))
             .groupBy("step", "device")
             .agg(
                 F.sum("events").alias("event_count"),
                 F.sum(F.when(F.col("purchased"), F.col("events"))).alias("purchase_count"),
             )
         )
-        first_steps = F.sequence(F.col("step") - (PERIOD // STEP - 1), "step")
-        periods = steps.withColumn("first_step", F.explode(first_steps))
-        periods = periods.withColumn("period_start", cell_start("first_step", STEP))
+        periods = steps.withColumn("period_start", time_cell("step", PERIOD, every=STEP))
         accumulate(table, periods, version)
 
     counted = on_time(events).select(

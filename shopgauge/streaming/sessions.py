@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopgauge.functions.joins import matching
-from shopgauge.operators.common import timed_events
-from shopgauge.operators.sessions import SESSION_GAP, merge_spans, sessions
+from shopgauge.functions import bitsets
+from shopgauge.functions.columns import time_cell
+from shopgauge.operators.common import PURCHASE, timed_events
+from shopgauge.operators.sessions import SESSION_GAP, merge_spans
 from shopgauge.sources.stored import REMOVED, StoredTable
 from shopgauge.streaming.batches import on_time, start_batches, unseen_events
 
@@ -28,7 +29,7 @@ def _table(spark: SparkSession, output: str) -> StoredTable:
 def start(
     events: DataFrame, output: str, *, gap: timedelta = SESSION_GAP, every: str | None = None
 ) -> StreamingQuery:
-    """Cut each batch into sessions and merge them with the same users' recent stored ones.
+    """Reduce each batch to partial sessions and merge them with the same users' recent ones.
 
     Spark's own session windows would hold open sessions back until a watermark passed them, drop
     events behind it, and put all of a hot user's events in one task.
@@ -36,18 +37,52 @@ def start(
     table = _table(events.sparkSession, output)
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        reach = batch.agg(F.min("event_ts") - F.lit(gap)).scalar()
-        recent = table.read(version - 1).where(F.col("session_end") >= reach)
-        before = matching(recent, batch, ["user_id"])
-        added = sessions(unseen_events(batch, output, version), gap)
+        recent = F.col("session_end") >= batch.agg(F.min("event_ts") - F.lit(gap)).scalar()
+        before = table.read(version - 1, where=recent, among=batch.select("user_id"))
+        added = _partial_sessions(unseen_events(batch, output, version), gap)
         after = merge_spans(before.unionByName(added), ["user_id"], gap)
         # A stored session whose start no longer opens one has been absorbed by an earlier session.
-        changes = after.join(before.select(*_KEY), _KEY, "full")
-        table.upsert(changes.withColumn(REMOVED, F.col("session_end").isNull()), version)
+        # Its removal keeps its end, so that every read that finds the session finds the removal.
+        stored = before.select(*_KEY, F.col("session_end").alias("stored_end"))
+        changes = after.join(stored, _KEY, "full").withColumns(
+            {
+                REMOVED: F.col("session_end").isNull(),
+                "session_end": F.coalesce("session_end", "stored_end"),
+            }
+        )
+        table.upsert(changes, version)
 
     return start_batches(timed_events(on_time(events), "event_type"), output, apply_batch, every)
 
 
+def _partial_sessions(events: DataFrame, gap: timedelta) -> DataFrame:
+    """One span per user and period of length ``gap``, within which no pause can end a session.
+
+    A hot user's burst is spread over tasks by its identifiers, so no batch has to be sampled for
+    hot users first, and leaves no more spans than the calendar has periods.
+    """
+
+    def extent(start: str, end: str) -> list[Column]:
+        return [F.min(start).alias("session_start"), F.max(end).alias("session_end")]
+
+    return (
+        events.withColumn("cell", time_cell("event_ts", gap))
+        .groupBy("user_id", "cell", bitsets.word("event_id"))
+        .agg(
+            *extent("event_ts", "event_ts"),
+            bitsets.count("event_id").alias("events"),
+            bitsets.count("event_id", F.col("event_type") == PURCHASE).alias("purchases"),
+        )
+        .groupBy("user_id", "cell")
+        .agg(
+            *extent("session_start", "session_end"),
+            F.sum("events").alias("event_count"),
+            F.sum("purchases").alias("purchase_count"),
+        )
+        .drop("cell")
+    )
+
+
 def read(spark: SparkSession, output: str) -> DataFrame:
     """Every session, those still open included."""
     return _table(spark, output).read()

@@ -2,7 +2,9 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shopgauge.sources.stored import REMOVED, StoredTable, load, store, superseded
 from tests.support import assert_same_rows, frame, stopped_while_writing
@@ -11,9 +13,9 @@ SCHEMA = "key string, value bigint"
 CHANGES = f"{SCHEMA}, {REMOVED} boolean"
 
 
-@pytest.mark.parametrize("compact_after", [None, 1, 2])
-def test_upserts_and_removals_with_a_null_key(spark, tmp_path, compact_after):
-    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=compact_after)
+@pytest.mark.parametrize("combine_every", [None, 2, 3])
+def test_upserts_and_removals_with_a_null_key(spark, tmp_path, combine_every):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], combine_every=combine_every)
     writes = [
         [("a", 1, False), (None, 2, False), ("never there", 0, True)],
         [(None, 3, False), ("b", None, False)],
@@ -31,7 +33,7 @@ def test_upserts_and_removals_with_a_null_key(spark, tmp_path, compact_after):
 
 
 def test_a_replayed_version_is_skipped_and_an_older_one_refused(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), SCHEMA, compact_after=2)
+    table = StoredTable(spark, str(tmp_path), SCHEMA, combine_every=2)
     for version in (1, 1, 2, 3, 3, 4, 4):
         table.append(frame(spark, SCHEMA, [("a", version)]), version)
     assert_same_rows(table.read(), [("a", version) for version in (1, 2, 3, 4)])
@@ -39,6 +41,26 @@ def test_a_replayed_version_is_skipped_and_an_older_one_refused(spark, tmp_path)
         table.append(frame(spark, SCHEMA, []), 2)
 
 
+def test_combining_copies_recent_writes_and_never_the_first(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, combine_every=3)
+    table.seed(frame(spark, SCHEMA, [("history", 0)] * 100))
+    for version in range(1, 11):
+        table.append(frame(spark, SCHEMA, [("new", version)]))
+    written = [pq.read_table(folder).num_rows for folder in sorted(tmp_path.iterdir())]
+    assert written == [100, 1, 1, 3, 1, 1, 3, 1, 1, 9, 1]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert_same_rows(table.read(where=F.col("key") == "new"), [("new", n) for n in range(1, 11)])
+
+
+def test_a_narrowed_read_sees_the_latest_row_of_each_key(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.seed(frame(spark, SCHEMA, [("old", 1), ("grown", 1), ("removed", 5), ("other", 9)]))
+    table.upsert(frame(spark, CHANGES, [("grown", 5, False), (None, 7, False)]))
+    table.upsert(frame(spark, CHANGES, [("grown", 6, False), ("removed", 5, True)]))
+    keys = frame(spark, "key string", [("old",), ("grown",), ("grown",), ("removed",), (None,)])
+    assert_same_rows(table.read(where=F.col("value") >= 5, among=keys), [("grown", 6), (None, 7)])
+
+
 def test_a_stopped_write_is_not_seen(spark, tmp_path):
     path = str(tmp_path / "table")
     store(frame(spark, SCHEMA, [("old", 1)]), path)
@@ -49,12 +71,12 @@ def test_a_stopped_write_is_not_seen(spark, tmp_path):
 
 
 def test_superseded_folders_exclude_what_a_replay_needs(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), SCHEMA, compact_after=1)
+    table = StoredTable(spark, str(tmp_path), SCHEMA, combine_every=2)
     expired = []
     for value in range(4):
         table.append(frame(spark, SCHEMA, [("a", value)]))
         expired.append([int(Path(path).name[:10]) for path in superseded(spark, table.path)])
-    assert expired == [[], [], [], [0, 1]]
+    assert expired == [[], [], [], [1]]
 
 
 def test_misuse_is_refused(spark, tmp_path):
@@ -65,3 +87,5 @@ def test_misuse_is_refused(spark, tmp_path):
         StoredTable(spark, path, SCHEMA).upsert(rows)
     with pytest.raises(ValueError, match="has a key"):
         StoredTable(spark, path, SCHEMA, ["key"]).append(rows)
+    with pytest.raises(ValueError, match="at least 2"):
+        StoredTable(spark, path, SCHEMA, combine_every=1)
