@@ -20,7 +20,7 @@ def validate_sources(spark: SparkSession, source: str, output: str) -> DataFrame
     """
 
     def checked(table: SourceTable) -> DataFrame:
-        table.require_schema(spark.read.parquet(table.path(source)).schema)
+        table.require_schema(table.actual_schema(spark, source))
         return table.read(spark, source)
 
     tables = concurrently(spark, *(partial(checked, table) for table in (USERS, ORDERS, EVENTS)))

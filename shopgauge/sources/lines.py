@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, StructField
 
 from shopgauge.sources.tables import EVENTS, USERS
 
@@ -29,7 +29,7 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     Identifiers must be unquoted 64-bit integers and everything else strings. Only ``event_id`` is
     required. Other fields are skipped. An invalid line has null in all decoded columns.
     """
-    fields = [field for field in StructType.fromDDL(EVENTS.schema) if field.name != "received_ts"]
+    fields = [field for field in EVENTS.columns if field.name != "received_ts"]
 
     # The parser stops after one value. Putting the line in an array, ahead of a marker that the
     # line cannot contain (its own hash), proves that the object took up the whole line.
@@ -63,7 +63,7 @@ def parse_user_lines(lines: DataFrame) -> DataFrame:
     Only a whole field may be quoted, with quotes inside it doubled. Empty fields are null, nothing
     is trimmed and ``user_id`` is required. An invalid line has null in all decoded columns.
     """
-    fields = list(StructType.fromDDL(USERS.schema))
+    fields = list(USERS.columns)
     well_quoted = F.col("raw_line").rlike(rf"\A(?:(?:{_CSV_FIELD}),)*+(?:{_CSV_FIELD})\z")
     cells = F.regexp_extract_all(F.concat("raw_line", F.lit(",")), F.lit(rf"\G({_CSV_FIELD}),"))
     split = _evaluated_once(lines, "_cells", F.when(well_quoted, cells))

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from shopgauge.functions.joins import lookup, matching
 from shopgauge.functions.ranks import last_rows
+from shopgauge.sources import files
 
 REMOVED = "_removed"
 
@@ -198,8 +199,7 @@ def _writes(spark: SparkSession, path: str, as_of: int | None = None) -> Iterato
     for attempt in sorted(_attempts(spark, path), reverse=True):
         if as_of is not None and attempt.version > as_of:
             continue
-        files, marker = _locate(spark, f"{attempt.path}/_SUCCESS")
-        if files.exists(marker):
+        if files.exists(spark, f"{attempt.path}/_SUCCESS"):
             yield attempt
             if attempt.kind == "full":
                 return
@@ -207,13 +207,5 @@ def _writes(spark: SparkSession, path: str, as_of: int | None = None) -> Iterato
 
 
 def _attempts(spark: SparkSession, path: str) -> Iterator[_Write]:
-    files, root = _locate(spark, path)
-    for status in files.listStatus(root) if files.exists(root) else ():
-        if name := _FOLDER_NAME.fullmatch(status.getPath().getName()):
-            yield _Write(int(name[1]), name[2], int(name[3]), f"{path}/{name[0]}")
-
-
-def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system and path, so that any storage Spark can write to will do."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    for name in filter(None, map(_FOLDER_NAME.fullmatch, files.names_in(spark, path))):
+        yield _Write(int(name[1]), name[2], int(name[3]), f"{path}/{name[0]}")

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shopgauge.sources import files
+
+# A backlog is taken in batches of this size, so that a stop loses no more than one of them.
+BATCH_BYTES = 1 << 38
+
 
 class SchemaMismatch(ValueError):
     """A source table lacks a declared column or holds it in another type."""
@@ -15,30 +21,56 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class SourceTable:
-    """A Parquet file, or a folder of them, named ``<name>.parquet`` inside a source folder."""
+    """One table of a ``source``, which is a folder or ``catalog:<database>``.
+
+    In a folder it is the Parquet file, or the possibly partitioned folder, ``<name>.parquet``. In
+    a database it is the table or view ``<name>``, in any format that the session can read.
+    """
 
     name: str
     schema: str
 
+    @cached_property
+    def columns(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
     def path(self, folder: str) -> str:
         return f"{folder}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """All rows as they are, under the declared schema."""
-        return spark.read.schema(self.schema).parquet(self.path(folder))
+    def read(self, spark: SparkSession, source: str) -> DataFrame:
+        """All rows as they are, under the declared schema. A missing column reads as nulls."""
+        if table := self._in_catalog(source):
+            return spark.table(table).to(self.columns)
+        # Spark puts the columns that a folder is partitioned by last, whatever the schema says.
+        return spark.read.schema(self.schema).parquet(self.path(source)).to(self.columns)
+
+    def stream(self, spark: SparkSession, source: str, **options: str | int) -> DataFrame:
+        """The table's rows as they appear. ``options`` such as maxFilesPerTrigger size a batch."""
+        reader = spark.readStream.options(**(options or {"maxBytesPerTrigger": BATCH_BYTES}))
+        if table := self._in_catalog(source):
+            return reader.table(table).to(self.columns)
+        path = self.path(source)
+        if not files.is_folder(spark, path):
+            # A file stream takes a plain path to be a folder; a pattern can also match one file.
+            literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(source))
+            path = f"{literal}/{{{self.name}.parquet}}"
+        return reader.schema(self.schema).parquet(path).to(self.columns)
+
+    def actual_schema(self, spark: SparkSession, source: str) -> StructType:
+        """The columns that the table really has."""
+        if table := self._in_catalog(source):
+            return spark.table(table).schema
+        return spark.read.parquet(self.path(source)).schema
 
-    def stream(self, spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
-        """The table's files as they appear. ``options`` such as maxBytesPerTrigger size a batch."""
-        # A file stream takes a plain path to be a folder; as a pattern it also matches one file.
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder))
-        pattern = f"{literal}/{{{self.name}.parquet}}"
-        return spark.readStream.schema(self.schema).options(**options).parquet(pattern)
+    def _in_catalog(self, source: str) -> str | None:
+        kind, _, database = str(source).partition(":")
+        return f"{database}.{self.name}" if kind == "catalog" and database else None
 
     def require_schema(self, actual: StructType) -> None:
         """Raise :class:`SchemaMismatch`, naming every missing or mistyped column."""
         found = {field.name: field.dataType.simpleString() for field in actual}
         problems = []
-        for field in StructType.fromDDL(self.schema):
+        for field in self.columns:
             expected = field.dataType.simpleString()
             if field.name not in found:
                 problems.append(f"column {field.name} ({expected}) is missing")
