@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from shopgauge.functions.joins import lookup
 from shopgauge.session import checkpointed
 
-# With no more rewards than this, every matrix of the direct solution is at most 32 MB.
-DIRECT_SOLVE_REWARDS = 2_000
+# Within these sizes, each matrix of the direct solution takes at most 128 MB.
+DIRECT_STATES = 4_000
+DIRECT_ROWS = 1_000_000
 NEGLIGIBLE_GAIN = 1e-13
 
 
@@ -22,45 +23,51 @@ def state_id(*columns: str) -> Column:
 
 
 def expected_totals(
-    moves: DataFrame, rewards: DataFrame, *, direct_limit: int = DIRECT_SOLVE_REWARDS
+    moves: DataFrame, rewards: DataFrame, *, direct_limit: int = DIRECT_STATES
 ) -> DataFrame:
     """How much of each measure a walk collects, on average, from each state until it stops.
 
     ``moves`` has ``state``, ``next_state`` and ``share``; what a state's shares lack of 1 is its
     chance of stopping. ``rewards`` has ``state``, ``measure`` and the ``reward`` for each visit,
-    and names every state. Both are read several times. The result has ``state``, ``measure`` and
-    ``total``; a pair that ``rewards`` does not name may be absent if its total is 0.
+    and names every state. Both are read several times. The result has the ``total`` for each
+    ``state`` and ``measure`` that ``rewards`` names.
 
     A chain that is counted to be small is solved directly, a larger one by iterating in Spark.
     """
-    gains = rewards.limit(direct_limit + 1).toArrow()
-    return _solve(moves, gains) if len(gains) <= direct_limit else _iterate(moves, rewards)
-
-
-def _solve(moves: DataFrame, gains: pa.Table) -> DataFrame:
-    steps = moves.toArrow()
+    gains, steps = (rows.limit(DIRECT_ROWS + 1).toArrow() for rows in (rewards, moves))
     states, measures = pc.unique(gains["state"]).sort(), pc.unique(gains["measure"]).sort()
+    if max(len(gains), len(steps)) > DIRECT_ROWS or max(len(states), len(measures)) > direct_limit:
+        return _iterate(moves, rewards)
 
-    def matrix(cells: pa.Table, column: str, labels: pa.Array, value: str) -> np.ndarray:
-        dense = np.zeros((len(states), len(labels)))
-        where = pc.index_in(cells["state"], states), pc.index_in(cells[column], labels)
-        np.add.at(dense, tuple(index.to_numpy() for index in where), cells[value].to_numpy())
-        return dense
+    def cells(rows: pa.Table, column: str, labels: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        row, col = pc.index_in(rows["state"], states), pc.index_in(rows[column], labels)
+        return row.to_numpy(), col.to_numpy()
 
-    totals = np.linalg.solve(
-        np.eye(len(states)) - matrix(steps, "next_state", states, "share"),
-        matrix(gains, "measure", measures, "reward"),
-    )
-    row, column = np.indices(totals.shape).reshape(2, -1)
-    solution = [states.take(row), measures.take(column), totals.ravel()]
-    return moves.sparkSession.createDataFrame(pa.table(solution, ["state", "measure", "total"]))
+    system, per_visit = np.eye(len(states)), np.zeros((len(states), len(measures)))
+    named = cells(gains, "measure", measures)
+    np.subtract.at(system, cells(steps, "next_state", states), steps["share"].to_numpy())
+    per_visit[named] = gains["reward"].to_numpy()
+    totals = pa.array(np.linalg.solve(system, per_visit)[named])
+    solved = gains.select(["state", "measure"]).append_column("total", totals)
+    return moves.sparkSession.createDataFrame(solved)
 
 
 def _iterate(moves: DataFrame, rewards: DataFrame) -> DataFrame:
-    """Add what is collected after one move, after two and so on, until nothing more is."""
-    moves = checkpointed(moves)
-    reward = F.col("reward").cast("double")
-    walk = rewards.select("state", "measure", reward.alias("total"), reward.alias("gain"))
+    """Add what is collected after one move, after two and so on, until nothing more is.
+
+    A run of visits to one state is taken as a single move. A bot that repeats one event a million
+    times would otherwise cost millions of iterations.
+    """
+    stays = F.col("state") == F.col("next_state")
+    runs = moves.where(stays).groupBy("state").agg((1 / (1 - F.sum("share"))).alias("run"))
+    run = F.coalesce("run", F.lit(1.0))
+    onward = lookup(moves.where(~stays), runs, ["state"])
+    moves = checkpointed(onward.withColumn("share", F.col("share") * run).drop("run"))
+
+    reward = F.col("reward") * run
+    walk = lookup(rewards, runs, ["state"]).select(
+        "state", "measure", reward.alias("total"), reward.alias("gain")
+    )
     while not walk.where(F.abs("gain") > NEGLIGIBLE_GAIN).isEmpty():
         ahead = walk.where(F.col("gain") != 0).withColumnRenamed("state", "next_state")
         gain = F.col("share") * F.col("gain")
@@ -73,4 +80,4 @@ def _iterate(moves: DataFrame, rewards: DataFrame) -> DataFrame:
             .groupBy("state", "measure")
             .agg(F.sum("total").alias("total"), F.sum("gain").alias("gain"))
         )
-    return walk.drop("gain")
+    return walk.join(rewards, ["state", "measure"], "left_semi").drop("gain")

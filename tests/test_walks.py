@@ -96,6 +96,7 @@ def test_removal_effects_without_anything_to_divide(spark):
 def test_both_solvers_sum_an_endless_loop(spark, direct_limit):
     moves = [("a", "b", 0.5), ("b", "a", 0.01), ("b", "a", 0.01)]
     rewards = [("a", "visits", 1.0), ("b", "visits", 1.0), ("b", "wins", 0.5), ("c", "wins", 0.0)]
+    rewards.append(("a", "wins", 0.0))
     totals = expected_totals(
         frame(spark, "state string, next_state string, share double", moves),
         frame(spark, "state string, measure string, reward double", rewards),
@@ -104,3 +105,15 @@ def test_both_solvers_sum_an_endless_loop(spark, direct_limit):
     once = [("a", "visits", 1.5), ("b", "visits", 1.02), ("a", "wins", 0.25), ("b", "wins", 0.5)]
     assert_same_rows(totals.where("total > 0"), [(*key, total / 0.99) for *key, total in once])
     assert totals.where("state = 'c' AND measure = 'wins'").count() == 1
+
+
+@pytest.mark.parametrize("direct_limit", [0, 10], ids=["iterated", "direct"])
+def test_a_state_that_is_left_once_in_a_million_moves(spark, direct_limit):
+    moves = [("bot", "bot", 1 - 2**-20), ("bot", "exit", 2**-21)]
+    rewards = [("bot", "visits", 1.0), ("exit", "visits", 1.0)]
+    totals = expected_totals(
+        frame(spark, "state string, next_state string, share double", moves),
+        frame(spark, "state string, measure string, reward double", rewards),
+        direct_limit=direct_limit,
+    )
+    assert_same_rows(totals, [("bot", "visits", 2**20 + 0.5), ("exit", "visits", 1.0)])
