@@ -6,10 +6,18 @@ import argparse
 import inspect
 from collections.abc import Sequence
 from datetime import date
+from typing import get_args
 
 from shopgauge.plans.catalog import all_plans
 from shopgauge.session import build_session
 
+_OPTION_HELP = {
+    "output": "folder in which the plan keeps its stored tables",
+    "model": "output folder of an earlier run, to score with its model instead of training",
+    "every": 'keep running, with a batch at this interval, such as "5 minutes"',
+    "experiment": "the experiment_id to roll out (default: the one with the greatest effect)",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per plan, with an option for each of the plan's parameters."""
@@ -18,23 +26,24 @@ def build_parser() -> argparse.ArgumentParser:
     for name, plan in all_plans().items():
         summary = plan.__doc__.replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=plan.__doc__)
-        command.add_argument("source", help="folder that holds the source tables")
+        command.add_argument("source", help="folder of the source tables, or catalog:DATABASE")
         command.add_argument("--master", help="Spark master, unless spark-submit names one")
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
         command.add_argument("--format", default="parquet", help="of --save (default: parquet)")
-        for parameter in inspect.signature(plan).parameters.values():
+        for parameter in inspect.signature(plan, eval_str=True).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
-                _add_option(command, parameter.name, parameter.default)
+                _add_option(command, parameter)
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
-    flag = f"--{name.replace('_', '-')}"
-    if name == "output":
-        command.add_argument(flag, metavar="FOLDER", help="where the plan keeps its stored tables")
-    else:
-        parse = type(default).fromisoformat if isinstance(default, date) else type(default)
-        command.add_argument(flag, type=parse, default=default, help="default: %(default)s")
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+    command.add_argument(
+        f"--{parameter.name.replace('_', '-')}",
+        type=kind.fromisoformat if issubclass(kind, date) else kind,
+        default=parameter.default,
+        help=_OPTION_HELP.get(parameter.name, "default: %(default)s"),
+    )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

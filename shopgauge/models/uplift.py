@@ -7,12 +7,20 @@ so without evidence that users differ, everyone is given the test's average effe
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopgauge.functions.columns import ratio
 from shopgauge.functions.joins import lookup
-from shopgauge.models.history import feature, history_until, user_days, with_account_age
+from shopgauge.models.history import (
+    RECENT_DAYS,
+    feature,
+    history_until,
+    user_days,
+    with_account_age,
+)
 from shopgauge.operators.experiments import ARM, UNIT
 
 TRAITS = ("loyalty", "order_value", "idleness", "recent_activity", "cart_activity", "account_age")
@@ -22,24 +30,32 @@ BASELINE_PENALTY = 10.0
 UPLIFT_PENALTY = 200.0
 
 
+def _with_traits(
+    subjects: DataFrame, users: DataFrame, orders: DataFrame, events: DataFrame
+) -> DataFrame:
+    """Add ``traits``, led by a constant, to distinct rows that have a user and a day ``as_of``."""
+    histories = (
+        subjects.join(user_days(orders, events), "user_id", "left")
+        .groupBy(*subjects.columns)
+        .agg(*history_until(F.col("as_of")))
+    )
+    traits = F.array(F.lit(1.0), *map(feature, TRAITS))
+    return with_account_age(histories, users).select(*subjects.columns, traits.alias("traits"))
+
+
 def unit_traits(
     units: DataFrame, users: DataFrame, orders: DataFrame, events: DataFrame
 ) -> DataFrame:
     """Experiment units with their ``fold`` and ``traits`` as of the day before their exposure."""
-    as_of = F.date_sub("exposed_on", 1)
-    histories = (
-        units.join(user_days(orders, events), "user_id", "left")
-        .groupBy(*UNIT, "variant", "is_control", "converted", as_of.alias("as_of"))
-        .agg(*history_until(as_of))
-    )
-    return with_account_age(histories, users).select(
+    subjects = units.select(
         *UNIT,
         "variant",
         "is_control",
         "converted",
         F.pmod(F.xxhash64("user_id"), F.lit(FOLDS)).alias("fold"),
-        F.array(F.lit(1.0), *map(feature, TRAITS)).alias("traits"),
+        F.date_sub("exposed_on", 1).alias("as_of"),
     )
+    return _with_traits(subjects, users, orders, events).drop("as_of")
 
 
 def fit_uplift(units: DataFrame) -> DataFrame:
@@ -84,16 +100,18 @@ def fit_uplift(units: DataFrame) -> DataFrame:
     )
 
 
+def _predicted(weights: str, least: int) -> str:
+    """SQL for the traits times a column of weights, kept between ``least`` and 1."""
+    linear = " + ".join(f"traits[{i}] * {weights}[{i}]" for i in range(len(TRAITS) + 1))
+    return f"round(least(greatest({linear}, {least}), 1), 6)"
+
+
 def uplift_scores(units: DataFrame, models: DataFrame) -> DataFrame:
     """Every unit's predicted gain in conversion from each variant of its experiment.
 
     A unit is scored by the model that did not see it. ``above_average`` marks those expected to
     gain more than the typical unit, where a rollout should begin.
     """
-
-    def predicted(weights: str) -> str:
-        return " + ".join(f"traits[{i}] * {weights}[{i}]" for i in range(len(TRAITS) + 1))
-
     shown = units.withColumnRenamed("variant", "shown_variant")
     return lookup(shown, models, ["experiment_id", "fold"], "inner").selectExpr(
         *ARM,
@@ -101,12 +119,42 @@ def uplift_scores(units: DataFrame, models: DataFrame) -> DataFrame:
         "shown_variant",
         "is_control",
         "converted",
-        f"round(least(greatest({predicted('baseline')}, 0), 1), 6) AS baseline_rate",
-        f"round(least(greatest({predicted('uplift')}, -1), 1), 6) AS uplift_score",
+        f"{_predicted('baseline', 0)} AS baseline_rate",
+        f"{_predicted('uplift', -1)} AS uplift_score",
         "uplift_score > round(average_uplift, 6) AS above_average",
     )
 
 
+def rollout_targets(
+    models: DataFrame, users: DataFrame, orders: DataFrame, events: DataFrame, as_of: date
+) -> DataFrame:
+    """Every account, tested or not, with its predicted gain from the best variant in ``models``.
+
+    The best variant has the greatest average uplift, and its folds' weights are averaged. It is
+    ``recommended`` for those who are expected to gain at all, by what was known on ``as_of``.
+    """
+    weights = F.array(*(F.avg(F.col("uplift")[index]) for index in range(len(TRAITS) + 1)))
+    best = (
+        models.groupBy(*ARM)
+        .agg(F.avg("average_uplift").alias("average"), weights.alias("uplift"))
+        .agg(F.max(F.struct("average", *ARM, "uplift")))
+    )
+    recent = events.where(F.col("event_date").between(as_of - timedelta(RECENT_DAYS - 1), as_of))
+    accounts = users.select("user_id", F.lit(as_of).alias("as_of"))
+    return (
+        _with_traits(accounts, users, orders, recent)
+        .withColumn("best", best.scalar())
+        .where(F.col("best").isNotNull())
+        .selectExpr(
+            "best.experiment_id",
+            "best.variant",
+            "user_id",
+            f"{_predicted('best.uplift', -1)} AS uplift_score",
+            "uplift_score > 0 AS recommended",
+        )
+    )
+
+
 def uplift_check(scores: DataFrame) -> DataFrame:
     """The uplift observed among units scored above and below average, beside the prediction.
 

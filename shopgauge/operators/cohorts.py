@@ -21,7 +21,15 @@ from shopgauge.functions.columns import (
     week_start,
 )
 from shopgauge.functions.joins import lookup
-from shopgauge.operators.common import COMPLETED, SIGNUP, buyer_days, completed_orders
+from shopgauge.operators.common import (
+    ADD_TO_CART,
+    COMPLETED,
+    PRODUCT_VIEW,
+    PURCHASE,
+    SIGNUP,
+    buyer_days,
+    completed_orders,
+)
 
 
 def retention(
@@ -91,6 +99,30 @@ def signup_cohort_retention(users: DataFrame, events: DataFrame, by: str = "devi
     )
 
 
+def signup_activation(users: DataFrame, events: DataFrame, days: int = 7) -> DataFrame:
+    """How many of each week's new accounts view, cart and buy within their first ``days`` days.
+
+    The steps are counted independently. Weeks before the event log begins show no activity, and the
+    newest accounts have not yet had all their days.
+    """
+    steps = {"view_users": PRODUCT_VIEW, "cart_users": ADD_TO_CART, "purchase_users": PURCHASE}
+    user_days = (
+        events.where(present("user_id", "event_date") & F.col("event_type").isin(*steps.values()))
+        .groupBy("user_id", "event_date")
+        .agg(*(F.bool_or(F.col("event_type") == kind).alias(name) for name, kind in steps.items()))
+    )
+    early = F.datediff("event_date", "signup_date").between(0, days - 1)
+    return (
+        users.where(present("signup_date"))
+        .join(user_days, "user_id", "left")
+        .groupBy("user_id", week_start("signup_date").alias("cohort_week"))
+        .agg(*(F.bool_or(early & F.col(name)).alias(name) for name in steps))
+        .groupBy("cohort_week")
+        .agg(F.count("*").alias("cohort_size"), *(F.count_if(name).alias(name) for name in steps))
+        .withColumn("activation_rate", ratio("purchase_users", "cohort_size"))
+    )
+
+
 def _buyer_months(orders: DataFrame, completed: str) -> DataFrame:
     return (
         completed_orders(orders, completed)
@@ -168,6 +200,27 @@ def new_customers(orders: DataFrame, completed: str = COMPLETED) -> DataFrame:
     )
 
 
+def order_progression(orders: DataFrame, completed: str = COMPLETED) -> DataFrame:
+    """Buyers who reach their first, second, third and later order day, how soon and for how much.
+
+    ``continuation_rate`` is the share who went on to a further one. Where it levels off, buying has
+    become a habit, which tells up to which order a retention offer is worth making.
+    """
+    by_user = Window.partitionBy("user_id").orderBy("order_date")
+    numbered = buyer_days(orders, completed).select(
+        F.row_number().over(by_user).cast("long").alias("order_day"),
+        F.datediff("order_date", F.lag("order_date").over(by_user)).alias("gap_days"),
+        F.lead("order_date").over(by_user).alias("next_day"),
+        "spend",
+    )
+    return numbered.groupBy("order_day").agg(
+        F.count("*").alias("buyers"),
+        F.avg("gap_days").alias("mean_gap_days"),
+        ratio(F.sum("spend"), F.count("*")).alias("spend_per_buyer"),
+        ratio(F.count("next_day"), F.count("*")).alias("continuation_rate"),
+    )
+
+
 def _buyer_milestones(orders: DataFrame, completed: str) -> DataFrame:
     """Each buyer's first, second and last day with a completed order."""
     number = F.row_number().over(Window.partitionBy("user_id").orderBy("order_date"))

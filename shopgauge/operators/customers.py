@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopgauge.functions.columns import days_between, or_zero, present, ratio, sum_or_zero
@@ -116,14 +116,53 @@ def customer_lifecycle(
 ) -> DataFrame:
     """Label buyers active, at risk or churned on ``as_of``, by the days since their last order."""
     recency = days_between("last_order_date", F.lit(as_of))
-    segment = (
+    segment = _lifecycle_segment(recency, active_days, churn_days)
+    return buyer_histories(orders.where(F.col("order_date") <= as_of), completed).select(
+        "user_id", "last_order_date", recency.alias("recency_days"), segment.alias("segment")
+    )
+
+
+def _lifecycle_segment(recency: Column, active_days: int, churn_days: int) -> Column:
+    return (
         F.when(recency <= active_days, "active")
         .when(recency <= churn_days, "at_risk")
-        .otherwise("churned")
+        .when(recency > churn_days, "churned")
+        .otherwise("not_yet_buying")
     )
-    return buyer_histories(orders.where(F.col("order_date") <= as_of), completed).select(
-        "user_id", "last_order_date", recency.alias("recency_days"), segment.alias("segment")
+
+
+def lifecycle_transitions(
+    orders: DataFrame,
+    since: date,
+    as_of: date,
+    active_days: int = 30,
+    churn_days: int = 90,
+    completed: str = COMPLETED,
+) -> DataFrame:
+    """How buyers moved between the segments of :func:`customer_lifecycle` from one day to another.
+
+    ``share`` is of the earlier segment, so it reads as a win-back or a churn rate, and
+    ``total_spend`` is what these buyers had spent by ``as_of``: the value that is at stake.
+    """
+
+    def segment_on(day: date) -> Column:
+        last_order = F.max(F.when(F.col("order_date") <= day, F.col("order_date")))
+        return _lifecycle_segment(F.datediff(F.lit(day), last_order), active_days, churn_days)
+
+    moves = (
+        completed_orders(orders, completed)
+        .where(present("user_id") & (F.col("order_date") <= as_of))
+        .groupBy("user_id")
+        .agg(
+            segment_on(since).alias("earlier_segment"),
+            segment_on(as_of).alias("segment"),
+            F.sum("amount").alias("spend"),
+        )
+        .groupBy("earlier_segment", "segment")
+        .agg(F.count("*").alias("buyers"), sum_or_zero("spend").alias("total_spend"))
     )
+    earlier_buyers = F.sum("buyers").over(Window.partitionBy("earlier_segment"))
+    return moves.withColumn("share", ratio("buyers", earlier_buyers))
 
 
 def rfm_segments(orders: DataFrame, grades: int = 5, completed: str = COMPLETED) -> DataFrame:

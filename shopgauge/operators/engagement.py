@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopgauge.functions.columns import or_zero, present, ratio, week_start
+from shopgauge.functions.columns import month_start, or_zero, present, ratio, week_start
 from shopgauge.operators.common import PAGE_VIEW, PRODUCT_VIEW, PURCHASE
 
 
@@ -114,6 +114,25 @@ def rolling_active_users(events: DataFrame, week_days: int = 7, month_days: int
     return counts.withColumn("stickiness", ratio("dau", "mau"))
 
 
+def engagement_frequency(events: DataFrame, purchase: str = PURCHASE) -> DataFrame:
+    """Each month's users by the number of days they were active, and how many of them bought.
+
+    Stickiness is one average; this shows whether it comes from a core of regulars or from everyone.
+    """
+    groups = (
+        events.where(present("user_id", "event_date"))
+        .groupBy("user_id", month_start("event_date").alias("month_start"))
+        .agg(
+            F.expr("bit_count(bit_or(shiftleft(1L, day(event_date))))").alias("active_days"),
+            F.bool_or(F.col("event_type") == purchase).alias("purchased"),
+        )
+        .groupBy("month_start", F.col("active_days").cast("long").alias("active_days"))
+        .agg(F.count("*").alias("users"), F.count_if("purchased").alias("purchase_users"))
+    )
+    monthly_users = F.sum("users").over(Window.partitionBy("month_start"))
+    return groups.withColumn("user_share", ratio("users", monthly_users))
+
+
 def weekly_growth_accounting(events: DataFrame) -> DataFrame:
     """Explain each week's active users by the new, retained, resurrected and churned ones."""
     weeks = (

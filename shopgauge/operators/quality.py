@@ -113,6 +113,29 @@ def purchase_order_reconciliation(
     )
 
 
+def daily_completeness(events: DataFrame, days: Sequence[int] = (0, 1, 3, 7)) -> DataFrame:
+    """The share of each day's active users who were known by the end of so many ``days`` later.
+
+    Events arrive late, so a fresh day's figures keep rising. This tells how long to wait before
+    reporting a day, and what closing days early would cost.
+    """
+    delay = F.datediff(F.min("received_ts").cast("date"), "event_date")
+    delays = (
+        events.where(present("user_id", "event_date"))
+        .groupBy("event_date", "user_id")
+        .agg(delay.alias("delay"))
+        .groupBy("event_date", "delay")
+        .count()
+    )
+    known = F.when(F.col("delay") <= F.col("days_later"), F.col("count"))
+    return (
+        delays.withColumn("days_later", F.explode(F.lit(list(days)).cast("array<long>")))
+        .groupBy("event_date", "days_later")
+        .agg(F.sum("count").alias("dau"), sum_or_zero(known).alias("known_users"))
+        .withColumn("completeness", ratio("known_users", "dau"))
+    )
+
+
 def daily_metric_anomalies(
     events: DataFrame, orders: DataFrame, factor: float = 2.0, weeks: int = 8
 ) -> DataFrame:

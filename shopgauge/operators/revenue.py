@@ -116,6 +116,30 @@ def device_performance(
     )
 
 
+def order_status_mix(orders: DataFrame, users: DataFrame, by: str = "device") -> DataFrame:
+    """Each status's share of a month's orders and of their value, per segment of buyers.
+
+    GMV counts only completed orders; this shows where the rest fail, are cancelled or refunded.
+    """
+    per_buyer = (
+        orders.where(present("order_date"))
+        .groupBy("user_id", month_start("order_date").alias("month_start"), "status")
+        .agg(F.count("*").alias("order_count"), F.sum("amount").alias("amount"))
+    )
+    statuses = (
+        with_profile(per_buyer, users, by)
+        .groupBy("month_start", by, "status")
+        .agg(F.sum("order_count").alias("order_count"), sum_or_zero("amount").alias("amount"))
+    )
+    segment = Window.partitionBy("month_start", by)
+    return statuses.withColumns(
+        {
+            "order_share": ratio("order_count", F.sum("order_count").over(segment)),
+            "amount_share": ratio("amount", F.sum("amount").over(segment)),
+        }
+    )
+
+
 def country_gmv(
     orders: DataFrame, users: DataFrame, period: str, completed: str = COMPLETED
 ) -> DataFrame:

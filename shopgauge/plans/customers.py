@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +23,11 @@ def signup_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     return cohorts.signup_cohort_retention(USERS.read(spark, source), EVENTS.read(spark, source))
 
 
+def signup_activation(spark: SparkSession, source: str, *, days: int = 7) -> DataFrame:
+    """How many of each week's new accounts view, cart and buy within their first days."""
+    return cohorts.signup_activation(USERS.read(spark, source), EVENTS.read(spark, source), days)
+
+
 def cohort_revenue(spark: SparkSession, source: str) -> DataFrame:
     """Buyers, revenue and cumulative revenue per user of monthly first-purchase cohorts."""
     return report(cohorts.cohort_revenue(ORDERS.read(spark, source)))
@@ -38,6 +43,11 @@ def new_customers(spark: SparkSession, source: str) -> DataFrame:
     return cohorts.new_customers(ORDERS.read(spark, source))
 
 
+def order_progression(spark: SparkSession, source: str) -> DataFrame:
+    """Buyers who reach each further order day, how soon, for how much and how many go on."""
+    return cohorts.order_progression(ORDERS.read(spark, source))
+
+
 def repeat_purchase_by_cohort(spark: SparkSession, source: str) -> DataFrame:
     """The share of each month's new buyers who order again within 30, 60 and 90 days."""
     return cohorts.repeat_purchase_by_cohort(ORDERS.read(spark, source))
@@ -55,6 +65,14 @@ def customer_lifecycle(
     return customers.customer_lifecycle(ORDERS.read(spark, source), as_of)
 
 
+def lifecycle_transitions(
+    spark: SparkSession, source: str, *, as_of: date = date(2024, 8, 31), days: int = 30
+) -> DataFrame:
+    """How many buyers moved between active, at risk and churned in the days up to a given one."""
+    orders = ORDERS.read(spark, source)
+    return report(customers.lifecycle_transitions(orders, as_of - timedelta(days), as_of))
+
+
 def rfm_segments(spark: SparkSession, source: str) -> DataFrame:
     """Each buyer's recency, frequency and spend, graded from 1 to 5 against all buyers."""
     return report(customers.rfm_segments(ORDERS.read(spark, source)))

@@ -77,6 +77,11 @@ def rolling_active_users(spark: SparkSession, source: str) -> DataFrame:
     return engagement.rolling_active_users(EVENTS.read(spark, source))
 
 
+def engagement_frequency(spark: SparkSession, source: str) -> DataFrame:
+    """Each month's users by the number of days they were active, and how many of them bought."""
+    return engagement.engagement_frequency(EVENTS.read(spark, source))
+
+
 def weekly_growth_accounting(spark: SparkSession, source: str) -> DataFrame:
     """Each week's new, retained, resurrected and churned users."""
     return engagement.weekly_growth_accounting(EVENTS.read(spark, source))
@@ -87,6 +92,12 @@ def gmv_change_drivers(spark: SparkSession, source: str) -> DataFrame:
     return report(revenue.gmv_change_drivers(ORDERS.read(spark, source), USERS.read(spark, source)))
 
 
+def order_status_mix(spark: SparkSession, source: str, *, by: str = "device") -> DataFrame:
+    """The shares of orders and value that complete, fail or are refunded, by month and segment."""
+    orders, users = ORDERS.read(spark, source), USERS.read(spark, source)
+    return report(revenue.order_status_mix(orders, users, by))
+
+
 def segment_metrics_cube(spark: SparkSession, source: str) -> DataFrame:
     """Users, buyers and revenue by month, country and device, with all subtotals."""
     users, orders, events = (table.read(spark, source) for table in (USERS, ORDERS, EVENTS))

@@ -1,6 +1,7 @@
 """Predictions as of a cutoff day, beside what happened afterwards.
 
-Each plan that trains a model stores it and scores with the stored copy, as a later run would.
+A plan that trains a model stores it in ``output`` and scores with the stored copy. Given that
+folder as ``model``, a later run scores with it and trains nothing.
 """
 
 from __future__ import annotations
@@ -15,49 +16,76 @@ from shopgauge.session import checkpointed, scratch_folder
 from shopgauge.sources.tables import EVENTS, ORDERS, USERS
 
 
-def _train_and_score(
-    target: predictions.Target, spark: SparkSession, source: str, cutoff: date, output: str | None
+def _predicted(
+    target: predictions.Target,
+    spark: SparkSession,
+    source: str,
+    cutoff: date,
+    output: str | None,
+    model: str | None,
 ) -> DataFrame:
     tables = [table.read(spark, source) for table in (USERS, ORDERS, EVENTS)]
-    path = f"{output or scratch_folder(spark, 'model')}/{target.name}_model"
-    predictions.save_weights(spark, predictions.train(target, *tables, cutoff), path)
+    path = f"{model or output or scratch_folder(spark, 'model')}/{target.name}_model"
+    if model is None:
+        predictions.save_weights(spark, predictions.train(target, *tables, cutoff), path)
     return report(predictions.score(target, predictions.load_weights(spark, path), *tables, cutoff))
 
 
 def churn_prediction(
-    spark: SparkSession, source: str, *, cutoff: date = date(2024, 7, 2), output: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    cutoff: date = date(2024, 7, 2),
+    output: str | None = None,
+    model: str | None = None,
 ) -> DataFrame:
     """Each recent buyer's chance of completing no order in the next 90 days."""
-    return _train_and_score(predictions.CHURN, spark, source, cutoff, output).selectExpr(
+    return _predicted(predictions.CHURN, spark, source, cutoff, output, model).selectExpr(
         "user_id", "recency_days", "outcome AS churned", "prediction AS churn_probability"
     )
 
 
 def first_purchase_propensity(
-    spark: SparkSession, source: str, *, cutoff: date = date(2024, 8, 31), output: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    cutoff: date = date(2024, 8, 31),
+    output: str | None = None,
+    model: str | None = None,
 ) -> DataFrame:
     """Each active non-buyer's chance of completing a first order in the next 30 days."""
-    return _train_and_score(predictions.FIRST_PURCHASE, spark, source, cutoff, output).selectExpr(
+    return _predicted(predictions.FIRST_PURCHASE, spark, source, cutoff, output, model).selectExpr(
         "user_id", "idle_days", "outcome AS converted", "prediction AS purchase_probability"
     )
 
 
 def customer_value_prediction(
-    spark: SparkSession, source: str, *, cutoff: date = date(2024, 7, 2), output: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    cutoff: date = date(2024, 7, 2),
+    output: str | None = None,
+    model: str | None = None,
 ) -> DataFrame:
     """Each buyer's expected completed spend over the next 90 days."""
-    return _train_and_score(predictions.FUTURE_SPEND, spark, source, cutoff, output).selectExpr(
+    return _predicted(predictions.FUTURE_SPEND, spark, source, cutoff, output, model).selectExpr(
         "user_id", "recent_spend", "future_spend", "prediction AS predicted_spend"
     )
 
 
 def customer_clusters(
-    spark: SparkSession, source: str, *, k: int = 5, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    k: int = 5,
+    output: str | None = None,
+    model: str | None = None,
 ) -> DataFrame:
     """Buyer segments discovered from recency, frequency and spend."""
     buyers = checkpointed(clusters.buyer_measures(ORDERS.read(spark, source)))
-    path = f"{output or scratch_folder(spark, 'model')}/segmentation"
-    clusters.fit_segmentation(buyers, k).save(spark, path)
+    path = f"{model or output or scratch_folder(spark, 'model')}/segmentation"
+    if model is None:
+        clusters.fit_segmentation(buyers, k).save(spark, path)
     return report(clusters.Segmentation.load(spark, path).assign(buyers))
 
 

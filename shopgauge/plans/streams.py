@@ -1,6 +1,7 @@
 """The streaming jobs, run until they have caught up with the source folder.
 
-Run again with the same ``output``, a plan takes in only the files that have appeared since.
+Run again with the same ``output``, a plan takes in only the files that have appeared since. Given
+an interval such as "5 minutes" as ``every``, it keeps running until it is stopped.
 """
 
 from __future__ import annotations
@@ -24,10 +25,10 @@ from shopgauge.streaming import (
 )
 
 
-def _caught_up(job: ModuleType, output: str | None, *inputs: DataFrame) -> DataFrame:
+def _run(job: ModuleType, output: str | None, every: str | None, *inputs: DataFrame) -> DataFrame:
     spark = inputs[0].sparkSession
     output = output or scratch_folder(spark, "stream")
-    query = job.start(*inputs, output)
+    query = job.start(*inputs, output, every=every)
     try:
         query.awaitTermination()
     finally:
@@ -36,55 +37,59 @@ def _caught_up(job: ModuleType, output: str | None, *inputs: DataFrame) -> DataF
 
 
 def stream_event_landing(
-    spark: SparkSession, source: str, *, output: str | None = None
+    spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Land each event exactly once, very late ones in a table of their own."""
-    return _caught_up(event_landing, output, EVENTS.stream(spark, source))
+    return _run(event_landing, output, every, EVENTS.stream(spark, source))
 
 
 def stream_daily_conversion(
-    spark: SparkSession, source: str, *, output: str | None = None
+    spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep daily users and conversion per traffic source current."""
-    return _caught_up(daily_conversion, output, EVENTS.stream(spark, source))
+    return _run(daily_conversion, output, every, EVENTS.stream(spark, source))
 
 
-def stream_daily_gmv(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
+def stream_daily_gmv(
+    spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep daily revenue current as orders are placed, refunded, corrected and deleted."""
     changes, orders = ORDER_CHANGES.stream(spark, source), ORDERS.read(spark, source)
-    return _caught_up(daily_gmv, output, changes, orders)
+    return _run(daily_gmv, output, every, changes, orders)
 
 
 def stream_segment_activity(
-    spark: SparkSession, source: str, *, output: str | None = None
+    spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep hourly events and purchases per device current, every quarter of an hour."""
     events, users = EVENTS.stream(spark, source), USERS.read(spark, source)
-    return _caught_up(segment_activity, output, events, users)
+    return _run(segment_activity, output, every, events, users)
 
 
-def stream_sessions(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
+def stream_sessions(
+    spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep sessions current, letting delayed events extend or join them."""
-    return _caught_up(sessions, output, EVENTS.stream(spark, source))
+    return _run(sessions, output, every, EVENTS.stream(spark, source))
 
 
 def stream_funnel_progress(
-    spark: SparkSession, source: str, *, output: str | None = None
+    spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each user's progress through the purchase funnel current."""
-    return _caught_up(funnel_progress, output, EVENTS.stream(spark, source))
+    return _run(funnel_progress, output, every, EVENTS.stream(spark, source))
 
 
 def stream_abandoned_carts(
-    spark: SparkSession, source: str, *, output: str | None = None
+    spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the cart additions that no purchase follows within a day."""
-    return _caught_up(abandoned_carts, output, EVENTS.stream(spark, source))
+    return _run(abandoned_carts, output, every, EVENTS.stream(spark, source))
 
 
 def stream_experiment_conversions(
-    spark: SparkSession, source: str, *, output: str | None = None
+    spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep conversions per A/B test variant current."""
     exposures, events = EXPOSURES.stream(spark, source), EVENTS.stream(spark, source)
-    return _caught_up(experiment_conversions, output, exposures, events)
+    return _run(experiment_conversions, output, every, exposures, events)

@@ -26,6 +26,11 @@ def purchase_order_reconciliation(spark: SparkSession, source: str) -> DataFrame
     return report(quality.purchase_order_reconciliation(events, orders))
 
 
+def daily_completeness(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each day's final DAU was known that day, and one, three and seven days later."""
+    return quality.daily_completeness(EVENTS.read(spark, source))
+
+
 def daily_metric_anomalies(spark: SparkSession, source: str, *, factor: float = 2.0) -> DataFrame:
     """Days whose users, orders or GMV are far from usual for the weekday, as in an outage."""
     events, orders = EVENTS.read(spark, source), ORDERS.read(spark, source)
