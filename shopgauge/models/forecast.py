@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopgauge.functions.columns import or_zero, ratio
 from shopgauge.operators.revenue import country_gmv
 
-HISTORY_DAYS = 84
-TREND_DAYS = 28
+# A country's level is learned from the last twelve weeks, and growth from twice as many.
+LEVEL_DAYS = 84
+HISTORY_DAYS = 2 * LEVEL_DAYS
+# Faster growth or decline than this factor per twelve weeks is not expected to go on.
+MAX_GROWTH = 2.0
+# A shift of this many typical day-to-day changes is about 2.5 standard errors of a week's median.
+CLEAR_SHIFT = 1.25
 
 
 def gmv_forecast(
@@ -19,46 +24,71 @@ def gmv_forecast(
 ) -> DataFrame:
     """``forecast_gmv`` beside ``actual_gmv`` after ``cutoff``, per day and country seen by then.
 
-    The forecast is the country's level times the weekday's factor times the recent trend. Most
-    countries sell too little to show a pattern of their own, so the last two are learned from all
-    of them together. The level is the median of the last twelve weeks, which single large orders do
-    not move and which minimises the absolute error.
+    The forecast is the shop's course times the country's share of it. Most countries sell too
+    little to show a weekly pattern or a growth rate, so those are learned from all together. All
+    estimates are medians, which sales events, outages and single large orders do not move.
     """
-    day = F.col("day")
-    daily = country_gmv(
-        orders.where(F.col("order_date") <= cutoff + timedelta(horizon_days)), users, "order_date"
-    ).withColumn("day", F.datediff("order_date", F.lit(cutoff)))
-    # From here on there are only a few months of days for each country.
-    calendar = (
-        daily.groupBy("country")
-        .agg(
-            F.min("day").alias("first_day"),
-            F.map_from_entries(
-                F.collect_list(F.when(day > -HISTORY_DAYS, F.struct("day", "gmv")))
-            ).alias("sales"),
+    calendar = _country_days(orders, users, cutoff, horizon_days)
+    return (
+        _with_share(_with_course(calendar))
+        .where(F.col("day") > 0)
+        .select(
+            "country",
+            F.date_add(F.lit(cutoff), "day").alias("forecast_date"),
+            F.col("gmv").alias("actual_gmv"),
+            or_zero(F.col("share") * F.col("course")).alias("forecast_gmv"),
         )
+    )
+
+
+def _country_days(orders: DataFrame, users: DataFrame, cutoff: date, horizon: int) -> DataFrame:
+    """Each country's ``gmv`` on every ``day``, counted from the cutoff: a few months of rows."""
+    day = F.col("day")
+    known = orders.where(F.col("order_date") <= cutoff + timedelta(horizon))
+    recent_sales = F.collect_list(F.when(day > -HISTORY_DAYS, F.struct("day", "gmv")))
+    return (
+        country_gmv(known, users, "order_date")
+        .withColumn("day", F.datediff("order_date", F.lit(cutoff)))
+        .groupBy("country")
+        .agg(F.min("day").alias("first_day"), F.map_from_entries(recent_sales).alias("sales"))
         .where(F.col("first_day") <= 0)
-        .withColumn("day", F.explode(F.sequence(F.lit(1 - HISTORY_DAYS), F.lit(horizon_days))))
+        .withColumn("day", F.explode(F.sequence(F.lit(1 - HISTORY_DAYS), F.lit(horizon))))
         .select("country", "first_day", "day", or_zero(F.col("sales")[day]).alias("gmv"))
     )
 
-    everywhere, weekday = Window.partitionBy(), Window.partitionBy(F.pmod("day", F.lit(7)))
+
+def _with_course(calendar: DataFrame) -> DataFrame:
+    """Add ``past``, the GMV that may be learned from, and the whole shop's smooth ``course``."""
+    day, everywhere = F.col("day"), Window.partitionBy()
     past = F.when(day.between(F.min("first_day").over(everywhere), 0), F.greatest("gmv", F.lit(0)))
-    usual = F.avg("past").over(everywhere)
-    factors = {
-        "weekday": ratio(F.avg("past").over(weekday), usual),
-        "trend": ratio(F.avg(F.when(day > -TREND_DAYS, F.col("past"))).over(everywhere), usual),
-    }
-    level = F.median(ratio("past", "weekday")).over(Window.partitionBy("country"))
+    same_weekday = F.median("total").over(Window.partitionBy(F.pmod("day", F.lit(7))))
+
+    def against_usual(period: Column) -> Column:
+        return F.median(F.when(period, ratio("total", "usual"))).over(everywhere)
+
+    growth = ratio(against_usual(day > -LEVEL_DAYS), against_usual(day <= -LEVEL_DAYS))
+    growth = F.greatest(F.coalesce(growth, F.lit(1.0)), F.lit(1 / MAX_GROWTH))
+    growth = F.least(growth, F.lit(MAX_GROWTH))
     return (
         calendar.withColumn("past", past)
-        .withColumns({name: F.coalesce(factor, F.lit(1.0)) for name, factor in factors.items()})
-        .withColumn("forecast_gmv", or_zero(level) * F.col("weekday") * F.col("trend"))
-        .where(day > 0)
-        .select(
-            "country",
-            F.date_add(F.lit(cutoff), "day").alias("forecast_date"),
-            F.col("gmv").alias("actual_gmv"),
-            "forecast_gmv",
-        )
+        .withColumn("total", F.sum("past").over(Window.partitionBy("day")))
+        .withColumn("usual", F.coalesce(same_weekday, F.median("total").over(everywhere)))
+        .withColumn("course", F.col("usual") * growth ** (day / LEVEL_DAYS))
+    )
+
+
+def _with_share(calendar: DataFrame) -> DataFrame:
+    """Add each country's ``share`` of the course: its long-run one, unless that clearly shifted."""
+    country, observed = Window.partitionBy("country"), F.col("observed")
+
+    def typical(value: Column, days: int) -> Column:
+        return F.median(F.when(F.col("day") > -days, value)).over(country)
+
+    long_run = typical(observed, LEVEL_DAYS)
+    shift = typical(observed, 7) - long_run
+    doubt = ratio(CLEAR_SHIFT * typical(F.col("change"), LEVEL_DAYS), shift) ** 2
+    return (
+        calendar.withColumn("observed", ratio("past", "course"))
+        .withColumn("change", F.abs(observed - F.lag(observed).over(country.orderBy("day"))))
+        .withColumn("share", long_run + F.when(doubt < 1, shift * (1 - doubt)).otherwise(0))
     )

@@ -26,6 +26,9 @@ Weights = Mapping[str, float]
 INTERCEPT = "intercept"
 # The ridge penalty weighs about as much as this many examples, so it fades as the data grows.
 PRIOR_EXAMPLES = 5
+# In training, an outcome counts as at most this many typical ones, after allowing for the offset.
+# A single mistyped amount would otherwise outweigh all other examples.
+OUTLIER_FACTOR = 200
 
 
 @dataclass(frozen=True)
@@ -108,9 +111,10 @@ def _fit(target: Target, examples: DataFrame) -> Weights:
         return _constant_model(target, count, most or 0.0)
     # The solver's first guess suits outcomes near 1 and makes it diverge on amounts of money, so
     # outcomes are measured in units of the typical positive one.
+    label = F.least(F.col("label") / unit, OUTLIER_FACTOR * F.exp("offset"))
     model = GeneralizedLinearRegression(
         family=target.family, offsetCol="offset", regParam=PRIOR_EXAMPLES / count, tol=1e-3
-    ).fit(examples.withColumn("label", F.col("label") / unit))
+    ).fit(examples.withColumn("label", label))
     slopes = dict(zip(target.features, model.coefficients.tolist()))
     return {INTERCEPT: model.intercept + math.log(unit), **slopes}
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shopgauge.models import clusters, uplift
 from shopgauge.models.forecast import gmv_forecast
-from shopgauge.models.predictions import CHURN, load_weights, score
 from shopgauge.plans import experiments, predictions
 from shopgauge.sources.tables import EVENTS, ORDERS, USERS
 from tests.support import (
@@ -70,7 +69,7 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * (~outcomes).sum())
 
 
-def test_churn_beats_recency_and_scores_again_from_the_stored_model(spark, tmp_path):
+def test_churn_beats_recency_and_scores_again_from_the_stored_model(spark, tmp_path, monkeypatch):
     folder, cutoff = data_folder("sf0.1"), date(2024, 7, 2)
     result = predictions.churn_prediction(spark, folder, output=str(tmp_path))
     rows = check_facts(result, "churn_prediction", folder, cutoff)
@@ -78,10 +77,10 @@ def test_churn_beats_recency_and_scores_again_from_the_stored_model(spark, tmp_p
     assert area_under_curve(rows.churn_probability, rows.churned) > baseline + 0.05
     assert rows.churn_probability.mean() == pytest.approx(rows.churned.mean(), abs=0.05)
 
-    tables = (table.read(spark, folder) for table in (USERS, ORDERS, EVENTS))
-    again = score(CHURN, load_weights(spark, f"{tmp_path}/churn_model"), *tables, cutoff)
+    monkeypatch.delattr("shopgauge.models.predictions.train")
+    again = predictions.churn_prediction(spark, folder, model=str(tmp_path))
     first = zip(rows.user_id, rows.churn_probability)
-    assert_same_rows(again.select("user_id", "prediction"), first)
+    assert_same_rows(again.select("user_id", "churn_probability"), first)
 
 
 def test_first_purchase_beats_idleness(spark):
@@ -205,6 +204,25 @@ def test_forecast_continues_a_weekly_pattern_from_a_short_history(spark):
     assert all(row.forecast_gmv == pytest.approx(float(row.actual_gmv)) for row in found)
 
 
+@pytest.mark.parametrize("step", [1.0, 1.5], ids=["steady growth", "one country steps up"])
+def test_forecast_still_wins_when_sales_are_too_many_to_be_noisy(spark, step):
+    rng, cutoff, days = np.random.default_rng(0), date(2024, 9, 2), np.arange(-300, 29)
+    on_sale = np.where((days > -60) & (days < -52), 1.6, 1)
+    pattern = 1e6 * 1.001**days * np.array([1, 0.9, 0.9, 0.95, 1, 1.3, 1.4])[days % 7] * on_sale
+    sales = pattern * rng.normal(1, 0.01, (3, len(days)))
+    sales[0, days > -10] *= step
+
+    users = frame(spark, USERS, [(user, None, str(user)) for user in range(3)])
+    orders = [
+        (0, user, cutoff + timedelta(int(days[place])), Decimal(int(amount)), "completed")
+        for (user, place), amount in np.ndenumerate(sales)
+    ]
+    found = gmv_forecast(frame(spark, ORDERS, orders), users, cutoff).collect()
+    repeated = np.tile(sales[:, -35:-28], 4)
+    error = sum(abs(row.forecast_gmv - float(row.actual_gmv)) for row in found)
+    assert error < 0.7 * abs(sales[:, -28:] - repeated).sum()
+
+
 def test_uplift_finds_a_planted_effect_on_held_out_users(spark):
     # The variant adds 20 points of conversion, but only for users with the first trait.
     units = (
@@ -231,3 +249,26 @@ def test_uplift_scores_cover_each_unit_once_per_variant(spark, awkward_shop):
     assert list(counted.index) == [(1, ""), (1, "a"), (2, ""), (2, "control")]
     assert all(set(counts) == {sizes[arm[0]]} for arm, counts in counted.iterrows())
     assert scores.uplift_score.between(-1, 1).all() and scores.baseline_rate.between(0, 1).all()
+
+
+def test_a_rollout_goes_to_those_whom_the_best_variant_helps(spark):
+    # Under "loyal", the gain is -0.1 plus 0.4 times loyalty, which is one half at three orders.
+    others = [0.0] * (len(uplift.TRAITS) - 1)
+    folds = [("loyal", -0.1, 0.3, 0.05), ("loyal", -0.1, 0.5, 0.03), ("flat", 0.01, 0.0, 0.01)]
+    models = spark.createDataFrame(
+        [(1, variant, [base, slope, *others], average) for variant, base, slope, average in folds],
+        "experiment_id bigint, variant string, uplift array<double>, average_uplift double",
+    )
+    today = date(2024, 1, 1)
+    orders = [(n, 1, today, Decimal(5), "completed") for n in range(3)]
+    orders.append((3, 2, today + timedelta(1), Decimal(5), "completed"))
+    tables = (USERS, [(1,), (2,)]), (ORDERS, orders), (EVENTS, [])
+    targets = uplift.rollout_targets(models, *(frame(spark, *table) for table in tables), today)
+    assert_same_rows(targets, [(1, "loyal", 1, 0.1, True), (1, "loyal", 2, -0.1, False)])
+
+
+def test_a_stored_uplift_model_scores_every_account(spark, awkward_shop, tmp_path):
+    experiments.ab_uplift_scores(spark, awkward_shop, output=str(tmp_path))
+    targets = experiments.ab_rollout_targets(spark, awkward_shop, experiment=2, model=str(tmp_path))
+    accounts = [(2, row[0]) for row in table_rows(awkward_shop, USERS)]
+    assert_same_rows(targets.select("experiment_id", "user_id"), accounts)
