@@ -16,7 +16,7 @@ from shopgauge.sources.tables import EVENT_LINES, EVENTS
 
 def event_table(spark: SparkSession, output: str) -> StoredTable:
     """The stored events. The table is too large to be copied, so it is only ever added to."""
-    return StoredTable(spark, f"{output}/events", EVENTS.schema, combine_every=None)
+    return StoredTable(spark, f"{output}/events", EVENTS.schema, combine=False)
 
 
 def load_event_lines(lines: DataFrame, events: DataFrame, output: str) -> DataFrame:

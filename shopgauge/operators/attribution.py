@@ -19,6 +19,7 @@ from shopgauge.operators.common import (
     buyer_days,
     buyer_totals,
     completed_orders,
+    fully_observed,
     timed_events,
     user_sources,
 )
@@ -141,13 +142,7 @@ def channel_customer_value(
     Only users whose whole period is covered by the order history take part, so that recent cohorts
     do not look poorer than old ones.
     """
-    covered = orders.agg(
-        F.struct(F.min("order_date").alias("start"), F.max("order_date").alias("end"))
-    ).scalar()
-    members = users.withColumn("covered", covered).where(
-        (F.col("signup_date") >= F.col("covered.start"))
-        & (F.datediff("covered.end", "signup_date") >= days - 1)
-    )
+    members = fully_observed(users, orders.select("order_date"), days)
     in_period = F.datediff("order_date", "signup_date").between(0, days - 1)
     early_value = (
         members.join(buyer_days(orders, completed), "user_id", "left")

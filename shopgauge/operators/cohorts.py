@@ -29,6 +29,7 @@ from shopgauge.operators.common import (
     SIGNUP,
     buyer_days,
     completed_orders,
+    fully_observed,
 )
 
 
@@ -102,8 +103,8 @@ def signup_cohort_retention(users: DataFrame, events: DataFrame, by: str = "devi
 def signup_activation(users: DataFrame, events: DataFrame, days: int = 7) -> DataFrame:
     """How many of each week's new accounts view, cart and buy within their first ``days`` days.
 
-    The steps are counted independently. Weeks before the event log begins show no activity, and the
-    newest accounts have not yet had all their days.
+    The steps are counted independently. Only accounts whose days all lie within the time that
+    events were received take part, so that the oldest and newest do not look idle.
     """
     steps = {"view_users": PRODUCT_VIEW, "cart_users": ADD_TO_CART, "purchase_users": PURCHASE}
     user_days = (
@@ -113,7 +114,7 @@ def signup_activation(users: DataFrame, events: DataFrame, days: int = 7) -> Dat
     )
     early = F.datediff("event_date", "signup_date").between(0, days - 1)
     return (
-        users.where(present("signup_date"))
+        fully_observed(users, events.select(F.col("received_ts").cast("date")), days)
         .join(user_days, "user_id", "left")
         .groupBy("user_id", week_start("signup_date").alias("cohort_week"))
         .agg(*(F.bool_or(early & F.col(name)).alias(name) for name in steps))

@@ -59,6 +59,17 @@ def user_sources(events: DataFrame, touch: str = "first") -> DataFrame:
     return picked.select("user_id", "traffic_source")
 
 
+def fully_observed(users: DataFrame, dates: DataFrame, days: int) -> DataFrame:
+    """The users whose first ``days`` days lie between the least and the greatest of ``dates``."""
+    span = dates.toDF("day").agg(F.struct(F.min("day").alias("start"), F.max("day").alias("end")))
+    return (
+        users.withColumn("span", span.scalar())
+        .where(F.col("signup_date") >= F.col("span.start"))
+        .where(F.datediff("span.end", "signup_date") >= days - 1)
+        .drop("span")
+    )
+
+
 def with_profile(rows: DataFrame, users: DataFrame, *columns: str) -> DataFrame:
     """Add profile ``columns``, which are null for guests and for accounts that no longer exist."""
     return rows.join(users.select("user_id", *columns), "user_id", "left")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopgauge.functions.columns import present, ratio, seconds_between, time_cell
 from shopgauge.functions.joins import lookup
-from shopgauge.functions.ranks import first_rows, value_at, value_positions
+from shopgauge.functions.ranks import first_rows, positioned, value_at
 from shopgauge.operators.common import (
     ADD_TO_CART,
     CHECKOUT,
@@ -22,6 +22,7 @@ from shopgauge.operators.common import (
     timed_events,
     with_profile,
 )
+from shopgauge.session import checkpointed
 
 PURCHASE_STEPS = (PRODUCT_VIEW, ADD_TO_CART, CHECKOUT, PURCHASE)
 PURCHASE_WINDOW = timedelta(hours=72)
@@ -134,6 +135,8 @@ def funnel_step_durations(
         steps_reached(events, steps, within)
         .withColumn("seconds", seconds_between(previous, "reached_at"))
         .where(F.col("step") > 1)
+        .groupBy("step", "seconds")
+        .agg(F.count("*").alias("ties"))
     )
     quantiles = (
         value_at("seconds", F.col("total") * p / 100).cast("double").alias(f"p{p}_seconds")
@@ -141,7 +144,7 @@ def funnel_step_durations(
     )
     event_type = F.element_at(F.lit(list(steps)), F.col("step"))
     return (
-        value_positions(waits, "step", "seconds")
+        positioned(checkpointed(waits), "step", "seconds")
         .groupBy(F.col("step").cast("long").alias("step"), event_type.alias("event_type"))
         .agg(F.sum("ties").alias("users"), *quantiles)
     )

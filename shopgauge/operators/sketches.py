@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgauge.functions.columns import month_start, present, week_start
 from shopgauge.operators.common import COMPLETED, completed_orders, with_profile
+from shopgauge.session import checkpointed
 
 # Sketches of 2^14 entries have a standard error of 0.8%.
 SKETCH_BITS = 14
+OVERLAP_BLOCKS = 16
 
 
 def daily_user_sketches(events: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
@@ -40,26 +42,23 @@ def approx_source_overlap(events: DataFrame, bits: int = SKETCH_BITS) -> DataFra
     """Combined and shared users of every two traffic sources.
 
     The events are reduced to one theta sketch per source, and only those are compared, so nothing
-    is paired per user and the pairs formed are exactly the rows of the result.
+    is paired per user. The sources are dealt into blocks, each of which meets every source in a
+    task of its own; a sketch therefore travels once per block and not once per pair.
     """
-    sources = (
+    sources = checkpointed(
         events.where(present("user_id", "traffic_source"))
         .groupBy("traffic_source")
         .agg(F.theta_sketch_agg("user_id", bits).alias("sketch"))
-        .withColumn("place", F.row_number().over(Window.orderBy("traffic_source")))
-        .repartition("traffic_source")
-    )
-    earlier = sources.select(
-        "place", F.col("traffic_source").alias("source_a"), F.col("sketch").alias("a")
-    )
-    later = sources.where(F.col("place") > 1).select(
-        F.explode(F.sequence(F.lit(1), F.col("place") - 1)).alias("place"),
-        F.col("traffic_source").alias("source_b"),
-        F.col("sketch").alias("b"),
     )
+    own_block = F.pmod(F.hash("source_a"), F.lit(OVERLAP_BLOCKS))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(OVERLAP_BLOCKS - 1)))
+    earlier = sources.toDF("source_a", "a").withColumn("block", own_block)
+    later = sources.toDF("source_b", "b").withColumn("block", every_block)
+    pairs = later.repartition(OVERLAP_BLOCKS, "block").join(earlier, "block")
+
     either = F.theta_sketch_estimate(F.theta_union("a", "b", bits))
     shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    return later.join(earlier, "place").select(
+    return pairs.where(F.col("source_a") < F.col("source_b")).select(
         "source_a",
         "source_b",
         either.alias("approx_either_users"),

@@ -7,5 +7,6 @@ SELECT date_trunc('week', signup_date)::DATE AS cohort_week,
 FROM shop_users account
 LEFT JOIN shop_events early
     ON early.user_id = account.user_id AND event_date BETWEEN signup_date AND signup_date + 6
-WHERE signup_date IS NOT NULL
+WHERE signup_date >= (SELECT min(received_ts)::DATE FROM shop_events)
+  AND signup_date + 6 <= (SELECT max(received_ts)::DATE FROM shop_events)
 GROUP BY cohort_week

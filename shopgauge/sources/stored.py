@@ -17,6 +17,7 @@ from shopgauge.functions.ranks import last_rows
 from shopgauge.sources import files
 
 REMOVED = "_removed"
+COMBINE_EVERY = 16
 
 _VERSION = "_version"
 _FOLDER_NAME = re.compile(r"(\d{10})-(full|append|upsert)-since(\d+)-[0-9a-f]{8}")
@@ -39,8 +40,8 @@ class StoredTable:
     already at is skipped, which makes a replayed streaming batch harmless.
 
     A table with a ``key`` takes upserts and one without takes appends; both store only what is new.
-    To keep the subfolders few, every ``combine_every``-th write takes in the ones since the last
-    such write, and those are combined likewise. A row is thus copied only a handful of times in a
+    To keep the subfolders few, every 16th write will ``combine`` the ones since the last such
+    write, and those are combined likewise. A row is thus copied only a handful of times in a
     million writes, and the table's first contents never are.
 
     Files are sorted by ``sort_by``, so that filters on it skip most of the data.
@@ -53,16 +54,14 @@ class StoredTable:
         schema: StructType | str,
         key: Sequence[str] = (),
         sort_by: Sequence[str] = (),
-        combine_every: int | None = 16,
+        combine: bool = True,
     ) -> None:
-        if combine_every is not None and combine_every < 2:
-            raise ValueError("combine_every must be at least 2, or None to never combine writes.")
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = key
         self.sort_by = sort_by
-        self.combine_every = combine_every
+        self.combine = combine
 
     def version(self) -> int | None:
         """The number of the last complete write, or None if there is none."""
@@ -159,11 +158,11 @@ class StoredTable:
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
     def _due_for_combining(self, version: int) -> list[_Write]:
-        """With 16: version 16 covers the writes from 1, 32 those from 17 and 256 those from 1."""
+        """Version 16 takes in the writes from 1 on, 32 those from 17 on and 256 all from 1 on."""
         span = 1
-        while self.combine_every and version % (span * self.combine_every) == 0:
-            span *= self.combine_every
-        writes = _writes(self.spark, self.path)
+        while self.combine and version % (span * COMBINE_EVERY) == 0:
+            span *= COMBINE_EVERY
+        writes = _writes(self.spark, self.path) if span > 1 else ()
         return list(takewhile(lambda write: write.since > version - span, writes))
 
 

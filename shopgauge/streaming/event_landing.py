@@ -14,7 +14,7 @@ from shopgauge.streaming.batches import MAX_DELAY, start_batches, unseen_events
 
 def table(spark: SparkSession, output: str, destination: str) -> StoredTable:
     """The ``main`` or the ``late`` events."""
-    return StoredTable(spark, f"{output}/{destination}", EVENTS.schema, combine_every=None)
+    return StoredTable(spark, f"{output}/{destination}", EVENTS.schema, combine=False)
 
 
 def start(events: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:

@@ -42,6 +42,7 @@ def start(
         gained = _still_relevant(batch, before, within)
         steps.append(gained.withColumn("version", F.lit(version)), version)
         gainers = steps.read(version, where=F.col("version") == version).select("user_id")
+        # In the first batch, which may be years of backlog, every user is a gainer.
         history = steps.read(version, among=gainers if version > 1 else None)
         progress.upsert(step_times(history, PURCHASE_STEPS, _TIMES, within), version)
 

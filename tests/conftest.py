@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
-from shopgauge.functions import slices
 from shopgauge.session import build_session
-from tests.shops import awkward_rows
-from tests.support import ALL_TABLES, add_file
+from shopgauge.sources import stored
+from tests.shops import awkward_rows, extreme_rows
+from tests.support import ALL_TABLES, add_file, data_folder, use_tiny_slices
 
 
 @pytest.fixture(scope="session")
@@ -24,26 +26,39 @@ def spark():
     session.stop()
 
 
+def written_shop(folder: Path, tables: dict) -> str:
+    for table in ALL_TABLES:
+        for half in range(2):
+            add_file(folder, table, tables.get(table, [])[half::2])
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def awkward_shop(tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("awkward")
-    for table, rows in awkward_rows().items():
-        add_file(folder, table, rows[::2])
-        add_file(folder, table, rows[1::2])
-    return str(folder)
+    return written_shop(tmp_path_factory.mktemp("awkward"), awkward_rows())
+
+
+@pytest.fixture(scope="session")
+def extreme_shop(tmp_path_factory) -> str:
+    return written_shop(tmp_path_factory.mktemp("extreme"), extreme_rows())
 
 
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
-    for table in ALL_TABLES:
-        add_file(folder, table, [])
-    return str(folder)
+    return written_shop(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def sample_shop() -> str:
+    return data_folder("sf0.01")
 
 
 @pytest.fixture
 def tiny_slices(monkeypatch):
-    """Cut keys every few rows, so that small tables have cuts in all sorts of places."""
-    monkeypatch.setattr(slices, "MIN_SLICE_ROWS", 2)
-    monkeypatch.setattr(slices, "SAMPLES_PER_SLICE", 3)
-    monkeypatch.setattr(slices, "HOT_KEY_SLICES", 3)
+    use_tiny_slices(monkeypatch)
+
+
+@pytest.fixture
+def combine_every(monkeypatch):
+    """Set how often stored tables combine their writes, so that a few writes get that far."""
+    return lambda writes: monkeypatch.setattr(stored, "COMBINE_EVERY", writes)

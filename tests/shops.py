@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import count
 
 from shopgauge.sources.tables import (
     EVENTS,
@@ -110,3 +111,30 @@ def awkward_rows(seed: int = 0) -> dict[SourceTable, list[tuple]]:
         EXPOSURES: with_copies(exposures),
         ORDER_CHANGES: with_copies(changes),
     }
+
+
+def extreme_rows() -> dict[SourceTable, list[tuple]]:
+    """The awkward shop, and rows whose identifiers, times and amounts lie at the ends of a type."""
+    rows = awkward_rows(seed=2)
+    least, most = -(2**63), 2**63 - 1
+    fortune = Decimal("9999999999999999.99")
+    times = [datetime(1, 1, 8), datetime(1582, 10, 10), datetime(1969, 12, 31, 23, 59, 59, 999_999)]
+    times += [datetime(2024, 3, 10, 2, 30), datetime(9999, 12, 20, 23, 50)]
+    steps = ["signup", "view_product", "add_to_cart", "checkout", "purchase", "add_to_cart"]
+    rows[USERS] += [(least, times[0].date(), "\0", "x" * 5000), (most, times[-1].date(), "US", "")]
+
+    for user_id, direction, amount in ((least, 1, -fortune / 3), (most, -1, fortune)):
+        identifiers = count(user_id, direction)
+        for time in times:
+            for place, step in enumerate(steps):
+                at = time + timedelta(minutes=20 * place)
+                event = (user_id, at.date(), step, "\U0001f6d2", at, at, "kiosk")
+                rows[EVENTS].append((next(identifiers), *event))
+            # Order days stay within a few years, since one report has a row for each day between.
+            day = min(max(time.date(), date(2020, 2, 29)), date(2028, 2, 29))
+            order = (user_id, day, amount, "completed")
+            order_id = next(identifiers)
+            rows[ORDERS].append((order_id, *order))
+            rows[ORDER_CHANGES].append((next(identifiers), order_id, "update", time, *order))
+            rows[EXPOSURES].append((next(identifiers), 2, user_id, "a", time))
+    return rows

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from shopgauge.functions import slices
 from shopgauge.sources import tables
 from shopgauge.sources.stored import StoredTable
 from shopgauge.sources.tables import SourceTable
@@ -96,13 +97,20 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(found) == len(wanted)
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same column names and types in the same order, and the same rows."""
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(rows_of(found), rows_of(expected))
 
 
+def use_tiny_slices(patch: pytest.MonkeyPatch) -> None:
+    """Cut keys every few rows, so that small tables have cuts in all sorts of places."""
+    patch.setattr(slices, "MIN_SLICE_ROWS", 2)
+    patch.setattr(slices, "SAMPLES_PER_SLICE", 3)
+    patch.setattr(slices, "HOT_KEY_SLICES", 3)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -28,6 +29,17 @@ def test_dates_and_times_are_parsed():
     assert refresh.first_build_until == datetime(2024, 3, 1, 6)
 
 
+def test_options_without_a_default_are_parsed():
+    parse = command_line.build_parser().parse_args
+    assert parse(["ab_rollout_targets", "shop", "--experiment", "3"]).experiment == 3
+    assert parse(["stream_sessions", "shop"]).every is None
+
+
+def test_the_readme_names_every_plan():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in command_line.all_plans() if f"`{name}`" not in readme] == []
+
+
 def test_a_result_is_saved_with_the_given_parameter(spark, run, awkward_shop, tmp_path):
     run("users_above_spend", awkward_shop, "--threshold", "300.01", "--save", tmp_path / "result")
     totals = [row.total_amount for row in spark.read.parquet(str(tmp_path / "result")).collect()]

@@ -4,12 +4,13 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopgauge.functions.components import connected_components
 from shopgauge.operators.identity import stitch_user_identities
 from shopgauge.plans.catalog import plain_sql
 from shopgauge.sources.tables import EVENTS
-from tests.support import assert_same_table, frame, run_sql
+from tests.support import assert_same_rows, assert_same_table, frame, run_sql
 
 
 @pytest.mark.parametrize("finish_at", [0, 200, 1_000_000], ids=["passes", "both", "one task"])
@@ -31,3 +32,14 @@ def test_a_long_chain_a_star_and_pairs(spark, finish_at):
 def test_groups_are_the_same_when_found_by_passes_alone(spark, awkward_shop):
     found = stitch_user_identities(EVENTS.read(spark, awkward_shop), finish_at=0)
     assert_same_table(found, run_sql(plain_sql()["stitch_user_identities"], awkward_shop))
+
+
+def test_one_browser_shared_by_a_third_of_all_users(spark):
+    events = spark.range(90_000).selectExpr(
+        "id AS event_id",
+        "if(id < 60000, id, NULL) AS user_id",
+        "if(id % 3 = 0, 'kiosk', string(id)) AS visitor_id",
+    )
+    groups = stitch_user_identities(events, finish_at=1000).groupBy("group_users")
+    found = groups.agg(F.count("*"), F.min("group_id"), F.max("anonymous_events"))
+    assert_same_rows(found, [(20_000, 20_000, 0, 10_000), (1, 40_000, 1, 0)])

@@ -13,9 +13,10 @@ SCHEMA = "key string, value bigint"
 CHANGES = f"{SCHEMA}, {REMOVED} boolean"
 
 
-@pytest.mark.parametrize("combine_every", [None, 2, 3])
-def test_upserts_and_removals_with_a_null_key(spark, tmp_path, combine_every):
-    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], combine_every=combine_every)
+@pytest.mark.parametrize("period", [16, 2, 3])
+def test_upserts_and_removals_with_a_null_key(spark, tmp_path, combine_every, period):
+    combine_every(period)
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"])
     writes = [
         [("a", 1, False), (None, 2, False), ("never there", 0, True)],
         [(None, 3, False), ("b", None, False)],
@@ -32,8 +33,9 @@ def test_upserts_and_removals_with_a_null_key(spark, tmp_path, combine_every):
         assert_same_rows(table.read(version), [row[:2] for row in state.values()])
 
 
-def test_a_replayed_version_is_skipped_and_an_older_one_refused(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), SCHEMA, combine_every=2)
+def test_a_replayed_version_is_skipped_and_an_older_one_refused(spark, tmp_path, combine_every):
+    combine_every(2)
+    table = StoredTable(spark, str(tmp_path), SCHEMA)
     for version in (1, 1, 2, 3, 3, 4, 4):
         table.append(frame(spark, SCHEMA, [("a", version)]), version)
     assert_same_rows(table.read(), [("a", version) for version in (1, 2, 3, 4)])
@@ -41,8 +43,9 @@ def test_a_replayed_version_is_skipped_and_an_older_one_refused(spark, tmp_path)
         table.append(frame(spark, SCHEMA, []), 2)
 
 
-def test_combining_copies_recent_writes_and_never_the_first(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), SCHEMA, combine_every=3)
+def test_combining_copies_recent_writes_and_never_the_first(spark, tmp_path, combine_every):
+    combine_every(3)
+    table = StoredTable(spark, str(tmp_path), SCHEMA)
     table.seed(frame(spark, SCHEMA, [("history", 0)] * 100))
     for version in range(1, 11):
         table.append(frame(spark, SCHEMA, [("new", version)]))
@@ -70,8 +73,9 @@ def test_a_stopped_write_is_not_seen(spark, tmp_path):
     assert_same_rows(store(frame(spark, SCHEMA, [("new", 3)]), path), [("new", 3)])
 
 
-def test_superseded_folders_exclude_what_a_replay_needs(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), SCHEMA, combine_every=2)
+def test_superseded_folders_exclude_what_a_replay_needs(spark, tmp_path, combine_every):
+    combine_every(2)
+    table = StoredTable(spark, str(tmp_path), SCHEMA)
     expired = []
     for value in range(4):
         table.append(frame(spark, SCHEMA, [("a", value)]))
@@ -87,5 +91,3 @@ def test_misuse_is_refused(spark, tmp_path):
         StoredTable(spark, path, SCHEMA).upsert(rows)
     with pytest.raises(ValueError, match="has a key"):
         StoredTable(spark, path, SCHEMA, ["key"]).append(rows)
-    with pytest.raises(ValueError, match="at least 2"):
-        StoredTable(spark, path, SCHEMA, combine_every=1)
