@@ -51,6 +51,8 @@ def refresh_daily_metrics(
     The first run builds every day, with ``refresh_action`` ``kept``. Later runs recompute only the
     days that their events touch and mark them ``inserted`` or ``updated``. Rows and position
     are one write, so a run that stops or repeats leaves the same table. Returns the table.
+
+    A changed order shows only once an event touches its day; ``streaming.daily_gmv`` follows those.
     """
     table = metrics_table(events.sparkSession, output)
     stored = table.read()

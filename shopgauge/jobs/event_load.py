@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgauge.functions.joins import in_range_of
@@ -10,15 +10,9 @@ from shopgauge.functions.ranks import first_rows
 from shopgauge.jobs.quarantine import quarantine
 from shopgauge.session import checkpointed, concurrently
 from shopgauge.sources.lines import parse_event_lines
-from shopgauge.sources.stored import StoredTable
 from shopgauge.sources.tables import EVENT_LINES, EVENTS
 
 
-def event_table(spark: SparkSession, output: str) -> StoredTable:
-    """The stored events. The table is too large to be copied, so it is only ever added to."""
-    return StoredTable(spark, f"{output}/events", EVENTS.schema, combine=False)
-
-
 def load_event_lines(lines: DataFrame, events: DataFrame, output: str) -> DataFrame:
     """Add each new event of ``lines`` once to the stored table, which starts out as ``events``.
 
@@ -26,7 +20,7 @@ def load_event_lines(lines: DataFrame, events: DataFrame, output: str) -> DataFr
     valid, ``loaded`` if it is the first received for an event the table lacked, else ``duplicate``.
     """
     spark = lines.sparkSession
-    table = event_table(spark, output)
+    table = EVENTS.stored(spark, output)
     parsed, _ = concurrently(
         spark, lambda: checkpointed(_without_valid_text(lines)), lambda: table.seed(events)
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgauge.functions.joins import in_range_of
@@ -16,17 +16,8 @@ _VALUES = ("user_id", "order_date", "amount", "status")
 _CHANGE_ORDER = ("changed_ts", "last_change_id")
 
 
-def order_table(spark: SparkSession, output: str) -> StoredTable:
-    """Every order's state with the change that set it.
-
-    A ``deleted`` order keeps its row, so that an older change arriving late cannot revive it.
-    """
-    schema = f"{ORDERS.schema}, changed_ts timestamp_ntz, last_change_id bigint, deleted boolean"
-    return StoredTable(spark, f"{output}/orders", schema, key=["order_id"])
-
-
 def initial_states(orders: DataFrame) -> DataFrame:
-    """A snapshot of orders as rows of :func:`order_table`, older than every change."""
+    """A snapshot of orders as rows of their stored copy, older than every change."""
     never_changed = dict.fromkeys(_CHANGE_ORDER, F.lit(None))
     return orders.withColumns({**never_changed, "deleted": F.lit(False)})
 
@@ -57,7 +48,7 @@ def merge_order_changes(changes: DataFrame, orders: DataFrame, output: str) -> D
     Each order's latest change decides, so repeats, arrival order and batching make no difference.
     Returns the orders that exist afterwards, each with its ``last_change_id``.
     """
-    table = order_table(changes.sparkSession, output)
+    table = ORDERS.stored(changes.sparkSession, output)
     table.seed(initial_states(orders))
     table.upsert(state_changes(changes, table))
     return table.read().where(~F.col("deleted")).drop("changed_ts", "deleted")

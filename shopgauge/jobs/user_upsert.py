@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgauge.functions.ranks import last_rows
@@ -10,18 +10,11 @@ from shopgauge.jobs.quarantine import quarantine
 from shopgauge.operators.customers import PROFILE
 from shopgauge.session import cached, checkpointed, concurrently
 from shopgauge.sources.lines import parse_user_lines
-from shopgauge.sources.stored import StoredTable
 from shopgauge.sources.tables import USER_LINES, USERS
 
 _EXPORT_ORDER = ("exported_ts", "line_id")
 
 
-def user_table(spark: SparkSession, output: str) -> StoredTable:
-    """The stored profiles, each with the export line it came from (null for the original rows)."""
-    schema = f"{USERS.schema}, exported_ts timestamp_ntz, line_id bigint"
-    return StoredTable(spark, f"{output}/users", schema, key=["user_id"])
-
-
 def upsert_user_export(lines: DataFrame, users: DataFrame, output: str) -> DataFrame:
     """Apply each user's newest valid line to the stored table, which starts out as ``users``.
 
@@ -30,7 +23,7 @@ def upsert_user_export(lines: DataFrame, users: DataFrame, output: str) -> DataF
     ``inserted``, ``updated`` or ``unchanged``.
     """
     spark = lines.sparkSession
-    table = user_table(spark, output)
+    table = USERS.stored(spark, output)
     original = users.withColumns(dict.fromkeys(_EXPORT_ORDER, F.lit(None)))
     with cached(parse_user_lines(lines)) as parsed:
         concurrently(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shopgauge.functions.columns import month_start, present, week_start
 from shopgauge.operators.common import COMPLETED, completed_orders, with_profile
-from shopgauge.session import checkpointed
 
 # Sketches of 2^14 entries have a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -45,12 +44,13 @@ def approx_source_overlap(events: DataFrame, bits: int = SKETCH_BITS) -> DataFra
     is paired per user. The sources are dealt into blocks, each of which meets every source in a
     task of its own; a sketch therefore travels once per block and not once per pair.
     """
-    sources = checkpointed(
+    sources = (
         events.where(present("user_id", "traffic_source"))
         .groupBy("traffic_source")
         .agg(F.theta_sketch_agg("user_id", bits).alias("sketch"))
     )
-    own_block = F.pmod(F.hash("source_a"), F.lit(OVERLAP_BLOCKS))
+    # A mask, since Spark would push a null check on a modulus into one side and then scan twice.
+    own_block = F.hash("source_a").bitwiseAND(OVERLAP_BLOCKS - 1)
     every_block = F.explode(F.sequence(F.lit(0), F.lit(OVERLAP_BLOCKS - 1)))
     earlier = sources.toDF("source_a", "a").withColumn("block", own_block)
     later = sources.toDF("source_b", "b").withColumn("block", every_block)

@@ -6,10 +6,11 @@ import re
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from shopgauge.sources import files
+from shopgauge.sources.stored import StoredTable
 
 # A backlog is taken in batches of this size, so that a stop loses no more than one of them.
 BATCH_BYTES = 1 << 38
@@ -21,14 +22,18 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class SourceTable:
-    """One table of a ``source``, which is a folder or ``catalog:<database>``.
+    """One table of a ``source``, which takes one of three forms.
 
-    In a folder it is the Parquet file, or the possibly partitioned folder, ``<name>.parquet``. In
-    a database it is the table or view ``<name>``, in any format that the session can read.
+    - A folder that holds the Parquet file, or the possibly partitioned folder, ``<name>.parquet``.
+    - ``catalog:<database>``, with a table or view ``<name>`` in any format the session can read.
+    - ``stored:<folder>``, for the copies that the loading jobs keep current in that output folder.
+
+    ``change_columns`` are what a stored copy records about the change that last set each row.
     """
 
     name: str
     schema: str
+    change_columns: str | None = None
 
     @cached_property
     def columns(self) -> StructType:
@@ -39,16 +44,20 @@ class SourceTable:
 
     def read(self, spark: SparkSession, source: str) -> DataFrame:
         """All rows as they are, under the declared schema. A missing column reads as nulls."""
-        if table := self._in_catalog(source):
-            return spark.table(table).to(self.columns)
-        # Spark puts the columns that a folder is partitioned by last, whatever the schema says.
-        return spark.read.schema(self.schema).parquet(self.path(source)).to(self.columns)
+        return self._open(spark, source, spark.read.schema(self.schema)).to(self.columns)
+
+    def actual_schema(self, spark: SparkSession, source: str) -> StructType:
+        """The columns that the table really has."""
+        return self._open(spark, source, spark.read).schema
 
     def stream(self, spark: SparkSession, source: str, **options: str | int) -> DataFrame:
         """The table's rows as they appear. ``options`` such as maxFilesPerTrigger size a batch."""
         reader = spark.readStream.options(**(options or {"maxBytesPerTrigger": BATCH_BYTES}))
-        if table := self._in_catalog(source):
-            return reader.table(table).to(self.columns)
+        form, _, place = str(source).partition(":")
+        if form == "catalog":
+            return reader.table(f"{place}.{self.name}").to(self.columns)
+        if form == "stored":
+            raise ValueError("Stored copies cannot be streamed; name the feed's own source.")
         path = self.path(source)
         if not files.is_folder(spark, path):
             # A file stream takes a plain path to be a folder; a pattern can also match one file.
@@ -56,15 +65,24 @@ class SourceTable:
             path = f"{literal}/{{{self.name}.parquet}}"
         return reader.schema(self.schema).parquet(path).to(self.columns)
 
-    def actual_schema(self, spark: SparkSession, source: str) -> StructType:
-        """The columns that the table really has."""
-        if table := self._in_catalog(source):
-            return spark.table(table).schema
-        return spark.read.parquet(self.path(source)).schema
-
-    def _in_catalog(self, source: str) -> str | None:
-        kind, _, database = str(source).partition(":")
-        return f"{database}.{self.name}" if kind == "catalog" and database else None
+    def stored(self, spark: SparkSession, folder: str) -> StoredTable:
+        """The copy kept in ``folder``. A log is only added to, and too large to be rewritten."""
+        path = f"{folder}/{self.name.removeprefix('shop_')}"
+        if self.change_columns is None:
+            return StoredTable(spark, path, self.schema, combine=False)
+        schema = f"{self.schema}, {self.change_columns}"
+        return StoredTable(spark, path, schema, key=self.columns.names[:1])
+
+    def _open(self, spark: SparkSession, source: str, reader: DataFrameReader) -> DataFrame:
+        form, _, place = str(source).partition(":")
+        if form == "catalog":
+            return spark.table(f"{place}.{self.name}")
+        if form == "stored":
+            copy = self.stored(spark, place)
+            if copy.version() is None:
+                raise FileNotFoundError(f"No job has stored {self.name} in {place} yet.")
+            return copy.read().where("NOT deleted" if "deleted" in copy.schema.names else "true")
+        return reader.parquet(self.path(source))
 
     def require_schema(self, actual: StructType) -> None:
         """Raise :class:`SchemaMismatch`, naming every missing or mistyped column."""
@@ -80,10 +98,16 @@ class SourceTable:
             raise SchemaMismatch(f"Table {self.name}: {'; '.join(problems)}.")
 
 
-USERS = SourceTable("shop_users", "user_id bigint, signup_date date, country string, device string")
+USERS = SourceTable(
+    "shop_users",
+    "user_id bigint, signup_date date, country string, device string",
+    change_columns="exported_ts timestamp_ntz, line_id bigint",
+)
+# A deleted order keeps its stored row, so that an older change arriving late cannot revive it.
 ORDERS = SourceTable(
     "shop_orders",
     "order_id bigint, user_id bigint, order_date date, amount decimal(18,2), status string",
+    change_columns="changed_ts timestamp_ntz, last_change_id bigint, deleted boolean",
 )
 EVENTS = SourceTable(
     "shop_events",

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopgauge.functions.columns import present, ratio
-from shopgauge.jobs.order_merge import initial_states, order_table, state_changes
+from shopgauge.jobs.order_merge import initial_states, state_changes
 from shopgauge.operators.common import completed_orders
 from shopgauge.session import cached, concurrently
 from shopgauge.sources.stored import StoredTable
+from shopgauge.sources.tables import ORDERS
 from shopgauge.streaming.batches import accumulate, start_batches
 
 _SCHEMA = "order_date date, order_count bigint, gmv decimal(28,2)"
@@ -28,7 +29,7 @@ def start(
     Each change that takes effect adds the order's new state to its day and takes the old one back.
     """
     spark = changes.sparkSession
-    states, days = order_table(spark, output), _table(spark, output)
+    states, days = ORDERS.stored(spark, output), _table(spark, output)
     if days.version() is None or states.version() is None:
         snapshot = initial_states(orders)
         concurrently(

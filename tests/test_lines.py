@@ -8,7 +8,6 @@ from datetime import date, datetime
 
 import pytest
 
-from shopgauge.jobs.event_load import event_table
 from shopgauge.jobs.quarantine import quarantine_table
 from shopgauge.plans import upkeep
 from shopgauge.sources.lines import parse_event_lines, parse_user_lines
@@ -178,7 +177,7 @@ def test_loading_events(spark, folder, tmp_path):
     assert_same_rows(upkeep.load_event_lines(spark, folder, output=output), outcomes)
     again = upkeep.load_event_lines(spark, folder, output=output)
     assert again.where("outcome = 'loaded'").isEmpty()
-    assert_same_rows(event_table(spark, output).read(), stored)
+    assert_same_rows(EVENTS.stored(spark, output).read(), stored)
     assert_same_rows(quarantine_table(spark, output, EVENT_LINES).read().drop("reason"), rejected)
 
 

@@ -103,9 +103,10 @@ def test_joins_of_single_facts_split_a_hot_user(spark, burst_shop, name, joins):
         assert final_plan(PLANS[name](spark, burst_shop)).count("Join(skew=true)") == joins
 
 
-def test_the_funnel_reads_each_step_once(spark, burst_shop):
+@pytest.mark.parametrize(("name", "scans"), [("funnel", 4), ("approx_source_overlap", 1)])
+def test_a_part_that_is_used_twice_is_read_once(spark, burst_shop, name, scans):
     with settings(spark, CLUSTER):
-        assert final_plan(PLANS["funnel"](spark, burst_shop)).count("FileScan") == 4
+        assert final_plan(PLANS[name](spark, burst_shop)).count("FileScan") == scans
 
 
 @pytest.mark.parametrize(
