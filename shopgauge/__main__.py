@@ -26,7 +26,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, plan in all_plans().items():
         summary = plan.__doc__.replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=plan.__doc__)
-        command.add_argument("source", help="folder of the source tables, or catalog:DATABASE")
+        command.add_argument("source", help="the tables: FOLDER, catalog:DATABASE or stored:FOLDER")
         command.add_argument("--master", help="Spark master, unless spark-submit names one")
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
         command.add_argument("--format", default="parquet", help="of --save (default: parquet)")

@@ -44,7 +44,11 @@ def daily_metrics(events: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def refresh_daily_metrics(
-    events: DataFrame, orders: DataFrame, output: str, until: datetime | None = None
+    events: DataFrame,
+    orders: DataFrame,
+    output: str,
+    until: datetime | None = None,
+    arrivals: DataFrame | None = None,
 ) -> DataFrame:
     """Take in the events received since the last run and before ``until`` (default: all of them).
 
@@ -52,18 +56,23 @@ def refresh_daily_metrics(
     days that their events touch and mark them ``inserted`` or ``updated``. Rows and position
     are one write, so a run that stops or repeats leaves the same table. Returns the table.
 
+    Finding the new events scans two columns of all of them. To spare that, pass as ``arrivals`` a
+    part of ``events`` that holds every unread one, such as the files that have landed since.
+
     A changed order shows only once an event touches its day; ``streaming.daily_gmv`` follows those.
     """
     table = metrics_table(events.sparkSession, output)
     stored = table.read()
     received = F.col("received_ts")
-    events = events.where(present("event_date"))
+    usable = present("event_date")
     if until is not None:
-        events = events.where(received < wall_clock(until))
+        usable &= received < wall_clock(until)
+    events = events.where(usable)
 
     is_first_build = table.version() is None
     position = None if is_first_build else stored.agg(F.max("read_until").cast("string")).first()[0]
-    unread = events.where(received >= wall_clock(position)) if position else events
+    searched = events if arrivals is None else arrivals.where(usable)
+    unread = searched.where(received >= wall_clock(position)) if position else events
     # The calendar bounds the days. As literals they prune partitions and row groups of both inputs.
     days, read_until = unread.agg(
         F.collect_set(F.col("event_date")).cast("array<string>"),

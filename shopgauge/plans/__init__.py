@@ -1,4 +1,4 @@
-"""Every report and job as a function of a session and a folder of source tables.
+"""Every report and job as a function of a session and a source of tables, such as a folder.
 
 A plan reads the tables it needs, applies an operator with the shop's usual parameters, sorts the
 result for reading and turns money into doubles. Plans that store something take an ``output``

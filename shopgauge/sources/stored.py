@@ -16,6 +16,7 @@ from shopgauge.functions.joins import lookup, matching
 from shopgauge.functions.ranks import last_rows
 from shopgauge.sources import files
 
+DAY = "_day"
 REMOVED = "_removed"
 COMBINE_EVERY = 16
 
@@ -44,7 +45,8 @@ class StoredTable:
     write, and those are combined likewise. A row is thus copied only a handful of times in a
     million writes, and the table's first contents never are.
 
-    Files are sorted by ``sort_by``, so that filters on it skip most of the data.
+    Files are sorted by ``sort_by``, so that filters on it skip most of the data. Spark cannot do
+    that for a time without a zone, so a table ``dated_by`` one is sorted and filtered by ``DAY``.
     """
 
     def __init__(
@@ -54,13 +56,15 @@ class StoredTable:
         schema: StructType | str,
         key: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        dated_by: str | None = None,
         combine: bool = True,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = key
-        self.sort_by = sort_by
+        self.sort_by = [DAY, *sort_by] if dated_by else sort_by
+        self.dated_by = dated_by
         self.combine = combine
 
     def version(self) -> int | None:
@@ -87,7 +91,7 @@ class StoredTable:
             return self._conformed(blank).where(F.lit(False))
 
         def wanted(parts: Sequence[_Write]) -> DataFrame:
-            rows = self._scan(parts) if where is None else self._scan(parts).where(where)
+            rows = self._scan(parts, where)
             return rows if among is None else matching(rows, among, among.columns)
 
         if not self.key or len(writes) == 1:
@@ -130,11 +134,14 @@ class StoredTable:
         declared = (f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema)
         return rows.selectExpr(*declared, *others)
 
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+    def _scan(self, writes: Sequence[_Write], where: Column | None = None) -> DataFrame:
         schema = StructType(list(self.schema))
+        if self.dated_by:
+            schema.add(DAY, "date")
         if writes[0].kind == "upsert":
             schema.add(REMOVED, "boolean").add(_VERSION, "long")
-        return self.spark.read.schema(schema).parquet(*(write.path for write in writes))
+        rows = self.spark.read.schema(schema).parquet(*(write.path for write in writes))
+        return (rows if where is None else rows.where(where)).drop(DAY)
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
         current = self.version()
@@ -152,6 +159,8 @@ class StoredTable:
             rows, since = rows.unionByName(self._scan(earlier)), earlier[-1].since
             if self.key:
                 rows = last_rows(rows, self.key, [_VERSION])
+        if self.dated_by:
+            rows = rows.withColumn(DAY, F.col(self.dated_by).cast("date"))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.sort_by)
         folder = f"{self.path}/{version:010d}-{kind}-since{since}-{uuid.uuid4().hex[:8]}"

@@ -13,7 +13,7 @@ from shopgauge.operators.common import ADD_TO_CART, PURCHASE, timed_events
 from shopgauge.operators.funnels import SPAN_SCHEMA, purchase_spans, with_purchase_after
 from shopgauge.session import concurrently
 from shopgauge.sources.stored import REMOVED, StoredTable
-from shopgauge.streaming.batches import MAX_DELAY, on_time, start_batches
+from shopgauge.streaming.batches import MAX_DELAY, on_time, start_batches, within_reach
 
 PATIENCE = timedelta(hours=24)
 
@@ -21,24 +21,19 @@ _SCHEMA = "event_id bigint, user_id bigint, carted_at timestamp_ntz, traffic_sou
 
 
 def _table(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/carts", _SCHEMA, key=["event_id"], sort_by=["carted_at"])
+    return StoredTable(spark, f"{output}/carts", _SCHEMA, key=["event_id"], dated_by="carted_at")
 
 
 def start(events: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
     """Store each addition that no known purchase clears, and remove it if one turns up later."""
     spark = events.sparkSession
     carts = _table(spark, output)
-    purchases = StoredTable(spark, f"{output}/purchases", SPAN_SCHEMA, sort_by=["last_purchase"])
+    purchases = StoredTable(spark, f"{output}/purchases", SPAN_SCHEMA, dated_by="last_purchase")
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        reach = batch.agg(F.min("event_ts") - F.lit(PATIENCE)).scalar()
-        users = batch.select("user_id")
-
-        def recent(table: StoredTable, time: str) -> DataFrame:
-            return table.read(version - 1, where=F.col(time) >= reach, among=users)
-
+        recent, users = within_reach(batch, PATIENCE), batch.select("user_id")
         new_spans = purchase_spans(batch.where(F.col("event_type") == PURCHASE), PATIENCE)
-        waiting = recent(carts, "carted_at")
+        waiting = carts.read(version - 1, where=recent, among=users)
         added = (
             batch.where(F.col("event_type") == ADD_TO_CART)
             .withColumnRenamed("event_ts", "carted_at")
@@ -50,7 +45,7 @@ def start(events: DataFrame, output: str, *, every: str | None = None) -> Stream
             .groupBy(*waiting.columns)
             .agg(F.bool_or("stored").alias("stored"))
         )
-        spans = recent(purchases, "last_purchase").unionByName(new_spans)
+        spans = purchases.read(version - 1, where=recent, among=users).unionByName(new_spans)
         # What changes are stored additions that were cleared, and new ones that were not.
         changes = (
             with_purchase_after(undecided, "carted_at", spans, PATIENCE)

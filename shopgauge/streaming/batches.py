@@ -14,7 +14,7 @@ from shopgauge.functions import bitsets
 from shopgauge.functions.columns import or_zero, sum_or_zero
 from shopgauge.functions.joins import in_range_of, lookup
 from shopgauge.session import cached
-from shopgauge.sources.stored import REMOVED, StoredTable
+from shopgauge.sources.stored import DAY, REMOVED, StoredTable
 
 # How far an event's own clock may lie behind, and ahead of, the collector's.
 MAX_DELAY = timedelta(hours=72)
@@ -64,6 +64,11 @@ def on_time(events: DataFrame) -> DataFrame:
     )
 
 
+def within_reach(batch: DataFrame, margin: timedelta) -> Column:
+    """A filter on a dated stored table: the days from ``margin`` before the batch's first event."""
+    return F.col(DAY) >= batch.agg((F.min("event_ts") - F.lit(margin)).cast("date")).scalar()
+
+
 def unseen_events(batch: DataFrame, output: str, version: int) -> DataFrame:
     """Record the batch's event identifiers, and return its rows that no earlier batch had.
 

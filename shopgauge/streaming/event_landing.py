@@ -37,7 +37,7 @@ def start(events: DataFrame, output: str, *, every: str | None = None) -> Stream
 def _without_copies(events: DataFrame) -> DataFrame:
     """Like ``distinct``, also before the shuffle, but files come out in the order of receipt.
 
-    They compress better for it, and filters on time skip most of their pages.
+    They compress better for it, and filters on the date skip most of their pages.
     """
     copy = F.row_number().over(Window.partitionBy("event_id").orderBy("event_id"))
     return events.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")

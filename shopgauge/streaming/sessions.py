@@ -13,7 +13,7 @@ from shopgauge.functions.columns import time_cell
 from shopgauge.operators.common import PURCHASE, timed_events
 from shopgauge.operators.sessions import SESSION_GAP, merge_spans
 from shopgauge.sources.stored import REMOVED, StoredTable
-from shopgauge.streaming.batches import on_time, start_batches, unseen_events
+from shopgauge.streaming.batches import on_time, start_batches, unseen_events, within_reach
 
 _KEY = ["user_id", "session_start"]
 _SCHEMA = (
@@ -23,7 +23,7 @@ _SCHEMA = (
 
 
 def _table(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/sessions", _SCHEMA, key=_KEY, sort_by=["session_end"])
+    return StoredTable(spark, f"{output}/sessions", _SCHEMA, key=_KEY, dated_by="session_end")
 
 
 def start(
@@ -37,7 +37,7 @@ def start(
     table = _table(events.sparkSession, output)
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        recent = F.col("session_end") >= batch.agg(F.min("event_ts") - F.lit(gap)).scalar()
+        recent = within_reach(batch, gap)
         before = table.read(version - 1, where=recent, among=batch.select("user_id"))
         added = _partial_sessions(unseen_events(batch, output, version), gap)
         after = merge_spans(before.unionByName(added), ["user_id"], gap)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import inspect
 import re
+from datetime import timedelta
 
 import pytest
 
 from shopgauge.plans.catalog import all_plans
+from shopgauge.sources.stored import StoredTable
 from shopgauge.sources.tables import EVENTS, ORDERS, USERS
+from shopgauge.streaming.batches import within_reach
 from tests.support import data_folder, rows_of, settings
 
 PLANS = all_plans()
@@ -74,6 +77,20 @@ def test_filters_columns_and_limits_are_pushed_down(spark, name, wanted):
     assert wanted in final_plan(PLANS[name](spark, data_folder("sf0.1")))
 
 
+def test_a_batch_reads_only_the_recent_days_of_a_stored_table(spark, tmp_path):
+    def events(hours: str):
+        time = f"TIMESTAMP_NTZ '2000-01-01' + make_dt_interval(0, int({hours})) AS event_ts"
+        return spark.range(200_000, numPartitions=2).selectExpr(time)
+
+    table = StoredTable(spark, str(tmp_path), "event_ts timestamp_ntz", dated_by="event_ts")
+    table.seed(events("id * 7 % 200000"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        recent = table.read(where=within_reach(events("199999"), timedelta(days=1)))
+        assert len(recent.collect()) == 32
+    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 200_000 / 4
+
+
 @pytest.mark.parametrize("name", ["source_conversion", "daily_conversion", "source_performance"])
 def test_distinct_counts_do_not_multiply_rows(spark, name):
     assert "Expand" not in final_plan(PLANS[name](spark, data_folder("sf0.001")))
