@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_args
 
@@ -19,11 +19,11 @@ _OPTION_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(plans: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """One subcommand per plan, with an option for each of the plan's parameters."""
     parser = argparse.ArgumentParser(prog="shopgauge", description=__doc__)
     commands = parser.add_subparsers(dest="plan", metavar="PLAN", required=True)
-    for name, plan in all_plans().items():
+    for name, plan in (plans or all_plans()).items():
         summary = plan.__doc__.replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=plan.__doc__)
         command.add_argument("source", help="the tables: FOLDER, catalog:DATABASE or stored:FOLDER")
@@ -46,13 +46,16 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, plans: Mapping[str, Callable] | None = None
+) -> None:
     """Run the chosen plan, then save its result or show its first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    plans = plans or all_plans()
+    options = vars(build_parser(plans).parse_args(arguments))
     name, source, master, save, file_format = (
         options.pop(key) for key in ("plan", "source", "master", "save", "format")
     )
-    result = all_plans()[name](build_session(master), source, **options)
+    result = plans[name](build_session(master), source, **options)
     if save:
         result.write.format(file_format).option("header", True).save(save)
     else:

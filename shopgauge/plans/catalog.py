@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -40,9 +41,14 @@ _TOPICS = (
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:
     """Every plan, topic by topic."""
+    return plans_in(*_TOPICS)
+
+
+def plans_in(*topics: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that these modules define."""
     return {
         name: value
-        for topic in _TOPICS
+        for topic in topics
         for name, value in vars(topic).items()
         if inspect.isfunction(value) and value.__module__ == topic.__name__ and name[0] != "_"
     }

@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shopgauge.sources import files
+
 Result = TypeVar("Result")
 
 SESSION_DEFAULTS = {
@@ -72,6 +74,43 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialized(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpointed`, but as Parquet: compressed, and of a size the planner knows.
+
+    Spark then broadcasts the rows if they are small, without first shuffling a join's other side.
+    """
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Large :func:`materialized` rows whose new folder is removed again at the end of a block."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    try:
+        yield _written(rows, folder)
+    finally:
+        system, location = files.locate(rows.sparkSession, folder)
+        system.delete(location, True)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are recomputed."""

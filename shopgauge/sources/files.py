@@ -6,22 +6,29 @@ from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.isDirectory(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """What lies directly in a folder; nothing if there is no such folder."""
-    files, location = _locate(spark, folder)
+    files, location = locate(spark, folder)
     listing = files.listStatus(location) if files.exists(location) else ()
     return [status.getPath().getName() for status in listing]
 
 
-def _locate(spark: SparkSession, path: str):
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which means the same to every machine and library."""
+    files, location = locate(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

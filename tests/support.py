@@ -34,6 +34,8 @@ _ARROW_TYPES = {
 
 def data_folder(scale: str) -> str:
     """One of the sets of tables under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -111,19 +113,6 @@ def use_tiny_slices(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(slices, "HOT_KEY_SLICES", 3)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @contextmanager
 def stopped_while_writing(table_name: str) -> Iterator[None]:
     """Make the block die in its next write to a table, with the files out but not yet committed."""

@@ -12,9 +12,10 @@ import pytest
 
 from shopgauge.operators import experiments, sketches
 from shopgauge.plans import estimates
+from shopgauge.session import settings
 from shopgauge.sources.stored import load
 from shopgauge.sources.tables import EVENTS, EXPERIMENTS, EXPOSURES, ORDERS, USERS
-from tests.support import data_folder, rows_of, settings, table_rows
+from tests.support import data_folder, rows_of, table_rows
 
 
 @pytest.fixture(params=["awkward", "sample"])

@@ -9,10 +9,11 @@ from datetime import timedelta
 import pytest
 
 from shopgauge.plans.catalog import all_plans
+from shopgauge.session import settings
 from shopgauge.sources.stored import StoredTable
 from shopgauge.sources.tables import EVENTS, ORDERS, USERS
 from shopgauge.streaming.batches import within_reach
-from tests.support import data_folder, rows_of, settings
+from tests.support import data_folder, rows_of
 
 PLANS = all_plans()
 READ_ONLY = [n for n, plan in PLANS.items() if "output" not in inspect.signature(plan).parameters]
