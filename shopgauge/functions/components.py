@@ -2,83 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopgauge.functions.joins import lookup
-from shopgauge.session import checkpointed
+from shopgauge.session import materialized
 
-# 16 MB of edges. Below this, another pass over the cluster costs more than finishing in one task.
-SINGLE_TASK_EDGES = 1_000_000
 
-
-def connected_components(edges: DataFrame, *, finish_at: int = SINGLE_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of ``edges`` (bigint columns ``a`` and ``b``) as ``node`` and ``component``.
 
     The label is one of the component's nodes. Nodes linked only to themselves are left out.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). In each pass every node joins the neighbour with the least hash, which removes
-    at least a quarter of the nodes on average, so the passes grow with the logarithm of the graph's
-    size and not with its diameter. Once at most ``finish_at`` edges are left, one task finishes.
+    analysis", 2020). In each pass every node is replaced by a leader with a low hash, which removes
+    at least a quarter of the nodes on average, so the passes grow with the logarithm of the largest
+    component's size and not with its diameter.
     """
     edges = _simplified(edges)
     contractions = []
-    while edges.count() > finish_at:
-        leaders = checkpointed(_leaders(edges, seed=len(contractions)))
+    while not edges.isEmpty():
+        leaders = materialized(_leaders(edges, seed=len(contractions)), "leaders")
         contractions.append(leaders)
-        for end in ("a", "b"):
-            edges = lookup(edges, leaders.withColumnRenamed("node", end), [end], "inner")
-            edges = edges.withColumn(end, F.col("leader")).drop("leader")
-        edges = _simplified(edges)
+        edges = _simplified(_renamed(_renamed(edges, "a", leaders), "b", leaders))
 
-    labels = checkpointed(_label_small_graph(edges))
-    for leaders in reversed(contractions):
-        resolved = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"])
-        labels = checkpointed(
-            resolved.select("node", F.coalesce("component", "leader").alias("component"))
-        )
-    return labels
+    # Later passes have fewer nodes, so resolving them first keeps the joins small.
+    labels = contractions.pop() if contractions else edges.toDF("node", "leader")
+    while contractions:
+        labels = _renamed(contractions.pop(), "leader", labels)
+    return materialized(labels.withColumnRenamed("leader", "component"), "components")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("a") != F.col("b"))
-    return checkpointed(
-        links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    )
+    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialized(ordered.distinct(), "edges")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the least hash."""
-    own, other = F.xxhash64(F.lit(seed), "node"), F.xxhash64(F.lit(seed), "neighbour")
-    return (
+    """Step twice to the neighbour with the least hash; the lower of the two stops is the leader.
+
+    The second step lets a star collapse in one pass, whatever the hash of its centre.
+    """
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    steps = (
         edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
         .groupBy("node")
-        .agg(F.min_by("neighbour", other).alias("neighbour"))
-        .select(
-            "node", F.when(own < other, F.col("node")).otherwise(F.col("neighbour")).alias("leader")
-        )
+        .agg(F.min_by("neighbour", rank("neighbour")).alias("first"))
     )
+    leader = F.when(rank("first") < rank("second"), F.col("first")).otherwise(F.col("second"))
+    walks = lookup(steps, steps.toDF("first", "second"), ["first"], "inner")
+    return walks.select("node", leader.alias("leader"))
 
 
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    # Nested, so that it is shipped by value and executors need not have this package installed.
-    def label(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-        ends = ends.reshape(-1, 2)
-        root = np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pa.record_batch([nodes, nodes[root]], names=["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
+def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their leaders, where they have one."""
+    joined = lookup(rows, leaders.toDF(column, "_leader"), [column])
+    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgauge.functions.columns import present
-from shopgauge.functions.components import SINGLE_TASK_EDGES, connected_components
+from shopgauge.functions.components import connected_components
 from shopgauge.functions.joins import lookup
 from shopgauge.session import checkpointed
 
 
-def stitch_user_identities(events: DataFrame, *, finish_at: int = SINGLE_TASK_EDGES) -> DataFrame:
+def stitch_user_identities(events: DataFrame) -> DataFrame:
     """Each user with their group: all accounts linked to theirs by chains of shared browsers.
 
     ``group_id`` is the group's least user, and ``anonymous_events`` counts the signed-out events of
@@ -36,9 +36,8 @@ def stitch_user_identities(events: DataFrame, *, finish_at: int = SINGLE_TASK_ED
         .where(F.col("shared") | (present("owner") & (F.col("anonymous") > 0)))
     )
     links = lookup(known, browsers.where("shared"), ["visitor_id"], "inner")
-    linked = connected_components(
-        links.selectExpr("user_id AS a", "owner AS b"), finish_at=finish_at
-    ).withColumnRenamed("node", "user_id")
+    components = connected_components(links.selectExpr("user_id AS a", "owner AS b"))
+    linked = components.withColumnRenamed("node", "user_id")
 
     credits = browsers.groupBy(F.col("owner").alias("user_id")).agg(
         F.sum("anonymous").alias("anonymous")

@@ -3,7 +3,6 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from shopgauge.functions.components import connected_components
@@ -13,15 +12,14 @@ from shopgauge.sources.tables import EVENTS
 from tests.support import assert_same_rows, assert_same_table, frame, run_sql
 
 
-@pytest.mark.parametrize("finish_at", [0, 200, 1_000_000], ids=["passes", "both", "one task"])
-def test_a_long_chain_a_star_and_pairs(spark, finish_at):
+def test_a_long_chain_a_star_and_pairs(spark):
     nodes = random.Random(3).sample(range(-(2**62), 2**62, 2**40), 1600)
     chain, star, rest = nodes[:1000], nodes[1000:1500], nodes[1500:]
     pairs = list(zip(rest[::2], rest[1::2]))
     edges = [*zip(chain, chain[1:]), *((star[7], node) for node in star), *pairs, *pairs]
     edges += [(1, 1), (2, None)]
 
-    labels = connected_components(frame(spark, "a bigint, b bigint", edges), finish_at=finish_at)
+    labels = connected_components(frame(spark, "a bigint, b bigint", edges))
     found = defaultdict(list)
     for node, component in labels.collect():
         found[component].append(node)
@@ -29,8 +27,8 @@ def test_a_long_chain_a_star_and_pairs(spark, finish_at):
     assert all(component in members for component, members in found.items())
 
 
-def test_groups_are_the_same_when_found_by_passes_alone(spark, awkward_shop):
-    found = stitch_user_identities(EVENTS.read(spark, awkward_shop), finish_at=0)
+def test_groups_are_the_closure_of_shared_browsers(spark, awkward_shop):
+    found = stitch_user_identities(EVENTS.read(spark, awkward_shop))
     assert_same_table(found, run_sql(plain_sql()["stitch_user_identities"], awkward_shop))
 
 
@@ -40,6 +38,6 @@ def test_one_browser_shared_by_a_third_of_all_users(spark):
         "if(id < 60000, id, NULL) AS user_id",
         "if(id % 3 = 0, 'kiosk', string(id)) AS visitor_id",
     )
-    groups = stitch_user_identities(events, finish_at=1000).groupBy("group_users")
+    groups = stitch_user_identities(events).groupBy("group_users")
     found = groups.agg(F.count("*"), F.min("group_id"), F.max("anonymous_events"))
     assert_same_rows(found, [(20_000, 20_000, 0, 10_000), (1, 40_000, 1, 0)])
