@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopgauge.functions.joins import lookup
 from shopgauge.session import checkpointed
 
-# Within these sizes, each matrix of the direct solution takes at most 128 MB.
-DIRECT_STATES = 4_000
-DIRECT_ROWS = 1_000_000
-NEGLIGIBLE_GAIN = 1e-13
+# The mean number of states in a block. A tile between two such blocks takes 8 MB.
+BLOCK_STATES = 1024
+
+_TILE = "row bigint, column bigint, height bigint, cells binary"
 
 
 def state_id(*columns: str) -> Column:
@@ -23,61 +23,126 @@ def state_id(*columns: str) -> Column:
 
 
 def expected_totals(
-    moves: DataFrame, rewards: DataFrame, *, direct_limit: int = DIRECT_STATES
+    states: DataFrame, moves: DataFrame, rewards: Mapping[str, Column]
 ) -> DataFrame:
-    """How much of each measure a walk collects, on average, from each state until it stops.
+    """Add to ``states`` what a walk from each collects, on average, until it stops.
 
     ``moves`` has ``state``, ``next_state`` and ``share``; what a state's shares lack of 1 is its
-    chance of stopping. ``rewards`` has ``state``, ``measure`` and the ``reward`` for each visit,
-    and names every state. Both are read several times. The result has the ``total`` for each
-    ``state`` and ``measure`` that ``rewards`` names.
-
-    A chain that is counted to be small is solved directly, a larger one by iterating in Spark.
+    chance of stopping. Each of the ``rewards`` is an expression over ``states`` for what one visit
+    brings, and its total is added under its name. ``own_visits`` counts the visits to the state
+    that the walk starts from.
+
+    With Q the matrix of shares, this inverts I - Q by block Gauss-Jordan elimination. The states
+    are dealt into blocks, and each pass eliminates one of them with a task for each tile. The
+    result is exact after one pass per block, however long the walks are. Tiles between blocks that
+    cannot reach each other are never made; at worst the work is cubic in the number of states.
     """
-    gains, steps = (rows.limit(DIRECT_ROWS + 1).toArrow() for rows in (rewards, moves))
-    states, measures = pc.unique(gains["state"]).sort(), pc.unique(gains["measure"]).sort()
-    if max(len(gains), len(steps)) > DIRECT_ROWS or max(len(states), len(measures)) > direct_limit:
-        return _iterate(moves, rewards)
+    blocks = max(1, math.ceil(states.count() / BLOCK_STATES))
+    block = Window.partitionBy("block")
+    placed = checkpointed(
+        states.withColumn("block", F.pmod(F.xxhash64("state"), F.lit(blocks)))
+        .withColumn("place", F.row_number().over(block.orderBy("state")) - 1)
+        .withColumn("size", F.count("*").over(block))
+    )
+    tiles = _tiles(_entries(placed, moves, list(rewards.values()), blocks))
+    for pivot in range(blocks):
+        tiles = checkpointed(_eliminated(tiles, pivot, blocks))
+
+    solved = _solutions(tiles, blocks).groupBy("block", "place").agg(
+        F.max(F.when(F.col("is_diagonal"), F.col("values")[0])).alias("own_visits"),
+        F.max(F.when(~F.col("is_diagonal"), F.col("values"))).alias("totals"),
+    )
+    totals = (F.col("totals")[index].alias(name) for index, name in enumerate(rewards))
+    return placed.join(solved, ["block", "place"]).select(*states.columns, "own_visits", *totals)
+
+
+def _entries(placed: DataFrame, moves: DataFrame, rewards: list[Column], blocks: int) -> DataFrame:
+    """The terms of I - Q, with the rewards beside them as one more column of blocks."""
+    spot = F.struct("block", "place", "size")
+    spots = placed.select("state", spot.alias("at"))
+    located = lookup(moves, spots, ["state"])
+    located = lookup(located, spots.toDF("next_state", "to"), ["next_state"])
+    own_terms = [F.struct(spot.alias("to"), F.lit(1.0).alias("value"))]
+    for index, reward in enumerate(rewards):
+        beside = F.expr(f"struct({blocks}L AS block, {index} AS place, {len(rewards)}L AS size)")
+        own_terms.append(F.struct(beside.alias("to"), reward.cast("double").alias("value")))
+    return placed.select(spot.alias("at"), F.inline(F.array(*own_terms))).union(
+        located.select("at", "to", -F.col("share"))
+    )
 
-    def cells(rows: pa.Table, column: str, labels: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        row, col = pc.index_in(rows["state"], states), pc.index_in(rows[column], labels)
-        return row.to_numpy(), col.to_numpy()
 
-    system, per_visit = np.eye(len(states)), np.zeros((len(states), len(measures)))
-    named = cells(gains, "measure", measures)
-    np.subtract.at(system, cells(steps, "next_state", states), steps["share"].to_numpy())
-    per_visit[named] = gains["reward"].to_numpy()
-    totals = pa.array(np.linalg.solve(system, per_visit)[named])
-    solved = gains.select(["state", "measure"]).append_column("total", totals)
-    return moves.sparkSession.createDataFrame(solved)
+# The functions that run in tasks are nested, so that they are shipped by value and executors need
+# not have this package installed.
+
+
+def _tiles(entries: DataFrame) -> DataFrame:
+    def fill(key, terms):
+        import numpy as np
+        import pyarrow as pa
+
+        row, column, height, width = (part.as_py() for part in key)
+        cells = np.zeros((height, width))
+        np.add.at(cells, (terms["i"].to_numpy(), terms["j"].to_numpy()), terms["value"].to_numpy())
+        return pa.table(dict(row=[row], column=[column], height=[height], cells=[cells.tobytes()]))
+
+    flat = entries.select("at.*", "to.*", "value")
+    named = flat.toDF("row", "i", "height", "column", "j", "width", "value")
+    return named.groupBy("row", "column", "height", "width").applyInArrow(fill, _TILE)
+
+
+def _eliminated(tiles: DataFrame, pivot: int, blocks: int) -> DataFrame:
+    """Each new tile needs its old self and up to three from the pivot's row and column."""
+
+    def update(key, parts):
+        import numpy as np
+        import pyarrow as pa
+
+        row, column = (part.as_py() for part in key)
+        old = {
+            (part["row"], part["column"]): np.frombuffer(part["cells"]).reshape(part["height"], -1)
+            for part in parts.to_pylist()
+        }
+        identity = np.eye(len(old.get((pivot, pivot), ())))
+        left = -identity if row == pivot else old.get((row, pivot))
+        top = identity if column == pivot else old.get((pivot, column))
+        cells = None if pivot in (row, column) else old.get((row, column))
+        if left is not None and top is not None:
+            cells = (0 if cells is None else cells) - left @ np.linalg.solve(old[pivot, pivot], top)
+        if cells is None:
+            return parts.select(["row", "column", "height", "cells"])[:0]
+        height = len(cells)
+        return pa.table(dict(row=[row], column=[column], height=[height], cells=[cells.tobytes()]))
+
+    def needed_in(own: str, count: int) -> Column:
+        everywhere = F.sequence(F.lit(0), F.lit(count - 1))
+        return F.explode(F.when(F.col(own) == pivot, everywhere).otherwise(F.array(own)))
+
+    return (
+        tiles.withColumn("new_row", needed_in("row", blocks))
+        .withColumn("new_column", needed_in("column", blocks + 1))
+        .groupBy("new_row", "new_column")
+        .applyInArrow(update, _TILE)
+    )
 
 
-def _iterate(moves: DataFrame, rewards: DataFrame) -> DataFrame:
-    """Add what is collected after one move, after two and so on, until nothing more is.
+def _solutions(tiles: DataFrame, blocks: int) -> DataFrame:
+    """For each state, one row with its entry of the inverse's diagonal and one with its totals."""
 
-    A run of visits to one state is taken as a single move. A bot that repeats one event a million
-    times would otherwise cost millions of iterations.
-    """
-    stays = F.col("state") == F.col("next_state")
-    runs = moves.where(stays).groupBy("state").agg((1 / (1 - F.sum("share"))).alias("run"))
-    run = F.coalesce("run", F.lit(1.0))
-    onward = lookup(moves.where(~stays), runs, ["state"])
-    moves = checkpointed(onward.withColumn("share", F.col("share") * run).drop("run"))
-
-    reward = F.col("reward") * run
-    walk = lookup(rewards, runs, ["state"]).select(
-        "state", "measure", reward.alias("total"), reward.alias("gain")
-    )
-    while not walk.where(F.abs("gain") > NEGLIGIBLE_GAIN).isEmpty():
-        ahead = walk.where(F.col("gain") != 0).withColumnRenamed("state", "next_state")
-        gain = F.col("share") * F.col("gain")
-        gained = lookup(moves, ahead, ["next_state"], "inner").select(
-            "state", "measure", gain.alias("total"), gain.alias("gain")
-        )
-        walk = checkpointed(
-            walk.withColumn("gain", F.lit(0.0))
-            .unionByName(gained)
-            .groupBy("state", "measure")
-            .agg(F.sum("total").alias("total"), F.sum("gain").alias("gain"))
-        )
-    return walk.join(rewards, ["state", "measure"], "left_semi").drop("gain")
+    def unpack(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        for tile in (tile for batch in batches for tile in batch.to_pylist()):
+            height, is_diagonal = tile["height"], tile["row"] == tile["column"]
+            cells = np.frombuffer(tile["cells"]).reshape(height, -1)
+            yield pa.record_batch(
+                {
+                    "block": [tile["row"]] * height,
+                    "place": np.arange(height),
+                    "is_diagonal": [is_diagonal] * height,
+                    "values": (cells.diagonal()[:, None] if is_diagonal else cells).tolist(),
+                }
+            )
+
+    fields = "block bigint, place bigint, is_diagonal boolean, values array<double>"
+    return tiles.where(F.col("column").isin(F.col("row"), blocks)).mapInArrow(unpack, fields)

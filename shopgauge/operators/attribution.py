@@ -24,6 +24,7 @@ from shopgauge.operators.common import (
     user_sources,
 )
 from shopgauge.operators.journeys import observed_walk, with_next
+from shopgauge.session import checkpointed
 
 
 def top_spenders_by_source(
@@ -98,33 +99,36 @@ def linear_attribution(
     """Orders and revenue per source, when each order is shared equally among its recent touches.
 
     A touch is a source through which the buyer came on some day. Orders without any go to the null
-    source, so the totals are those of all completed orders. One window counts the touches behind
-    each order day; a second gathers, for each touch, the shares of the order days ahead of it.
+    source, so the totals are those of all completed orders. Over one row per user and day, one
+    window counts the touches behind each order day, and a second gathers the shares of the order
+    days ahead. Only then are the sources joined back, so a user with many of them can be split.
     """
     touches = events.where(present("user_id", "event_date", "traffic_source")).select(
         "user_id", F.unix_date("event_date").alias("day"), "traffic_source"
     )
+    touches = touches.distinct()
     sales = completed_orders(orders, completed).select(
         "user_id", F.unix_date("order_date").alias("day"), "amount", F.lit(1).alias("orders")
     )
-    timeline = (
-        touches.unionByName(sales, allowMissingColumns=True)
-        .groupBy("user_id", "day", "traffic_source")
-        .agg(F.sum("orders").alias("orders"), F.sum("amount").cast("double").alias("gmv"))
-    )
-
     by_day = Window.partitionBy("user_id").orderBy("day")
     behind, ahead = by_day.rangeBetween(-lookback_days, 0), by_day.rangeBetween(0, lookback_days)
-    credit = {
-        measure: F.when(
-            F.col("traffic_source").isNotNull(), F.sum(ratio(measure, "touches")).over(ahead)
-        ).when(F.col("touches") == 0, F.col(measure))
-        for measure in ("orders", "gmv")
-    }
+    shares = {f"{of}_share": F.sum(ratio(of, "reach")).over(ahead) for of in ("orders", "gmv")}
+    days = checkpointed(
+        touches.unionByName(sales, allowMissingColumns=True)
+        .groupBy("user_id", "day")
+        .agg(
+            F.count("traffic_source").alias("touches"),
+            F.sum("orders").alias("orders"),
+            F.sum("amount").cast("double").alias("gmv"),
+        )
+        .withColumn("reach", F.sum("touches").over(behind))
+        .withColumns(shares)
+        .where(present("orders_share") | (F.col("reach") == 0))
+    )
+    credited = lookup(touches, days, ["user_id", "day"], "inner")
+    untouched = days.where("reach = 0").select(F.lit(None).alias("traffic_source"), "orders", "gmv")
     return (
-        timeline.withColumn("touches", F.count("traffic_source").over(behind))
-        .withColumns(credit)
-        .where(F.col("orders").isNotNull())
+        untouched.union(credited.select("traffic_source", *shares))
         .groupBy("traffic_source")
         .agg(F.sum("orders").alias("attributed_orders"), sum_or_zero("gmv").alias("attributed_gmv"))
     )
@@ -181,24 +185,16 @@ def markov_attribution(events: DataFrame, purchase: str = PURCHASE) -> DataFrame
         succeeds=F.col("buys"),
         goes_on=present("next_buys"),
     )
-    success = ratio("successes", "event_count")
-    rewards = F.stack(F.lit(2), F.lit("success"), success, "state", F.lit(1.0))
-    totals = expected_totals(moves, states.select("state", rewards.alias("measure", "reward")))
-    outlook = totals.groupBy("state").agg(
-        F.sum(F.when(F.col("measure") == "success", F.col("total"))).alias("success"),
-        F.sum(F.when(F.col("measure") == F.col("state"), F.col("total"))).alias("own_visits"),
-    )
-
+    outlook = expected_totals(states, moves, {"success": ratio("successes", "event_count")})
     lost = F.col("event_count") / F.col("own_visits") * F.greatest("success", F.lit(0.0))
-    all_sources = Window.partitionBy()
-    credit = ratio(lost, F.sum(lost).over(all_sources)) * F.col("purchases")
+    losses = checkpointed(outlook.withColumn("lost", F.when(present("traffic_source"), lost)))
+    totals = F.struct(F.sum("successes").alias("purchases"), F.sum("lost").alias("lost"))
     return (
-        states.join(outlook, "state")
-        .withColumn("purchases", F.sum("successes").over(all_sources))
-        .where(present("traffic_source"))
+        losses.where(present("traffic_source"))
+        .withColumn("all", losses.agg(totals).scalar())
         .select(
             "traffic_source",
-            ratio(lost, "purchases").alias("removal_effect"),
-            credit.alias("attributed_purchases"),
+            ratio("lost", "all.purchases").alias("removal_effect"),
+            (ratio("lost", "all.lost") * F.col("all.purchases")).alias("attributed_purchases"),
         )
     )

@@ -118,15 +118,13 @@ def journey_purchase_probability(
     buys = stays & (F.col("next_event_type") == purchase)
     states, moves = observed_walk(steps, state, succeeds=buys, goes_on=stays)
 
-    measures = {
+    rewards = {
         "purchase_probability": ratio("successes", "event_count"),
         "expected_moves": F.lit(1.0),
     }
-    rewards = states.withColumns(measures).unpivot("state", list(measures), "measure", "reward")
-    totals = expected_totals(moves, rewards).groupBy("state").pivot("measure", list(measures))
     # The bounds hold exactly; they only remove the last bits of floating-point error.
     probability = F.least(F.greatest("purchase_probability", F.lit(0.0)), F.lit(1.0))
-    return states.join(totals.sum("total"), "state").select(
+    return expected_totals(states, moves, rewards).select(
         *state,
         "event_count",
         probability.alias("purchase_probability"),

@@ -8,7 +8,9 @@ from itertools import groupby, pairwise, zip_longest
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from shopgauge.functions import walks
 from shopgauge.functions.walks import expected_totals
 from shopgauge.operators.attribution import markov_attribution
 from shopgauge.operators.journeys import journey_purchase_probability
@@ -92,28 +94,29 @@ def test_removal_effects_without_anything_to_divide(spark):
     assert_same_rows(markov_attribution(both), [("ads", 0.0, None)])
 
 
-@pytest.mark.parametrize("direct_limit", [0, 10], ids=["iterated", "direct"])
-def test_both_solvers_sum_an_endless_loop(spark, direct_limit):
-    moves = [("a", "b", 0.5), ("b", "a", 0.01), ("b", "a", 0.01)]
-    rewards = [("a", "visits", 1.0), ("b", "visits", 1.0), ("b", "wins", 0.5), ("c", "wins", 0.0)]
-    rewards.append(("a", "wins", 0.0))
-    totals = expected_totals(
+def visits(spark, states: list[str], moves: list[tuple]):
+    """Each state with a walk's visits to it and to all states."""
+    return expected_totals(
+        frame(spark, "state string", zip(states)),
         frame(spark, "state string, next_state string, share double", moves),
-        frame(spark, "state string, measure string, reward double", rewards),
-        direct_limit=direct_limit,
+        {"visits": F.lit(1.0)},
     )
-    once = [("a", "visits", 1.5), ("b", "visits", 1.02), ("a", "wins", 0.25), ("b", "wins", 0.5)]
-    assert_same_rows(totals.where("total > 0"), [(*key, total / 0.99) for *key, total in once])
-    assert totals.where("state = 'c' AND measure = 'wins'").count() == 1
 
 
-@pytest.mark.parametrize("direct_limit", [0, 10], ids=["iterated", "direct"])
-def test_a_state_that_is_left_once_in_a_million_moves(spark, direct_limit):
-    moves = [("bot", "bot", 1 - 2**-20), ("bot", "exit", 2**-21)]
-    rewards = [("bot", "visits", 1.0), ("exit", "visits", 1.0)]
-    totals = expected_totals(
-        frame(spark, "state string, next_state string, share double", moves),
-        frame(spark, "state string, measure string, reward double", rewards),
-        direct_limit=direct_limit,
-    )
-    assert_same_rows(totals, [("bot", "visits", 2**20 + 0.5), ("exit", "visits", 1.0)])
+@pytest.mark.parametrize("block_states", [1, 1024])
+def test_a_loop_a_slow_cycle_and_a_bot_in_blocks_of_any_size(spark, monkeypatch, block_states):
+    monkeypatch.setattr(walks, "BLOCK_STATES", block_states)
+    moves = [("a", "b", 0.5), ("b", "a", 0.01), ("b", "a", 0.01)]
+    moves += [("ping", "pong", 1.0), ("pong", "ping", 1 - 2**-14)]
+    moves += [("bot", "bot", 1 - 2**-20), ("bot", "exit", 2**-21)]
+    expected = [("a", 1 / 0.99, 1.5 / 0.99), ("b", 1 / 0.99, 1.02 / 0.99)]
+    expected += [("ping", 2.0**14, 2.0**15), ("pong", 2.0**14, 2.0**15 - 1)]
+    expected += [("bot", 2.0**20, 2**20 + 0.5), ("exit", 1.0, 1.0)]
+    assert_same_rows(visits(spark, [row[0] for row in expected], moves), expected)
+
+
+def test_a_ring_of_thousands_of_states(spark):
+    states, onward = [str(number) for number in range(4090)], 1 - 2**-12
+    moves = [(state, following, onward) for state, following in pairwise([*states, states[0]])]
+    laps = 1 / (1 - onward ** len(states))
+    assert_same_rows(visits(spark, states, moves), [(state, laps, 2.0**12) for state in states])
