@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# More ranges would make a filter too long to compile well. Beyond this, neighbours are joined.
+MAX_RANGES = 24
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a ``table`` with few rows per key.
@@ -35,9 +39,25 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
-def in_range_of(wanted: DataFrame, key: str) -> Column:
-    """True unless ``key`` is below all its values in ``wanted``. This reaches the file scan.
+def near_any(wanted: DataFrame, key: str) -> Column:
+    """A filter of a few ranges that hold all values of the integer or date ``key`` in ``wanted``.
 
-    Where keys rise with time, as serial numbers do, it spares a join the reading of old history.
+    It reaches the file scan, so a join with files that are sorted by the key reads only those
+    ranges. One stray old value adds a range of its own, and not all the history in between.
     """
-    return F.col(key) >= wanted.agg(F.min(key)).scalar()
+    is_date = dict(wanted.dtypes)[key] == "date"
+    numbers = wanted.select((F.unix_date(key) if is_date else F.col(key)).alias("number")).dropna()
+    # Cells are finest near the greatest value, where new keys lie, and there are at most 2,900.
+    greatest = numbers.agg(F.max("number").cast("double")).scalar()
+    cells = numbers.withColumn("cell", F.floor(64 * F.log1p(greatest - F.col("number"))))
+    extents = cells.groupBy("cell").agg(F.min("number"), F.max("number")).drop("cell")
+    spans = sorted(extents.collect())
+
+    widest_gaps = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+    cuts = sorted({0, *widest_gaps[: MAX_RANGES - 1], len(spans)})
+    literal = "date_from_unix_date({})" if is_date else "{}L"
+    ranges = (
+        f"`{key}` BETWEEN {literal.format(spans[first][0])} AND {literal.format(spans[end - 1][1])}"
+        for first, end in pairwise(cuts)
+    )
+    return F.expr(" OR ".join(ranges) or "false")

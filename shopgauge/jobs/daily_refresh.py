@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopgauge.functions.columns import or_zero, present, ratio, wall_clock
 from shopgauge.operators.engagement import conversion_rate, user_counts
 from shopgauge.operators.revenue import daily_gmv
+from shopgauge.session import checkpointed
+from shopgauge.sources.arrivals import Arrivals
 from shopgauge.sources.stored import StoredTable
 
 _SCHEMA = (
     "event_date date, dau bigint, view_users bigint, purchase_users bigint, "
     "purchase_conversion_rate double, order_count bigint, gmv decimal(28,2), aov double, "
-    "arpu double, refresh_action string, read_until timestamp_ntz"
+    "arpu double, refresh_action string, rows_read bigint"
 )
 
 
 def metrics_table(spark: SparkSession, output: str) -> StoredTable:
-    """One row per day. The greatest ``read_until`` tells how far the events have been read."""
+    """One row per day, with the number of event rows that it was computed from."""
     return StoredTable(spark, f"{output}/daily_metrics", _SCHEMA, key=["event_date"])
 
 
@@ -44,51 +46,53 @@ def daily_metrics(events: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def refresh_daily_metrics(
-    events: DataFrame,
-    orders: DataFrame,
-    output: str,
-    until: datetime | None = None,
-    arrivals: DataFrame | None = None,
+    events: DataFrame, orders: DataFrame, output: str, until: datetime | None = None
 ) -> DataFrame:
-    """Take in the events received since the last run and before ``until`` (default: all of them).
+    """Bring the table up to the events received before ``until`` (default: all), and return it.
 
-    The first run builds every day, with ``refresh_action`` ``kept``. Later runs recompute only the
-    days that their events touch and mark them ``inserted`` or ``updated``. Rows and position
-    are one write, so a run that stops or repeats leaves the same table. Returns the table.
-
-    Finding the new events scans two columns of all of them. To spare that, pass as ``arrivals`` a
-    part of ``events`` that holds every unread one, such as the files that have landed since.
+    The first run builds every day, with ``refresh_action`` ``kept``. A later run looks only into
+    the files that have not been read to their end, whatever times their rows bear. Of the days in
+    them, it recomputes those that have gained rows and marks them ``inserted`` or ``updated``. The
+    files are recorded last, and a day that is current is left alone, so a run that stops or repeats
+    leaves the same table.
 
     A changed order shows only once an event touches its day; ``streaming.daily_gmv`` follows those.
     """
     table = metrics_table(events.sparkSession, output)
-    stored = table.read()
-    received = F.col("received_ts")
-    usable = present("event_date")
-    if until is not None:
-        usable &= received < wall_clock(until)
-    events = events.where(usable)
-
-    is_first_build = table.version() is None
-    position = None if is_first_build else stored.agg(F.max("read_until").cast("string")).first()[0]
-    searched = events if arrivals is None else arrivals.where(usable)
-    unread = searched.where(received >= wall_clock(position)) if position else events
-    # The calendar bounds the days. As literals they prune partitions and row groups of both inputs.
-    days, read_until = unread.agg(
-        F.collect_set(F.col("event_date")).cast("array<string>"),
-        (F.max(received) + F.lit(timedelta(microseconds=1))).cast("string"),
-    ).first()
-
-    if is_first_build:
-        rows = daily_metrics(events, orders).withColumn("refresh_action", F.lit("kept"))
-    elif days:
-        touched = ", ".join(f"DATE '{day}'" for day in days)
-        known = stored.select("event_date", F.lit("updated").alias("refresh_action"))
-        rows = daily_metrics(
-            events.where(f"event_date IN ({touched})"), orders.where(f"order_date IN ({touched})")
+    arrivals = Arrivals(events, f"{output}/files_read")
+    is_due = F.lit(True) if until is None else F.col("received_ts") < wall_clock(until)
+    due = events.where(present("event_date") & is_due)
+
+    if table.version() is None:
+        built = daily_metrics(due, orders).join(_row_counts(due), "event_date")
+        table.upsert(built.withColumn("refresh_action", F.lit("kept")))
+    elif candidates := _days(arrivals.rows.where(is_due)):
+        stored = table.read().select("event_date", F.col("rows_read").alias("rows_before"))
+        action = F.when(present("rows_before"), "updated").otherwise("inserted")
+        changed = checkpointed(
+            _row_counts(due.where(_on("event_date", candidates)))
+            .join(stored, "event_date", "left")
+            .where(F.col("rows_read") > or_zero("rows_before"))
+            .withColumn("refresh_action", action)
         )
-        rows = rows.join(known, "event_date", "left").fillna({"refresh_action": "inserted"})
-    else:
-        return stored.drop("read_until")
-    table.upsert(rows.withColumn("read_until", F.lit(read_until)))
-    return table.read().drop("read_until")
+        if days := _days(changed):
+            metrics = daily_metrics(
+                due.where(_on("event_date", days)), orders.where(_on("order_date", days))
+            )
+            table.upsert(metrics.join(changed, "event_date"))
+    arrivals.record(left_over=None if until is None else ~is_due)
+    return table.read().drop("rows_read")
+
+
+def _row_counts(events: DataFrame) -> DataFrame:
+    return events.groupBy("event_date").agg(F.count("*").alias("rows_read"))
+
+
+def _days(rows: DataFrame) -> list[str]:
+    """The calendar bounds their number."""
+    return rows.agg(F.collect_set("event_date").cast("array<string>")).first()[0]
+
+
+def _on(column: str, days: list[str]) -> Column:
+    """As literals, the days prune partitions and row groups."""
+    return F.expr(f"{column} IN ({', '.join(f'DATE {day!r}' for day in days)})")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopgauge.functions.joins import in_range_of
+from shopgauge.functions.joins import near_any
 from shopgauge.functions.ranks import first_rows
 from shopgauge.jobs.quarantine import quarantine
 from shopgauge.session import checkpointed, concurrently
@@ -18,22 +18,23 @@ def load_event_lines(lines: DataFrame, events: DataFrame, output: str) -> DataFr
 
     Returns every line, decoded, with its ``outcome``: ``rejected`` (and quarantined) if it is not
     valid, ``loaded`` if it is the first received for an event the table lacked, else ``duplicate``.
+    A loaded event is stored with its ``line_id``, so a rerun reports the same outcomes.
     """
     spark = lines.sparkSession
     table = EVENTS.stored(spark, output)
+    original = events.withColumn("line_id", F.lit(None))
     parsed, _ = concurrently(
-        spark, lambda: checkpointed(_without_valid_text(lines)), lambda: table.seed(events)
+        spark, lambda: checkpointed(_without_valid_text(lines)), lambda: table.seed(original)
     )
 
     def append_new() -> DataFrame:
         valid = parsed.where(F.col("reason").isNull()).drop("raw_line", "reason")
         offered = valid.select("event_id")
-        stored = table.read(where=in_range_of(offered, "event_id"), among=offered)
-        known = stored.select("event_id").distinct()
+        ranges = near_any(offered, "event_id")
+        known = table.read(where=ranges, among=offered).select("event_id").distinct()
         first = first_rows(valid, ["event_id"], ["received_ts", "line_id"])
-        new = checkpointed(first.join(known, "event_id", "left_anti"))
-        table.append(new)
-        return new
+        table.append(first.join(known, "event_id", "left_anti"))
+        return table.read(where=ranges & F.col("line_id").isNotNull())
 
     loaded, _ = concurrently(spark, append_new, lambda: quarantine(parsed, output, EVENT_LINES))
     outcome = (
@@ -42,8 +43,8 @@ def load_event_lines(lines: DataFrame, events: DataFrame, output: str) -> DataFr
         .otherwise("duplicate")
     )
     decoded = [name for name in table.schema.names if name != "received_ts"]
-    marks = loaded.select("line_id", F.lit(True).alias("loaded"))
-    marked = parsed.join(marks, "line_id", "left")
+    marks = loaded.select("line_id", "event_id", F.lit(True).alias("loaded"))
+    marked = parsed.join(marks, ["line_id", "event_id"], "left")
     return marked.select("line_id", outcome.alias("outcome"), *decoded)
 
 

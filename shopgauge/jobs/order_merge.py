@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopgauge.functions.joins import in_range_of
 from shopgauge.functions.ranks import last_rows
 from shopgauge.sources.stored import StoredTable
 from shopgauge.sources.tables import ORDERS
@@ -35,7 +34,7 @@ def state_changes(changes: DataFrame, states: StoredTable, as_of: int | None = N
         (F.col("change_type") == DELETE).alias("deleted"),
     )
     changed = changes.select("order_id")
-    stored = states.read(as_of, where=in_range_of(changed, "order_id"), among=changed)
+    stored = states.read(as_of, near=changed, among=changed)
     before = stored.selectExpr("order_id", "struct(*) AS before")
     newer = F.struct(*_CHANGE_ORDER) > F.struct(*(f"before.{name}" for name in _CHANGE_ORDER))
     latest = last_rows(proposed, ["order_id"], _CHANGE_ORDER)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopgauge.functions.ranks import last_rows
 from shopgauge.jobs.quarantine import quarantine
 from shopgauge.operators.customers import PROFILE
-from shopgauge.session import cached, checkpointed, concurrently
+from shopgauge.session import cached, concurrently
 from shopgauge.sources.lines import parse_user_lines
 from shopgauge.sources.tables import USER_LINES, USERS
 
@@ -19,8 +19,8 @@ def upsert_user_export(lines: DataFrame, users: DataFrame, output: str) -> DataF
     """Apply each user's newest valid line to the stored table, which starts out as ``users``.
 
     Invalid lines are quarantined. An export that arrives after a newer one changes nothing, even in
-    a later run. Returns the resulting table with this run's ``outcome`` for each user:
-    ``inserted``, ``updated`` or ``unchanged``.
+    a later run. Returns the resulting table with each user's ``outcome``: ``inserted``,
+    ``updated`` or ``unchanged``. It is measured against ``users``, so a rerun reports the same.
     """
     spark = lines.sparkSession
     table = USERS.stored(spark, output)
@@ -30,24 +30,22 @@ def upsert_user_export(lines: DataFrame, users: DataFrame, output: str) -> DataF
             spark, lambda: table.seed(original), lambda: quarantine(parsed, output, USER_LINES)
         )
         valid = parsed.where(F.col("reason").isNull()).select(*table.schema.names)
-        changes = checkpointed(_newer_profiles(valid, table.read(among=valid.select("user_id"))))
-    table.upsert(changes)
+        table.upsert(_newer_profiles(valid, table.read(among=valid.select("user_id"))))
 
-    outcome = F.coalesce("outcome", F.lit("unchanged")).alias("outcome")
-    outcomes = changes.select("user_id", "outcome")
-    return table.read().join(outcomes, "user_id", "left").select("user_id", *PROFILE, outcome)
+    before = users.select("user_id", F.struct(*PROFILE).alias("before"))
+    outcome = (
+        F.when(F.col("before").isNull(), "inserted")
+        .when(F.struct(*PROFILE) != F.col("before"), "updated")
+        .otherwise("unchanged")
+    )
+    compared = table.read().join(before, "user_id", "left")
+    return compared.select("user_id", *PROFILE, outcome.alias("outcome"))
 
 
 def _newer_profiles(exported: DataFrame, stored: DataFrame) -> DataFrame:
-    position, profile = F.struct(*_EXPORT_ORDER), F.struct(*PROFILE)
-    before = stored.select(
-        "user_id", position.alias("stored_position"), profile.alias("stored_profile")
-    )
-    is_new = F.col("stored_position").isNull()
-    outcome = F.when(is_new, "inserted").when(profile != F.col("stored_profile"), "updated")
+    position = F.struct(*_EXPORT_ORDER)
     return (
         last_rows(exported, ["user_id"], _EXPORT_ORDER)
-        .join(before, "user_id", "left")
-        .where(is_new | (position > F.col("stored_position")))
-        .select(*exported.columns, outcome.alias("outcome"))
+        .join(stored.select("user_id", position.alias("stored_position")), "user_id", "left")
+        .where(F.col("stored_position").isNull() | (position > F.col("stored_position")))
     )

@@ -11,7 +11,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgauge.plans.presentation import report
-from shopgauge.session import scratch_folder
+from shopgauge.session import cached, scratch_folder
 from shopgauge.sources.tables import EVENTS, EXPOSURES, ORDER_CHANGES, ORDERS, USERS
 from shopgauge.streaming import (
     abandoned_carts,
@@ -63,7 +63,8 @@ def stream_segment_activity(
 ) -> DataFrame:
     """Keep hourly events and purchases per device current, every quarter of an hour."""
     events, users = EVENTS.stream(spark, source), USERS.read(spark, source)
-    return _run(segment_activity, output, every, events, users)
+    with cached(segment_activity.device_of(users)):
+        return _run(segment_activity, output, every, events, users)
 
 
 def stream_sessions(

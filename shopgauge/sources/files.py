@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in listing]
 
 
+def literal(path: str) -> str:
+    """A pattern that matches only this path, for readers that take paths to be patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of a path, which means the same to every machine and library."""
     files, location = locate(spark, path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -12,13 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopgauge.functions.joins import lookup, matching
+from shopgauge.functions.joins import lookup, matching, near_any
 from shopgauge.functions.ranks import last_rows
 from shopgauge.sources import files
 
 DAY = "_day"
 REMOVED = "_removed"
 COMBINE_EVERY = 16
+# Writes lie two folders deep, this many to a folder, so that no listing grows with their number.
+FOLDER_SIZE = 64
 
 _VERSION = "_version"
 _FOLDER_NAME = re.compile(r"(\d{10})-(full|append|upsert)-since(\d+)-[0-9a-f]{8}")
@@ -47,6 +49,8 @@ class StoredTable:
 
     Files are sorted by ``sort_by``, so that filters on it skip most of the data. Spark cannot do
     that for a time without a zone, so a table ``dated_by`` one is sorted and filtered by ``DAY``.
+
+    A key's latest row counts, unless an earlier one is greater in the ``precedence`` columns.
     """
 
     def __init__(
@@ -58,6 +62,7 @@ class StoredTable:
         sort_by: Sequence[str] = (),
         dated_by: str | None = None,
         combine: bool = True,
+        precedence: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path
@@ -66,6 +71,7 @@ class StoredTable:
         self.sort_by = [DAY, *sort_by] if dated_by else sort_by
         self.dated_by = dated_by
         self.combine = combine
+        self.precedence = precedence
 
     def version(self) -> int | None:
         """The number of the last complete write, or None if there is none."""
@@ -76,12 +82,14 @@ class StoredTable:
         as_of: int | None = None,
         *,
         where: Column | None = None,
+        near: DataFrame | None = None,
         among: DataFrame | None = None,
     ) -> DataFrame:
         """The current rows, or those after write ``as_of``. Later writes do not affect them.
 
         ``where`` keeps the rows that pass a filter, and ``among`` those that agree with one of its
-        rows in all its columns. Both apply before anything is shuffled, while a key may still have
+        rows in all its columns. ``near`` has values of the first sort column; other rows
+        may be skipped unread. All apply before anything is shuffled, while a key may still have
         several rows, so if they admit a row they must admit the later ones of its key too.
         """
         writes = list(_writes(self.spark, self.path, as_of))
@@ -89,6 +97,9 @@ class StoredTable:
             # A false filter lets the optimizer drop the joins and unions the table takes part in.
             blank = self.spark.range(1).withColumns(dict.fromkeys(self.schema.names, F.lit(None)))
             return self._conformed(blank).where(F.lit(False))
+        if near is not None:
+            ranges = near_any(near, self.sort_by[0])
+            where = ranges if where is None else where & ranges
 
         def wanted(parts: Sequence[_Write]) -> DataFrame:
             rows = self._scan(parts, where)
@@ -98,8 +109,12 @@ class StoredTable:
             return wanted(writes)
         *upserts, full = writes
         changes = wanted(upserts)
+        if self.precedence:
+            oldest = wanted([full]).withColumns({REMOVED: F.lit(False), _VERSION: F.lit(-1)})
+            current = self._latest(changes.unionByName(oldest))
+            return current.where(~F.col(REMOVED)).select(*self.schema.names)
         if len(upserts) > 1:
-            changes = last_rows(changes, self.key, [_VERSION])
+            changes = self._latest(changes)
         # While the changes are few, Spark broadcasts their keys and the full copy is not shuffled.
         untouched = lookup(wanted([full]), changes.select(*self.key), self.key, "left_anti")
         return untouched.unionByName(changes.where(~F.col(REMOVED)).select(*self.schema.names))
@@ -130,6 +145,9 @@ class StoredTable:
         else:
             self._write(self._conformed(rows, REMOVED), "upsert", version)
 
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return last_rows(changes, self.key, [*self.precedence, _VERSION])
+
     def _conformed(self, rows: DataFrame, *others: str) -> DataFrame:
         declared = (f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema)
         return rows.selectExpr(*declared, *others)
@@ -158,12 +176,13 @@ class StoredTable:
         if kind != "full" and (earlier := self._due_for_combining(version)):
             rows, since = rows.unionByName(self._scan(earlier)), earlier[-1].since
             if self.key:
-                rows = last_rows(rows, self.key, [_VERSION])
+                rows = self._latest(rows)
         if self.dated_by:
             rows = rows.withColumn(DAY, F.col(self.dated_by).cast("date"))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.sort_by)
-        folder = f"{self.path}/{version:010d}-{kind}-since{since}-{uuid.uuid4().hex[:8]}"
+        shelf = "/".join(f"{version // span * span:010d}" for span in (FOLDER_SIZE**2, FOLDER_SIZE))
+        folder = f"{self.path}/{shelf}/{version:010d}-{kind}-since{since}-{uuid.uuid4().hex[:8]}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
     def _due_for_combining(self, version: int) -> list[_Write]:
@@ -204,9 +223,8 @@ def superseded(spark: SparkSession, path: str) -> list[str]:
 
 def _writes(spark: SparkSession, path: str, as_of: int | None = None) -> Iterator[_Write]:
     """The complete writes that make up a version, newest first, back to the last full one."""
-    for attempt in sorted(_attempts(spark, path), reverse=True):
-        if as_of is not None and attempt.version > as_of:
-            continue
+    # Asked again for each folder, so that those which a combined write has taken in are not listed.
+    for attempt in _attempts(spark, path, lambda version: as_of is None or version <= as_of):
         if files.exists(spark, f"{attempt.path}/_SUCCESS"):
             yield attempt
             if attempt.kind == "full":
@@ -214,6 +232,12 @@ def _writes(spark: SparkSession, path: str, as_of: int | None = None) -> Iterato
             as_of = attempt.since - 1
 
 
-def _attempts(spark: SparkSession, path: str) -> Iterator[_Write]:
-    for name in filter(None, map(_FOLDER_NAME.fullmatch, files.names_in(spark, path))):
-        yield _Write(int(name[1]), name[2], int(name[3]), f"{path}/{name[0]}")
+def _attempts(
+    spark: SparkSession, path: str, is_wanted: Callable[[int], bool] = lambda version: True
+) -> Iterator[_Write]:
+    """The writes under a folder, complete or not, newest first."""
+    for name in sorted(files.names_in(spark, path), reverse=True):
+        if name.isdecimal() and is_wanted(int(name)):
+            yield from _attempts(spark, f"{path}/{name}", is_wanted)
+        elif (parts := _FOLDER_NAME.fullmatch(name)) and is_wanted(int(parts[1])):
+            yield _Write(int(parts[1]), parts[2], int(parts[3]), f"{path}/{name}")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -33,7 +33,9 @@ class SourceTable:
 
     name: str
     schema: str
-    change_columns: str | None = None
+    change_columns: str = "line_id bigint"
+    is_log: bool = True
+    day_column: str | None = None
 
     @cached_property
     def columns(self) -> StructType:
@@ -42,9 +44,17 @@ class SourceTable:
     def path(self, folder: str) -> str:
         return f"{folder}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, source: str) -> DataFrame:
-        """All rows as they are, under the declared schema. A missing column reads as nulls."""
-        return self._open(spark, source, spark.read.schema(self.schema)).to(self.columns)
+    def read(
+        self, spark: SparkSession, source: str, since: date | None = None, until: date | None = None
+    ) -> DataFrame:
+        """The rows as they are, under the declared schema. A missing column reads as nulls.
+
+        ``since`` and ``until`` are the first and last ``day_column`` to read; the default is all.
+        """
+        rows = self._open(spark, source, spark.read.schema(self.schema)).to(self.columns)
+        if since is not None:
+            rows = rows.where(rows[self.day_column] >= since)
+        return rows if until is None else rows.where(rows[self.day_column] <= until)
 
     def actual_schema(self, spark: SparkSession, source: str) -> StructType:
         """The columns that the table really has."""
@@ -61,17 +71,16 @@ class SourceTable:
         path = self.path(source)
         if not files.is_folder(spark, path):
             # A file stream takes a plain path to be a folder; a pattern can also match one file.
-            literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(source))
-            path = f"{literal}/{{{self.name}.parquet}}"
+            path = f"{files.literal(source)}/{{{self.name}.parquet}}"
         return reader.schema(self.schema).parquet(path).to(self.columns)
 
     def stored(self, spark: SparkSession, folder: str) -> StoredTable:
         """The copy kept in ``folder``. A log is only added to, and too large to be rewritten."""
         path = f"{folder}/{self.name.removeprefix('shop_')}"
-        if self.change_columns is None:
-            return StoredTable(spark, path, self.schema, combine=False)
-        schema = f"{self.schema}, {self.change_columns}"
-        return StoredTable(spark, path, schema, key=self.columns.names[:1])
+        schema, identifier = f"{self.schema}, {self.change_columns}", self.columns.names[:1]
+        if self.is_log:
+            return StoredTable(spark, path, schema, combine=False)
+        return StoredTable(spark, path, schema, key=identifier, sort_by=identifier)
 
     def _open(self, spark: SparkSession, source: str, reader: DataFrameReader) -> DataFrame:
         form, _, place = str(source).partition(":")
@@ -102,17 +111,21 @@ USERS = SourceTable(
     "shop_users",
     "user_id bigint, signup_date date, country string, device string",
     change_columns="exported_ts timestamp_ntz, line_id bigint",
+    is_log=False,
 )
 # A deleted order keeps its stored row, so that an older change arriving late cannot revive it.
 ORDERS = SourceTable(
     "shop_orders",
     "order_id bigint, user_id bigint, order_date date, amount decimal(18,2), status string",
     change_columns="changed_ts timestamp_ntz, last_change_id bigint, deleted boolean",
+    is_log=False,
+    day_column="order_date",
 )
 EVENTS = SourceTable(
     "shop_events",
     "event_id bigint, user_id bigint, event_date date, event_type string, traffic_source string, "
     "event_ts timestamp_ntz, received_ts timestamp_ntz, visitor_id string",
+    day_column="event_date",
 )
 EXPERIMENTS = SourceTable(
     "ab_experiments",

@@ -6,13 +6,13 @@ from collections.abc import Callable
 from contextlib import nullcontext
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopgauge.functions import bitsets
 from shopgauge.functions.columns import or_zero, sum_or_zero
-from shopgauge.functions.joins import in_range_of, lookup
+from shopgauge.functions.joins import lookup
 from shopgauge.session import cached
 from shopgauge.sources.stored import DAY, REMOVED, StoredTable
 
@@ -69,6 +69,16 @@ def within_reach(batch: DataFrame, margin: timedelta) -> Column:
     return F.col(DAY) >= batch.agg((F.min("event_ts") - F.lit(margin)).cast("date")).scalar()
 
 
+def days_around(
+    rows: DataFrame, time: str, before: timedelta = timedelta(), after: timedelta = timedelta()
+) -> DataFrame:
+    """The days of a dated stored table that reach from ``before`` a row's time to ``after`` it."""
+    first, last = ((F.col(time) + F.lit(shift)).cast("date") for shift in (-before, after))
+    spans = rows.select(F.unix_date(first).alias("first"), F.unix_date(last).alias("last"))
+    days = spans.distinct().select(F.explode(F.sequence("first", "last")).alias("number"))
+    return days.select(F.date_from_unix_date("number").alias(DAY))
+
+
 def unseen_events(batch: DataFrame, output: str, version: int) -> DataFrame:
     """Record the batch's event identifiers, and return its rows that no earlier batch had.
 
@@ -76,7 +86,7 @@ def unseen_events(batch: DataFrame, output: str, version: int) -> DataFrame:
 
     A copy may come any time after its original, so no watermark could expire the state of a
     streaming ``dropDuplicates``: the executors would hold an entry for every event there ever was.
-    Here an event takes one bit in a stored table, of which a batch reads only its own range.
+    Here an event takes one bit in a stored table, of which a batch reads only its own ranges.
     """
     schema = "word bigint, members bigint, version bigint"
     seen = StoredTable(batch.sparkSession, f"{output}/seen_events", schema, sort_by=["word"])
@@ -84,7 +94,7 @@ def unseen_events(batch: DataFrame, output: str, version: int) -> DataFrame:
     seen.append(words.withColumn("version", F.lit(version)), version)
 
     own = seen.read(version, where=F.col("version") == version).select("word")
-    same_words = seen.read(version - 1, where=in_range_of(own, "word"), among=own)
+    same_words = seen.read(version - 1, near=own, among=own)
     earlier = same_words.groupBy("word").agg(F.bit_or("members").alias("seen"))
     return (
         lookup(batch.select("*", bitsets.word("event_id")), earlier, ["word"])
@@ -98,11 +108,14 @@ def accumulate(
 ) -> None:
     """Add ``amounts``, which may be negative, to the totals of their keys.
 
-    A key is removed when its ``drop_at_zero`` total falls to 0.
+    A key is removed when its ``drop_at_zero`` total falls to 0. Of a sorted table, only the parts
+    near the amounts are read.
     """
     measures = [name for name in table.schema.names if name not in table.key]
     added = amounts.groupBy(*table.key).agg(*(sum_or_zero(name).alias(name) for name in measures))
-    before = table.read(version - 1).select(*table.key, F.struct(*measures).alias("_before"))
+    touched = days_around(added, table.dated_by) if table.dated_by else added
+    stored = table.read(version - 1, near=touched if table.sort_by else None)
+    before = stored.select(*table.key, F.struct(*measures).alias("_before"))
     totals = lookup(added, before, table.key).withColumns(
         {name: F.col(name) + or_zero(f"_before.{name}") for name in measures}
     )

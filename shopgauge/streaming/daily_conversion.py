@@ -2,74 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopgauge.functions.columns import present
 from shopgauge.operators.common import PRODUCT_VIEW, PURCHASE
 from shopgauge.operators.engagement import conversion_rate
-from shopgauge.session import cached
 from shopgauge.sources.stored import StoredTable
 from shopgauge.streaming.batches import accumulate, start_batches
 
 _KEY = ("event_date", "traffic_source")
-_COUNTS = ("active_users", "view_users", "purchase_users")
+# The bit that stands for each role in which a user is counted.
+_ROLES = {"active_users": 1, "view_users": 2, "purchase_users": 4}
 _SCHEMA = (
     "event_date date, traffic_source string, "
     "active_users bigint, view_users bigint, purchase_users bigint"
 )
+_ROLE_SCHEMA = "event_date date, traffic_source string, user_id bigint, roles int, version bigint"
 
 
 def _table(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/daily_conversion", _SCHEMA, key=_KEY)
+    return StoredTable(spark, f"{output}/daily_conversion", _SCHEMA, _KEY, sort_by=["event_date"])
 
 
-def start(
-    events: DataFrame, output: str, *, every: str | None = None, close_after: str | None = None
-) -> StreamingQuery:
+def start(events: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
     """Count each user toward their events' own day and source, however late the events come.
 
-    The state holds, per day, source and user, the first and last batch that saw the user in each
-    role; the user is new in a role when both are the current batch. Unlike ``dropDuplicates``, an
-    aggregate combines rows before the shuffle, so a bot's events do not pile up in one task.
-
-    To bound the state at the price of ignoring later events, name the time after which a day is
-    closed, such as "45 days", as ``close_after``.
+    The roles in which a user has been counted are stored by day, and a batch reads only its own
+    days. Old days cost nothing until a late event asks for them, so none ever has to be closed.
     """
-    table = _table(events.sparkSession, output)
-    dated, state_key = events.where(present("event_date")), [*_KEY, "user_id"]
-    if close_after:
-        # A single clock set years ahead would otherwise close every day.
-        dated = dated.where(F.datediff("event_date", F.col("received_ts").cast("date")) <= 1)
-        dated = dated.withColumn("day", F.col("event_date").cast("timestamp"))
-        dated, state_key = dated.withWatermark("day", close_after), [*state_key, "day"]
-
-    def is_new(in_role: Column) -> Column:
-        seen, now = F.when(in_role & present("user_id"), F.col("batch")), F.current_timestamp()
-        return ((F.min(seen) == now) & (F.max(seen) == now)).cast("int")
-
-    newcomers = (
-        dated.withColumn("batch", F.current_timestamp())
-        .groupBy(*state_key)
-        .agg(
-            is_new(F.lit(True)).alias("active_users"),
-            is_new(F.col("event_type") == PRODUCT_VIEW).alias("view_users"),
-            is_new(F.col("event_type") == PURCHASE).alias("purchase_users"),
-        )
-    )
+    spark = events.sparkSession
+    totals = _table(spark, output)
+    counted = StoredTable(spark, f"{output}/user_roles", _ROLE_SCHEMA, sort_by=["event_date"])
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        if table.version() == version:
-            # The batch is stored already, but Spark commits its state only if it is read again.
-            batch.write.format("noop").mode("overwrite").save()
-        else:
-            # Cached, because every further read of the batch would update the state again.
-            amounts = batch.groupBy(*_KEY).agg(*(F.sum(name).alias(name) for name in _COUNTS))
-            with cached(amounts):
-                accumulate(table, amounts, version)
-
-    return start_batches(newcomers, output, apply_batch, every, output_mode="update")
+        is_new = F.col("version") == version
+        before = counted.read(version - 1, near=batch, among=batch.select("user_id"))
+        held = F.bit_or(F.when(is_new, 0).otherwise(F.col("roles")))
+        gained = (
+            before.unionByName(batch.withColumn("version", F.lit(version)))
+            .groupBy(*_KEY, "user_id")
+            .agg((F.bit_or("roles") - held).alias("roles"), F.max("version").alias("version"))
+        )
+        counted.append(gained.where("roles != 0"), version)
+
+        newcomers = {
+            name: (present("user_id") & (F.col("roles").bitwiseAND(bit) != 0)).cast("int")
+            for name, bit in _ROLES.items()
+        }
+        accumulate(totals, counted.read(version, where=is_new).withColumns(newcomers), version)
+
+    kind = F.col("event_type")
+    special = F.when(kind == PRODUCT_VIEW, _ROLES["view_users"])
+    special = special.when(kind == PURCHASE, _ROLES["purchase_users"]).otherwise(0)
+    roles = (special + _ROLES["active_users"]).alias("roles")
+    stream = events.where(present("event_date")).select(*_KEY, "user_id", roles)
+    return start_batches(stream, output, apply_batch, every)
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:

@@ -18,7 +18,8 @@ _SCHEMA = "order_date date, order_count bigint, gmv decimal(28,2)"
 
 
 def _table(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/daily_gmv", _SCHEMA, key=["order_date"])
+    day = ["order_date"]
+    return StoredTable(spark, f"{output}/daily_gmv", _SCHEMA, key=day, sort_by=day)
 
 
 def start(

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopgauge.session import concurrently
+from shopgauge.session import cached, concurrently
 from shopgauge.sources.stored import StoredTable
 from shopgauge.sources.tables import EVENTS
 from shopgauge.streaming.batches import MAX_DELAY, start_batches, unseen_events
 
 
 def table(spark: SparkSession, output: str, destination: str) -> StoredTable:
-    """The ``main`` or the ``late`` events."""
-    return StoredTable(spark, f"{output}/{destination}", EVENTS.schema, combine=False)
+    """The ``main`` or the ``late`` events. A filter on the day skips the other days' row groups."""
+    path, order = f"{output}/{destination}", ["event_date", "event_id"]
+    return StoredTable(spark, path, EVENTS.schema, sort_by=order, combine=False)
 
 
 def start(events: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
@@ -24,21 +25,18 @@ def start(events: DataFrame, output: str, *, every: str | None = None) -> Stream
     is_late = (F.col("event_ts") < F.col("received_ts") - F.lit(MAX_DELAY)).eqNullSafe(True)
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        new = unseen_events(batch, output, version)
-        concurrently(
-            spark,
-            lambda: main.append(_without_copies(new.where(~is_late)), version),
-            lambda: late.append(_without_copies(new.where(is_late)), version),
-        )
+        with cached(_without_copies(unseen_events(batch, output, version))) as new:
+            concurrently(
+                spark,
+                lambda: main.append(new.where(~is_late), version),
+                lambda: late.append(new.where(is_late), version),
+            )
 
     return start_batches(events, output, apply_batch, every)
 
 
 def _without_copies(events: DataFrame) -> DataFrame:
-    """Like ``distinct``, also before the shuffle, but files come out in the order of receipt.
-
-    They compress better for it, and filters on the date skip most of their pages.
-    """
+    """Like ``distinct``, also before the shuffle, but comparing only the identifiers."""
     copy = F.row_number().over(Window.partitionBy("event_id").orderBy("event_id"))
     return events.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
 

@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopgauge.functions.columns import present, ratio
+from shopgauge.functions.ranks import first_rows
 from shopgauge.operators.common import PURCHASE
-from shopgauge.operators.experiments import ARM, UNIT, first_exposures
+from shopgauge.operators.experiments import ARM, EXPOSURE_ORDER, UNIT
 from shopgauge.operators.funnels import SPAN_SCHEMA, purchase_spans, with_purchase_after
 from shopgauge.session import cached, concurrently
 from shopgauge.sources.stored import StoredTable
 from shopgauge.sources.tables import EXPOSURES
-from shopgauge.streaming.batches import accumulate, start_batches
+from shopgauge.streaming.batches import accumulate, days_around, start_batches
 
 CONVERSION_WINDOW = timedelta(hours=168)
 
 _SCHEMA = "experiment_id bigint, variant string, users bigint, conversions bigint"
 _UNIT_SCHEMA = f"{EXPOSURES.schema}, converted boolean"
+_RUNNING_SCHEMA = "experiment_id bigint, day date"
 
 
 def _table(spark: SparkSession, output: str) -> StoredTable:
@@ -33,27 +35,37 @@ def start(
     """Count users under their first exposure, and as converted if they buy within a week of it.
 
     Either row may arrive first, however late. Each batch re-decides the units of the users it
-    mentions, and moves the difference into the totals.
+    mentions, and moves the difference into the totals. It reads only the purchases of the week
+    after its exposures, and only the units of tests that had an exposure in the week before it.
     """
     spark = events.sparkSession
     arms = _table(spark, output)
-    units = StoredTable(spark, f"{output}/units", _UNIT_SCHEMA, key=UNIT)
-    purchases = StoredTable(spark, f"{output}/purchases", SPAN_SCHEMA)
+    units = StoredTable(spark, f"{output}/units", _UNIT_SCHEMA, UNIT, sort_by=UNIT)
+    purchases = StoredTable(spark, f"{output}/purchases", SPAN_SCHEMA, dated_by="first_purchase")
+    running = StoredTable(spark, f"{output}/running", _RUNNING_SCHEMA, sort_by=["day"])
 
     def apply_batch(batch: DataFrame, version: int) -> None:
         users = batch.select("user_id")
-        before = units.read(version - 1, among=users)
-        seen = before.unionByName(batch.where(present("exposure_id")), allowMissingColumns=True)
-        new_spans = purchase_spans(batch.where(present("event_ts")), CONVERSION_WINDOW)
-        spans = purchases.read(version - 1, among=users).unionByName(new_spans)
-        after = with_purchase_after(
-            first_exposures(seen), "exposed_ts", spans, CONVERSION_WINDOW, inclusive=True
-        )
+        shown, bought = batch.where(present("exposure_id")), batch.where(present("event_ts"))
+        shown_on = shown.select("experiment_id", F.to_date("exposed_ts").alias("day")).distinct()
+        week_before = days_around(bought, "event_ts", before=CONVERSION_WINDOW).toDF("day")
+        tests = running.read(version - 1, near=week_before).unionByName(shown_on)
+        before = units.read(version - 1, near=tests, among=users)
+
+        # A span of purchases is at most as long as the window, and is stored under its first.
+        days = days_around(shown, "exposed_ts", before=CONVERSION_WINDOW, after=CONVERSION_WINDOW)
+        new_spans = purchase_spans(bought, CONVERSION_WINDOW)
+        spans = purchases.read(version - 1, near=days, among=users).unionByName(new_spans)
+        seen = before.unionByName(shown.drop("event_ts"), allowMissingColumns=True)
+        first = first_rows(seen, UNIT, EXPOSURE_ORDER).withColumnRenamed("converted", "already")
+        after = with_purchase_after(first, "exposed_ts", spans, CONVERSION_WINDOW, inclusive=True)
+        after = after.withColumn("converted", F.expr("converted OR already IS TRUE"))
         with cached(after):
             amounts = _tally(after, 1).unionByName(_tally(before, -1))
             concurrently(
                 spark,
                 lambda: purchases.append(new_spans, version),
+                lambda: running.append(shown_on, version),
                 lambda: units.upsert(after, version),
                 lambda: accumulate(arms, amounts, version, drop_at_zero="users"),
             )

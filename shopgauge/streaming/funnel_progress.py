@@ -2,78 +2,74 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopgauge.functions.columns import seconds_between, wall_clock
 from shopgauge.functions.joins import lookup
 from shopgauge.operators.common import PRODUCT_VIEW, timed_events
 from shopgauge.operators.funnels import PURCHASE_STEPS, PURCHASE_WINDOW, step_times
 from shopgauge.sources.stored import StoredTable
-from shopgauge.streaming.batches import start_batches
+from shopgauge.streaming.batches import days_around, start_batches
 
 _TIMES = ("viewed_at", "carted_at", "checked_out_at", "purchased_at")
-_SCHEMA = ", ".join(
-    ["user_id bigint", "steps_reached bigint", *(f"{name} timestamp_ntz" for name in _TIMES)]
+_SCHEMA = "user_id bigint, steps_reached bigint, earliness decimal(18,6), " + ", ".join(
+    f"{name} timestamp_ntz" for name in _TIMES
 )
 _STEP_SCHEMA = "user_id bigint, event_ts timestamp_ntz, event_type string, version bigint"
 
 
 def _table(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/progress", _SCHEMA, key=["user_id"])
+    return StoredTable(spark, f"{output}/progress", _SCHEMA, ["user_id"], precedence=["earliness"])
 
 
 def start(
     events: DataFrame, output: str, *, within: timedelta = PURCHASE_WINDOW, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the events that can still matter, and redo the funnel of each user who gains one.
+    """Store the steps by day, and redo the funnels of a batch's users from the days around it.
 
-    A late view can move a user's start earlier, but nothing moves it later. So further views, and
-    steps more than ``within`` after the start, are discarded: a regular's history does not grow.
+    An event can change only a funnel that starts at most ``within`` before it, and then those days
+    hold all of that funnel. What a user did at other times is never read: if they really started
+    earlier, their stored row takes precedence over the one that the batch proposes.
     """
     spark = events.sparkSession
     progress = _table(spark, output)
-    steps = StoredTable(spark, f"{output}/steps", _STEP_SCHEMA, sort_by=["event_type"])
+    steps = StoredTable(spark, f"{output}/steps", _STEP_SCHEMA, dated_by="event_ts")
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        before = progress.read(version - 1, among=batch.select("user_id"))
-        gained = _still_relevant(batch, before, within)
-        steps.append(gained.withColumn("version", F.lit(version)), version)
-        gainers = steps.read(version, where=F.col("version") == version).select("user_id")
-        # In the first batch, which may be years of backlog, every user is a gainer.
-        history = steps.read(version, among=gainers if version > 1 else None)
-        progress.upsert(step_times(history, PURCHASE_STEPS, _TIMES, within), version)
+        steps.append(_thinned(batch).withColumn("version", F.lit(version)), version)
+        gained = steps.read(version, where=F.col("version") == version)
+        if version == 1:
+            # The first batch, which may be years of backlog, is all the history there is.
+            proposed = step_times(gained, PURCHASE_STEPS, _TIMES, within)
+        else:
+            days = days_around(gained, "event_ts", before=within, after=within)
+            history = steps.read(version, near=days, among=gained.select("user_id"))
+            proposed = _touched(step_times(history, PURCHASE_STEPS, _TIMES, within), gained, within)
+        earliness = seconds_between("viewed_at", wall_clock(datetime(1970, 1, 1)))
+        progress.upsert(proposed.withColumn("earliness", earliness), version)
 
     funnel_events = events.where(F.col("event_type").isin(*PURCHASE_STEPS))
     stream = timed_events(funnel_events, "event_type").drop("event_id")
     return start_batches(stream, output, apply_batch, every)
 
 
-def _still_relevant(batch: DataFrame, progress: DataFrame, within: timedelta) -> DataFrame:
-    """Views that set or move a start, and other steps that are not too long after the start."""
-    is_view = F.col("event_type") == PRODUCT_VIEW
-    # Of a user's views only the earliest can count, and of simultaneous steps any one will do.
-    candidates = (
-        batch.groupBy("user_id", "event_type", F.when(~is_view, F.col("event_ts")))
-        .agg(F.min("event_ts").alias("event_ts"))
-        .select(*batch.columns)
-    )
-    starts = (
-        progress.select("user_id", F.col("viewed_at").alias("event_ts"))
-        .unionByName(batch.where(is_view).select("user_id", "event_ts"))
-        .groupBy("user_id")
-        .agg(F.min("event_ts").alias("start"))
-    )
-    latest_useful = F.when(is_view, F.col("start")).otherwise(F.col("start") + F.lit(within))
-    return (
-        lookup(candidates, starts, ["user_id"])
-        .where(F.col("start").isNull() | (F.col("event_ts") <= latest_useful))
-        .drop("start")
-    )
+def _thinned(batch: DataFrame) -> DataFrame:
+    """Of a user's views only the earliest can count, and of simultaneous steps any one will do."""
+    moment = F.when(F.col("event_type") != PRODUCT_VIEW, F.col("event_ts"))
+    return batch.groupBy("user_id", "event_type", moment).agg(F.min("event_ts").alias("event_ts"))
+
+
+def _touched(funnels: DataFrame, gained: DataFrame, within: timedelta) -> DataFrame:
+    """The funnels with a new step in their time. Of the others, not all days may have been read."""
+    in_time = F.col("event_ts").between(F.col("viewed_at"), F.col("viewed_at") + F.lit(within))
+    matched = lookup(gained, funnels, ["user_id"], "inner").where(in_time)
+    return matched.select(*funnels.columns).distinct()
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:
     """Every user who has started, with the time of each step reached."""
-    return _table(spark, output).read()
+    return _table(spark, output).read().drop("earliness")

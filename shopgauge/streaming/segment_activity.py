@@ -10,7 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopgauge.functions import bitsets
 from shopgauge.functions.columns import time_cell
+from shopgauge.functions.joins import matching
 from shopgauge.operators.common import PURCHASE, with_profile
+from shopgauge.session import cached
 from shopgauge.sources.stored import StoredTable
 from shopgauge.streaming.batches import accumulate, on_time, start_batches, unseen_events
 
@@ -21,7 +23,13 @@ _SCHEMA = "period_start timestamp_ntz, device string, event_count bigint, purcha
 
 
 def _table(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/periods", _SCHEMA, key=["period_start", "device"])
+    key = ["period_start", "device"]
+    return StoredTable(spark, f"{output}/periods", _SCHEMA, key, dated_by="period_start")
+
+
+def device_of(users: DataFrame) -> DataFrame:
+    """What the stream caches of ``users``. Unpersist it once the stream has ended."""
+    return users.select("user_id", "device")
 
 
 def start(
@@ -30,13 +38,16 @@ def start(
     """Add each believable event once to the overlapping periods it lies in.
 
     Events are counted per quarter hour first, and only those totals are copied into the periods.
-    Adaptive execution splits the join to the profiles where one user is hot.
+    The devices are read once and stay cached while the stream runs. Only those of a batch's users
+    are joined, and adaptive execution splits that join where one user is hot.
     """
     table = _table(events.sparkSession, output)
+    devices = device_of(users).persist()
 
     def apply_batch(batch: DataFrame, version: int) -> None:
+        own_devices = matching(devices, batch, ["user_id"])
         steps = (
-            with_profile(unseen_events(batch, output, version), users, "device")
+            with_profile(unseen_events(batch, output, version), own_devices, "device")
             .groupBy("step", "device", "purchased", bitsets.word("event_id"))
             .agg(bitsets.count("event_id").alias("events"))
             .groupBy("step", "device")
@@ -45,8 +56,9 @@ def start(
                 F.sum(F.when(F.col("purchased"), F.col("events"))).alias("purchase_count"),
             )
         )
-        periods = steps.withColumn("period_start", time_cell("step", PERIOD, every=STEP))
-        accumulate(table, periods, version)
+        with cached(steps):
+            periods = steps.withColumn("period_start", time_cell("step", PERIOD, every=STEP))
+            accumulate(table, periods, version)
 
     counted = on_time(events).select(
         "event_id",

@@ -120,10 +120,10 @@ def stopped_while_writing(table_name: str) -> Iterator[None]:
 
     def interrupted(table, *arguments):
         folder = Path(table.path)
-        committed = set(folder.glob("*/_SUCCESS"))
+        committed = set(folder.rglob("_SUCCESS"))
         write(table, *arguments)
         if folder.name == table_name:
-            for marker in set(folder.glob("*/_SUCCESS")) - committed:
+            for marker in set(folder.rglob("_SUCCESS")) - committed:
                 marker.unlink()
                 raise InterruptedError("the job was stopped")
 

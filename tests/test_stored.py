@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shopgauge.functions.joins import near_any
+from shopgauge.sources import files, stored
 from shopgauge.sources.stored import REMOVED, StoredTable, load, store, superseded
 from tests.support import assert_same_rows, frame, stopped_while_writing
 
@@ -49,7 +51,7 @@ def test_combining_copies_recent_writes_and_never_the_first(spark, tmp_path, com
     table.seed(frame(spark, SCHEMA, [("history", 0)] * 100))
     for version in range(1, 11):
         table.append(frame(spark, SCHEMA, [("new", version)]))
-    written = [pq.read_table(folder).num_rows for folder in sorted(tmp_path.iterdir())]
+    written = [pq.read_table(folder).num_rows for folder in sorted(tmp_path.glob("*/*/*"))]
     assert written == [100, 1, 1, 3, 1, 1, 3, 1, 1, 9, 1]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
     assert_same_rows(table.read(where=F.col("key") == "new"), [("new", n) for n in range(1, 11)])
@@ -64,6 +66,47 @@ def test_a_narrowed_read_sees_the_latest_row_of_each_key(spark, tmp_path):
     assert_same_rows(table.read(where=F.col("value") >= 5, among=keys), [("grown", 6), (None, 7)])
 
 
+def test_an_earlier_row_may_take_precedence(spark, tmp_path, combine_every):
+    combine_every(2)
+    schema = f"{SCHEMA}, note string"
+    table = StoredTable(spark, str(tmp_path), schema, ["key"], precedence=["value"])
+    table.seed(frame(spark, schema, [("a", 5, "first"), ("b", 1, "first"), ("c", 1, "first")]))
+    table.upsert(frame(spark, schema, [("a", 4, "second"), ("b", 3, "second")]))
+    table.upsert(frame(spark, schema, [("b", 2, "third"), ("c", 1, "third")]))
+    assert_same_rows(table.read(), [("a", 5, "first"), ("b", 3, "second"), ("c", 1, "third")])
+
+
+def test_ranges_hold_all_wanted_keys_and_skip_the_history_between(spark):
+    def admitted(keys: list) -> set[int]:
+        near = near_any(frame(spark, "id bigint", zip(keys)), "id")
+        return {row.id for row in spark.range(100_000).where(near).collect()}
+
+    assert admitted([]) == admitted([None]) == admitted([-(2**63), 2**63 - 1]) == set()
+    assert admitted([7, *range(99_000, 100_000)]) >= {7, *range(99_000, 100_000)}
+    assert len(admitted([7, *range(99_000, 100_000)])) == 1001
+    assert admitted(list(range(0, 100_000, 997))) >= set(range(0, 100_000, 997))
+
+
+def test_finding_the_version_lists_as_much_after_ten_times_the_writes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "FOLDER_SIZE", 16)
+    listed, names_in = [], files.names_in
+
+    def counted(*place):
+        listed.extend(names := names_in(*place))
+        return names
+
+    monkeypatch.setattr(files, "names_in", counted)
+    for writes in (256, 2560):
+        for number in range(writes):
+            shelf = tmp_path / f"{number // 256 * 256:010}" / f"{number // 16 * 16:010}"
+            folder = shelf / f"{number:010}-append-since{number}-00000000"
+            folder.mkdir(parents=True, exist_ok=True)
+            (folder / "_SUCCESS").touch()
+        listed.clear()
+        assert StoredTable(spark, str(tmp_path), SCHEMA).version() == writes - 1
+        assert len(listed) <= 3 * 16
+
+
 def test_a_stopped_write_is_not_seen(spark, tmp_path):
     path = str(tmp_path / "table")
     store(frame(spark, SCHEMA, [("old", 1)]), path)
