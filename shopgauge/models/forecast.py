@@ -4,91 +4,112 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgauge.functions.columns import or_zero, ratio
 from shopgauge.operators.revenue import country_gmv
+from shopgauge.session import checkpointed, small_table
 
-# A country's level is learned from the last twelve weeks, and growth from twice as many.
-LEVEL_DAYS = 84
-HISTORY_DAYS = 2 * LEVEL_DAYS
-# Faster growth or decline than this factor per twelve weeks is not expected to go on.
-MAX_GROWTH = 2.0
-# A shift of this many typical day-to-day changes is about 2.5 standard errors of a week's median.
-CLEAR_SHIFT = 1.25
+HALF_LIFE_DAYS = 56
+# Growth is taken to level off over about this many days, looking back as well as ahead.
+TREND_DAYS = 365
+# Growth is doubted as if one more day, this far (squared) from the others, showed none.
+TREND_PRIOR = 84**2
+# A day counts half if it misses the shop's course by this many typical misses.
+ROBUST_MISSES = 3.0
+FITTING_ROUNDS = 20
+# A shift of this many standard deviations of a day is about 2.5 standard errors of a week's median.
+CLEAR_SHIFT = 1.2
 
 
 def gmv_forecast(
-    orders: DataFrame, users: DataFrame, cutoff: date, horizon_days: int = 28
+    orders: DataFrame,
+    users: DataFrame,
+    cutoff: date,
+    horizon_days: int = 28,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """``forecast_gmv`` beside ``actual_gmv`` after ``cutoff``, per day and country seen by then.
 
     The forecast is the shop's course times the country's share of it. Most countries sell too
-    little to show a weekly pattern or a growth rate, so those are learned from all together. All
-    estimates are medians, which sales events, outages and single large orders do not move.
+    little to show a weekly pattern or a growth rate, so those are learned from the daily totals of
+    all. Every day through the cutoff counts, half as much for each ``half_life_days`` of its age,
+    and less if a sales event, an outage or one huge order puts it far off the course.
     """
-    calendar = _country_days(orders, users, cutoff, horizon_days)
-    return (
-        _with_share(_with_course(calendar))
-        .where(F.col("day") > 0)
-        .select(
-            "country",
-            F.date_add(F.lit(cutoff), "day").alias("forecast_date"),
-            F.col("gmv").alias("actual_gmv"),
-            or_zero(F.col("share") * F.col("course")).alias("forecast_gmv"),
-        )
+    known = orders.where(F.col("order_date") <= cutoff + timedelta(horizon_days))
+    day = F.datediff("order_date", F.lit(cutoff)).alias("day")
+    sales = checkpointed(country_gmv(known, users, "order_date").select("country", day, "gmv"))
+    past = sales.where("day <= 0").withColumn("gmv", F.greatest("gmv", F.lit(0)))
+
+    totals = past.groupBy("day").agg(F.sum("gmv").cast("double").alias("gmv")).toArrow()
+    days = np.arange(totals["day"].to_numpy().min(initial=0), horizon_days + 1, dtype=np.int32)
+    history = np.zeros(len(days) - horizon_days)
+    history[totals["day"].to_numpy() - days[0]] = totals["gmv"].to_numpy()
+    course, weight = _fit_course(days, history, half_life_days)
+    calendar = small_table(orders.sparkSession, day=days, course=course, weight=weight)
+
+    ahead = _shares(past.join(calendar, "day")).select(
+        "*", F.posexplode(F.lit(course[days > 0].tolist())).alias("index", "course")
     )
-
-
-def _country_days(orders: DataFrame, users: DataFrame, cutoff: date, horizon: int) -> DataFrame:
-    """Each country's ``gmv`` on every ``day``, counted from the cutoff: a few months of rows."""
-    day = F.col("day")
-    known = orders.where(F.col("order_date") <= cutoff + timedelta(horizon))
-    recent_sales = F.collect_list(F.when(day > -HISTORY_DAYS, F.struct("day", "gmv")))
-    return (
-        country_gmv(known, users, "order_date")
-        .withColumn("day", F.datediff("order_date", F.lit(cutoff)))
-        .groupBy("country")
-        .agg(F.min("day").alias("first_day"), F.map_from_entries(recent_sales).alias("sales"))
-        .where(F.col("first_day") <= 0)
-        .withColumn("day", F.explode(F.sequence(F.lit(1 - HISTORY_DAYS), F.lit(horizon))))
-        .select("country", "first_day", "day", or_zero(F.col("sales")[day]).alias("gmv"))
+    actual = sales.toDF("seller", "day", "gmv")
+    same_row = F.col("country").eqNullSafe(F.col("seller")) & (F.col("day") == F.col("index") + 1)
+    return ahead.join(actual.where("day > 0"), same_row, "left").select(
+        "country",
+        F.date_add(F.lit(cutoff), F.col("index") + 1).alias("forecast_date"),
+        or_zero("gmv").alias("actual_gmv"),
+        F.greatest(F.col("share") * F.col("course"), F.lit(0.0)).alias("forecast_gmv"),
     )
 
 
-def _with_course(calendar: DataFrame) -> DataFrame:
-    """Add ``past``, the GMV that may be learned from, and the whole shop's smooth ``course``."""
-    day, everywhere = F.col("day"), Window.partitionBy()
-    past = F.when(day.between(F.min("first_day").over(everywhere), 0), F.greatest("gmv", F.lit(0)))
-    same_weekday = F.median("total").over(Window.partitionBy(F.pmod("day", F.lit(7))))
-
-    def against_usual(period: Column) -> Column:
-        return F.median(F.when(period, ratio("total", "usual"))).over(everywhere)
-
-    growth = ratio(against_usual(day > -LEVEL_DAYS), against_usual(day <= -LEVEL_DAYS))
-    growth = F.greatest(F.coalesce(growth, F.lit(1.0)), F.lit(1 / MAX_GROWTH))
-    growth = F.least(growth, F.lit(MAX_GROWTH))
-    return (
-        calendar.withColumn("past", past)
-        .withColumn("total", F.sum("past").over(Window.partitionBy("day")))
-        .withColumn("usual", F.coalesce(same_weekday, F.median("total").over(everywhere)))
-        .withColumn("course", F.col("usual") * growth ** (day / LEVEL_DAYS))
-    )
-
+def _fit_course(
+    days: np.ndarray, history: np.ndarray, half_life: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """A level per weekday times steady growth on all ``days``, and a weight for each of them.
 
-def _with_share(calendar: DataFrame) -> DataFrame:
-    """Add each country's ``share`` of the course: its long-run one, unless that clearly shifted."""
-    country, observed = Window.partitionBy("country"), F.col("observed")
-
-    def typical(value: Column, days: int) -> Column:
-        return F.median(F.when(F.col("day") > -days, value)).over(country)
-
-    long_run = typical(observed, LEVEL_DAYS)
-    shift = typical(observed, 7) - long_run
-    doubt = ratio(CLEAR_SHIFT * typical(F.col("change"), LEVEL_DAYS), shift) ** 2
-    return (
-        calendar.withColumn("observed", ratio("past", "course"))
-        .withColumn("change", F.abs(observed - F.lag(observed).over(country.orderBy("day"))))
-        .withColumn("share", long_run + F.when(doubt < 1, shift * (1 - doubt)).otherwise(0))
-    )
+    The fit starts from medians and minimises a Cauchy loss by reweighted least squares.
+    """
+    past, weekday = days <= 0, days % 7
+    time = TREND_DAYS * np.tanh(days / TREND_DAYS)
+    fade = 2.0 ** (days[past] / half_life)
+    terms = np.column_stack([weekday[past, None] == np.arange(7), time[past]])
+    # A weekday that has not occurred yet starts from, and stays at, the median of all days.
+    levels = np.array([_median(history, fade * own if own.any() else fade) for own in terms.T[:7]])
+    growth, prior = 0.0, np.diag([1e-9] * 7 + [TREND_PRIOR])
+    for _ in range(FITTING_ROUNDS):
+        fitted = (levels[weekday] * np.exp(growth * time))[past]
+        # This is close to the logarithm of the ratio, but also defined for days without sales.
+        miss = 2 * (history - fitted) / np.maximum(history + fitted, np.finfo(float).tiny)
+        typical = max(_median(np.abs(miss), fade), 1e-9)
+        weight = fade / (1 + (miss / (ROBUST_MISSES * typical)) ** 2)
+        gradient = terms.T @ (weight * miss) - prior[-1] * growth
+        step = np.linalg.solve((terms.T * weight) @ terms + prior, gradient)
+        levels, growth = levels * np.exp(step[:7]), growth + step[7]
+    course = levels[weekday] * np.exp(growth * time)
+    # A day says as much about the countries' shares as the shop was expected to sell on it.
+    evidence = course * np.pad(weight, (0, len(days) - len(history)))
+    return course, evidence / (evidence.sum() or 1)
+
+
+def _median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    running = np.cumsum(weights[order])
+    return values[order[np.searchsorted(running, running[-1] / 2)]]
+
+
+def _shares(past: DataFrame) -> DataFrame:
+    """Each country's ``share`` of the course: its weighted mean, unless that has clearly shifted.
+
+    Days without a row had no sales. A country that sells rarely varies too much for a week without
+    sales to be a clear shift, so it keeps its mean.
+    """
+    observed = or_zero(ratio("gmv", "course"))
+    last_week = F.collect_list(F.when(F.col("day") > -7, observed))
+    week_median = or_zero(F.get(F.sort_array(last_week, asc=False), 3))
+    mean = F.sum(F.col("weight") * observed)
+    variance = F.greatest(F.sum(F.col("weight") * observed**2) - mean**2, F.lit(0.0))
+    shift = week_median - mean
+    doubt = ratio(CLEAR_SHIFT**2 * variance, shift**2)
+    share = mean + F.when((doubt < 1) & (F.min("day") <= -7), shift * (1 - doubt)).otherwise(0)
+    return past.groupBy("country").agg(share.alias("share"))

@@ -26,14 +26,16 @@ Weights = Mapping[str, float]
 INTERCEPT = "intercept"
 # The ridge penalty weighs about as much as this many examples, so it fades as the data grows.
 PRIOR_EXAMPLES = 5
-# In training, an outcome counts as at most this many typical ones, after allowing for the offset.
-# A single mistyped amount would otherwise outweigh all other examples.
-OUTLIER_FACTOR = 200
 
 
 @dataclass(frozen=True)
 class Target:
-    """What to predict and for whom. The texts are SQL expressions over a user's snapshot."""
+    """What to predict and for whom. The texts are SQL expressions over a user's snapshot.
+
+    Training is robust: an example's weight halves where its outcome is ``outlier_scale`` times the
+    typical one and goes on falling, as under a Cauchy loss. No outcome is changed or left out, yet
+    a mistyped amount cannot outweigh all other examples.
+    """
 
     name: str
     population: str
@@ -43,6 +45,7 @@ class Target:
     training_days_back: tuple[int, ...]
     features: tuple[str, ...]
     offset: str = "0"
+    outlier_scale: float = 200.0
 
     def __post_init__(self) -> None:
         if min(self.training_days_back) < self.horizon_days:
@@ -111,10 +114,15 @@ def _fit(target: Target, examples: DataFrame) -> Weights:
         return _constant_model(target, count, most or 0.0)
     # The solver's first guess suits outcomes near 1 and makes it diverge on amounts of money, so
     # outcomes are measured in units of the typical positive one.
-    label = F.least(F.col("label") / unit, OUTLIER_FACTOR * F.exp("offset"))
+    label = F.col("label") / unit
+    weight = 1 / (1 + (label / F.exp("offset") / target.outlier_scale) ** 2)
     model = GeneralizedLinearRegression(
-        family=target.family, offsetCol="offset", regParam=PRIOR_EXAMPLES / count, tol=1e-3
-    ).fit(examples.withColumn("label", label))
+        family=target.family,
+        offsetCol="offset",
+        weightCol="weight",
+        regParam=PRIOR_EXAMPLES / count,
+        tol=1e-3,
+    ).fit(examples.withColumns({"label": label, "weight": weight}))
     slopes = dict(zip(target.features, model.coefficients.tolist()))
     return {INTERCEPT: model.intercept + math.log(unit), **slopes}
 

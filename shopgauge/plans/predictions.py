@@ -89,7 +89,13 @@ def customer_clusters(
     return report(clusters.Segmentation.load(spark, path).assign(buyers))
 
 
-def gmv_forecast(spark: SparkSession, source: str, *, cutoff: date = date(2024, 9, 2)) -> DataFrame:
+def gmv_forecast(
+    spark: SparkSession,
+    source: str,
+    *,
+    cutoff: date = date(2024, 9, 2),
+    half_life_days: float = forecast.HALF_LIFE_DAYS,
+) -> DataFrame:
     """Each country's daily GMV forecast four weeks ahead, beside what it turned out to be."""
     orders, users = ORDERS.read(spark, source), USERS.read(spark, source)
-    return report(forecast.gmv_forecast(orders, users, cutoff))
+    return report(forecast.gmv_forecast(orders, users, cutoff, half_life_days=half_life_days))
