@@ -7,7 +7,7 @@ so without evidence that users differ, everyone is given the test's average effe
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from shopgauge.models.history import (
     with_account_age,
 )
 from shopgauge.operators.experiments import ARM, UNIT
+from shopgauge.session import checkpointed
 
 TRAITS = ("loyalty", "order_value", "idleness", "recent_activity", "cart_activity", "account_age")
 FOLDS = 5
@@ -33,9 +34,19 @@ UPLIFT_PENALTY = 200.0
 def _with_traits(
     subjects: DataFrame, users: DataFrame, orders: DataFrame, events: DataFrame
 ) -> DataFrame:
-    """Add ``traits``, led by a constant, to distinct rows that have a user and a day ``as_of``."""
+    """Add ``traits``, led by a constant, to distinct rows that have a user and a day ``as_of``.
+
+    Only events of the recent days before some ``as_of`` are read, and each row meets only its own.
+    Orders count however old they are.
+    """
+    ends = (F.date_sub(F.min("as_of"), RECENT_DAYS - 1), F.max("as_of"))
+    first, last = (F.lit(day).cast("int") for day in subjects.agg(*map(F.unix_date, ends)).first())
+    needed = F.col("event_date").between(F.date_from_unix_date(first), F.date_from_unix_date(last))
+    days = user_days(orders, events.where(needed)).withColumnRenamed("user_id", "active_user")
+    matters = (F.col("day_orders") > 0) | (F.datediff("as_of", "day") < RECENT_DAYS)
+    own_past = (F.col("user_id") == F.col("active_user")) & (F.col("day") <= F.col("as_of"))
     histories = (
-        subjects.join(user_days(orders, events), "user_id", "left")
+        subjects.join(days, own_past & matters, "left")
         .groupBy(*subjects.columns)
         .agg(*history_until(F.col("as_of")))
     )
@@ -55,7 +66,7 @@ def unit_traits(
         F.pmod(F.xxhash64("user_id"), F.lit(FOLDS)).alias("fold"),
         F.date_sub("exposed_on", 1).alias("as_of"),
     )
-    return _with_traits(subjects, users, orders, events).drop("as_of")
+    return _with_traits(checkpointed(subjects), users, orders, events).drop("as_of")
 
 
 def fit_uplift(units: DataFrame) -> DataFrame:
@@ -126,23 +137,29 @@ def uplift_scores(units: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def rollout_targets(
-    models: DataFrame, users: DataFrame, orders: DataFrame, events: DataFrame, as_of: date
+    models: DataFrame,
+    winners: DataFrame,
+    users: DataFrame,
+    orders: DataFrame,
+    events: DataFrame,
+    as_of: date,
 ) -> DataFrame:
     """Every account, tested or not, with its predicted gain from the best variant in ``models``.
 
-    The best variant has the greatest average uplift, and its folds' weights are averaged. It is
-    ``recommended`` for those who are expected to gain at all, by what was known on ``as_of``.
+    The best variant is the one of the ``winners`` with the greatest average uplift, and its folds'
+    weights are averaged. It is ``recommended`` for those who are expected to gain at all, by what
+    was known on ``as_of``. If no variant has won, the leading one is scored but not recommended.
     """
     weights = F.array(*(F.avg(F.col("uplift")[index]) for index in range(len(TRAITS) + 1)))
     best = (
         models.groupBy(*ARM)
         .agg(F.avg("average_uplift").alias("average"), weights.alias("uplift"))
-        .agg(F.max(F.struct("average", *ARM, "uplift")))
+        .join(winners.select(*ARM, F.lit(True).alias("won")), list(ARM), "left")
+        .agg(F.max(F.struct("won", "average", *ARM, "uplift")))
     )
-    recent = events.where(F.col("event_date").between(as_of - timedelta(RECENT_DAYS - 1), as_of))
     accounts = users.select("user_id", F.lit(as_of).alias("as_of"))
     return (
-        _with_traits(accounts, users, orders, recent)
+        _with_traits(accounts, users, orders, events)
         .withColumn("best", best.scalar())
         .where(F.col("best").isNotNull())
         .selectExpr(
@@ -150,7 +167,7 @@ def rollout_targets(
             "best.variant",
             "user_id",
             f"{_predicted('best.uplift', -1)} AS uplift_score",
-            "uplift_score > 0 AS recommended",
+            "best.won IS TRUE AND uplift_score > 0 AS recommended",
         )
     )
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from shopgauge.models import clusters, uplift
 from shopgauge.models.forecast import gmv_forecast
+from shopgauge.models.predictions import FUTURE_SPEND, train
+from shopgauge.operators.experiments import winning_variants
 from shopgauge.plans import experiments, predictions
 from shopgauge.sources.tables import EVENTS, ORDERS, USERS
 from tests.support import (
@@ -111,6 +113,17 @@ def test_future_spend_beats_recent_spend(spark, tmp_path, bulk_account):
     assert rows.predicted_spend.sum() == pytest.approx(rows.future_spend.sum(), rel=0.15)
 
 
+def test_one_mistyped_amount_hardly_moves_the_spend_model(spark):
+    folder, cutoff = data_folder("sf0.01"), date(2024, 7, 2)
+    users, orders, events = (table.read(spark, folder) for table in (USERS, ORDERS, EVENTS))
+    buyer = orders.where("status = 'completed' AND order_date < '2024-01-01'").agg(F.max("user_id"))
+    typo = frame(spark, ORDERS, [(-1, buyer.first()[0], cutoff, Decimal(10**12), "completed")])
+    clean, dirty = (
+        train(FUTURE_SPEND, users, known, events, cutoff) for known in (orders, orders.union(typo))
+    )
+    assert dirty == pytest.approx(clean, abs=0.1)
+
+
 @pytest.mark.parametrize("name", [*FACTS, "gmv_forecast"])
 def test_rows_after_the_cutoff_do_not_change_predictions(spark, tmp_path, name):
     folder, cutoff = data_folder("sf0.01"), date(2024, 7, 15)
@@ -193,6 +206,7 @@ def test_forecast_beats_repeating_the_last_week(spark):
         for country, day, actual, _ in found
     )
     assert min(row[3] for row in found) >= 0
+    assert all(forecast > 0 for *_, actual, forecast in found if actual > 0)
     assert sum(abs(actual - forecast) for *_, actual, forecast in found) < 0.85 * repeated
 
 
@@ -251,7 +265,15 @@ def test_uplift_scores_cover_each_unit_once_per_variant(spark, awkward_shop):
     assert scores.uplift_score.between(-1, 1).all() and scores.baseline_rate.between(0, 1).all()
 
 
-def test_a_rollout_goes_to_those_whom_the_best_variant_helps(spark):
+@pytest.mark.parametrize(
+    ("won", "expected"),
+    [
+        (["loyal", "flat"], [("loyal", 1, 0.1, True), ("loyal", 2, -0.1, False)]),
+        (["flat"], [("flat", 1, 0.01, True), ("flat", 2, 0.01, True)]),
+        ([], [("loyal", 1, 0.1, False), ("loyal", 2, -0.1, False)]),
+    ],
+)
+def test_a_rollout_goes_to_those_whom_the_best_winner_helps(spark, won, expected):
     # Under "loyal", the gain is -0.1 plus 0.4 times loyalty, which is one half at three orders.
     others = [0.0] * (len(uplift.TRAITS) - 1)
     folds = [("loyal", -0.1, 0.3, 0.05), ("loyal", -0.1, 0.5, 0.03), ("flat", 0.01, 0.0, 0.01)]
@@ -263,8 +285,21 @@ def test_a_rollout_goes_to_those_whom_the_best_variant_helps(spark):
     orders = [(n, 1, today, Decimal(5), "completed") for n in range(3)]
     orders.append((3, 2, today + timedelta(1), Decimal(5), "completed"))
     tables = (USERS, [(1,), (2,)]), (ORDERS, orders), (EVENTS, [])
-    targets = uplift.rollout_targets(models, *(frame(spark, *table) for table in tables), today)
-    assert_same_rows(targets, [(1, "loyal", 1, 0.1, True), (1, "loyal", 2, -0.1, False)])
+    winners = ("experiment_id bigint, variant string", [(1, variant) for variant in won])
+    inputs = (frame(spark, *table) for table in (winners, *tables))
+    assert_same_rows(uplift.rollout_targets(models, *inputs, today).drop("experiment_id"), expected)
+
+
+def test_only_a_significant_gain_in_a_sound_split_wins(spark):
+    arms = [(1, "clear", 2.5), (1, "noise", 1.2), (1, "worse", -4.0), (2, "broken", 9.0)]
+    metrics = frame(spark, "experiment_id bigint, variant string, z_score double", arms)
+    splits = frame(spark, "experiment_id bigint, ratio_mismatch boolean", [(1, False), (2, True)])
+    assert_same_rows(winning_variants(metrics, splits), [(1, "clear")])
+
+
+def test_a_test_of_one_page_against_itself_is_rolled_out_to_nobody(spark):
+    targets = experiments.ab_rollout_targets(spark, data_folder("sf0.1"), experiment=103)
+    assert rows_of(targets.select("recommended").distinct()) == [(False,)]
 
 
 def test_a_stored_uplift_model_scores_every_account(spark, awkward_shop, tmp_path):
