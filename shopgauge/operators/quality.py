@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopgauge.functions import bitsets
@@ -113,26 +113,33 @@ def purchase_order_reconciliation(
     )
 
 
-def daily_completeness(events: DataFrame, days: Sequence[int] = (0, 1, 3, 7)) -> DataFrame:
+def daily_completeness(
+    events: DataFrame, days: Sequence[int] = (0, 1, 3, 7), settle_days: int = 30
+) -> DataFrame:
     """The share of each day's active users who were known by the end of so many ``days`` later.
 
     Events arrive late, so a fresh day's figures keep rising. This tells how long to wait before
-    reporting a day, and what closing days early would cost.
+    reporting a day. Offsets beyond the last day of receipt are left out. A day ``is_open`` until
+    ``settle_days`` have passed; its ``dau`` is not final by then, so it has no ``completeness``.
     """
-    delay = F.datediff(F.min("received_ts").cast("date"), "event_date")
+    received_on = F.col("received_ts").cast("date")
+    last_receipt = events.agg(F.max(received_on)).scalar()
     delays = (
         events.where(present("user_id", "event_date"))
         .groupBy("event_date", "user_id")
-        .agg(delay.alias("delay"))
+        .agg(F.datediff(F.min(received_on), "event_date").alias("delay"))
         .groupBy("event_date", "delay")
         .count()
     )
     known = F.when(F.col("delay") <= F.col("days_later"), F.col("count"))
+    age = F.datediff(last_receipt, "event_date")
     return (
         delays.withColumn("days_later", F.explode(F.lit(list(days)).cast("array<long>")))
+        .where(F.col("days_later") <= age)
         .groupBy("event_date", "days_later")
         .agg(F.sum("count").alias("dau"), sum_or_zero(known).alias("known_users"))
-        .withColumn("completeness", ratio("known_users", "dau"))
+        .withColumn("is_open", age < settle_days)
+        .withColumn("completeness", F.when(~F.col("is_open"), ratio("known_users", "dau")))
     )
 
 
@@ -141,23 +148,42 @@ def daily_metric_anomalies(
 ) -> DataFrame:
     """Days on which a metric is more than ``factor`` times above or below what is ``usual``.
 
-    Usual is the median of the same weekday over the ``weeks`` before, at least half of which must
-    have data. Outages of tracking or of order booking show up here as days near 0.
+    Every day from the first receipt of an event to the last is judged, and so is a later one with
+    sales. A day without rows counts as 0, so a total outage shows. Usual is the median of the same
+    weekday over the ``weeks`` before, at least half of which must lie after the first receipt.
+    Where that is 0, any other value is an anomaly and has no ``times_usual``.
     """
     metrics = ("active_users", "purchase_users", "order_count", "gmv")
+    received_on = F.col("received_ts").cast("date")
+    span = events.agg(F.struct(F.min(received_on).alias("start"), F.max(received_on).alias("end")))
     activity = user_counts(events, ["event_date"]).withColumnRenamed("event_date", "day")
-    values = (
+    readings = (
         activity.join(daily_gmv(orders).withColumnRenamed("order_date", "day"), "day", "full")
-        .where(present("day"))
+        .withColumns({"span": span.scalar(), "sold": present("order_count")})
+        .where(F.col("day") >= F.col("span.start"))
         .withColumns({name: or_zero(name).cast("double") for name in metrics})
-        .unpivot("day", metrics, "metric", "value")
+        .unpivot(["day", "span", "sold"], metrics, "metric", "value")
+    )
+    # Each reading goes to its own day and to those it is a precedent for, which may have no rows.
+    is_own = F.col("weeks_later") == 0
+    judged = (
+        readings.withColumn("weeks_later", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
+        .groupBy(F.date_add("day", 7 * F.col("weeks_later")).alias("day"), "metric", "span")
+        .agg(
+            sum_or_zero(F.when(is_own, F.col("value"))).alias("value"),
+            F.bool_or(is_own & F.col("sold")).alias("sold"),
+            F.collect_list(F.when(~is_own, F.col("value"))).alias("earlier"),
+        )
+        .where((F.col("day") <= F.col("span.end")) | F.col("sold"))
     )
-    day_number = F.unix_date("day")
-    same_weekdays = Window.partitionBy("metric", F.pmod(day_number, F.lit(7))).orderBy(day_number)
-    before = same_weekdays.rangeBetween(-7 * weeks, -7)
-    usual = F.when(F.count("*").over(before) >= weeks / 2, F.percentile("value", 0.5).over(before))
+    count = F.least(F.floor(F.datediff("day", "span.start") / 7).cast("int"), F.lit(weeks))
+    zeros = F.array_repeat(F.lit(0.0), count - F.size("earlier"))
+    earlier = F.sort_array(F.concat("earlier", zeros))
+    lower, upper = (F.get(earlier, (place / 2).cast("int")) for place in (count - 1, count))
+    is_ordinary = F.col("times_usual").between(1 / factor, factor)
     return (
-        values.withColumn("usual", usual)
+        judged.where(count >= weeks / 2)
+        .select("day", "metric", "value", ((lower + upper) / 2).alias("usual"))
         .withColumn("times_usual", ratio("value", "usual"))
-        .where(~F.col("times_usual").between(1 / factor, factor))
+        .where(~F.coalesce(is_ordinary, F.col("value") == 0))
     )
