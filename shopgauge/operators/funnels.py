@@ -43,33 +43,38 @@ def steps_reached(
     earliest event of its type strictly after the step before and, if ``within`` is given, at most
     that long after the start. ``entry`` names columns to take along from the starting event.
 
-    Every step is a join to one row per user followed by a minimum, so no user's events are ever
-    sorted or gathered, and events of other types are not shuffled at all.
+    Events are scanned twice: for the starts, and for all later types, which are cut to each user's
+    time at once. Every further step is a join of what is left to one row per user, followed by a
+    minimum, so no user's events are ever sorted or gathered.
     """
 
-    def of_type(event_type: str, *columns: str) -> DataFrame:
-        usable = (F.col("event_type") == event_type) & present("user_id", "event_ts")
+    def of_types(types: Sequence[str], *columns: str) -> DataFrame:
+        usable = F.col("event_type").isin(*types) & present("user_id", "event_ts")
         return events.where(usable).select("user_id", "event_ts", *columns)
 
+    def shared(rows: DataFrame) -> DataFrame:
+        return checkpointed(rows) if len(steps) > 2 else rows
+
     if entry:
-        starts = first_rows(of_type(steps[0], "event_id", *entry), ["user_id"], EVENT_ORDER)
+        starts = first_rows(of_types(steps[:1], "event_id", *entry), ["user_id"], EVENT_ORDER)
     else:
-        starts = of_type(steps[0]).groupBy("user_id").agg(F.min("event_ts").alias("event_ts"))
-    times = (F.col("event_ts").alias(name) for name in ("started_at", "reached_at"))
-    levels = [starts.select("user_id", *entry, *times)]
+        starts = of_types(steps[:1]).groupBy("user_id").agg(F.min("event_ts").alias("event_ts"))
+    levels = [shared(starts.select("user_id", *entry, F.col("event_ts").alias("reached_at")))]
 
-    counts = F.col("event_ts") > F.col("reached_at")
+    is_later = in_time = F.col("event_ts") > F.col("reached_at")
     if within is not None:
-        counts &= F.col("event_ts") <= F.col("started_at") + F.lit(within)
+        in_time &= F.col("event_ts") <= F.col("reached_at") + F.lit(within)
+    timely = lookup(of_types(steps[1:], "event_type"), levels[0], ["user_id"], "inner")
+    timely = shared(timely.where(in_time).drop("reached_at"))
     for event_type in steps[1:]:
-        levels.append(
-            lookup(of_type(event_type), levels[-1], ["user_id"], "inner")
-            .where(counts)
-            .groupBy("user_id", *entry, "started_at")
-            .agg(F.min("event_ts").alias("reached_at"))
-        )
+        candidates = timely.where(F.col("event_type") == event_type)
+        if len(levels) > 1:
+            previous = levels[-1].drop(*entry)
+            candidates = lookup(candidates, previous, ["user_id"], "inner").where(is_later)
+        earliest = F.min("event_ts").alias("reached_at")
+        levels.append(candidates.groupBy("user_id", *entry).agg(earliest))
     numbered = (level.withColumn("step", F.lit(step)) for step, level in enumerate(levels, 1))
-    return reduce(DataFrame.unionByName, numbered).drop("started_at")
+    return reduce(DataFrame.unionByName, numbered)
 
 
 def step_times(

@@ -10,7 +10,6 @@ from shopgauge.operators.common import COMPLETED, completed_orders, with_profile
 
 # Sketches of 2^14 entries have a standard error of 0.8%.
 SKETCH_BITS = 14
-OVERLAP_BLOCKS = 16
 
 
 def daily_user_sketches(events: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
@@ -49,12 +48,14 @@ def approx_source_overlap(events: DataFrame, bits: int = SKETCH_BITS) -> DataFra
         .groupBy("traffic_source")
         .agg(F.theta_sketch_agg("user_id", bits).alias("sketch"))
     )
+    # A power of two, and at least two blocks for each core, as hashing leaves some tasks empty.
+    blocks = 2 << (events.sparkSession.sparkContext.defaultParallelism - 1).bit_length()
     # A mask, since Spark would push a null check on a modulus into one side and then scan twice.
-    own_block = F.hash("source_a").bitwiseAND(OVERLAP_BLOCKS - 1)
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(OVERLAP_BLOCKS - 1)))
+    own_block = F.hash("source_a").bitwiseAND(blocks - 1)
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     earlier = sources.toDF("source_a", "a").withColumn("block", own_block)
     later = sources.toDF("source_b", "b").withColumn("block", every_block)
-    pairs = later.repartition(OVERLAP_BLOCKS, "block").join(earlier, "block")
+    pairs = later.repartition(blocks, "block").join(earlier, "block")
 
     either = F.theta_sketch_estimate(F.theta_union("a", "b", bits))
     shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
