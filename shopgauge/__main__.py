@@ -6,7 +6,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from typing import get_args
+from typing import get_args, get_origin
 
 from shopgauge.plans.catalog import all_plans
 from shopgauge.session import build_session
@@ -15,6 +15,8 @@ _OPTION_HELP = {
     "output": "folder in which the plan keeps its stored tables",
     "model": "output folder of an earlier run, to score with its model instead of training",
     "every": 'keep running, with a batch at this interval, such as "5 minutes"',
+    "since": "the first day to read (default: all history)",
+    "until": "the last day to read (default: all history)",
     "experiment": "the experiment_id to roll out (default: the one with the greatest effect)",
 }
 
@@ -41,6 +43,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         type=kind.fromisoformat if issubclass(kind, date) else kind,
+        nargs="+" if get_origin(parameter.annotation) is Sequence else None,
         default=parameter.default,
         help=_OPTION_HELP.get(parameter.name, "default: %(default)s"),
     )

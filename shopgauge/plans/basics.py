@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shopgauge.jobs.reports import Report, run_reports
 from shopgauge.operators import customers, engagement, revenue
+from shopgauge.operators.common import COMPLETED, PAGE_VIEW, PURCHASE
 from shopgauge.plans.presentation import report
 from shopgauge.session import scratch_folder
 from shopgauge.sources.tables import EVENTS, ORDERS, USERS
@@ -29,50 +31,83 @@ def users_by_device(spark: SparkSession, source: str) -> DataFrame:
     return report(customers.users_by(USERS.read(spark, source), "device"), F.desc("user_count"))
 
 
-def user_order_totals(spark: SparkSession, source: str) -> DataFrame:
+def user_order_totals(
+    spark: SparkSession, source: str, *, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Orders and spend per user over all statuses, highest spend first."""
-    totals = customers.user_order_totals(ORDERS.read(spark, source))
+    totals = customers.user_order_totals(ORDERS.read(spark, source, since, until))
     return report(totals, F.desc("total_amount"), "user_id")
 
 
 def users_above_spend(
-    spark: SparkSession, source: str, *, threshold: Decimal = Decimal(100)
+    spark: SparkSession,
+    source: str,
+    *,
+    threshold: Decimal = Decimal(100),
+    since: date | None = None,
+    until: date | None = None,
 ) -> DataFrame:
     """Users whose spend over all statuses exceeds a threshold, highest first."""
-    totals = customers.users_above_spend(ORDERS.read(spark, source), threshold)
+    totals = customers.users_above_spend(ORDERS.read(spark, source, since, until), threshold)
     return report(totals, F.desc("total_amount"), "user_id")
 
 
-def orders_with_users(spark: SparkSession, source: str) -> DataFrame:
+def orders_with_users(
+    spark: SparkSession, source: str, *, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Each order of a known buyer, beside that buyer's profile."""
-    users, orders = USERS.read(spark, source), ORDERS.read(spark, source)
+    users, orders = USERS.read(spark, source), ORDERS.read(spark, source, since, until)
     return report(customers.orders_with_users(users, orders))
 
 
-def avg_order_by_device(spark: SparkSession, source: str) -> DataFrame:
+def avg_order_by_device(
+    spark: SparkSession, source: str, *, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Mean order amount per buyer's device, highest first."""
-    averages = revenue.avg_order_by_device(USERS.read(spark, source), ORDERS.read(spark, source))
+    users, orders = USERS.read(spark, source), ORDERS.read(spark, source, since, until)
+    averages = revenue.avg_order_by_device(users, orders)
     return report(averages, F.desc("average_amount"))
 
 
-def purchases_by_source(spark: SparkSession, source: str) -> DataFrame:
+def purchases_by_source(
+    spark: SparkSession,
+    source: str,
+    *,
+    since: date | None = None,
+    until: date | None = None,
+    purchase: str = PURCHASE,
+) -> DataFrame:
     """Purchase events per traffic source, most first."""
-    counts = engagement.purchases_by_source(EVENTS.read(spark, source))
+    counts = engagement.purchases_by_source(EVENTS.read(spark, source, since, until), purchase)
     return report(counts, F.desc("purchase_count"))
 
 
-def source_conversion(spark: SparkSession, source: str) -> DataFrame:
+def source_conversion(
+    spark: SparkSession,
+    source: str,
+    *,
+    since: date | None = None,
+    until: date | None = None,
+    view: str = PAGE_VIEW,
+    purchase: str = PURCHASE,
+) -> DataFrame:
     """Buyers over page viewers per traffic source, best first."""
-    rates = engagement.source_conversion(EVENTS.read(spark, source))
+    rates = engagement.source_conversion(EVENTS.read(spark, source, since, until), view, purchase)
     return report(rates, F.desc("purchase_conversion_rate"))
 
 
 def high_value_profiles(
-    spark: SparkSession, source: str, *, threshold: Decimal = Decimal(200)
+    spark: SparkSession,
+    source: str,
+    *,
+    threshold: Decimal = Decimal(200),
+    since: date | None = None,
+    until: date | None = None,
+    completed: str = COMPLETED,
 ) -> DataFrame:
     """Profiles of buyers whose completed spend exceeds a threshold, highest first."""
-    users, orders = USERS.read(spark, source), ORDERS.read(spark, source)
-    profiles = customers.high_value_profiles(users, orders, threshold)
+    users, orders = USERS.read(spark, source), ORDERS.read(spark, source, since, until)
+    profiles = customers.high_value_profiles(users, orders, threshold, completed)
     return report(profiles, F.desc("total_amount"), "user_id")
 
 

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgauge.operators import cohorts, customers, identity
+from shopgauge.operators.common import SIGNUP
 from shopgauge.plans.presentation import report
 from shopgauge.session import scratch_folder
 from shopgauge.sources.stored import store
 from shopgauge.sources.tables import EVENTS, ORDERS, USERS
 
 
-def retention(spark: SparkSession, source: str) -> DataFrame:
+def retention(
+    spark: SparkSession, source: str, *, start_event: str = SIGNUP, days: Sequence[int] = (1, 7, 14)
+) -> DataFrame:
     """Day 1, 7 and 14 retention of daily signup cohorts."""
-    return cohorts.retention(EVENTS.read(spark, source))
+    return cohorts.retention(EVENTS.read(spark, source), start_event, days)
 
 
 def signup_cohort_retention(spark: SparkSession, source: str) -> DataFrame:

@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgauge.operators import funnels, journeys
 from shopgauge.operators import sessions as visits
+from shopgauge.operators.common import PURCHASE, SIGNUP
 from shopgauge.sources.tables import EVENTS, USERS
 
 
-def funnel(spark: SparkSession, source: str, *, hours: int = 72) -> DataFrame:
+def funnel(
+    spark: SparkSession,
+    source: str,
+    *,
+    hours: int = 72,
+    steps: Sequence[str] = funnels.PURCHASE_STEPS,
+    since: date | None = None,
+    until: date | None = None,
+) -> DataFrame:
     """Users who get from product view to cart, checkout and purchase in time."""
-    return funnels.funnel(EVENTS.read(spark, source), within=timedelta(hours=hours))
+    events = EVENTS.read(spark, source, since, until)
+    return funnels.funnel(events, steps, timedelta(hours=hours))
 
 
 def funnel_by_segment(spark: SparkSession, source: str, *, hours: int = 72) -> DataFrame:
@@ -22,14 +33,25 @@ def funnel_by_segment(spark: SparkSession, source: str, *, hours: int = 72) -> D
     return funnels.funnel_by_segment(events, users, timedelta(hours=hours))
 
 
-def funnel_step_durations(spark: SparkSession, source: str, *, hours: int = 72) -> DataFrame:
+def funnel_step_durations(
+    spark: SparkSession,
+    source: str,
+    *,
+    hours: int = 72,
+    steps: Sequence[str] = funnels.PURCHASE_STEPS,
+    since: date | None = None,
+    until: date | None = None,
+) -> DataFrame:
     """How long users take from each step of the purchase funnel to the next."""
-    return funnels.funnel_step_durations(EVENTS.read(spark, source), within=timedelta(hours=hours))
+    events = EVENTS.read(spark, source, since, until)
+    return funnels.funnel_step_durations(events, steps, timedelta(hours=hours))
 
 
-def time_to_conversion(spark: SparkSession, source: str) -> DataFrame:
+def time_to_conversion(
+    spark: SparkSession, source: str, *, start: str = SIGNUP, goal: str = PURCHASE
+) -> DataFrame:
     """Time from each user's signup event to their first purchase after it."""
-    return funnels.time_to_conversion(EVENTS.read(spark, source))
+    return funnels.time_to_conversion(EVENTS.read(spark, source), start, goal)
 
 
 def viewer_eventual_conversion(spark: SparkSession, source: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,66 +10,147 @@ from pyspark.sql import functions as F
 
 from shopgauge.jobs.reports import Report, run_reports
 from shopgauge.operators import customers, engagement, revenue
-from shopgauge.operators.common import buyer_totals, completed_orders
+from shopgauge.operators.common import (
+    COMPLETED,
+    PRODUCT_VIEW,
+    PURCHASE,
+    buyer_totals,
+    completed_orders,
+)
 from shopgauge.plans.presentation import report
 from shopgauge.session import scratch_folder
 from shopgauge.sources.tables import EVENTS, ORDERS, USERS
 
 
-def daily_active_users(spark: SparkSession, source: str) -> DataFrame:
+def daily_active_users(
+    spark: SparkSession, source: str, *, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Distinct active users per day (DAU)."""
-    return report(engagement.daily_active_users(EVENTS.read(spark, source)), "event_date")
+    events = EVENTS.read(spark, source, since, until)
+    return report(engagement.daily_active_users(events), "event_date")
 
 
-def daily_purchase_users(spark: SparkSession, source: str) -> DataFrame:
+def daily_purchase_users(
+    spark: SparkSession,
+    source: str,
+    *,
+    since: date | None = None,
+    until: date | None = None,
+    purchase: str = PURCHASE,
+) -> DataFrame:
     """Distinct users with a purchase event per day."""
-    return report(engagement.daily_purchase_users(EVENTS.read(spark, source)), "event_date")
-
-
-def daily_conversion(spark: SparkSession, source: str) -> DataFrame:
+    events = EVENTS.read(spark, source, since, until)
+    return report(engagement.daily_purchase_users(events, purchase), "event_date")
+
+
+def daily_conversion(
+    spark: SparkSession,
+    source: str,
+    *,
+    since: date | None = None,
+    until: date | None = None,
+    view: str = PRODUCT_VIEW,
+    purchase: str = PURCHASE,
+) -> DataFrame:
     """Buyers over product viewers per day."""
-    return report(engagement.daily_conversion(EVENTS.read(spark, source)), "event_date")
+    events = EVENTS.read(spark, source, since, until)
+    return report(engagement.daily_conversion(events, view, purchase), "event_date")
 
 
-def daily_gmv(spark: SparkSession, source: str) -> DataFrame:
+def daily_gmv(
+    spark: SparkSession,
+    source: str,
+    *,
+    since: date | None = None,
+    until: date | None = None,
+    completed: str = COMPLETED,
+) -> DataFrame:
     """Completed orders and gross merchandise value (GMV) per day."""
-    return report(revenue.daily_gmv(ORDERS.read(spark, source)), "order_date")
+    orders = ORDERS.read(spark, source, since, until)
+    return report(revenue.daily_gmv(orders, completed), "order_date")
 
 
-def daily_aov(spark: SparkSession, source: str) -> DataFrame:
+def daily_aov(
+    spark: SparkSession,
+    source: str,
+    *,
+    since: date | None = None,
+    until: date | None = None,
+    completed: str = COMPLETED,
+) -> DataFrame:
     """Average value of completed orders (AOV) per day."""
-    return report(revenue.daily_aov(ORDERS.read(spark, source)), "order_date")
+    orders = ORDERS.read(spark, source, since, until)
+    return report(revenue.daily_aov(orders, completed), "order_date")
 
 
-def daily_arpu(spark: SparkSession, source: str) -> DataFrame:
+def daily_arpu(
+    spark: SparkSession,
+    source: str,
+    *,
+    since: date | None = None,
+    until: date | None = None,
+    completed: str = COMPLETED,
+) -> DataFrame:
     """Completed revenue per active user (ARPU) per day."""
-    events, orders = EVENTS.read(spark, source), ORDERS.read(spark, source)
-    return report(revenue.daily_arpu(events, orders), "event_date")
-
-
-def source_performance(spark: SparkSession, source: str) -> DataFrame:
+    events, orders = (table.read(spark, source, since, until) for table in (EVENTS, ORDERS))
+    return report(revenue.daily_arpu(events, orders, completed), "event_date")
+
+
+def source_performance(
+    spark: SparkSession,
+    source: str,
+    *,
+    since: date | None = None,
+    until: date | None = None,
+    view: str = PRODUCT_VIEW,
+    purchase: str = PURCHASE,
+) -> DataFrame:
     """Active users, viewers, buyers and conversion per traffic source, best first."""
-    sources = engagement.source_performance(EVENTS.read(spark, source))
+    events = EVENTS.read(spark, source, since, until)
+    sources = engagement.source_performance(events, view, purchase)
     return report(sources, F.desc("purchase_conversion_rate"))
 
 
-def device_performance(spark: SparkSession, source: str) -> DataFrame:
+def device_performance(
+    spark: SparkSession,
+    source: str,
+    *,
+    since: date | None = None,
+    until: date | None = None,
+    completed: str = COMPLETED,
+) -> DataFrame:
     """Completed orders, GMV and AOV per buyer's device, highest GMV first."""
-    devices = revenue.device_performance(ORDERS.read(spark, source), USERS.read(spark, source))
+    orders, users = ORDERS.read(spark, source, since, until), USERS.read(spark, source)
+    devices = revenue.device_performance(orders, users, completed)
     return report(devices, F.desc("total_gmv"))
 
 
-def repeat_purchase_rate(spark: SparkSession, source: str, *, min_orders: int = 2) -> DataFrame:
+def repeat_purchase_rate(
+    spark: SparkSession,
+    source: str,
+    *,
+    min_orders: int = 2,
+    since: date | None = None,
+    until: date | None = None,
+    completed: str = COMPLETED,
+) -> DataFrame:
     """The share of buyers who completed several orders."""
-    return customers.repeat_purchase_rate(ORDERS.read(spark, source), min_orders)
+    orders = ORDERS.read(spark, source, since, until)
+    return customers.repeat_purchase_rate(orders, min_orders, completed)
 
 
 def high_value_users(
-    spark: SparkSession, source: str, *, threshold: Decimal = Decimal(200)
+    spark: SparkSession,
+    source: str,
+    *,
+    threshold: Decimal = Decimal(200),
+    since: date | None = None,
+    until: date | None = None,
+    completed: str = COMPLETED,
 ) -> DataFrame:
     """Buyers whose completed spend reaches a threshold, highest first."""
-    orders, users = ORDERS.read(spark, source), USERS.read(spark, source)
-    buyers = customers.high_value_users(orders, users, threshold)
+    orders, users = ORDERS.read(spark, source, since, until), USERS.read(spark, source)
+    buyers = customers.high_value_users(orders, users, threshold, completed)
     return report(buyers, F.desc("total_spend"), "user_id")
 
 

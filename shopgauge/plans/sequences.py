@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopgauge.jobs.reports import Report, run_reports
 from shopgauge.operators import attribution, revenue, sequences
+from shopgauge.operators.common import COMPLETED, PURCHASE
 from shopgauge.plans.presentation import report
 from shopgauge.session import scratch_folder
 from shopgauge.sources.tables import EVENTS, ORDERS
@@ -41,31 +42,41 @@ def cumulative_spend_by_order(spark: SparkSession, source: str) -> DataFrame:
     return report(sequences.cumulative_spend_by_order(ORDERS.read(spark, source)))
 
 
-def cumulative_gmv(spark: SparkSession, source: str) -> DataFrame:
+def cumulative_gmv(spark: SparkSession, source: str, *, completed: str = COMPLETED) -> DataFrame:
     """Daily completed orders and GMV, with running totals."""
-    return report(revenue.cumulative_gmv(ORDERS.read(spark, source)), "order_date")
+    return report(revenue.cumulative_gmv(ORDERS.read(spark, source), completed), "order_date")
 
 
-def gmv_moving_average(spark: SparkSession, source: str, *, rows: int = 7) -> DataFrame:
+def gmv_moving_average(
+    spark: SparkSession, source: str, *, rows: int = 7, completed: str = COMPLETED
+) -> DataFrame:
     """Daily GMV smoothed over the last days that had sales."""
-    return report(revenue.gmv_moving_average(ORDERS.read(spark, source), rows), "order_date")
+    orders = ORDERS.read(spark, source)
+    return report(revenue.gmv_moving_average(orders, rows, completed), "order_date")
 
 
-def gmv_calendar_average(spark: SparkSession, source: str, *, days: int = 7) -> DataFrame:
+def gmv_calendar_average(
+    spark: SparkSession, source: str, *, days: int = 7, completed: str = COMPLETED
+) -> DataFrame:
     """Daily GMV smoothed over calendar days, with days without sales as zero."""
-    return report(revenue.gmv_calendar_average(ORDERS.read(spark, source), days), "order_date")
+    orders = ORDERS.read(spark, source)
+    return report(revenue.gmv_calendar_average(orders, days, completed), "order_date")
 
 
-def top_spenders_by_source(spark: SparkSession, source: str, *, k: int = 3) -> DataFrame:
+def top_spenders_by_source(
+    spark: SparkSession, source: str, *, k: int = 3, completed: str = COMPLETED
+) -> DataFrame:
     """Top buyers per traffic source, with spend counted once per event from that source."""
     orders, events = ORDERS.read(spark, source), EVENTS.read(spark, source)
-    spenders = attribution.top_spenders_by_source(orders, events, k)
+    spenders = attribution.top_spenders_by_source(orders, events, k, completed)
     return report(spenders, "traffic_source", "spending_rank", "user_id")
 
 
-def first_purchase_event(spark: SparkSession, source: str) -> DataFrame:
+def first_purchase_event(
+    spark: SparkSession, source: str, *, purchase: str = PURCHASE
+) -> DataFrame:
     """Each user's first purchase event and its traffic source."""
-    return report(sequences.first_purchase_event(EVENTS.read(spark, source)), "user_id")
+    return report(sequences.first_purchase_event(EVENTS.read(spark, source), purchase), "user_id")
 
 
 def event_gaps(spark: SparkSession, source: str) -> DataFrame:

@@ -35,6 +35,12 @@ def test_options_without_a_default_are_parsed():
     assert parse(["stream_sessions", "shop"]).every is None
 
 
+def test_lists_are_parsed():
+    parse = command_line.build_parser().parse_args
+    assert parse(["funnel", "shop", "--steps", "search", "buy"]).steps == ["search", "buy"]
+    assert parse(["retention", "shop", "--days", "3", "30"]).days == [3, 30]
+
+
 def test_the_readme_names_every_plan():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in command_line.all_plans() if f"`{name}`" not in readme] == []

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import re
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
@@ -32,6 +32,16 @@ def final_plan(result) -> str:
     return plan.split("\n+- == Initial Plan ==")[0]
 
 
+def plans_run_by(spark, name: str, source: str) -> str:
+    """The final plans of a result and of all that is checkpointed on the way to it."""
+    frames, kind = [], type(spark.range(0))
+    checkpoint = kind.checkpoint
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kind, "checkpoint", lambda rows: frames.append(rows) or checkpoint(rows))
+        frames.append(PLANS[name](spark, source))
+    return "\n".join(map(final_plan, frames))
+
+
 @pytest.fixture(scope="module")
 def burst_shop(spark, tmp_path_factory) -> str:
     """One user has a third of the orders and of the events, all on one day and from one source."""
@@ -118,13 +128,43 @@ def test_a_hot_user_is_sliced_within_the_one_shuffle(spark, burst_shop, name):
 )
 def test_joins_of_single_facts_split_a_hot_user(spark, burst_shop, name, joins):
     with settings(spark, CLUSTER):
-        assert final_plan(PLANS[name](spark, burst_shop)).count("Join(skew=true)") == joins
+        assert plans_run_by(spark, name, burst_shop).count("Join(skew=true)") == joins
 
 
-@pytest.mark.parametrize(("name", "scans"), [("funnel", 4), ("approx_source_overlap", 1)])
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("funnel", 2),
+        ("funnel_by_segment", 2),
+        ("funnel_step_durations", 2),
+        ("approx_source_overlap", 1),
+    ],
+)
 def test_a_part_that_is_used_twice_is_read_once(spark, burst_shop, name, scans):
     with settings(spark, CLUSTER):
-        assert final_plan(PLANS[name](spark, burst_shop)).count("FileScan") == scans
+        plans = plans_run_by(spark, name, burst_shop)
+    assert len(re.findall(r"FileScan parquet \[[^]]*(event_ts|traffic_source)", plans)) == scans
+
+
+def test_attribution_windows_hold_one_row_per_user_and_day(spark, burst_shop):
+    below_windows = plans_run_by(spark, "linear_attribution", burst_shop).rpartition("Window [")[2]
+    assert re.search(r"keys=\[(.*?)\]", re.sub(r"#\d+L?", "", below_windows))[1] == "user_id, day"
+
+
+def test_uplift_reads_only_the_events_before_the_exposures(spark):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plans = plans_run_by(spark, "ab_uplift_scores", data_folder("sf0.001"))
+    assert re.search(r"GreaterThanOrEqual\(event_date,.*LessThanOrEqual\(event_date,", plans)
+
+
+def test_a_date_range_and_the_shops_own_words_reach_the_scan(spark):
+    options = {"since": date(2024, 3, 1), "until": date(2024, 3, 2), "completed": "cancelled"}
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        result = PLANS["daily_arpu"](spark, data_folder("sf0.1"), **options)
+        pushed = "".join(re.findall(r"PushedFilters: \[.*?\]", final_plan(result)))
+    assert "EqualTo(status,cancelled)" in pushed
+    assert "GreaterThanOrEqual(event_date,2024-03-01), LessThanOrEqual(event_date" in pushed
+    assert result.count() == 2
 
 
 @pytest.mark.parametrize(
