@@ -89,18 +89,19 @@ def estimate(grams: np.ndarray, counts: np.ndarray) -> list[Level]:
     return levels[::-1]
 
 
-def probabilities(models: Sequence[list[Level]], grams: np.ndarray) -> np.ndarray:
+def probabilities(models: Sequence[list[Level]], grams: np.ndarray) -> Iterator[np.ndarray]:
     """For each model, the probability of each n-gram's last character after the ones before it."""
-    result = np.full((len(models), len(grams)), 1 / (sys.maxunicode + 1))
-    for length in range(1, grams.shape[1] + 1):
-        # Short n-grams repeat a lot, and sorted keys are found faster.
-        keys, key = np.unique(_hashed(grams[:, -length:]), return_inverse=True)
-        contexts, context = np.unique(_hashed(grams[:, -length:-1]), return_inverse=True)
-        for row, levels in zip(result, models):
-            shares, weights = levels[length - 1]
-            row *= weights.get(contexts, 1.0)[context]
-            row += shares.get(keys, 0.0)[key]
-    return result
+    # Short n-grams repeat a lot, and sorted keys are found faster.
+    questions = [
+        [np.unique(_hashed(grams[:, -length:end]), return_inverse=True) for end in (None, -1)]
+        for length in range(1, grams.shape[1] + 1)
+    ]
+    for levels in models:
+        result = np.full(len(grams), 1 / (sys.maxunicode + 1))
+        for (shares, weights), ((keys, key), (contexts, context)) in zip(levels, questions):
+            result *= weights.get(contexts, 1.0)[context]
+            result += shares.get(keys, 0.0)[key]
+        yield result
 
 
 def cross_entropies(
@@ -114,8 +115,8 @@ def cross_entropies(
         sizes = np.diff(starts, append=len(grams.text))
         present, starts = present[sizes > 0], starts[sizes > 0]
         lengths += sizes
-        for model, costs in enumerate(-np.log2(probabilities(models, grams.distinct))):
-            bits[present, model] += np.add.reduceat(costs[grams.gram], starts)
+        for model, chances in enumerate(probabilities(models, grams.distinct)):
+            bits[present, model] -= np.add.reduceat(np.log2(chances)[grams.gram], starts)
     return bits / np.maximum(lengths, 1)[:, None], lengths
 
 
