@@ -28,27 +28,37 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal
 _START = r"(?<![0-9A-Za-z])"
 _END = r"(?![0-9A-Za-z]|\.[0-9])"
 _NUMBER = r"(?<![0-9]\.)"
-_YEAR = r"((?:19|20)[0-9]{2})"
+_YEAR = r"(?:19|20)[0-9]{2}"
+_DAY = "[0-9]{1,2}"
+# The English months. Their first three letters are their short forms.
+_MONTHS = (
+    "January February March April May June July August September October November December".split()
+)
+_SHORT_MONTHS = [name[:3] for name in _MONTHS]
+_MONTH = f"(?:{'|'.join(_MONTHS + _SHORT_MONTHS)})"
 _HEXADECIMAL = re.compile("[0-9a-fA-F]+")
 
 
 def pseudonymise(docs: DataFrame, key: bytes, *, kinds: Sequence[str] | None = None) -> DataFrame:
     """Replace the personal data in ``text``, and list it in ``pii_spans`` (kind, start, end).
 
-    ``kinds`` selects from :data:`FORMATS`; the default is all of them. A pseudonym has the length,
+    ``kinds`` selects from :data:`FORMATS`; the default is all of them. A pseudonym has the widths,
     separators and letter case of the value, passes the same validation and always differs from it.
     It depends only on the value and the ``key``, so equal values stay equal across documents and
     runs, whatever their separators, and different values stay different. Anyone with the key can
     :func:`restore` them.
 
-    Spans count code points from 0 and exclude their end. A null or empty text stays as it is, with
-    no spans. Each row is treated on its own, and an existing ``pii_spans`` column is replaced.
+    Spans count code points of the new text from 0 and exclude their end. A null or empty text stays
+    as it is. Each row is treated on its own, and an existing ``pii_spans`` column is replaced.
     """
     return _rewritten(docs, key, kinds, direction=1)
 
 
 def restore(docs: DataFrame, key: bytes, *, kinds: Sequence[str] | None = None) -> DataFrame:
-    """Undo :func:`pseudonymise`, given the same ``key`` and ``kinds``."""
+    """Undo :func:`pseudonymise`, given the same ``key`` and ``kinds``.
+
+    A month's short name comes back in full if its pseudonym was May, which has only one form.
+    """
     return _rewritten(docs, key, kinds, direction=-1)
 
 
@@ -69,22 +79,23 @@ class Rewriter:
         ]
         anything = "|".join(pattern.pattern for _, pattern, _ in self.formats)
         self.candidate = re.compile(f"{_START}(?:{anything})")
-        self.sign = re.compile("[0-9@=:]|A[KS]IA")
+        self.sign = re.compile("[0-9@]|A[KS]IA")
 
     def rewrite(self, text: str) -> tuple[str, list[tuple[str, int, int]]]:
         """The new text, and the kind, start and end of each value that was replaced."""
         if not self.sign.search(text):
             return text, []
-        pieces, spans, copied, position = [], [], 0, 0
+        pieces, spans = [], []
+        copied = written = position = 0
         while candidate := self.candidate.search(text, position):
             position = candidate.start() + 1
             for kind, pattern, replace in self.formats:
                 match = pattern.match(text, candidate.start())
                 if match and (new := replace(match, functools.partial(self._step, kind))):
-                    # A replacement covers the end of its match; a label before it stays.
-                    start = match.end() - len(new)
+                    start = match.start(match.lastgroup or 0)
                     pieces += [text[copied:start], new]
-                    spans.append((kind, start, match.end()))
+                    written += start - copied + len(new)
+                    spans.append((kind, written - len(new), written))
                     copied = position = match.end()
                     break
         return "".join([*pieces, text[copied:]]), spans
@@ -206,18 +217,31 @@ def _social_security(match: re.Match, step: Step) -> str | None:
 
 
 def _date(match: re.Match, step: Step) -> str | None:
-    """Days up to the 12th stay among themselves, as they could also be read as months."""
-    fields = [int(field) for field in match.groups() if field]
-    month_first = "/" in match[0] and fields[0] <= 12 or fields[1] > 12
-    layout = "Ymd" if match[1] else "mdY" if month_first else "dmY"
+    """Reads 1/2/2000 month first and 1.2.2000 day first, unless only the other way makes a date."""
+    fields = re.findall(r"\w+", match[0])
+    numbers = [int(one) if one.isdigit() else 1 + _SHORT_MONTHS.index(one[:3]) for one in fields]
+    month_first = fields[0].isalpha() or numbers[1] > 12 or "/" in match[0] and numbers[0] <= 12
+    layout = "ymd" if numbers[0] > 99 else "mdy" if month_first else "dmy"
     try:
-        day = original = date(*(fields[layout.index(field)] for field in "Ymd"))
+        day = original = date(*(numbers[layout.index(part)] for part in "ymd"))
     except ValueError:
         return None
-    while day == original or (day.day <= 12) != (original.day <= 12):
+    while day == original or _date_format(day) != _date_format(original):
         offset = step(day.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "")
         day = date.fromordinal(FIRST_DAY + offset)
-    return _with_digits(match[0], "".join(day.strftime(f"%{field}") for field in layout))
+
+    def spelled(part: str, like: str) -> str:
+        if like.isalpha():
+            return (_MONTHS if like in _MONTHS else _SHORT_MONTHS)[day.month - 1]
+        return str({"y": day.year, "m": day.month, "d": day.day}[part]).zfill(len(like))
+
+    supply = map(spelled, layout, fields)
+    return re.sub(r"\w+", lambda _: next(supply), match[0])
+
+
+def _date_format(day: date) -> tuple[bool, bool, bool]:
+    """Which numbers need two digits, and whether the day could be taken for a month."""
+    return day.month > 9, day.day > 9, day.day > 12
 
 
 def _ip_address(match: re.Match, step: Step) -> str | None:
@@ -245,8 +269,8 @@ def _email(match: re.Match, step: Step) -> str:
 
 def _secret(match: re.Match, step: Step) -> str | None:
     """A value after a label must hold a digit. Hexadecimal ones stay so, and others stay others."""
-    value = match[1] or match[2]
-    if match[2] and not _digits(value):
+    value = match[match.lastgroup]
+    if match["labelled"] and not _digits(value):
         return None
     if _HEXADECIMAL.fullmatch(value):
         choices = [_look_alikes(one)[: 10 if one.isdigit() else 6] for one in value]
@@ -258,12 +282,13 @@ def _secret(match: re.Match, step: Step) -> str | None:
 
 
 # How each kind of personal data is written, in the order in which they are tried at one place.
+# A match is replaced whole, unless it ends in a named group: then what comes before that stays.
 FORMATS: dict[str, tuple[str, Callable[[re.Match, Step], str | None]]] = {
     "email": (r"([^\W_][\w.%+-]{0,63})@((?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,63})", _email),
     "secret": (
-        r"A[KS]IA([0-9A-Z]{16})(?![0-9A-Za-z])"
+        r"A[KS]IA(?P<access_key>[0-9A-Z]{16})(?![0-9A-Za-z])"
         r"|(?i:password|passwd|secret|token|api[_-]?key)[\"']? ?[=:] ?[\"']?"
-        r"([0-9A-Za-z_+/.-]{8,4096})",
+        r"(?P<labelled>[0-9A-Za-z_+/.-]{8,4096})",
         _secret,
     ),
     "iban": (rf"[A-Z]{{2}}[0-9]{{2}}(?: ?[0-9A-Z]{{4}}){{2,7}}(?: ?[0-9A-Z]{{1,3}})?{_END}", _iban),
@@ -275,8 +300,8 @@ FORMATS: dict[str, tuple[str, Callable[[re.Match, Step], str | None]]] = {
     "account": (rf"{_NUMBER}(?:[0-9]{{16}}|[0-9]{{4}}(?:-[0-9]{{4}}){{3}}){_END}", _account),
     "social_security": (rf"{_NUMBER}[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_END}", _social_security),
     "date": (
-        rf"{_NUMBER}(?:{_YEAR}[-/]([0-9]{{2}})[-/]([0-9]{{2}})"
-        rf"|([0-9]{{2}})[-/.]([0-9]{{2}})[-/.]{_YEAR})(?:{_END}|(?=T[0-9]))",
+        rf"{_NUMBER}(?:{_YEAR}[-/]{_DAY}[-/]{_DAY}|{_DAY}[-/.]{_DAY}[-/.]{_YEAR}"
+        rf"|(?:{_DAY} {_MONTH}|{_MONTH} {_DAY},?) {_YEAR})(?:{_END}|(?=T[0-9]))",
         _date,
     ),
     "ip_address": (rf"{_NUMBER}[0-9]{{1,3}}(?:\.[0-9]{{1,3}}){{3}}{_END}", _ip_address),
