@@ -38,9 +38,13 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms. They have the same length, so ``n_chars`` stays true."""
+    """Replace personal data by pseudonyms, and keep ``n_chars``, if there is one, in step."""
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        growth = F.coalesce(F.length("text") - F.length("row.text"), F.lit(0))
+        row = row.withField("n_chars", F.col("row.n_chars") + growth)
     hidden = pseudonymise(_set_aside(docs), inputs.pseudonym_key(spark))
-    return hidden.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    return hidden.select(row.alias("row")).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
