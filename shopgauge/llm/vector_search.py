@@ -18,15 +18,15 @@ BLOCK_COMPONENTS = 1 << 23
 # Bounds are loosened by this share of the greatest squared distance, far more than rounding takes.
 ROUNDING_SLACK = 1e-5
 
+_GREATEST_SCORE = 2**63 - 1
 _MATCH_FIELDS = "query bigint, query_id bigint, vec_id bigint, score bigint"
 
 
 def quantised(vector: str, scale: int) -> Column:
-    """``floor(scale * x)`` for each component; null if that is null, NaN or beyond a bigint."""
+    """``floor(scale * x)`` for each component, as the nearest bigint; null unless x is finite."""
 
     def component(x: Column) -> Column:
-        scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return F.when(F.abs(x) < math.inf, F.floor(x.cast("double") * scale))
 
     return F.transform(vector, component)
 
@@ -36,7 +36,7 @@ def top_inner_products(
     candidates: DataFrame,
     k: int,
     *,
-    pivots: int = 16,
+    pivots: int = 32,
     block_rows: int = 16_384,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
@@ -44,8 +44,8 @@ def top_inner_products(
     Both inputs have a ``vec_id`` and a ``vector`` of integers; other columns are ignored. The score
     is the exact inner product, ties go to the smaller ``vec_id``, and rows with a query's own
     ``vec_id`` are not its candidates. Repeated rows count separately on both sides, and a short
-    vector ends in zeros. A row takes no part if its identifier, its vector or a component is null,
-    or if its squared length is 2^62 or more, as its scores might not fit a bigint.
+    vector ends in zeros. A row takes no part if its identifier, its vector or a component is null.
+    A score too large for a bigint counts as 2^63 - 1, with its sign.
 
     Every vector's distances to the ``pivots`` are computed once. Each block of queries then meets
     each block of candidates in a task of its own, and only each block's best ``k`` travel on. The
@@ -116,21 +116,26 @@ class PivotIndex:
         """
         square = float(np.square(query, dtype=np.float64).sum())
         np.subtract(self.table, np.float32(distances)[:, None], out=self.gaps)
-        nearest = np.abs(self.gaps, out=self.gaps).max(axis=0)
+        nearest = np.abs(self.gaps, out=self.gaps).max(axis=0).astype(np.float64)
         reach = math.sqrt(square) + self.longest + self.farthest
-        bounds = (square + self.squares - np.square(nearest)) / 2 + ROUNDING_SLACK * reach**2
+        bounds = (square + self.squares - nearest**2) / 2 + ROUNDING_SLACK * reach**2
+        bounds = np.maximum(bounds, -_GREATEST_SCORE)
         order = np.argsort(-bounds)
         order = order[self.ids[order] != own_id]
 
-        # Single precision is faster, and exact while no partial sum can exceed 2^24.
-        vectors = self.floats if math.sqrt(square) * self.longest < 2**24 else self.vectors
-        query = query.astype(vectors.dtype)
+        # The fastest arithmetic in which no partial sum can be rounded or overflow.
+        extent = math.sqrt(square) * self.longest
+        vectors = self.floats if extent < 2**24 else self.vectors
+        query = query.astype(vectors.dtype if extent < 2**62 else object)
         ids, scores = np.empty((2, 0), np.int64)
         done = 0
         while done < len(order) and (len(ids) < k or bounds[order[done]] >= scores[-1]):
             batch = order[done : 2 * done + 4 * k]
             done += len(batch)
-            found = (vectors.take(batch, axis=0) @ query).astype(np.int64)
+            found = vectors.take(batch, axis=0) @ query
+            if found.dtype == object:
+                found = found.clip(-_GREATEST_SCORE, _GREATEST_SCORE)
+            found = found.astype(np.int64)
             contends = found >= scores[-1] if len(ids) == k else slice(None)
             ids = np.concatenate([ids, self.ids[batch[contends]]])
             scores = np.concatenate([scores, found[contends]])
@@ -155,10 +160,8 @@ def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    """A null component makes the sum of squares null, so one test covers both conditions."""
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     typed = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    return typed.where(F.col("vec_id").isNotNull() & (square < 2.0**62))
+    return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
 def _with_distances(rows: DataFrame, pivots: np.ndarray) -> DataFrame:

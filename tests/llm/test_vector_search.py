@@ -20,22 +20,24 @@ from tests.llm.corpora import with_clashes
 from tests.support import assert_same_rows, assert_same_table, data_folder, rows_of
 
 VECTOR = "vec_id bigint, vector array<bigint>"
+GREATEST = 2**63 - 1
 
 
 def plain_top(queries, candidates, k):
     for query_id, query in queries:
         others = [row for row in candidates if row[0] != query_id]
-        scored = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in others]
+        exact = [(sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in others]
+        scored = [(-max(-GREATEST, min(score, GREATEST)), vec_id) for score, vec_id in exact]
         for rank, (score, vec_id) in enumerate(sorted(scored)[:k], 1):
             yield query_id, rank, vec_id, -score
 
 
-@pytest.mark.parametrize("largest", [2, 10**9], ids=["many ties", "beyond doubles"])
+@pytest.mark.parametrize("largest", [2, 10**9, 10**10], ids=["ties", "large", "overflowing"])
 def test_results_equal_scoring_every_pair(spark, largest):
     draw = random.Random(largest)
     rows = [(n, [draw.randint(-largest, largest) for _ in range(3)]) for n in range(-50, 350)]
     rows += [rows[0], (7, [1, 1, 1]), (400, []), (410, [largest])]
-    unusable = [(None, [1, 1, 1]), (500, None), (510, [1, None, 1]), (520, [2**31, 0, 0])]
+    unusable = [(None, [1, 1, 1]), (500, None), (510, [1, None, 1])]
     vectors = with_clashes(spark.createDataFrame(rows + unusable, VECTOR), "distances", "score")
     found = top_inner_products(vectors.where("vec_id % 10 = 0"), vectors, 5, block_rows=150)
     assert_same_rows(found, plain_top([row for row in rows if row[0] % 10 == 0], rows, 5))
@@ -55,9 +57,9 @@ def test_the_search_stops_early_among_clusters_and_is_still_exact():
 
 
 def test_components_are_floored_and_unusable_ones_become_null(spark):
-    values = [0.5, -0.001, math.nan, math.inf, -math.inf, 3e38, None]
+    values = [0.5, -0.001, 3e38, math.nan, math.inf, -math.inf, None]
     rows = spark.createDataFrame([(values,)], "embedding array<float>")
-    assert rows_of(rows.select(quantised("embedding", 64))) == [([32, -1, *[None] * 5],)]
+    assert rows_of(rows.select(quantised("embedding", 64))) == [([32, -1, GREATEST, *[None] * 4],)]
 
 
 def test_fewer_candidates_than_asked_for_and_none(spark):
