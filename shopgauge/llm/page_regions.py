@@ -7,7 +7,7 @@ which only a page or two are known. These signs cover such cases.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from shopgauge.llm.html_tree import Node
 
@@ -49,12 +49,13 @@ def marked_regions(nodes: list[Node]) -> tuple[set[Node], set[Node]]:
         article = within(rest, is_marked)
         # Teasers are marked as articles too, but they have neither the title nor much of the text.
         has_title = any(node.tag == "h1" for node in article)
-        if article and (has_title or 3 * _own_chars(article) >= _own_chars(rest)):
+        if article and (has_title or 3 * own_chars(article) >= own_chars(rest)):
             return article, set(nodes) - article
     return set(), around | within(rest, lambda node: node not in wrappers and _is_menu(node))
 
 
-def _own_chars(nodes) -> int:
+def own_chars(nodes: Iterable[Node]) -> int:
+    """The length of the runs of text among the nodes."""
     return sum(len(node.text) for node in nodes)
 
 

@@ -15,7 +15,7 @@ from shopgauge.functions.joins import lookup
 from shopgauge.llm import html_tree
 from shopgauge.llm.arrays import positions_in
 from shopgauge.llm.batches import SLICE_BYTES, map_texts, slices, unused_name, utf8, with_fields
-from shopgauge.llm.page_regions import marked_regions, within
+from shopgauge.llm.page_regions import marked_regions, own_chars, within
 from shopgauge.session import materialized
 
 
@@ -74,8 +74,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     ``pages`` has ``url`` and ``html``. ``templates`` come from :func:`find_templates`, by default
     of the same pages. Recurring subtrees are deleted, but amid the article only the fixed ones are,
-    since articles may quote one another. What the markup itself names as menu, advert, form or
-    comment goes too.
+    and only if they are its lesser part, since articles may quote or copy one another. What the
+    markup itself names as menu, advert, form or comment goes too.
 
     Character references are decoded and white space in a block becomes one space. Blocks are joined
     in page order by empty lines. Null, empty or wholly deleted HTML gives an empty text, a page
@@ -126,10 +126,11 @@ def _main_text(page: bytes, recurring: np.ndarray, fixed: np.ndarray) -> tuple[s
     hosts_prose = {node.parent for node in nodes if node.tag == "p" and not is_recurring[node]}
     amid_article = article or within(nodes, lambda node: node in hosts_prose)
 
-    def is_template(node: html_tree.Node) -> bool:
-        return is_fixed[node] if node in amid_article else is_recurring[node]
-
-    template = within(nodes, is_template)
+    template = within(nodes, lambda node: node not in amid_article and is_recurring[node])
+    notices = within(nodes, lambda node: node in amid_article and is_fixed[node])
+    # If most of the article recurs, its pages are near copies and it is no template.
+    is_copy = 2 * own_chars(notices & amid_article) > own_chars(amid_article)
+    template = (template - amid_article) | (set() if is_copy else notices)
     deleted = template | around
     kept = [node.text for node in nodes if node.text and node not in deleted]
-    return "\n\n".join(kept), sum(len(node.text) for node in template)
+    return "\n\n".join(kept), own_chars(template)

@@ -92,6 +92,12 @@ def test_copies_and_quotations_stay_but_a_fixed_notice_goes(spark):
     assert_extracted(spark, cases)
 
 
+def test_a_host_of_near_copies_keeps_their_article(spark):
+    texts = [f"{prose(50, seed=1)}\n\nEdition {number}" for number in range(6)]
+    pages = [f"<div><article>{text.replace('Edition', '<p>Edition')}" for text in texts]
+    assert_extracted(spark, [("https://a.example/", *case) for case in zip(pages, texts)])
+
+
 def test_odd_rows_and_none(spark):
     long_text = prose(300_000, seed=1)
     cases = [(None, None, ""), ("", "", ""), ("no url", "<nav>x</nav>", "")]
