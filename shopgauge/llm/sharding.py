@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 
 import numpy as np
@@ -28,8 +28,9 @@ def assign_shards(
     nulls first, and each shard takes a contiguous run of them. A binary search finds the least
     capacity at which filling shards greedily needs no more than ``shards``, and the cuts are that
     filling's. No contiguous partition has a smaller largest shard. A group above the capacity gets
-    a shard to itself, so that one huge group does not inflate all the others. The last shards
-    stay empty if the groups are too few to need them.
+    a shard to itself, so that it does not inflate all the others, and the search is repeated for
+    the last shards if they need less, so that none is left short. Shards stay empty only if they
+    outnumber the groups.
 
     A ``size`` that is null or less than 1 counts as 1. A group's slots follow ``within``; tied and
     repeated rows get consecutive slots. Columns named ``shard`` or ``slot`` are replaced, and an
@@ -104,11 +105,11 @@ class _KnownGroups:
                 start += group["size"]
         self.starts = sorted(self.ends)
 
-    def greedy_starts(self, capacity: int, shards: int) -> list[int] | None:
-        """Where shards begin if each is filled in turn, or None if they are too few."""
-        starts, offset = [], 0
+    def greedy_starts(self, offset: int, shards: int, capacity: int) -> list[int] | None:
+        """Where shards from ``offset`` on begin if each is filled in turn; None if too few."""
+        starts = []
         while offset < self.total:
-            if len(starts) == shards:
+            if len(starts) == shards or capacity < 1:
                 return None
             starts.append(offset)
             offset += capacity
@@ -118,16 +119,31 @@ class _KnownGroups:
                     offset = start if start > starts[-1] else self.ends[start]
         return starts
 
-    def tightest_starts(self, shards: int) -> list[int]:
-        """The greedy filling at the least capacity that is enough."""
-        too_small, enough = 0, self.total
+    def least_capacity(self, offset: int, shards: int) -> int:
+        """The least capacity at which these shards hold everything from ``offset`` on."""
+        too_small, enough = 0, self.total - offset
         while enough - too_small > 1:
             capacity = (too_small + enough) // 2
-            if self.greedy_starts(capacity, shards) is None:
-                too_small = capacity
-            else:
+            if self.greedy_starts(offset, shards, capacity):
                 enough = capacity
-        return self.greedy_starts(enough, shards)
+            else:
+                too_small = capacity
+        return enough
+
+    def tightest_starts(self, shards: int) -> list[int]:
+        """Fill at the least capacity, and lower it again as soon as the remaining shards can."""
+        settled, offset = [], 0
+        while offset < self.total:
+            left = shards - len(settled)
+            capacity = self.least_capacity(offset, left)
+            starts = [*self.greedy_starts(offset, left, capacity), self.total]
+
+            def can_shrink(used: int) -> bool:
+                return self.greedy_starts(starts[used], left - used, capacity - 1) is not None
+
+            used = bisect_left(range(len(starts)), True, lo=1, key=can_shrink)
+            settled, offset = settled + starts[:used], starts[used]
+        return settled
 
 
 def _minimax_cuts(pages: DataFrame, shards: int) -> list[int]:

@@ -7,10 +7,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from shopgauge import session
 from shopgauge.llm import plans, sharding
 from shopgauge.llm.sharding import assign_shards, write_shards
-from shopgauge.session import settings
 from tests.llm.corpora import DOCUMENT, ODD_TEXTS, prose, with_clashes, write_table
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -43,7 +45,7 @@ def test_no_contiguous_partition_has_a_smaller_largest_shard(spark, monkeypatch,
     draw = random.Random(shards)
     rows = [(draw.randrange(200), int(draw.paretovariate(1.5) * 10)) for _ in range(300)]
     rows += [(77, 20)] * hot_rows
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         table = frame(spark, SIZED, rows)
         placed = rows_of(assign_shards(table, shards, group=["name"], size="size"))
 
@@ -53,13 +55,25 @@ def test_no_contiguous_partition_has_a_smaller_largest_shard(spark, monkeypatch,
         loads[shard] += size
     assert sorted(row[:2] for row in placed) == sorted(rows)
     assert max(loads.values()) == least_largest_part([groups[n] for n in sorted(groups)], shards)
-    assert set(loads) <= set(range(shards)) and len(loads) >= shards - 1
+    assert set(loads) == set(range(shards))
     assert len({(name, shard) for name, _, shard, _ in placed}) == len(groups)
     names = [row[0] for row in sorted(placed, key=lambda row: row[2:])]
     assert names == sorted(names)
     assert_gapless(row[2:] for row in placed)
 
 
+@settings(max_examples=1000, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.integers(1, 4) | st.integers(1, 99), min_size=1, max_size=25), st.integers(1, 9))
+def test_the_search_is_optimal_and_uses_every_shard_it_can(sizes, shards):
+    bounds = [0, *itertools.accumulate(sizes)]
+    known = sharding._KnownGroups(bounds[-1])
+    known.starts, known.ends = bounds[:-1], dict(itertools.pairwise(bounds))
+    cuts = [*known.tightest_starts(shards), bounds[-1]]
+    loads = [end - start for start, end in itertools.pairwise(cuts)]
+    assert set(cuts) <= set(bounds) and len(loads) == min(shards, len(sizes))
+    assert max(loads) == least_largest_part(sizes, shards)
+
+
 def test_nulls_clashing_columns_and_fewer_groups_than_shards(spark, tmp_path):
     rows = frame(spark, SIZED, [(2, 5), (None, None), (None, -3), (2, 5), (2, 5)])
     placed = assign_shards(with_clashes(rows, "shard", "serial"), 8, group=["name"], size="size")
