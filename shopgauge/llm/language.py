@@ -48,8 +48,10 @@ class LanguageIdentifier:
 
         entropies, lengths = kneser_ney.cross_entropies(self.models, texts)
         best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
-        scores = 1 / np.exp2((lowest[:, None] - entropies) * lengths[:, None]).sum(axis=1)
-        rejected = self.strangeness(best, lowest, lengths) > self.tolerance
+        limit = self.typical[best] + self.tolerance * _leeway(lengths)
+        # An unknown language competes too, as a model that would fit just as badly as is tolerated.
+        odds = (lowest[:, None] - np.column_stack([entropies, limit])) * lengths.clip(1)[:, None]
+        scores, rejected = np.exp2(-np.logaddexp2.reduce(odds, axis=1)), lowest > limit
         names = [self.languages[index] for index in best]
         verdicts = zip(names, scores.tolist(), lowest.tolist(), lengths.tolist(), rejected.tolist())
         return [
@@ -57,11 +59,6 @@ class LanguageIdentifier:
             for verdict, has_letter in zip(verdicts, readable)
         ]
 
-    def strangeness(self, language: np.ndarray, entropy: np.ndarray, length: np.ndarray):
-        """Cross-entropy above what is typical, scaled down for short texts."""
-        leeway = 1 + np.sqrt(SHORT_TEXT / np.maximum(length, 1))
-        return (entropy - self.typical[language]) / leeway
-
 
 def train_language_identifier(
     labelled: DataFrame,
@@ -99,8 +96,9 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 
     - ``lang_pred``: the language with the lowest ``cross_entropy``, in bits for each of the text's
       ``scored_chars``. Ties go to the first name.
-    - ``score``: its probability among the learned languages, if all are equally likely beforehand.
-    - ``rejected``: whether even that language fits worse than its own texts do.
+    - ``rejected``: whether even that language fits worse than it does its own texts.
+    - ``score``: its probability among the learned languages and an unknown one. It is below one
+      half for a rejected text.
 
     A text that is null or has no letter is ``und`` with score 0, and rejected. If no language was
     learned, all other texts are ``und`` too, but not rejected. Each row is judged on its own.
@@ -155,7 +153,11 @@ def _calibrated(
     typical = np.full(len(identifier.languages), math.inf)
     for index in np.unique(language):
         typical[index] = np.median(entropy[language == index])
-    identifier = replace(identifier, typical=typical)
-    strangeness = identifier.strangeness(language, entropy, length)
-    tolerance = np.quantile(strangeness, 1 - false_rejections, method="higher")
-    return replace(identifier, tolerance=max(LEAST_TOLERANCE, float(tolerance)))
+    excess = (entropy - typical[language]) / _leeway(length)
+    tolerance = float(np.quantile(excess, 1 - false_rejections, method="higher"))
+    return replace(identifier, typical=typical, tolerance=max(LEAST_TOLERANCE, tolerance))
+
+
+def _leeway(lengths: np.ndarray) -> np.ndarray:
+    """How many times the tolerance a text of each length is allowed."""
+    return 1 + np.sqrt(SHORT_TEXT / lengths.clip(1))

@@ -64,6 +64,7 @@ def test_known_languages_are_kept_and_others_rejected(spark, identifier):
     judged = identify_languages(documents(spark, known + foreign), identifier).orderBy("doc_id")
     found = rows_of(judged.select("lang_pred", "rejected"))
     assert identifier.languages == ["aa", "bb"]
+    assert judged.where("score > 0.9").count() == len(known)
     assert found[:6] == [("aa", False)] * 3 + [("bb", False)] * 3
     assert all(lang in SYLLABLES and rejected for lang, rejected in found[6:])
 
@@ -75,7 +76,8 @@ def test_only_texts_without_letters_are_undetermined(spark, identifier):
     for row in judged:
         has_letter = any(map(str.isalpha, row.text or ""))
         assert (row.lang_pred != "und") == has_letter
-        assert 0.5 <= row.score <= 1 if has_letter else (row.score, row.rejected) == (0, True)
+        assert 0 <= row.score <= (0.5 if row.rejected else 1)
+        assert has_letter or (row.score, row.rejected) == (0, True)
 
 
 def test_nothing_to_learn_from_and_nothing_to_judge(spark):
