@@ -18,7 +18,7 @@ class Arrivals:
     """The ``rows`` of a table's files that are new or have changed, by the log kept at ``path``.
 
     Other files are not opened. Of a table that is not plainly read from files, such as a view, all
-    rows count as new. Only names of files pass through the driver, which has listed them anyway.
+    rows count as new. Only names of files are collected, which Spark has listed anyway.
     """
 
     def __init__(self, table: DataFrame, path: str) -> None:
