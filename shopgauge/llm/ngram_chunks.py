@@ -9,10 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
-from shopgauge.llm.arrays import positions_in
+from shopgauge.llm.arrays import positions_in, run_starts
 from shopgauge.llm.ngram_trie import dense_ranks
 
 # A text is START, its words, END and enough PADDING for an n-gram to begin at its END.
@@ -20,7 +19,8 @@ PADDING, START, END = range(3)
 _FIRST_WORD = 3
 # Hashes have this bit set, which keeps them apart from the short codes.
 _HASHED = 1 << 62
-_COMPRESSION_LEVEL = 1
+_ESCAPE = (1 << 24) - 1
+_ZSTD_LEVEL = 1
 
 
 class Codebook(NamedTuple):
@@ -66,16 +66,30 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (hashes >> np.uint64(2)).view(np.int64) | _HASHED, encoded.indices.to_numpy(), counts
 
 
-def distinct_windows(tokens: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct n-grams, and which of them begins at each token that is no padding."""
+def window_ranks(tokens: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of the sorted, distinct n-grams begins, and which begins at each real token."""
     vocabulary, local = dense_ranks(tokens)
-    windows = sliding_window_view(local, order).T[:, np.flatnonzero(tokens != PADDING)]
-    return _sorted_distinct(vocabulary, windows)
+    begins = np.flatnonzero(tokens != PADDING)
+    examples, gram = _distinct([local[shift:][begins] for shift in range(order)], len(vocabulary))
+    return begins[examples], gram
+
 
+def distinct_windows(tokens: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct n-grams of the tokens, and how often each occurs."""
+    begins, gram = window_ranks(tokens, order)
+    grams = np.empty((order, len(begins)), np.int64)
+    for shift, row in enumerate(grams):
+        row[:] = tokens[shift:][begins]
+    return grams, np.bincount(gram)
 
-def distinct_grams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct n-grams, and which of them each given one is."""
-    return _sorted_distinct(*dense_ranks(grams))
+
+def summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct n-grams with their total counts. They overwrite the given ones."""
+    vocabulary, local = dense_ranks(grams)
+    examples, gram = _distinct(local, len(vocabulary))
+    for row in grams:
+        row[: len(examples)] = row[examples]
+    return grams[:, : len(examples)], np.bincount(gram, counts).astype(np.int64)
 
 
 def shard_ranges(grams: np.ndarray, boundaries: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -85,30 +99,52 @@ def shard_ranges(grams: np.ndarray, boundaries: np.ndarray) -> Iterator[tuple[in
         yield shard, slice(cuts[shard], cuts[shard + 1])
 
 
-def pack(rows: np.ndarray) -> bytes:
-    """Compress a matrix of integers, keeping each byte of a row's values with its like."""
-    planes = np.ascontiguousarray(rows, "<i8").view(np.uint8).reshape(*rows.shape, 8)
-    return zstandard.compress(planes.transpose(0, 2, 1).tobytes(), _COMPRESSION_LEVEL)
+def pack(rows: Sequence[np.ndarray]) -> bytes:
+    """Compress equally long rows of natural numbers.
+
+    Each row gives three runs of bytes, from the lowest up, as like bytes compress best together.
+    The few numbers that need more follow in full.
+    """
+    planes = [np.minimum(row, _ESCAPE).astype("<u4").view(np.uint8) for row in rows]
+    parts = [plane[byte::4].tobytes() for plane in planes for byte in range(3)]
+    parts += [row[row >= _ESCAPE].astype("<i8").tobytes() for row in rows]
+    return len(rows[0]).to_bytes(4, "little") + zstandard.compress(b"".join(parts), _ZSTD_LEVEL)
 
 
 def unpack(blobs: Sequence[bytes], height: int) -> np.ndarray:
-    """Matrices of ``height`` rows that were packed, side by side."""
-    planes = [np.frombuffer(zstandard.decompress(blob), np.uint8) for blob in blobs]
-    joined = np.concatenate([plane.reshape(height, 8, -1) for plane in planes], axis=2)
-    return np.ascontiguousarray(joined.transpose(0, 2, 1)).view("<i8")[..., 0]
+    """A matrix of ``height`` rows, with those that were packed side by side."""
+    widths = [packed_width(blob) for blob in blobs]
+    matrix = np.empty((height, sum(widths)), np.int64)
+    for blob, part in zip(blobs, np.hsplit(matrix, np.cumsum(widths))):
+        data = np.frombuffer(zstandard.decompress(blob[4:]), np.uint8)
+        low, middle, high = data[: 3 * part.size].reshape(height, 3, -1).transpose(1, 0, 2)
+        part[:] = short = (high.astype(np.int32) << 8 | middle) << 8 | low
+        part[short == _ESCAPE] = data[3 * part.size :].view("<i8")
+    return matrix
+
+
+def packed_width(blob: bytes) -> int:
+    """The length of the rows in a blob."""
+    return int.from_bytes(blob[:4], "little")
 
 
-def _sorted_distinct(vocabulary: np.ndarray, local: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort by one integer per n-gram, which is ranked anew whenever another word would not fit."""
-    keys, bound = local[0], len(vocabulary)
-    for words in local[1:]:
-        if bound * len(vocabulary) >= 2**63:
+def _distinct(local: Sequence[np.ndarray], words: int) -> tuple[np.ndarray, np.ndarray]:
+    """An example of each distinct n-gram in their order, and which of them each n-gram is.
+
+    They are sorted as one integer each, which is ranked anew whenever another word would not fit.
+    """
+    keys, bound = local[0].astype(np.int64), words
+    for following in local[1:]:
+        if bound * words >= 2**63:
             keys, bound = np.unique(keys, return_inverse=True)[1], len(keys)
-        keys, bound = keys * len(vocabulary) + words, bound * len(vocabulary)
-    distinct, gram = np.unique(keys, return_inverse=True)
-    examples = np.empty(len(distinct), np.int64)
-    examples[gram] = np.arange(len(gram))
-    return vocabulary[local[:, examples]], gram
+        keys *= words
+        keys += following
+        bound *= words
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    gram = np.empty(len(order), np.int32)
+    gram[order] = np.cumsum(starts, dtype=np.int32) - 1
+    return order[starts], gram
 
 
 def _keys(grams: np.ndarray) -> np.ndarray:

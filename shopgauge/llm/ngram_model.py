@@ -98,16 +98,11 @@ def train_ngram_model(
 
     def count(batches):
         for batch in sliced(batches, "text", chunk_bytes):
-            grams, gram = chunks.distinct_windows(codebook.encode(batch["text"], order), order)
-            counted = np.vstack([grams, np.bincount(gram)])
-            shards, runs = zip(*chunks.shard_ranges(grams, boundaries))
-            blobs = [chunks.pack(counted[:, run]) for run in runs]
-            yield pa.record_batch({"shard": pa.array(shards, pa.int32()), "grams": blobs})
+            yield _counted(codebook.encode(batch["text"], order), boundaries)
 
     def merge(parts: pa.Table) -> pa.Table:
         shard = parts["shard"][0].as_py()
-        counted = chunks.unpack(parts["grams"].to_pylist(), order + 1)
-        merged = _merged(counted, boundaries[:, max(shard - 1, 0) : shard + 1])
+        merged = _merged(parts["grams"].to_pylist(), boundaries[:, max(shard - 1, 0) : shard + 1])
         return pa.Table.from_pylist([{"shard": shard, **merged}], _MERGED)
 
     partial = texts.mapInArrow(count, "shard int, grams binary")
@@ -175,20 +170,29 @@ def _boundaries(
     drawn = sample.mapInArrow(draw, "grams binary").toArrow()["grams"].to_pylist()
     if not drawn:
         return np.empty((order, 0), np.int64)
-    grams, gram = chunks.distinct_grams(chunks.unpack(drawn, order))
-    return grams[:, np.unique(np.sort(gram)[np.arange(1, shards) * len(gram) // shards])]
+    grams = chunks.unpack(drawn, order)
+    cuts = np.lexsort(grams[::-1])[np.arange(1, shards) * grams.shape[1] // shards]
+    return np.unique(grams[:, cuts], axis=1)
 
 
-def _merged(counted: np.ndarray, boundaries: np.ndarray) -> dict:
+def _counted(tokens: np.ndarray, boundaries: np.ndarray) -> pa.RecordBatch:
+    """A chunk's n-grams with their counts, packed into one row for each shard."""
+    grams, counts = chunks.distinct_windows(tokens, order=len(boundaries))
+    shards, runs = zip(*chunks.shard_ranges(grams, boundaries))
+    blobs = [chunks.pack([*grams[:, run], counts[run]]) for run in runs]
+    return pa.record_batch({"shard": pa.array(shards, pa.int32()), "grams": blobs})
+
+
+def _merged(blobs: list[bytes], boundaries: np.ndarray) -> dict:
     """Add up a shard's counts, and describe what the other shards need to know of them.
 
     The shard's boundaries join it with a count of 0. The prefixes that it may share with its
     neighbours, its *seams*, are then exactly the first and last of each length. Of the other,
     inner, prefixes of each length it reports how many occur at all, once and twice.
     """
-    grams, gram = chunks.distinct_grams(np.hstack([counted[:-1], boundaries]))
-    counts = np.zeros(grams.shape[1], np.int64)
-    np.add.at(counts, gram[: counted.shape[1]], counted[-1])
+    uncounted = chunks.pack([*boundaries, np.zeros_like(boundaries[0])])
+    counted = chunks.unpack([*blobs, uncounted], len(boundaries) + 1)
+    grams, counts = chunks.summed(counted[:-1], counted[-1])
 
     seams, inner = [], []
     for length, nodes in enumerate(prefix_nodes(grams, counts), 1):
@@ -199,7 +203,7 @@ def _merged(counted: np.ndarray, boundaries: np.ndarray) -> dict:
             )
         inner.append(_rarities(nodes.count[1:-1], grams[length - 1, nodes.first[1:-1]]))
     return {
-        "grams": chunks.pack(np.vstack([grams, counts])),
+        "grams": chunks.pack([*grams, counts]),
         "tokens": counts[grams[0] != chunks.START].sum(),
         "inner": inner,
         "seams": seams,
@@ -245,18 +249,21 @@ class _Totals:
 def _write_tries(counts: DataFrame, totals: _Totals, order: int, folder: str) -> dict[int, str]:
     """Each attempt writes a file of its own, and only those of finished tasks are returned."""
 
+    def write(shard: int, blob: bytes) -> str:
+        counted = chunks.unpack([blob], order + 1)
+        grams, levels = counted[:-1], prefix_nodes(counted[:-1], counted[-1])
+        for length, nodes in enumerate(levels, 1):
+            for node in (0, -1):
+                prefix = tuple(grams[:length, nodes.first[node]].tolist())
+                nodes.count[node], nodes.followers[node] = totals.seams[prefix]
+        path = f"{folder}/tries/{shard:07d}-{uuid.uuid4().hex}.trie"
+        Trie.build(grams, levels, totals.discounts, totals.step).write(path)
+        return path
+
     def build(batches):
         for batch in batches:
             for shard, blob in zip(batch["shard"].to_pylist(), batch["grams"]):
-                counted = chunks.unpack([blob.as_py()], order + 1)
-                grams, levels = counted[:-1], prefix_nodes(counted[:-1], counted[-1])
-                for length, nodes in enumerate(levels, 1):
-                    for node in (0, -1):
-                        prefix = tuple(grams[:length, nodes.first[node]].tolist())
-                        nodes.count[node], nodes.followers[node] = totals.seams[prefix]
-                path = f"{folder}/tries/{shard:07d}-{uuid.uuid4().hex}.trie"
-                Trie.build(grams, levels, totals.discounts, totals.step).write(path)
-                yield pa.record_batch({"shard": [shard], "path": [path]})
+                yield pa.record_batch({"shard": [shard], "path": [write(shard, blob.as_py())]})
 
     built = counts.select("shard", "grams").mapInArrow(build, "shard bigint, path string")
     return dict(built.collect())

@@ -56,18 +56,14 @@ def score_texts(
     def ask(batches):
         for batch in batches:
             for chunk, tokens in zip(batch["chunk"], batch["tokens"]):
-                grams, _ = chunks.distinct_windows(chunks.unpack([tokens.as_py()], 1)[0], order)
-                shards, runs = zip(*chunks.shard_ranges(grams, boundaries))
-                blobs = [chunks.pack(grams[:, run]) for run in runs]
-                yield _messages([chunk.as_py()] * len(runs), shards, blobs)
+                yield _questions(chunk.as_py(), chunks.unpack([tokens.as_py()], 1)[0], boundaries)
 
     def answer(batches):
         for batch in sliced(batches, "body", _QUESTION_BYTES):
             for shard, rows in itertools.groupby(batch.to_pylist(), itemgetter("shard")):
                 askers, bodies = zip(*map(itemgetter("chunk", "body"), rows))
-                questions = [chunks.unpack([body], order) for body in bodies]
-                answers = _look_up(paths[shard], np.hstack(questions))
-                cuts = np.cumsum([question.shape[1] for question in questions])[:-1]
+                answers = _look_up(paths[shard], chunks.unpack(bodies, order))
+                cuts = np.cumsum([chunks.packed_width(body) for body in bodies])[:-1]
                 blobs = [chunks.pack(part) for part in np.hsplit(answers, cuts)]
                 yield _messages(askers, [shard] * len(askers), blobs)
 
@@ -96,6 +92,12 @@ def _messages(senders: Sequence[int], shards: Sequence[int], bodies: list[bytes]
     return pa.record_batch({"chunk": list(senders), "shard": list(shards), "body": bodies})
 
 
+def _questions(chunk: int, tokens: np.ndarray, boundaries: np.ndarray) -> pa.RecordBatch:
+    grams, _ = chunks.distinct_windows(tokens, order=len(boundaries))
+    shards, runs = zip(*chunks.shard_ranges(grams, boundaries))
+    return _messages([chunk] * len(runs), shards, [chunks.pack(grams[:, run]) for run in runs])
+
+
 def _look_up(path: str | None, grams: np.ndarray) -> np.ndarray:
     """A shard in whose range no n-gram was seen has no file."""
     if path:
@@ -107,19 +109,23 @@ def _scores(
     tokens: np.ndarray, answers: np.ndarray, order: int, outcomes: int, table: np.ndarray
 ) -> list[np.ndarray]:
     """Combine, for each token, the answers for the n-grams that begin at it and before it."""
-    _, gram = chunks.distinct_windows(tokens, order)
+    _, gram = chunks.window_ranks(tokens, order)
     starts = np.flatnonzero(tokens[tokens != chunks.PADDING] == chunks.START)
     lengths = np.diff(starts, append=len(gram))
-    place = np.arange(len(gram)) - np.repeat(starts, lengths)
-
-    counts = answers[0, gram]
-    base = probability = (counts + 1) / outcomes
-    for back in range(1, order):
-        context = np.roll(gram, back)
-        weight, share = table[answers[2 * back - 1, context]], table[answers[2 * back, context]]
-        probability = np.where(place >= back, share + weight * probability, probability)
+    text = np.repeat(np.arange(len(starts), dtype=np.int32), lengths)
 
     def per_text(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(np.where(place > 0, values, 0), starts)
+        values[starts] = 0
+        return np.add.reduceat(values, starts, dtype=np.result_type(values, np.int64))
 
-    return [lengths - 1, per_text(counts > 0), *map(per_text, np.log10([base, probability]))]
+    known = per_text(answers[0][gram] > 0)
+    probability = (answers[0][gram] + 1) / outcomes
+    base_score = per_text(np.log10(probability))
+    for back in range(1, order):
+        weight, share = (table[answers[row][gram[:-back]]] for row in (2 * back - 1, 2 * back))
+        # A context does not reach back beyond the start of its text.
+        other_text = text[:-back] != text[back:]
+        weight[other_text], share[other_text] = 1, 0
+        probability[back:] *= weight
+        probability[back:] += share
+    return [lengths - 1, known, base_score, per_text(np.log10(probability))]

@@ -19,6 +19,8 @@ from shopgauge.llm.elias_fano import EliasFano
 # The code for a probability of zero. Code 0 is a probability of one.
 NEVER = 255
 
+_SMALL = 1 << 22
+
 
 class Nodes(NamedTuple):
     """The distinct prefixes of one length among sorted n-grams.
@@ -116,15 +118,14 @@ class Trie(NamedTuple):
             answers[2 * depth] = np.where(node >= 0, level.shares[node], NEVER)[prefix]
         return answers
 
-    def write(self, uri: str) -> int:
-        """Store the arrays one after another, uncompressed, and return the size of the file."""
+    def write(self, uri: str) -> None:
+        """Store the arrays one after another, uncompressed and aligned."""
         system, path = fs.FileSystem.from_uri(uri)
         system.create_dir(path.rpartition("/")[0])
         with system.open_output_stream(path) as file:
             for array in self._arrays():
                 pa.ipc.write_tensor(pa.Tensor.from_numpy(array), file)
                 file.write(bytes(-file.tell() % 64))
-            return file.tell()
 
     @classmethod
     def open(cls, uri: str) -> Trie:
@@ -163,10 +164,16 @@ def prefix_nodes(grams: np.ndarray, counts: np.ndarray) -> list[Nodes]:
 
 
 def dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``np.unique`` with its inverse, but only the distinct values are sorted."""
-    encoded = pa.array(values.ravel()).dictionary_encode()
-    distinct, rank = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    return distinct, rank[encoded.indices.to_numpy()].reshape(values.shape)
+    """Like ``np.unique`` with its inverse, but the small values, which are most, need no sort."""
+    is_large = values >= _SMALL
+    large, large_rank = np.unique(values[is_large], return_inverse=True)
+    limit = int(values.max(initial=0, where=~is_large)) + 1
+    slots = values.astype(np.int32)
+    slots[is_large] = limit + large_rank
+    used = np.zeros(limit + len(large), bool)
+    used[slots] = True
+    rank = np.cumsum(used, dtype=np.int32) - 1
+    return np.concatenate([np.flatnonzero(used[:limit]), large]), rank[slots]
 
 
 def probability_table(step: float) -> np.ndarray:

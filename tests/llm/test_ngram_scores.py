@@ -85,8 +85,8 @@ def test_elias_fano_takes_a_few_bits_more_than_the_gaps_need():
 def test_scores_equal_a_plain_model_however_it_is_sharded(spark, monkeypatch, order, shard_bytes):
     monkeypatch.setattr(ngram_model, "CODEBOOK_WORDS", 20)
     # One phrase is so frequent that what follows it fills several shards.
-    phrases = " ".join(f"of the {word}" for word in prose(700, seed=99).split())
-    texts = [*ODD_TEXTS, phrases, *(prose(30, seed % 40) for seed in range(60))]
+    phrases = [" ".join(f"of the {n}" for n in range(at, at + 16)) for at in range(0, 1500, 15)]
+    texts = [*ODD_TEXTS, *phrases, *(prose(30, seed % 40) for seed in range(60))]
     model = train_ngram_model(
         documents(spark, texts), order=order, chunk_bytes=2000, shard_bytes=shard_bytes
     )
