@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import math
-import uuid
+import secrets
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -29,6 +29,8 @@ from shopgauge.sources.stored import load, store
 
 CHUNK_BYTES = 6 << 20
 SHARD_BYTES = 8 << 20
+# Tasks carry about 32 bytes for each shard. Beyond this number, shards grow instead of multiplying.
+MAX_SHARDS = 1 << 20
 # The samples that choose the codebook and the cuts. They decide where n-grams go, not what counts.
 CODEBOOK_SAMPLE_BYTES = 128 << 20
 CODEBOOK_WORDS = 1 << 20
@@ -50,7 +52,7 @@ _MERGED = pa.schema(
 
 @dataclass(frozen=True)
 class NgramModel:
-    """What is needed to use the trie ``files``, one per shard, of a trained model.
+    """What is needed to use the tries in ``folder``: the ``tags`` of their files, or 0 for none.
 
     ``tokens`` is the number of training tokens and ``words`` that of different ones; both include
     the end of a text. ``step`` is the distance, in log10, between two stored probabilities.
@@ -60,10 +62,16 @@ class NgramModel:
     tokens: int
     words: int
     step: float
-    files: list[str]
+    folder: str
+    tags: np.ndarray
     boundaries: np.ndarray
     codebook: chunks.Codebook
 
+    def trie(self, shard: int) -> Trie | None:
+        """A shard's trie, unless no n-gram in its range was seen."""
+        tag = self.tags[shard]
+        return Trie.open(_trie_path(self.folder, shard, tag)) if tag else None
+
 
 def train_ngram_model(
     docs: DataFrame,
@@ -93,7 +101,7 @@ def train_ngram_model(
     texts = docs.select(utf8("text").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     codebook = _codebook(texts.sample(min(1.0, CODEBOOK_SAMPLE_BYTES / size), seed=0), chunk_bytes)
-    shards = math.ceil(size / shard_bytes)
+    shards = min(math.ceil(size / shard_bytes), MAX_SHARDS)
     boundaries = _boundaries(texts, size, shards, codebook, order, chunk_bytes)
 
     def count(batches):
@@ -109,16 +117,18 @@ def train_ngram_model(
     merged = partial.groupBy("shard").applyInArrow(merge, from_arrow_schema(_MERGED))
     with settings(spark, _RELEASE_SHUFFLES), temporary_table(merged, "ngram-counts") as counts:
         totals = _Totals(counts.drop("grams").toArrow().to_pylist(), order)
-        paths = _write_tries(counts, totals, order, folder)
+        written = _write_tries(counts, totals, order, folder).toArrow()
 
-    paths = [paths.get(shard) for shard in range(boundaries.shape[1] + 1)]
-    return NgramModel(order, totals.tokens, totals.words, totals.step, paths, boundaries, codebook)
+    tags = np.zeros(boundaries.shape[1] + 1, np.int64)
+    tags[written["shard"].to_numpy()] = written["tag"].to_numpy()
+    statistics = (totals.tokens, totals.words, totals.step)
+    return NgramModel(order, *statistics, folder, tags, boundaries, codebook)
 
 
 def save_ngram_model(spark: SparkSession, model: NgramModel, folder: str) -> None:
     """Store what :func:`load_ngram_model` needs. The trie files stay where they are."""
-    facts = {name: getattr(model, name) for name in ("order", "tokens", "words", "step", "files")}
-    arrays = {"boundaries": model.boundaries.ravel(), **model.codebook._asdict()}
+    facts = {name: getattr(model, name) for name in ("order", "tokens", "words", "step", "folder")}
+    arrays = dict(tags=model.tags, boundaries=model.boundaries.ravel(), **model.codebook._asdict())
     columns = {name: [values] for name, values in arrays.items()}
     store(small_table(spark, facts=[json.dumps(facts)], **columns), f"{folder}/model")
 
@@ -127,11 +137,11 @@ def load_ngram_model(spark: SparkSession, folder: str) -> NgramModel:
     """The model that was last saved in ``folder``."""
     stored = load(spark, f"{folder}/model").toArrow()
     facts = json.loads(stored["facts"][0].as_py())
-    boundaries, hashes, codes = (
-        stored[name][0].values.to_numpy() for name in ("boundaries", "hashes", "codes")
+    tags, boundaries, hashes, codes = (
+        stored[name][0].values.to_numpy() for name in ("tags", "boundaries", "hashes", "codes")
     )
-    codebook = chunks.Codebook(hashes, codes)
-    return NgramModel(**facts, boundaries=boundaries.reshape(facts["order"], -1), codebook=codebook)
+    boundaries, codebook = boundaries.reshape(facts["order"], -1), chunks.Codebook(hashes, codes)
+    return NgramModel(**facts, tags=tags, boundaries=boundaries, codebook=codebook)
 
 
 def _codebook(sample: DataFrame, chunk_bytes: int) -> chunks.Codebook:
@@ -246,24 +256,28 @@ class _Totals:
         self.step = -math.log10(least) / (NEVER - 1)
 
 
-def _write_tries(counts: DataFrame, totals: _Totals, order: int, folder: str) -> dict[int, str]:
-    """Each attempt writes a file of its own, and only those of finished tasks are returned."""
+def _trie_path(folder: str, shard: int, tag: int) -> str:
+    return f"{folder}/tries/{shard:07d}-{tag:016x}.trie"
+
+
+def _write_tries(counts: DataFrame, totals: _Totals, order: int, folder: str) -> DataFrame:
+    """Each attempt writes under a ``tag`` of its own, and only finished tasks report theirs."""
 
-    def write(shard: int, blob: bytes) -> str:
+    def write(shard: int, blob: bytes) -> int:
         counted = chunks.unpack([blob], order + 1)
         grams, levels = counted[:-1], prefix_nodes(counted[:-1], counted[-1])
         for length, nodes in enumerate(levels, 1):
             for node in (0, -1):
                 prefix = tuple(grams[:length, nodes.first[node]].tolist())
                 nodes.count[node], nodes.followers[node] = totals.seams[prefix]
-        path = f"{folder}/tries/{shard:07d}-{uuid.uuid4().hex}.trie"
-        Trie.build(grams, levels, totals.discounts, totals.step).write(path)
-        return path
+        tag = 1 + secrets.randbits(62)
+        trie = Trie.build(grams, levels, totals.discounts, totals.step)
+        trie.write(_trie_path(folder, shard, tag))
+        return tag
 
     def build(batches):
         for batch in batches:
             for shard, blob in zip(batch["shard"].to_pylist(), batch["grams"]):
-                yield pa.record_batch({"shard": [shard], "path": [write(shard, blob.as_py())]})
+                yield pa.record_batch({"shard": [shard], "tag": [write(shard, blob.as_py())]})
 
-    built = counts.select("shard", "grams").mapInArrow(build, "shard bigint, path string")
-    return dict(built.collect())
+    return counts.select("shard", "grams").mapInArrow(build, "shard bigint, tag bigint")

@@ -44,7 +44,7 @@ def score_texts(
     fields = StructType.fromDDL(_SCORE_FIELDS)
     kept = docs.select(*keep).drop(*fields.names).schema
     texts = docs.select(F.struct(*kept.names).alias("row"), utf8("text").alias("text"))
-    codebook, boundaries, paths, order = model.codebook, model.boundaries, model.files, model.order
+    codebook, boundaries, order = model.codebook, model.boundaries, model.order
     outcomes, table = model.tokens + model.words + 1, probability_table(model.step)
 
     def encode(batches):
@@ -62,7 +62,7 @@ def score_texts(
         for batch in sliced(batches, "body", _QUESTION_BYTES):
             for shard, rows in itertools.groupby(batch.to_pylist(), itemgetter("shard")):
                 askers, bodies = zip(*map(itemgetter("chunk", "body"), rows))
-                answers = _look_up(paths[shard], chunks.unpack(bodies, order))
+                answers = _look_up(model.trie(shard), chunks.unpack(bodies, order))
                 cuts = np.cumsum([chunks.packed_width(body) for body in bodies])[:-1]
                 blobs = [chunks.pack(part) for part in np.hsplit(answers, cuts)]
                 yield _messages(askers, [shard] * len(askers), blobs)
@@ -98,10 +98,10 @@ def _questions(chunk: int, tokens: np.ndarray, boundaries: np.ndarray) -> pa.Rec
     return _messages([chunk] * len(runs), shards, [chunks.pack(grams[:, run]) for run in runs])
 
 
-def _look_up(path: str | None, grams: np.ndarray) -> np.ndarray:
-    """A shard in whose range no n-gram was seen has no file."""
-    if path:
-        return Trie.open(path).look_up(grams)
+def _look_up(trie: Trie | None, grams: np.ndarray) -> np.ndarray:
+    """Without a trie, no word has a count, no context a weight and no n-gram a share."""
+    if trie:
+        return trie.look_up(grams)
     return np.tile(np.array([[0, *[0, NEVER] * (len(grams) - 1)]]).T, grams.shape[1])
 
 
