@@ -17,7 +17,7 @@ class EliasFano(NamedTuple):
     """The Elias-Fano code of a sequence (Vigna, "Quasi-succinct indices", 2013).
 
     ``lower`` packs the low bits of each value. ``upper`` has the rest in unary: value i sets the
-    bit at its high part plus i. ``ranks`` counts the zeros and ones before each word of ``upper``.
+    bit at its high part plus i. ``ranks`` counts the ones before each word of ``upper``.
     ``shape`` is the length, the number of low bits and the last value. All four are arrays, which
     may be views of a mapped file, and all methods take a whole array of questions.
     """
@@ -39,13 +39,13 @@ class EliasFano(NamedTuple):
         unary[(values >> width) + np.arange(count)] = 1
         upper = _words(unary)
         ones = np.bitwise_count(upper).astype(np.int64)
-        before = np.cumsum(ones) - ones
-        ranks = np.array([64 * np.arange(len(upper)) - before, before], np.uint32)
+        ranks = (np.cumsum(ones) - ones).astype(np.uint32)
         return cls(np.array([count, width, last]), lower, upper, ranks)
 
     def at(self, indexes: np.ndarray) -> np.ndarray:
         """The values at the given positions."""
-        return (self._select(1, indexes) - indexes) << self.shape[1] | self._low(indexes)
+        high = self._select(1, self.ranks, indexes) - indexes
+        return high << self.shape[1] | self._low(indexes)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position of the first value not below each target, and whether it is the target.
@@ -55,20 +55,19 @@ class EliasFano(NamedTuple):
         count, width, last = self.shape.tolist()
         high, low = np.minimum(targets, last) >> width, targets & (1 << width) - 1
         # Values with one high part lie between two consecutive zeros of the unary code.
-        begin = np.where(high > 0, self._select(0, np.maximum(high - 1, 0)) - high + 1, 0)
-        end = self._select(0, high) - high
-
-        equal = np.zeros(len(targets), bool)
-        unsettled = np.flatnonzero(begin < end)
-        while len(unsettled):
-            first, stop, wanted = begin[unsettled], end[unsettled], low[unsettled]
-            middle = (first + stop) >> 1
-            found = self._low(middle)
-            equal[unsettled[found == wanted]] = True
-            begin[unsettled] = first = np.where(found < wanted, middle + 1, first)
-            end[unsettled] = stop = np.where(found < wanted, stop, middle)
-            unsettled = unsettled[first < stop]
-        return np.where(targets > last, count, begin), equal & (targets <= last)
+        zeros = 64 * np.arange(len(self.ranks), dtype=np.uint32) - self.ranks
+        begin = np.where(high > 0, self._select(0, zeros, np.maximum(high - 1, 0)) - high + 1, 0)
+        end = self._select(0, zeros, high) - high
+
+        # A binary search among their low bits, in steps of falling powers of two.
+        sizes = end - begin
+        for power in reversed(range(int(sizes.max(initial=0)).bit_length())):
+            wide = np.flatnonzero(sizes >= 1 << power)
+            last_skipped = np.minimum(begin[wide] + (1 << power), end[wide]) - 1
+            below = self._low(last_skipped) < low[wide]
+            begin[wide[below]] = last_skipped[below] + 1
+        equal = (begin < end) & (self._low(begin) == low) & (targets <= last)
+        return np.where(targets > last, count, begin), equal
 
     def _low(self, indexes: np.ndarray) -> np.ndarray:
         """Any 56 bits lie within the eight bytes from the one that holds their first."""
@@ -77,10 +76,10 @@ class EliasFano(NamedTuple):
         offsets = indexes * width
         return from_each_byte[offsets >> 3] >> (offsets & 7) & (1 << width) - 1
 
-    def _select(self, bit: int, ordinals: np.ndarray) -> np.ndarray:
-        """The positions in ``upper`` of the zeros or ones with these ordinal numbers."""
-        word = np.searchsorted(self.ranks[bit], ordinals.astype(np.uint32), "right") - 1
-        rest = (ordinals - self.ranks[bit][word]).astype(np.uint8)
+    def _select(self, bit: int, ranks: np.ndarray, ordinals: np.ndarray) -> np.ndarray:
+        """Where in ``upper`` the zeros or ones with these ordinals are, given their ``ranks``."""
+        word = np.searchsorted(ranks, ordinals.astype(np.uint32), "right") - 1
+        rest = (ordinals - ranks[word]).astype(np.uint8)
         bits = self.upper[word] if bit else ~self.upper[word]
         passed = np.zeros(len(word), np.uint8)
         for half, kind in ((32, np.uint32), (16, np.uint16), (8, np.uint8)):

@@ -12,15 +12,17 @@ import zstandard
 from xxhash import xxh3_64_intdigest
 
 from shopgauge.llm.arrays import positions_in, run_starts
-from shopgauge.llm.ngram_trie import dense_ranks
+from shopgauge.llm.ngram_trie import SHORT_CODES
 
 # A text is START, its words, END and enough PADDING for an n-gram to begin at its END.
 PADDING, START, END = range(3)
 _FIRST_WORD = 3
+CODEBOOK_WORDS = SHORT_CODES - _FIRST_WORD
 # Hashes have this bit set, which keeps them apart from the short codes.
 _HASHED = 1 << 62
 _ESCAPE = (1 << 24) - 1
 _ZSTD_LEVEL = 1
+_END_BLOCK = zstandard.COMPRESSOBJ_FLUSH_BLOCK
 
 
 class Codebook(NamedTuple):
@@ -40,8 +42,9 @@ class Codebook(NamedTuple):
     def encode(self, texts: pa.Array, order: int) -> np.ndarray:
         """The identifiers of the texts' tokens, one text after another."""
         hashes, word, counts = hashed_words(texts)
-        found = positions_in(self.hashes, hashes)
-        hashes[found >= 0] = self.codes[found[found >= 0]]
+        rising = np.argsort(hashes)
+        found = positions_in(self.hashes, hashes[rising])
+        hashes[rising[found >= 0]] = self.codes[found[found >= 0]]
 
         extras = np.arange(len(counts)) * (order + 1)
         starts = np.cumsum(counts) - counts + extras
@@ -68,7 +71,7 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def window_ranks(tokens: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Where each of the sorted, distinct n-grams begins, and which begins at each real token."""
-    vocabulary, local = dense_ranks(tokens)
+    vocabulary, local = _dense_ranks(tokens)
     begins = np.flatnonzero(tokens != PADDING)
     examples, gram = _distinct([local[shift:][begins] for shift in range(order)], len(vocabulary))
     return begins[examples], gram
@@ -85,7 +88,7 @@ def distinct_windows(tokens: np.ndarray, order: int) -> tuple[np.ndarray, np.nda
 
 def summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct n-grams with their total counts. They overwrite the given ones."""
-    vocabulary, local = dense_ranks(grams)
+    vocabulary, local = _dense_ranks(grams)
     examples, gram = _distinct(local, len(vocabulary))
     for row in grams:
         row[: len(examples)] = row[examples]
@@ -108,7 +111,10 @@ def pack(rows: Sequence[np.ndarray]) -> bytes:
     planes = [np.minimum(row, _ESCAPE).astype("<u4").view(np.uint8) for row in rows]
     parts = [plane[byte::4].tobytes() for plane in planes for byte in range(3)]
     parts += [row[row >= _ESCAPE].astype("<i8").tobytes() for row in rows]
-    return len(rows[0]).to_bytes(4, "little") + zstandard.compress(b"".join(parts), _ZSTD_LEVEL)
+    # Each run is a block, and so gets a Huffman code of its own.
+    stream = zstandard.ZstdCompressor(_ZSTD_LEVEL).compressobj(sum(map(len, parts)))
+    blocks = [stream.compress(run) + stream.flush(_END_BLOCK) for run in parts]
+    return b"".join([len(rows[0]).to_bytes(4, "little"), *blocks, stream.flush()])
 
 
 def unpack(blobs: Sequence[bytes], height: int) -> np.ndarray:
@@ -128,6 +134,19 @@ def packed_width(blob: bytes) -> int:
     return int.from_bytes(blob[:4], "little")
 
 
+def _dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``np.unique`` with its inverse, but the small values, which are most, need no sort."""
+    is_large = values >= SHORT_CODES
+    large, large_rank = np.unique(values[is_large], return_inverse=True)
+    limit = int(values.max(initial=0, where=~is_large)) + 1
+    slots = values.astype(np.int32)
+    slots[is_large] = limit + large_rank
+    used = np.zeros(limit + len(large), bool)
+    used[slots] = True
+    rank = np.cumsum(used, dtype=np.int32) - 1
+    return np.concatenate([np.flatnonzero(used[:limit]), large]), rank[slots]
+
+
 def _distinct(local: Sequence[np.ndarray], words: int) -> tuple[np.ndarray, np.ndarray]:
     """An example of each distinct n-gram in their order, and which of them each n-gram is.
 

@@ -12,6 +12,7 @@ import math
 import secrets
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,11 +34,9 @@ SHARD_BYTES = 8 << 20
 MAX_SHARDS = 1 << 20
 # The samples that choose the codebook and the cuts. They decide where n-grams go, not what counts.
 CODEBOOK_SAMPLE_BYTES = 128 << 20
-CODEBOOK_WORDS = 1 << 20
 SAMPLES_PER_SHARD = 64
 SAMPLED_TEXT_SHARE = 0.02
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _NUMBERS = pa.list_(pa.int64())
 _MERGED = pa.schema(
     {
@@ -100,9 +99,11 @@ def train_ngram_model(
     folder = files.qualified(spark, folder or scratch_folder(spark, "ngram-model"))
     texts = docs.select(utf8("text").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    codebook = _codebook(texts.sample(min(1.0, CODEBOOK_SAMPLE_BYTES / size), seed=0), chunk_bytes)
     shards = min(math.ceil(size / shard_bytes), MAX_SHARDS)
-    boundaries = _boundaries(texts, size, shards, codebook, order, chunk_bytes)
+    with frugally(spark, chunk_bytes):
+        sample = texts.sample(min(1.0, CODEBOOK_SAMPLE_BYTES / size), seed=0)
+        codebook = _codebook(sample, chunk_bytes)
+        boundaries = _boundaries(texts, size, shards, codebook, order, chunk_bytes)
 
     def count(batches):
         for batch in sliced(batches, "text", chunk_bytes):
@@ -115,7 +116,7 @@ def train_ngram_model(
 
     partial = texts.mapInArrow(count, "shard int, grams binary")
     merged = partial.groupBy("shard").applyInArrow(merge, from_arrow_schema(_MERGED))
-    with settings(spark, _RELEASE_SHUFFLES), temporary_table(merged, "ngram-counts") as counts:
+    with frugally(spark, chunk_bytes), temporary_table(merged, "ngram-counts") as counts:
         totals = _Totals(counts.drop("grams").toArrow().to_pylist(), order)
         written = _write_tries(counts, totals, order, folder).toArrow()
 
@@ -144,6 +145,19 @@ def load_ngram_model(spark: SparkSession, folder: str) -> NgramModel:
     return NgramModel(**facts, tags=tags, boundaries=boundaries, codebook=codebook)
 
 
+def frugally(spark: SparkSession, chunk_bytes: int) -> AbstractContextManager:
+    """Settings for steps whose results are stored at once.
+
+    Python is handed no more than about a chunk at a time, and a step's shuffle files go when it
+    ends instead of at the next garbage collection.
+    """
+    values = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(chunk_bytes * 15 // 16 + 1),
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
+    return settings(spark, values)
+
+
 def _codebook(sample: DataFrame, chunk_bytes: int) -> chunks.Codebook:
     def count(batches):
         for batch in sliced(batches, "text", chunk_bytes):
@@ -151,9 +165,8 @@ def _codebook(sample: DataFrame, chunk_bytes: int) -> chunks.Codebook:
             yield pa.record_batch({"hash": hashes, "count": np.bincount(word)})
 
     counts = sample.mapInArrow(count, "hash bigint, count bigint").groupBy("hash").sum("count")
-    frequent = counts.orderBy(F.desc("sum(count)"), "hash").limit(CODEBOOK_WORDS).select("hash")
-    with settings(sample.sparkSession, _RELEASE_SHUFFLES):
-        return chunks.Codebook.of(frequent.toArrow()["hash"].to_numpy())
+    frequent = counts.orderBy(F.desc("sum(count)"), "hash").limit(chunks.CODEBOOK_WORDS)
+    return chunks.Codebook.of(frequent.select("hash").toArrow()["hash"].to_numpy())
 
 
 def _boundaries(

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from shopgauge.llm import ngram_chunks as chunks
 from shopgauge.llm.batches import sliced, utf8
-from shopgauge.llm.ngram_model import CHUNK_BYTES, NgramModel
+from shopgauge.llm.ngram_model import CHUNK_BYTES, NgramModel, frugally
 from shopgauge.llm.ngram_trie import NEVER, Trie, probability_table
 from shopgauge.session import materialized
 
@@ -77,13 +77,15 @@ def score_texts(
     # Stored, so that a chunk and its number are the same for the questions and for the answers.
     layout = StructType().add("rows", ArrayType(kept)).add("tokens", "binary")
     numbered = texts.mapInArrow(encode, layout).withColumn("chunk", F.monotonically_increasing_id())
-    encoded = materialized(numbered, "encoded-texts")
+    with frugally(docs.sparkSession, chunk_bytes):
+        encoded = materialized(numbered, "encoded-texts")
 
     message = "chunk bigint, shard bigint, body binary"
     questions = encoded.select("chunk", "tokens").mapInArrow(ask, message)
     # Rebalancing lets Spark split the questions of a shard that gets many among several tasks.
     delivered = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
-    replies = delivered.mapInArrow(answer, message).groupBy("chunk")
+    with frugally(docs.sparkSession, chunk_bytes):
+        replies = materialized(delivered.mapInArrow(answer, message), "answers").groupBy("chunk")
     result = StructType([*encoded.schema["rows"].dataType.elementType, *fields])
     return encoded.groupBy("chunk").cogroup(replies).applyInArrow(total, result)
 

@@ -18,8 +18,8 @@ from shopgauge.llm.elias_fano import EliasFano
 
 # The code for a probability of zero. Code 0 is a probability of one.
 NEVER = 255
-
-_SMALL = 1 << 22
+# Word identifiers below this are short codes, and the others hashes.
+SHORT_CODES = 1 << 20
 
 
 class Nodes(NamedTuple):
@@ -58,12 +58,14 @@ class Level(NamedTuple):
 
 
 class Trie(NamedTuple):
-    """The shard's sorted ``vocabulary``, whose positions are its first level, and further levels.
+    """The first words of a shard's n-grams as ``roots``, and the ``levels`` below them.
 
-    ``totals`` are running sums of the exact counts of the words that begin the shard's n-grams.
+    ``totals`` are running sums of the roots' exact counts. Words with a short code are stored under
+    it, and the others under their place in the sorted ``hashes``, counted on from the codes.
     """
 
-    vocabulary: np.ndarray
+    hashes: np.ndarray
+    roots: EliasFano
     totals: EliasFano
     levels: list[Level]
 
@@ -72,28 +74,23 @@ class Trie(NamedTuple):
         cls, grams: np.ndarray, nodes: Sequence[Nodes], discounts: Sequence[float], step: float
     ) -> Trie:
         """Smooth the counts of sorted, distinct ``grams`` by interpolated absolute discounting."""
-        vocabulary, local = dense_ranks(grams)
-        roots = local[0, nodes[0].first]
-        counts, followers = np.zeros((2, len(vocabulary)), np.int64)
-        counts[roots], followers[roots] = nodes[0].count, nodes[0].followers
-        trie = cls(vocabulary, EliasFano.encode(_running_sums(counts)), [])
-
-        owner = local[0]
-        for words, level, discount in zip(local[1:], nodes[1:], discounts):
-            parent, word = owner[level.first], words[level.first] + 1
-            greatest = np.zeros(len(counts), np.int64)
-            np.maximum.at(greatest, parent, word)
-            trie.levels.append(
+        hashes = np.sort(grams[grams >= SHORT_CODES])
+        hashes = hashes[run_starts(hashes)]
+        levels = []
+        for words, above, level, discount in zip(grams[1:], nodes, nodes[1:], discounts):
+            pointers = np.searchsorted(level.first, np.append(above.first, len(words)))
+            word, sizes = _stored(words[level.first], hashes) + 1, np.diff(pointers)
+            word += np.repeat(_running_sums(word[pointers[1:-1] - 1]), sizes)
+            levels.append(
                 Level(
-                    EliasFano.encode(_running_sums(np.bincount(parent, minlength=len(counts)))),
-                    EliasFano.encode(np.append(0, _running_sums(greatest)[parent] + word)),
-                    _quantised(level.count - discount, counts[parent], step, otherwise=NEVER),
-                    _quantised(discount * followers, counts, step, otherwise=0),
+                    EliasFano.encode(pointers),
+                    EliasFano.encode(np.append(0, word)),
+                    _quantised(level.count - discount, above.count.repeat(sizes), step, NEVER),
+                    _quantised(discount * above.followers, above.count, step, otherwise=0),
                 )
             )
-            owner = np.repeat(np.arange(len(word)), np.diff(level.first, append=len(words)))
-            counts, followers = level.count, level.followers
-        return trie
+        roots, totals = _stored(grams[0, nodes[0].first], hashes), _running_sums(nodes[0].count)
+        return cls(hashes, EliasFano.encode(roots), EliasFano.encode(totals), levels)
 
     def look_up(self, grams: np.ndarray) -> np.ndarray:
         """Rows with the count of each n-gram's first word, then a weight and a share per level."""
@@ -101,19 +98,19 @@ class Trie(NamedTuple):
         # Sorted n-grams share prefixes, each of which is searched for once.
         starts = run_starts(grams[0])
         prefix = np.cumsum(starts) - 1
-        node = positions_in(self.vocabulary, grams[0, starts])
+        word = _stored(grams[0, starts], self.hashes)
+        position, is_stored = self.roots.successor(np.maximum(word, 0))
+        node = np.where(is_stored & (word >= 0), position, -1)
         known = np.maximum(node, 0)
         answers[0] = ((self.totals.at(known + 1) - self.totals.at(known)) * (node >= 0))[prefix]
 
         for depth, level in enumerate(self.levels, 1):
             answers[2 * depth - 1] = np.where(node >= 0, level.weights[node], 0)[prefix]
             starts = starts | run_starts(grams[depth])
-            parent, word = node[prefix[starts]], grams[depth, starts]
-            asked = np.flatnonzero(parent >= 0)
-            word = positions_in(self.vocabulary, word[asked])
-            asked, word = asked[word >= 0], word[word >= 0]
+            parent, word = node[prefix[starts]], _stored(grams[depth, starts], self.hashes)
+            asked = np.flatnonzero((parent >= 0) & (word >= 0))
             node = np.full(len(parent), -1)
-            node[asked] = level.children(parent[asked], word)
+            node[asked] = level.children(parent[asked], word[asked])
             prefix = np.cumsum(starts) - 1
             answers[2 * depth] = np.where(node >= 0, level.shares[node], NEVER)[prefix]
         return answers
@@ -141,13 +138,13 @@ class Trie(NamedTuple):
         def sequence() -> EliasFano:
             return EliasFano(*(arrays.pop(0) for _ in EliasFano._fields))
 
-        trie = cls(arrays.pop(0), sequence(), [])
+        trie = cls(arrays.pop(0), sequence(), sequence(), [])
         while arrays:
             trie.levels.append(Level(sequence(), sequence(), arrays.pop(0), arrays.pop(0)))
         return trie
 
     def _arrays(self) -> Iterator[np.ndarray]:
-        yield from (self.vocabulary, *self.totals)
+        yield from (self.hashes, *self.roots, *self.totals)
         for level in self.levels:
             yield from (*level.pointers, *level.words, level.shares, level.weights)
 
@@ -160,20 +157,7 @@ def prefix_nodes(grams: np.ndarray, counts: np.ndarray) -> list[Nodes]:
         np.add.reduceat(below > 0, np.searchsorted(longer, first), dtype=np.int64)
         for first, longer, below in zip(firsts, firsts[1:], totals[1:])
     ]
-    return list(map(Nodes, firsts, totals, [*followers, np.zeros_like(counts)]))
-
-
-def dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``np.unique`` with its inverse, but the small values, which are most, need no sort."""
-    is_large = values >= _SMALL
-    large, large_rank = np.unique(values[is_large], return_inverse=True)
-    limit = int(values.max(initial=0, where=~is_large)) + 1
-    slots = values.astype(np.int32)
-    slots[is_large] = limit + large_rank
-    used = np.zeros(limit + len(large), bool)
-    used[slots] = True
-    rank = np.cumsum(used, dtype=np.int32) - 1
-    return np.concatenate([np.flatnonzero(used[:limit]), large]), rank[slots]
+    return list(map(Nodes, firsts, totals, [*followers, np.zeros(len(counts), np.int8)]))
 
 
 def probability_table(step: float) -> np.ndarray:
@@ -181,6 +165,14 @@ def probability_table(step: float) -> np.ndarray:
     return np.append(10.0 ** (-step * np.arange(NEVER)), 0.0)
 
 
+def _stored(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Replace hashes, in place, by the numbers they are stored under, or by -1 if there is none."""
+    hashed = np.flatnonzero(words >= SHORT_CODES)
+    found = positions_in(hashes, words[hashed])
+    words[hashed] = np.where(found >= 0, SHORT_CODES + found, -1)
+    return words
+
+
 def _quantised(parts: np.ndarray, wholes: np.ndarray, step: float, otherwise: int) -> np.ndarray:
     """The codes nearest to the ratios of positive parts. All shards use the same grid."""
     codes = np.full(len(parts), otherwise, np.uint8)

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shopgauge.llm import ngram_model, plans
+from shopgauge.llm import ngram_chunks, plans
 from shopgauge.llm.elias_fano import EliasFano
 from shopgauge.llm.ngram_model import train_ngram_model
 from shopgauge.llm.ngram_scores import score_texts
@@ -78,12 +78,12 @@ def test_elias_fano_access_and_successor(numbers):
 
 def test_elias_fano_takes_a_few_bits_more_than_the_gaps_need():
     values = np.cumsum(np.random.default_rng(0).integers(0, 512, 10_000))
-    assert 8 * sum(array.nbytes for array in EliasFano.encode(values)) / len(values) < 8 + 5.5
+    assert 8 * sum(array.nbytes for array in EliasFano.encode(values)) / len(values) < 8 + 4
 
 
 @pytest.mark.parametrize(("order", "shard_bytes"), [(2, 700), (3, 700), (3, 1 << 23), (8, 3000)])
 def test_scores_equal_a_plain_model_however_it_is_sharded(spark, monkeypatch, order, shard_bytes):
-    monkeypatch.setattr(ngram_model, "CODEBOOK_WORDS", 20)
+    monkeypatch.setattr(ngram_chunks, "CODEBOOK_WORDS", 20)
     # One phrase is so frequent that what follows it fills several shards.
     phrases = [" ".join(f"of the {n}" for n in range(at, at + 16)) for at in range(0, 1500, 15)]
     texts = [*ODD_TEXTS, *phrases, *(prose(30, seed % 40) for seed in range(60))]
