@@ -9,15 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopgauge.llm.batches import sliced, utf8
-from shopgauge.llm.documents import document_key, join_on_key
+from shopgauge.llm.bloom import BloomFilter
+from shopgauge.llm.documents import document_key, thin_out
 from shopgauge.llm.spaced_seeds import SpacedSeeds
 from shopgauge.session import materialized
 
-# The Bloom filter that travels with the tasks has at most this many 64-bit words: 32 MB. A larger
-# benchmark lets more seeds through to the join, which changes no result.
-MAX_FILTER_WORDS = 1 << 22
-FILTER_WORDS_PER_SEED = 4
-
 _SEED_FIELDS = "seed bigint, word bigint, words bigint, context array<int>"
 
 
@@ -73,7 +69,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs``, with all columns, in which :func:`find_overlaps` finds nothing."""
     contaminated = _overlaps(docs, benchmark, seeds).select("key").distinct()
-    return join_on_key(docs, materialized(contaminated, "contamination"), "left_anti")
+    return thin_out(docs, contaminated.withColumn("keep_one", F.lit(False)))
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
@@ -81,7 +77,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
     items = benchmark.select("item_id", utf8("text").alias("text")).distinct()
     tested = materialized(_seed_rows(items, seeds), "benchmark-seeds")
     texts = docs.select(document_key().alias("key"), utf8("text").alias("text"))
-    trained = _seed_rows(texts, seeds, _bloom_filter(tested)).drop("words")
+    trained = _seed_rows(texts, seeds, BloomFilter(tested.select("seed"))).drop("words")
     hits = trained.join(
         tested.withColumnsRenamed({"word": "item_word", "context": "item_context"}), "seed"
     )
@@ -109,7 +105,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
     )
 
 
-def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, bloom: np.ndarray | None = None) -> DataFrame:
+def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, bloom: BloomFilter | None = None) -> DataFrame:
     """A row for each seed of each ``text``, or for those only that pass the ``bloom`` filter."""
     owner = texts.schema[0]
 
@@ -118,8 +114,7 @@ def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, bloom: np.ndarray | None =
             words = seeds.words(batch["text"].to_pylist())
             for places, hashes in seeds.seeds(words):
                 if bloom is not None:
-                    slots, bits = _bloom_bits(hashes, len(bloom))
-                    passes = bloom[slots] & bits == bits
+                    passes = bloom.might_hold(hashes)
                     places, hashes = places[passes], hashes[passes]
                 rows, word = words.locate(places)
                 contexts = seeds.contexts(words, places).view(np.int32)
@@ -135,27 +130,3 @@ def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, bloom: np.ndarray | None =
                 )
 
     return texts.mapInArrow(spread, StructType([owner, *StructType.fromDDL(_SEED_FIELDS)]))
-
-
-def _bloom_filter(tested: DataFrame) -> np.ndarray:
-    """A filter that lets through all of the benchmark's seeds, and few others."""
-    size = min(MAX_FILTER_WORDS, 2 << (FILTER_WORDS_PER_SEED * tested.count() // 2).bit_length())
-
-    def mark(batches):
-        for batch in batches:
-            slots, bits = _bloom_bits(batch["seed"].to_numpy().view(np.uint64), size)
-            yield pa.record_batch({"slot": slots, "bits": bits.view(np.int64)})
-
-    marks = tested.select("seed").mapInArrow(mark, "slot bigint, bits bigint")
-    filled = marks.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
-    bloom = np.zeros(size, np.uint64)
-    bloom[filled["slot"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
-    return bloom
-
-
-def _bloom_bits(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each hash's word in a filter of ``size`` words, a power of two, and its three bits there."""
-    bits = np.zeros_like(hashes)
-    for shift in (0, 6, 12):
-        bits |= np.uint64(1) << (hashes >> np.uint64(shift) & np.uint64(63))
-    return (hashes >> np.uint64(32)).view(np.int64) & (size - 1), bits

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopgauge.llm.batches import unused_name
+from shopgauge.llm.bloom import BloomFilter
+from shopgauge.session import materialized
 
 
 def document_key() -> Column:
@@ -13,11 +14,19 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def join_on_key(docs: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
-    """Join ``docs`` to rows whose ``key`` is a :func:`document_key`, and leave that column out."""
-    key = unused_name(docs, "key")
-    keyed = keyed.withColumnRenamed("key", key)
-    return docs.join(keyed, document_key() == F.col(key), how).drop(key)
+def thin_out(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Drop the rows whose :func:`document_key` is in ``verdicts``, or ``keep_one`` of them.
+
+    A Bloom filter lets most other rows pass without a shuffle, at the price of a second scan.
+    """
+    verdicts = materialized(verdicts.select("key", "keep_one"), "verdicts")
+    is_suspect = BloomFilter(verdicts.select(F.xxhash64("key"))).admits(F.xxhash64(document_key()))
+    keyed = docs.where(is_suspect).select(document_key().alias("key"), F.struct("*").alias("row"))
+    cleared = keyed.join(verdicts, "key", "left_anti")
+    # Stored on their own, as they are mostly none, and Spark then skips their scan of the texts.
+    repeated = materialized(verdicts.where("keep_one"), "repeats")
+    single = keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+    return docs.where(~is_suspect).union(cleared.union(single).select("row.*"))
 
 
 def in_fold(fold: int, folds: int) -> Column:

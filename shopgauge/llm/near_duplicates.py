@@ -11,8 +11,8 @@ from xxhash import xxh64_digest
 
 from shopgauge.functions.components import connected_components
 from shopgauge.functions.joins import lookup
-from shopgauge.llm.batches import map_texts, unused_name
-from shopgauge.llm.documents import document_key, join_on_key
+from shopgauge.llm.batches import map_texts
+from shopgauge.llm.documents import document_key, thin_out
 from shopgauge.llm.hamming_pivots import close_links
 from shopgauge.session import materialized
 
@@ -68,15 +68,8 @@ def drop_near_duplicates(
     keys = members.groupBy("group", "key").agg(F.count("*").alias("rows"))
     preference = F.struct(F.col("key.doc_id").isNull(), "key")
     keepers = members.groupBy("group").agg(F.min(preference)["key"].alias("keeper"))
-    verdicts = lookup(keys, keepers, ["group"]).withColumn("kept", F.col("key") == F.col("keeper"))
-    # Only keys that lose rows are joined back. While they are few, no text is shuffled.
-    thinned = materialized(verdicts.where("NOT kept OR rows > 1").select("key", "kept"), "copies")
-
-    untouched = join_on_key(docs, thinned.select("key"), "left_anti")
-    repeated = materialized(thinned.where("kept").select("key"), "repeats")
-    key = unused_name(docs, "key")
-    once = join_on_key(docs, repeated, "left_semi").withColumn(key, document_key())
-    return untouched.union(once.dropDuplicates([key]).drop(key))
+    verdicts = lookup(keys, keepers, ["group"]).withColumn("keep_one", F.expr("key = keeper"))
+    return thin_out(docs, verdicts.where("NOT keep_one OR rows > 1"))
 
 
 def _members(docs: DataFrame, shingle_words: int, max_bits: int, tile_rows: int) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from shopgauge.llm import decontamination, plans
+from shopgauge.llm import bloom, plans
 from shopgauge.llm.decontamination import contamination_report, drop_contaminated, find_overlaps
 from shopgauge.llm.spaced_seeds import SpacedSeeds
 from tests.llm.corpora import DOCUMENT, ODD_TEXTS, documents, prose, sample_rows, with_clashes
@@ -40,7 +40,7 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark):
 
 @pytest.mark.parametrize("filter_words", [1, 1 << 22], ids=["full filter", "sparse filter"])
 def test_overlaps_equal_a_comparison_of_all_windows(spark, monkeypatch, filter_words):
-    monkeypatch.setattr(decontamination, "MAX_FILTER_WORDS", filter_words)
+    monkeypatch.setattr(bloom, "MAX_WORDS", filter_words)
     draw = random.Random(5)
     texts, items = ([draw.choices("ab", k=draw.randint(13, 40)) for _ in range(n)] for n in (25, 6))
     benchmark = frame(spark, ITEM, enumerate(map(" ".join, items)))

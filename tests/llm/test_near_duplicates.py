@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from shopgauge.llm import plans
+from shopgauge.llm import bloom, plans
 from shopgauge.llm.hamming_pivots import PivotTable, close_links
 from shopgauge.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import DOCUMENT, ODD_TEXTS, documents, prose, with_clashes, write_table
@@ -98,5 +98,11 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id", "text"), [(2, a), (None, b), (2, c), (9, d), (7, None)])
 
 
+def test_rows_that_an_overfull_filter_suspects_are_cleared(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_WORDS", 1)
+    docs = documents(spark, (prose(50, seed % 100) for seed in range(300)))
+    assert_same_rows(drop_near_duplicates(docs).select("doc_id"), zip(range(100)))
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
