@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from shopgauge.llm.arrays import run_starts
+
 # For each value of a byte, the positions of its set bits from the lowest on.
 _SELECT_IN_BYTE = np.argsort(
     1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little"),
@@ -52,22 +54,27 @@ class EliasFano(NamedTuple):
 
         The position is the length of the sequence if there is no such value.
         """
-        count, width, last = self.shape.tolist()
-        high, low = np.minimum(targets, last) >> width, targets & (1 << width) - 1
-        # Values with one high part lie between two consecutive zeros of the unary code.
+        _, width, last = self.shape.tolist()
+        order = np.argsort(targets)
+        rising = targets[order]
+        high = np.minimum(rising, last) >> width
+        is_first = run_starts(high)
+        high, bucket = high[is_first], np.cumsum(is_first) - 1
+
+        # The values with one high part lie between two consecutive zeros of the unary code. Only
+        # the buckets that are asked for are read, and each of them once.
         zeros = 64 * np.arange(len(self.ranks), dtype=np.uint32) - self.ranks
         begin = np.where(high > 0, self._select(0, zeros, np.maximum(high - 1, 0)) - high + 1, 0)
-        end = self._select(0, zeros, high) - high
-
-        # A binary search among their low bits, in steps of falling powers of two.
-        sizes = end - begin
-        for power in reversed(range(int(sizes.max(initial=0)).bit_length())):
-            wide = np.flatnonzero(sizes >= 1 << power)
-            last_skipped = np.minimum(begin[wide] + (1 << power), end[wide]) - 1
-            below = self._low(last_skipped) < low[wide]
-            begin[wide[below]] = last_skipped[below] + 1
-        equal = (begin < end) & (self._low(begin) == low) & (targets <= last)
-        return np.where(targets > last, count, begin), equal
+        sizes = self._select(0, zeros, high) - high - begin
+        skipped = begin - (np.cumsum(sizes) - sizes)
+        indexes = np.arange(sizes.sum()) + skipped.repeat(sizes)
+        values = (high << width).repeat(sizes) | self._low(indexes)
+
+        found = np.searchsorted(values, rising)
+        positions, equal = np.empty_like(order), np.empty(len(order), bool)
+        positions[order] = found + skipped[bucket]
+        equal[order] = np.append(values, -1)[found] == rising
+        return positions, equal
 
     def _low(self, indexes: np.ndarray) -> np.ndarray:
         """Any 56 bits lie within the eight bytes from the one that holds their first."""

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
 from shopgauge.llm.arrays import positions_in, run_starts
@@ -71,9 +72,8 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def window_ranks(tokens: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Where each of the sorted, distinct n-grams begins, and which begins at each real token."""
-    vocabulary, local = _dense_ranks(tokens)
     begins = np.flatnonzero(tokens != PADDING)
-    examples, gram = _distinct([local[shift:][begins] for shift in range(order)], len(vocabulary))
+    examples, gram = _distinct(_sort_keys(sliding_window_view(_narrowed(tokens), order).T)[begins])
     return begins[examples], gram
 
 
@@ -86,10 +86,14 @@ def distinct_windows(tokens: np.ndarray, order: int) -> tuple[np.ndarray, np.nda
     return grams, np.bincount(gram)
 
 
+def gram_ranks(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An example of each of the sorted, distinct n-grams, and which of them each given one is."""
+    return _distinct(_sort_keys(_narrowed(grams)))
+
+
 def summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct n-grams with their total counts. They overwrite the given ones."""
-    vocabulary, local = _dense_ranks(grams)
-    examples, gram = _distinct(local, len(vocabulary))
+    examples, gram = gram_ranks(grams)
     for row in grams:
         row[: len(examples)] = row[examples]
     return grams[:, : len(examples)], np.bincount(gram, counts).astype(np.int64)
@@ -97,7 +101,8 @@ def summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def shard_ranges(grams: np.ndarray, boundaries: np.ndarray) -> Iterator[tuple[int, slice]]:
     """The shards that sorted n-grams fall in, each with its run. A boundary begins a shard."""
-    cuts = np.concatenate([[0], np.searchsorted(_keys(grams), _keys(boundaries)), [grams.shape[1]]])
+    inner_cuts = np.searchsorted(_spelled(grams), _spelled(boundaries))
+    cuts = np.concatenate([[0], inner_cuts, [grams.shape[1]]])
     for shard in np.flatnonzero(np.diff(cuts)).tolist():
         yield shard, slice(cuts[shard], cuts[shard + 1])
 
@@ -134,38 +139,34 @@ def packed_width(blob: bytes) -> int:
     return int.from_bytes(blob[:4], "little")
 
 
-def _dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``np.unique`` with its inverse, but the small values, which are most, need no sort."""
-    is_large = values >= SHORT_CODES
-    large, large_rank = np.unique(values[is_large], return_inverse=True)
-    limit = int(values.max(initial=0, where=~is_large)) + 1
-    slots = values.astype(np.int32)
-    slots[is_large] = limit + large_rank
-    used = np.zeros(limit + len(large), bool)
-    used[slots] = True
-    rank = np.cumsum(used, dtype=np.int32) - 1
-    return np.concatenate([np.flatnonzero(used[:limit]), large]), rank[slots]
-
+def _narrowed(words: np.ndarray) -> np.ndarray:
+    """Identifiers in 32 bits and in the same order: hashes become their ranks after the codes."""
+    is_hashed = words >= SHORT_CODES
+    narrow = words.astype(np.int32)
+    narrow[is_hashed] = SHORT_CODES + np.unique(words[is_hashed], return_inverse=True)[1]
+    return narrow
 
-def _distinct(local: Sequence[np.ndarray], words: int) -> tuple[np.ndarray, np.ndarray]:
-    """An example of each distinct n-gram in their order, and which of them each n-gram is.
 
-    They are sorted as one integer each, which is ranked anew whenever another word would not fit.
-    """
-    keys, bound = local[0].astype(np.int64), words
-    for following in local[1:]:
-        if bound * words >= 2**63:
-            keys, bound = np.unique(keys, return_inverse=True)[1], len(keys)
-        keys *= words
+def _sort_keys(rows: Sequence[np.ndarray]) -> np.ndarray:
+    """One integer per n-gram, which is ranked anew whenever another word would not fit."""
+    keys = rows[0].astype(np.int64)
+    for following in rows[1:]:
+        base = int(following.max()) + 1
+        if (int(keys.max()) + 1) * base >= 2**63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys *= base
         keys += following
-        bound *= words
+    return keys
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys)
     starts = run_starts(keys[order])
-    gram = np.empty(len(order), np.int32)
-    gram[order] = np.cumsum(starts, dtype=np.int32) - 1
-    return order[starts], gram
+    ranks = np.empty(len(order), np.int32)
+    ranks[order] = np.cumsum(starts, dtype=np.int32) - 1
+    return order[starts], ranks
 
 
-def _keys(grams: np.ndarray) -> np.ndarray:
+def _spelled(grams: np.ndarray) -> np.ndarray:
     """Byte strings that sort like the n-grams."""
     return np.ascontiguousarray(grams.T, ">i8").view(f"S{8 * len(grams)}").ravel()

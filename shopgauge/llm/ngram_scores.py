@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from shopgauge.llm import ngram_chunks as chunks
-from shopgauge.llm.batches import sliced, utf8
+from shopgauge.llm.batches import sliced, slices, utf8
 from shopgauge.llm.ngram_model import CHUNK_BYTES, NgramModel, frugally
 from shopgauge.llm.ngram_trie import NEVER, Trie, probability_table
 from shopgauge.session import materialized
 
 _SCORE_FIELDS = "n_tokens bigint, n_known bigint, base_score double, score double"
-_QUESTION_BYTES = 1 << 18
+# So many questions are merged, and so many of those then go down the trie together.
+_MERGED_QUESTIONS = 3 << 18
+_SEARCHED_QUESTIONS = 1 << 15
 
 
 def score_texts(
@@ -59,13 +61,12 @@ def score_texts(
                 yield _questions(chunk.as_py(), chunks.unpack([tokens.as_py()], 1)[0], boundaries)
 
     def answer(batches):
-        for batch in sliced(batches, "body", _QUESTION_BYTES):
+        for batch in batches:
             for shard, rows in itertools.groupby(batch.to_pylist(), itemgetter("shard")):
                 askers, bodies = zip(*map(itemgetter("chunk", "body"), rows))
-                answers = _look_up(model.trie(shard), chunks.unpack(bodies, order))
-                cuts = np.cumsum([chunks.packed_width(body) for body in bodies])[:-1]
-                blobs = [chunks.pack(part) for part in np.hsplit(answers, cuts)]
-                yield _messages(askers, [shard] * len(askers), blobs)
+                for part in slices(list(map(chunks.packed_width, bodies)), _MERGED_QUESTIONS):
+                    blobs = _answers(model.trie(shard), bodies[part], order)
+                    yield _messages(askers[part], [shard] * len(blobs), blobs)
 
     def total(chunk: pa.Table, replies: pa.Table) -> pa.Table:
         tokens = chunks.unpack(chunk["tokens"].to_pylist(), 1)[0]
@@ -100,6 +101,18 @@ def _questions(chunk: int, tokens: np.ndarray, boundaries: np.ndarray) -> pa.Rec
     return _messages([chunk] * len(runs), shards, [chunks.pack(grams[:, run]) for run in runs])
 
 
+def _answers(trie: Trie | None, bodies: Sequence[bytes], order: int) -> list[bytes]:
+    """Answer several chunks in one sorted sweep, so that the trie is read from front to back."""
+    grams = chunks.unpack(bodies, order)
+    examples, gram = chunks.gram_ranks(grams)
+    answers = np.empty((2 * order - 1, len(examples)), np.int64)
+    for start in range(0, len(examples), _SEARCHED_QUESTIONS):
+        part = slice(start, start + _SEARCHED_QUESTIONS)
+        answers[:, part] = _look_up(trie, grams.take(examples[part], axis=1))
+    cuts = np.cumsum([chunks.packed_width(body) for body in bodies])[:-1]
+    return [chunks.pack(answers.take(asked, axis=1)) for asked in np.split(gram, cuts)]
+
+
 def _look_up(trie: Trie | None, grams: np.ndarray) -> np.ndarray:
     """Without a trie, no word has a count, no context a weight and no n-gram a share."""
     if trie:
