@@ -42,7 +42,7 @@ def load_event_lines(lines: DataFrame, events: DataFrame, output: str) -> DataFr
         .when(F.col("loaded"), "loaded")
         .otherwise("duplicate")
     )
-    decoded = [name for name in table.schema.names if name != "received_ts"]
+    decoded = [name for name in EVENTS.columns.names if name != "received_ts"]
     marks = loaded.select("line_id", "event_id", F.lit(True).alias("loaded"))
     marked = parsed.join(marks, ["line_id", "event_id"], "left")
     return marked.select("line_id", outcome.alias("outcome"), *decoded)

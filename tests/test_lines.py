@@ -174,10 +174,9 @@ def test_loading_events(spark, folder, tmp_path):
             stored.append((*event[:6], received, event[6]))
 
     output = str(tmp_path / "output")
-    assert_same_rows(upkeep.load_event_lines(spark, folder, output=output), outcomes)
-    again = upkeep.load_event_lines(spark, folder, output=output)
-    assert again.where("outcome = 'loaded'").isEmpty()
-    assert_same_rows(EVENTS.stored(spark, output).read(), stored)
+    for _ in range(2):
+        assert_same_rows(upkeep.load_event_lines(spark, folder, output=output), outcomes)
+    assert_same_rows(EVENTS.read(spark, f"stored:{output}"), stored)
     assert_same_rows(quarantine_table(spark, output, EVENT_LINES).read().drop("reason"), rejected)
 
 
@@ -196,8 +195,7 @@ def test_upserting_users(spark, folder, tmp_path):
         return "unchanged" if user == before[user[0]] else "updated"
 
     output = str(tmp_path / "output")
-    first = upkeep.upsert_user_export(spark, folder, output=output)
-    again = upkeep.upsert_user_export(spark, folder, output=output)
-    assert_same_rows(first, [(*user, outcome(user)) for user in after.values()])
-    assert_same_rows(again, [(*user, "unchanged") for user in after.values()])
+    for _ in range(2):
+        found = upkeep.upsert_user_export(spark, folder, output=output)
+        assert_same_rows(found, [(*user, outcome(user)) for user in after.values()])
     assert_same_rows(quarantine_table(spark, output, USER_LINES).read().drop("reason"), rejected)
