@@ -41,15 +41,13 @@ def sliced(
             yield batch[part]
 
 
-def map_texts(
-    text: str, compute: Callable[[list[bytes]], Sequence], kind: str, limit: int = SLICE_BYTES
-) -> Column:
+def map_texts(text: str, compute: Callable[[list[bytes]], Sequence], kind: str) -> Column:
     """A column of type ``kind``: ``compute`` turns a list of UTF-8 texts into one value each."""
     arrow_type = to_arrow_type(DataType.fromDDL(kind))
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in slices(pc.binary_length(texts).to_numpy(), limit):
+            for part in slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
                 yield pa.array(compute(texts[part].to_pylist()), arrow_type)
 
     return F.arrow_udf(over_texts, kind)(utf8(text))

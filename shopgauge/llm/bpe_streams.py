@@ -17,6 +17,28 @@ _UNDECIDED = 3
 _JOINING_JAMO = range(0x1160, 0x1200)
 
 
+class WordEncoder:
+    """Merges the bytes of one word after another, holding the ``symbols`` that are not stable."""
+
+    def __init__(self, file: BpeFile) -> None:
+        self.merges = file.merges
+        self.inner_symbols = file.inner_symbols
+        self.at_word_end = dict(zip(file.inner_symbols, file.last_symbols))
+        self.symbols: list[int] = []
+
+    def extend(self, text: str) -> list[int]:
+        """The tokens that become stable when the word goes on with ``text``."""
+        arriving = map(self.inner_symbols.__getitem__, text.encode())
+        return list(self.merges.release(self.symbols, arriving))
+
+    def end(self, text: str) -> bytes:
+        """All remaining tokens, packed, of a word that ends with ``text``."""
+        stable = self.extend(text)
+        symbols, self.symbols = self.symbols, []
+        symbols[-1] = self.at_word_end[symbols[-1]]
+        return _packed(stable + self.merges.apply(symbols))
+
+
 class StreamEncoder:
     """Turns text into token identifiers, packed as little-endian 32-bit integers.
 
@@ -31,11 +53,10 @@ class StreamEncoder:
         specials = sorted(file.specials, key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
         self.special_length = max(map(len, specials), default=1)
-        self.word_ends = dict(zip(file.inner_symbols, file.last_symbols))
-        self.whole_words = WordCache(self._end_word)
+        self.word = WordEncoder(file)
+        self.whole_words = WordCache(WordEncoder(file).end)
         self.raw = ""
         self.normalised = ""
-        self.symbols: list[int] = []
 
     def feed(self, piece: str) -> bytes:
         """The tokens that no continuation of the text can change any more."""
@@ -80,22 +101,12 @@ class StreamEncoder:
         # A long word is a run of one class of characters, so its tail is matched as its rest.
         head = word[:-_UNDECIDED]
         self.normalised = text[held + len(head) :]
-        return self._complete_words(words) + _packed(self._extend_word(head))
+        return self._complete_words(words) + _packed(self.word.extend(head))
 
     def _complete_words(self, words: list[str]) -> bytes:
-        begun = self._end_word(words.pop(0)) if self.symbols and words else b""
+        begun = self.word.end(words.pop(0)) if self.word.symbols and words else b""
         return begun + b"".join(map(self.whole_words.__getitem__, words))
 
-    def _extend_word(self, text: str) -> list[int]:
-        symbols = map(self.file.inner_symbols.__getitem__, text.encode())
-        return list(self.file.merges.release(self.symbols, symbols))
-
-    def _end_word(self, text: str) -> bytes:
-        stable = self._extend_word(text)
-        symbols, self.symbols = self.symbols, []
-        symbols[-1] = self.word_ends[symbols[-1]]
-        return _packed(stable + self.file.merges.apply(symbols))
-
 
 class StreamDecoder:
     """Turns token identifiers into text, holding at most the first bytes of one character.

@@ -13,7 +13,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from shopgauge.llm.arrays import combined_hash, folded_characters, positions_in
 
 # N-grams are made this many at a time, however long a text is.
-WINDOW = 1 << 21
+WINDOW = 1 << 20
 
 
 class HashArray(NamedTuple):

@@ -106,7 +106,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     fields = (
         "lang_pred string, score double, cross_entropy double, scored_chars long, rejected boolean"
     )
-    return with_fields(docs, map_texts("text", identifier.judge, fields, kneser_ney.WINDOW))
+    return with_fields(docs, map_texts("text", identifier.judge, fields))
 
 
 def _sample(labelled: DataFrame, limit: int) -> DataFrame:

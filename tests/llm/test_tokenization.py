@@ -91,7 +91,7 @@ def test_an_endless_word_is_encoded_in_constant_memory(tokenizer):
     def watched(pieces):
         for piece in pieces:
             yield piece
-            held = len(encoder.raw) + len(encoder.normalised) + len(encoder.symbols)
+            held = len(encoder.raw) + len(encoder.normalised) + len(encoder.word.symbols)
             assert held < 3 * file.merges.lookahead + 30
 
     assert streamed(encoder, watched(cut(text, 100))) == library_ids(library, text)
