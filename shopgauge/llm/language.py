@@ -39,7 +39,7 @@ class LanguageIdentifier:
     typical: np.ndarray
     tolerance: float = math.inf
 
-    def judge(self, encoded: list[bytes]) -> list[tuple]:
+    def classify(self, encoded: list[bytes]) -> list[tuple]:
         """The language, score, cross-entropy, length and rejection of each text."""
         texts = [text.decode(errors="replace") for text in encoded]
         readable = [any(map(str.isalpha, text)) for text in texts]
@@ -92,7 +92,7 @@ def train_language_identifier(
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
-    """Judge each whole ``text`` and add, or replace, these columns:
+    """Classify each whole ``text`` and add, or replace, these columns:
 
     - ``lang_pred``: the language with the lowest ``cross_entropy``, in bits for each of the text's
       ``scored_chars``. Ties go to the first name.
@@ -106,7 +106,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     fields = (
         "lang_pred string, score double, cross_entropy double, scored_chars long, rejected boolean"
     )
-    return with_fields(docs, map_texts("text", identifier.judge, fields))
+    return with_fields(docs, map_texts("text", identifier.classify, fields))
 
 
 def _sample(labelled: DataFrame, limit: int) -> DataFrame:

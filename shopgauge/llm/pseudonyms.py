@@ -42,7 +42,7 @@ _HEXADECIMAL = re.compile("[0-9a-fA-F]+")
 def pseudonymise(docs: DataFrame, key: bytes, *, kinds: Sequence[str] | None = None) -> DataFrame:
     """Replace the personal data in ``text``, and list it in ``pii_spans`` (kind, start, end).
 
-    ``kinds`` selects from :data:`FORMATS`; the default is all of them. A pseudonym has the widths,
+    ``kinds`` selects from :data:`FORMATS`; see :data:`DEFAULT_KINDS`. A pseudonym has the widths,
     separators and letter case of the value, passes the same validation and always differs from it.
     It depends only on the value and the ``key``, so equal values stay equal across documents and
     runs, whatever their separators, and different values stay different. Anyone with the key can
@@ -75,7 +75,7 @@ class Rewriter:
         self.formats = [
             (kind, re.compile(pattern), replace)
             for kind, (pattern, replace) in FORMATS.items()
-            if not kinds or kind in kinds
+            if kind in (kinds or DEFAULT_KINDS)
         ]
         anything = "|".join(pattern.pattern for _, pattern, _ in self.formats)
         self.candidate = re.compile(f"{_START}(?:{anything})")
@@ -181,7 +181,9 @@ def _same_checksum(number: str, step: Step) -> str:
 
 
 def _is_card(number: str) -> bool:
-    return number[0] in "23456" and _luhn_sum(_digits(number)) == 0
+    """Unusual lengths also need a bank's first digit, which rules out timestamps."""
+    digits = _digits(number)
+    return _luhn_sum(digits) == 0 and (len(digits) == 16 or digits[0] in "23456")
 
 
 def _card(match: re.Match, step: Step) -> str | None:
@@ -313,3 +315,5 @@ FORMATS: dict[str, tuple[str, Callable[[re.Match, Step], str | None]]] = {
         _phone,
     ),
 }
+# Sixteen digits that fail the checksum are as likely an order number, and are replaced on request.
+DEFAULT_KINDS = [kind for kind in FORMATS if kind != "account"]
