@@ -29,3 +29,13 @@ def count(identifier: str, where: Column | None = None) -> Column:
 def contains(members: str, identifier: str) -> Column:
     """Whether the :func:`bits` of the identifier's word include it; false if they are null."""
     return F.expr(f"bit_get(`{members}`, int(`{identifier}` & 63)) <=> 1")
+
+
+def least_above(members: str, identifier: str) -> Column:
+    """The least of the row's ``word`` and :func:`bits` that exceeds an identifier, if any does."""
+    own_word = F.shiftright(identifier, 6)
+    higher = F.expr(f"`{members}` & shiftleft(-2L, int(`{identifier}` & 63))")
+    above = F.when(F.col("word") > own_word, F.col(members)).when(F.col("word") == own_word, higher)
+    # Subtracting 1 sets just the bits below the lowest one. It overflows if that is the last bit.
+    lowest = F.bit_count(F.bitwise_not(above).bitwiseAND(F.try_subtract(above, F.lit(1))))
+    return F.when(above != 0, F.shiftleft("word", 6) + F.coalesce(lowest, F.lit(63)))

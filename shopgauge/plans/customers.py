@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopgauge.operators import cohorts, customers, identity
+from shopgauge.functions.neighbours import PROBES
+from shopgauge.models import lookalikes
+from shopgauge.operators import cohorts, customers, early_habits, identity
 from shopgauge.operators.common import SIGNUP
 from shopgauge.plans.presentation import report
 from shopgauge.session import scratch_folder
@@ -22,6 +25,13 @@ def retention(
     return cohorts.retention(EVENTS.read(spark, source), start_event, days)
 
 
+def retention_drivers(
+    spark: SparkSession, source: str, *, start_event: str = SIGNUP, early_days: int = 7
+) -> DataFrame:
+    """Which first-week actions, done how often, tell the new users who stay from those who go."""
+    return early_habits.retention_drivers(EVENTS.read(spark, source), start_event, early_days)
+
+
 def signup_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     """The weekly retention triangle of account cohorts, per device."""
     return cohorts.signup_cohort_retention(USERS.read(spark, source), EVENTS.read(spark, source))
@@ -102,3 +112,16 @@ def user_summary(spark: SparkSession, source: str, *, output: str | None = None)
 def stitch_user_identities(spark: SparkSession, source: str) -> DataFrame:
     """Groups of accounts that share browsers, with the signed-out events of those browsers."""
     return identity.stitch_user_identities(EVENTS.read(spark, source))
+
+
+def lookalike_audience(
+    spark: SparkSession,
+    source: str,
+    *,
+    threshold: Decimal = Decimal(200),
+    matches: int = 5,
+    probes: int = PROBES,
+) -> DataFrame:
+    """For each high-value user, the other users who behave most alike."""
+    events, orders = EVENTS.read(spark, source), ORDERS.read(spark, source)
+    return lookalikes.lookalike_audience(events, orders, threshold, matches, probes)

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopgauge.operators import funnels, journeys
+from shopgauge.operators import funnels, journeys, patterns
 from shopgauge.operators import sessions as visits
 from shopgauge.operators.common import PURCHASE, SIGNUP
 from shopgauge.sources.tables import EVENTS, USERS
@@ -76,6 +76,22 @@ def top_paths_to_purchase(
     return journeys.top_paths_to_purchase(EVENTS.read(spark, source), steps, top)
 
 
+def frequent_journey_patterns(
+    spark: SparkSession,
+    source: str,
+    *,
+    min_share: float = 0.001,
+    max_steps: int = 5,
+    gap_minutes: int = 30,
+    purchase: str = PURCHASE,
+    since: date | None = None,
+    until: date | None = None,
+) -> DataFrame:
+    """Candidate funnels: the ordered steps that many sessions share, and how often these buy."""
+    events, gap = EVENTS.read(spark, source, since, until), timedelta(minutes=gap_minutes)
+    return patterns.frequent_journey_patterns(events, min_share, max_steps, gap, purchase)
+
+
 def journey_purchase_probability(spark: SparkSession, source: str) -> DataFrame:
     """Per traffic source and event type, the chance of a purchase before the session ends."""
     return journeys.journey_purchase_probability(EVENTS.read(spark, source))

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopgauge.jobs.period_review import Definitions, Period, review_period
 from shopgauge.jobs.reports import Report, run_reports
 from shopgauge.operators import customers, engagement, revenue
 from shopgauge.operators.common import (
+    ADD_TO_CART,
     COMPLETED,
+    PAGE_VIEW,
     PRODUCT_VIEW,
     PURCHASE,
     buyer_totals,
@@ -211,3 +215,23 @@ def product_metrics_report_run(
         buyer_totals(completed_orders(orders)),
     ]
     return run_reports(spark, REPORTS, source, output or scratch_folder(spark, "metrics"), shared)
+
+
+def period_review_run(
+    spark: SparkSession,
+    source: str,
+    *,
+    first_day: date = date(2024, 9, 1),
+    last_day: date = date(2024, 9, 30),
+    view: str = PAGE_VIEW,
+    purchase: str = PURCHASE,
+    completed: str = COMPLETED,
+    steps: Sequence[str] = ("search", ADD_TO_CART, PURCHASE),
+    retention_days: Sequence[int] = (3, 10),
+    output: str | None = None,
+) -> DataFrame:
+    """Store a scorecard of users, sales, funnel and retention for a period and the one before."""
+    period = Period(first_day, last_day)
+    definitions = Definitions(view, purchase, completed, steps, retention_days)
+    output = output or scratch_folder(spark, "review")
+    return review_period(spark, source, output, period, definitions)

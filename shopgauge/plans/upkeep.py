@@ -2,15 +2,33 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopgauge.jobs import daily_refresh, event_load, order_merge, user_upsert, validation
+from shopgauge.jobs import (
+    crawler_filter,
+    daily_refresh,
+    erasure,
+    event_cleaning,
+    event_load,
+    order_history,
+    order_merge,
+    user_upsert,
+    validation,
+)
 from shopgauge.operators import quality
 from shopgauge.plans.presentation import report
 from shopgauge.session import scratch_folder
-from shopgauge.sources.tables import EVENT_LINES, EVENTS, ORDER_CHANGES, ORDERS, USER_LINES, USERS
+from shopgauge.sources.tables import (
+    EVENT_LINES,
+    EVENTS,
+    EXPOSURES,
+    ORDER_CHANGES,
+    ORDERS,
+    USER_LINES,
+    USERS,
+)
 
 
 def validate_source_tables(
@@ -71,3 +89,47 @@ def refresh_daily_metrics(
     if daily_refresh.metrics_table(spark, output).version() is None:
         daily_refresh.refresh_daily_metrics(events, orders, output, first_build_until)
     return report(daily_refresh.refresh_daily_metrics(events, orders, output))
+
+
+def clean_event_table(
+    spark: SparkSession,
+    source: str,
+    *,
+    days_ahead: int = event_cleaning.DAYS_AHEAD,
+    days_behind: int = event_cleaning.DAYS_BEHIND,
+    output: str | None = None,
+) -> DataFrame:
+    """Store each event once, by day, with one spelling per type and source and a believable day."""
+    events, output = EVENTS.read(spark, source), output or scratch_folder(spark, "clean")
+    return event_cleaning.store_clean_events(events, output, days_ahead, days_behind)
+
+
+def filter_crawler_events(
+    spark: SparkSession,
+    source: str,
+    *,
+    min_events: int = 20,
+    seconds: int = 60,
+    output: str | None = None,
+) -> DataFrame:
+    """Quarantine events that come faster than a person can browse, and count them per day."""
+    events, output = EVENTS.read(spark, source), output or scratch_folder(spark, "crawlers")
+    span = timedelta(seconds=seconds)
+    return crawler_filter.filter_crawler_events(events, output, min_events, span)
+
+
+def order_version_history(
+    spark: SparkSession, source: str, *, output: str | None = None
+) -> DataFrame:
+    """Keep every version of every order, with the time for which it was valid."""
+    changes, orders = ORDER_CHANGES.read(spark, source), ORDERS.read(spark, source)
+    output = output or scratch_folder(spark, "history")
+    return report(order_history.update_order_history(changes, orders, output))
+
+
+def erase_deleted_accounts(
+    spark: SparkSession, source: str, *, output: str | None = None
+) -> DataFrame:
+    """Store events, exposures and orders without deleted accounts, and count what was erased."""
+    tables = (table.read(spark, source) for table in (USERS, ORDERS, EVENTS, EXPOSURES))
+    return erasure.erase_deleted_accounts(*tables, output or scratch_folder(spark, "erased"))

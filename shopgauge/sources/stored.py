@@ -124,9 +124,11 @@ class StoredTable:
         if self.version() is None:
             self.replace(rows)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(self._conformed(rows), "full", version)
+    def replace(
+        self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Make ``rows`` the whole table. One that is only ever replaced may be partitioned."""
+        self._write(self._conformed(rows), "full", version, partition_by)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows``."""
@@ -161,7 +163,9 @@ class StoredTable:
         rows = self.spark.read.schema(schema).parquet(*(write.path for write in writes))
         return (rows if where is None else rows.where(where)).drop(DAY)
 
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
+    def _write(
+        self, rows: DataFrame, kind: str, version: int | None, partition_by: Sequence[str] = ()
+    ) -> None:
         current = self.version()
         if version is None:
             version = 0 if current is None else current + 1
@@ -183,7 +187,8 @@ class StoredTable:
             rows = rows.sortWithinPartitions(*self.sort_by)
         shelf = "/".join(f"{version // span * span:010d}" for span in (FOLDER_SIZE**2, FOLDER_SIZE))
         folder = f"{self.path}/{shelf}/{version:010d}-{kind}-since{since}-{uuid.uuid4().hex[:8]}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(folder, partitionBy=list(partition_by) or None)
 
     def _due_for_combining(self, version: int) -> list[_Write]:
         """Version 16 takes in the writes from 1 on, 32 those from 17 on and 256 all from 1 on."""
