@@ -62,8 +62,8 @@ def test_patterns_of_short_and_long_sessions_equal_brute_force(spark, monkeypatc
     for pattern in (p for length in (1, 2, 3, 4) for p in product("abcdef", repeat=length)):
         found = Counter("purchase" in session for session in sessions if contains(session, pattern))
         if found.total() >= 2:
-            steps = (*pattern, None, None, None)[:4]
-            expected.append((*steps, found.total(), found[True], found[True] / found.total() / buying))
+            steps, lift = (*pattern, None, None, None)[:4], found[True] / found.total() / buying
+            expected.append((*steps, found.total(), found[True], lift))
     assert ("e", "d", "c", "e", 2, 0, 0.0) in expected
     rows = frame(spark, EVENTS, events + events[::5])
     assert_same_rows(frequent_journey_patterns(rows, min_share=0.02, max_steps=4), expected)
@@ -109,7 +109,7 @@ def test_lookalikes_are_about_as_near_as_the_nearest(spark):
 
     found = customers.lookalike_audience(spark, shop).toPandas()
     found = found.sort_values(["seed_user_id", "match_rank"])
-    assert list(zip(found.seed_user_id, found.match_rank)) == list(product(seeds.index, range(1, 6)))
+    assert [*zip(found.seed_user_id, found.match_rank)] == [*product(seeds.index, range(1, 6))]
     assert not found.duplicated(["seed_user_id", "user_id"]).any()
     apart = seeds.loc[found.seed_user_id].to_numpy() - candidates.loc[found.user_id].to_numpy()
     np.testing.assert_allclose(found.distance, np.linalg.norm(apart, axis=1), atol=1e-9)
@@ -118,9 +118,12 @@ def test_lookalikes_are_about_as_near_as_the_nearest(spark):
 
 def test_lookalikes_do_not_depend_on_tiles_or_partitions(spark, sample_shop, monkeypatch):
     whole = rows_of(customers.lookalike_audience(spark, sample_shop))
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
-        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-            assert sorted(rows_of(customers.lookalike_audience(spark, sample_shop))) == sorted(whole)
+    scattered = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "70",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, scattered):
+        assert sorted(rows_of(customers.lookalike_audience(spark, sample_shop))) == sorted(whole)
     monkeypatch.setattr(neighbours, "TILE_ROWS", 40)
     monkeypatch.setattr(neighbours, "STRIDE", 16)
     tiled = customers.lookalike_audience(spark, sample_shop).drop("user_id")
