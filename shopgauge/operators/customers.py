@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopgauge.functions import bitsets
 from shopgauge.functions.columns import days_between, or_zero, present, ratio, sum_or_zero
 from shopgauge.functions.joins import lookup
 from shopgauge.functions.ranks import value_at, value_positions
@@ -222,12 +223,11 @@ def user_summary(
     users: DataFrame, orders: DataFrame, events: DataFrame, completed: str = COMPLETED
 ) -> DataFrame:
     """One row per account with its profile, activity and purchases: the base for segmentation."""
-    # Both sets are bounded, one by its block of 65,536 identifiers and one by the calendar. They
-    # drop copies while shuffling a row per visit, where a distinct count would shuffle each event.
+    # Copies are dropped by one bit per event, and the set of days is bounded by the calendar.
     activity = (
         events.where(present("user_id"))
-        .groupBy("user_id", "event_date", F.shiftright("event_id", 16))
-        .agg(F.size(F.collect_set("event_id")).alias("events"))
+        .groupBy("user_id", "event_date", bitsets.word("event_id"))
+        .agg(bitsets.count("event_id").alias("events"))
         .groupBy("user_id")
         .agg(
             F.sum("events").alias("event_count"),
