@@ -50,6 +50,12 @@ class Slices:
         """What a window over :meth:`assigned` rows is partitioned by."""
         return [self.key, SLICE] if self.any_hot else [self.key]
 
+    def ordinary_rows(self) -> DataFrame:
+        """The rows of the keys that are not cut."""
+        if not self.any_hot:
+            return self.rows
+        return lookup(self.rows, F.broadcast(self.cuts.select(self.key)), [self.key], "left_anti")
+
     def assigned(self, *, hot_only: bool = False) -> DataFrame:
         """The rows with their ``SLICE``, which rises along ``order`` and is 0 for ordinary keys.
 

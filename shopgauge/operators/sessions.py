@@ -27,13 +27,23 @@ def sessions(
 
     ``entry`` names columns to take from the session's first event. Copies of an event count once.
     A hot user's events are cut into slices, and sessions that a cut went through are joined again.
+    That takes a second shuffle, in which the other users have no part.
     """
     slices = slice_hot_keys(timed_events(events, "event_type", *entry), "user_id", EVENT_ORDER)
-    along = Window.partitionBy(*slices.partition).orderBy("session_start", "event_id")
+    whole = _sessions_within(slices.ordinary_rows(), ["user_id"], gap, purchase, entry)
+    if not slices.any_hot:
+        return whole
+    parts = _sessions_within(slices.assigned(hot_only=True), slices.partition, gap, purchase, entry)
+    return whole.unionByName(merge_spans(parts, ["user_id"], gap, entry, [SLICE]))
+
+
+def _sessions_within(
+    events: DataFrame, keys: Sequence[str], gap: timedelta, purchase: str, entry: Sequence[str]
+) -> DataFrame:
+    along = Window.partitionBy(*keys).orderBy("session_start", "event_id")
     is_copy = F.lag("event_id").over(along).eqNullSafe(F.col("event_id"))
     spans = (
-        slices.assigned()
-        .withColumnRenamed("event_ts", "session_start")
+        events.withColumnRenamed("event_ts", "session_start")
         .withColumn("event_count", (~is_copy).cast("long"))
         .withColumns(
             {
@@ -44,8 +54,7 @@ def sessions(
             }
         )
     )
-    merged = merge_spans(spans, slices.partition, gap, entry, tiebreak=["event_id"])
-    return merge_spans(merged, ["user_id"], gap, entry, [SLICE]) if slices.any_hot else merged
+    return merge_spans(spans, keys, gap, entry, tiebreak=["event_id"])
 
 
 def merge_spans(

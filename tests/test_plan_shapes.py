@@ -115,6 +115,12 @@ def test_a_hot_user_is_sliced_within_the_one_shuffle(spark, burst_shop, name):
     assert plan.count(" Sort [") == 1
 
 
+def test_only_a_hot_users_sessions_are_shuffled_again(spark, burst_shop):
+    whole, stitched = final_plan(PLANS["sessions"](spark, burst_shop)).split("FileScan")[:2]
+    assert "LeftAnti" in whole and whole.count("Exchange hashpartitioning") == 1
+    assert "Inner" in stitched and stitched.count("Exchange hashpartitioning") == 2
+
+
 @pytest.mark.parametrize(
     ("name", "joins"),
     [
