@@ -93,18 +93,29 @@ def with_account_age(histories: DataFrame, users: DataFrame) -> DataFrame:
     return aged.withColumn("account_days", F.when(age >= 0, age)).drop("signup_date")
 
 
+def activity_for(orders: DataFrame, events: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The :func:`user_days` that snapshots on these ``days`` need. Other events are not read."""
+    needed = F.col("event_date").between(min(days) - timedelta(RECENT_DAYS - 1), max(days))
+    return user_days(orders, events.where(needed))
+
+
+def known_by(activity: DataFrame, cutoff: date) -> DataFrame:
+    """:func:`user_days` without all that happened, or was received, after the ``cutoff`` day."""
+    receipts = ("visit_known_on", "cart_known_on")
+    in_time = {name: F.when(F.col(name) <= cutoff, F.col(name)) for name in receipts}
+    return activity.where(F.col("day") <= cutoff).withColumns(in_time)
+
+
 def snapshots(
-    users: DataFrame, orders: DataFrame, events: DataFrame, days: Sequence[date], horizon_days: int
+    users: DataFrame, activity: DataFrame, days: Sequence[date], horizon_days: int
 ) -> DataFrame:
-    """Each user's history as of each of ``days``, in one pass over the facts.
+    """Each user's history as of each of ``days``, in one pass over their :func:`user_days`.
 
     ``future_orders`` and ``future_spend`` tell what the user did in the ``horizon_days`` after it.
     """
-    needed = F.col("event_date").between(min(days) - timedelta(RECENT_DAYS - 1), max(days))
     ahead = F.datediff("day", "as_of").between(1, horizon_days)
     histories = (
-        user_days(orders, events.where(needed))
-        .withColumn("as_of", F.explode(F.lit(list(days))))
+        activity.withColumn("as_of", F.explode(F.lit(list(days))))
         .groupBy("user_id", "as_of")
         .agg(
             *history_until(F.col("as_of")),

@@ -17,7 +17,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopgauge.models.history import feature, known_on, snapshots
+from shopgauge.models.history import feature, known_by, snapshots
 from shopgauge.session import cached, checkpointed, small_table
 from shopgauge.sources.stored import load, store
 
@@ -51,6 +51,10 @@ class Target:
         if min(self.training_days_back) < self.horizon_days:
             raise ValueError("Training outcomes would reach past the cutoff.")
 
+    def training_days(self, cutoff: date) -> list[date]:
+        """The days of the snapshots that a model for the ``cutoff`` day learns from."""
+        return [cutoff - timedelta(back) for back in self.training_days_back]
+
 
 _ACTIVITY = ("idleness", "month_activity", "recent_activity")
 
@@ -86,15 +90,14 @@ FUTURE_SPEND = Target(
 )
 
 
-def train(
-    target: Target, users: DataFrame, orders: DataFrame, events: DataFrame, cutoff: date
-) -> Weights:
-    """Fit the target's model to what was known on the ``cutoff`` day."""
-    days = [cutoff - timedelta(back) for back in target.training_days_back]
-    known_orders = orders.where(F.col("order_date") <= cutoff)
-    known_events = events.where(known_on() <= cutoff)
+def train(target: Target, users: DataFrame, activity: DataFrame, cutoff: date) -> Weights:
+    """Fit the target's model to what was known on the ``cutoff`` day.
+
+    ``activity`` comes from ``history.activity_for``, for at least the target's training days.
+    """
+    known = known_by(activity, cutoff)
     examples = (
-        snapshots(users, known_orders, known_events, days, target.horizon_days)
+        snapshots(users, known, target.training_days(cutoff), target.horizon_days)
         .where(target.population)
         .select(
             F.expr(target.outcome).cast("double").alias("label"),
@@ -134,22 +137,17 @@ def _constant_model(target: Target, count: int, outcome: float) -> Weights:
 
 
 def score(
-    target: Target,
-    weights: Weights,
-    users: DataFrame,
-    orders: DataFrame,
-    events: DataFrame,
-    as_of: date,
+    target: Target, weights: Weights, users: DataFrame, activity: DataFrame, as_of: date
 ) -> DataFrame:
     """The target's population on the day ``as_of``: each user's snapshot and ``prediction``.
 
-    ``outcome`` is what happened afterwards, as far as ``orders`` reaches.
+    ``outcome`` is what happened afterwards, as far as the orders in ``activity`` reach.
     """
     linear = F.expr(target.offset) + weights[INTERCEPT]
     for name in sorted(weights.keys() - {INTERCEPT}):
         linear += feature(name) * weights[name]
     prediction = 1 / (1 + F.exp(-linear)) if target.family == "binomial" else F.exp(linear)
-    histories = snapshots(users, orders, events, [as_of], target.horizon_days)
+    histories = snapshots(users, activity, [as_of], target.horizon_days)
     # Six decimals hide the noise that the order of floating-point sums leaves in the weights.
     return histories.where(target.population).withColumns(
         {"outcome": F.expr(target.outcome), "prediction": F.round(prediction, 6)}

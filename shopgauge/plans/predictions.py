@@ -11,8 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgauge.models import clusters, forecast, predictions
+from shopgauge.models.history import activity_for
 from shopgauge.plans.presentation import report
-from shopgauge.session import checkpointed, scratch_folder
+from shopgauge.session import checkpointed, materialized, scratch_folder
 from shopgauge.sources.tables import EVENTS, ORDERS, USERS
 
 
@@ -24,11 +25,17 @@ def _predicted(
     output: str | None,
     model: str | None,
 ) -> DataFrame:
-    tables = [table.read(spark, source) for table in (USERS, ORDERS, EVENTS)]
+    users, orders, events = (table.read(spark, source) for table in (USERS, ORDERS, EVENTS))
     path = f"{model or output or scratch_folder(spark, 'model')}/{target.name}_model"
     if model is None:
-        predictions.save_weights(spark, predictions.train(target, *tables, cutoff), path)
-    return report(predictions.score(target, predictions.load_weights(spark, path), *tables, cutoff))
+        # One pass over the facts serves both training and scoring.
+        days = [*target.training_days(cutoff), cutoff]
+        activity = materialized(activity_for(orders, events, days), "user-days")
+        predictions.save_weights(spark, predictions.train(target, users, activity, cutoff), path)
+    else:
+        activity = activity_for(orders, events, [cutoff])
+    weights = predictions.load_weights(spark, path)
+    return report(predictions.score(target, weights, users, activity, cutoff))
 
 
 def churn_prediction(

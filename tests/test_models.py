@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopgauge.models import clusters, uplift
 from shopgauge.models.forecast import gmv_forecast
+from shopgauge.models.history import activity_for
 from shopgauge.models.predictions import FUTURE_SPEND, train
 from shopgauge.operators.experiments import winning_variants
 from shopgauge.plans import experiments, predictions
@@ -118,8 +119,10 @@ def test_one_mistyped_amount_hardly_moves_the_spend_model(spark):
     users, orders, events = (table.read(spark, folder) for table in (USERS, ORDERS, EVENTS))
     buyer = orders.where("status = 'completed' AND order_date < '2024-01-01'").agg(F.max("user_id"))
     typo = frame(spark, ORDERS, [(-1, buyer.first()[0], cutoff, Decimal(10**12), "completed")])
+    days = FUTURE_SPEND.training_days(cutoff)
     clean, dirty = (
-        train(FUTURE_SPEND, users, known, events, cutoff) for known in (orders, orders.union(typo))
+        train(FUTURE_SPEND, users, activity_for(known, events, days), cutoff)
+        for known in (orders, orders.union(typo))
     )
     assert dirty == pytest.approx(clean, abs=0.1)
 
