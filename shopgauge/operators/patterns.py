frequent_journey_patterns: search short sessions within their row

Symptom: The query shuffled about twelve times the size of its input.
Evidence: On 0.10 GB of events it wrote and read 1,164 MB of shuffle, of which the events themselves were 86 MB. Every session went through the joins that stitch slices together and that search trails of many words, and did so again for each pattern step.
Fix: A trail that fits in one 64-event word stays in one row, where its patterns grow, so only their counts are shuffled. Only hot users and long trails are stitched, and only long trails take the splittable joins. The one new broadcast hint is for the capped list of hot users.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2073 -> 1202 s, shuffle 9.05 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 1.83 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 973 -> 973 MB; at 6 GB of input CPU 7102 -> 3696 s, shuffle 45.56 -> 5.97 GB, spill 0.39 -> 0.00 GB, read 14.85 -> 10.81 GB, longest task 39 -> 42 s, peak JVM execution memory of a task 1174 -> 839 MB; with hot keys, at 1 GB of input CPU 1537 -> 1038 s, shuffle 6.25 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 1.77 GB, longest task 25 -> 32 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -2,12 +2,14 @@
 
 A session's trail is held as bitmaps, one 64-bit word per event type and 64 events, so that no row
 or group grows with the length of a session. Patterns grow by one step at a time from the frequent
-shorter ones, each from the earliest position at which it ends in a trail.
+shorter ones, each from the earliest position at which it ends in a trail. Most trails fit in one
+word and are searched within their row; only the longer ones need joins.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from datetime import timedelta
 from fractions import Fraction
 from functools import partial, reduce
@@ -46,24 +48,28 @@ def frequent_journey_patterns(
     if not 0 < min_share <= 1 or max_steps < 1:
         raise ValueError("min_share must be above 0 and at most 1, and max_steps at least 1.")
     pieces = materialized(_pieces(events, gap, purchase), "trail-pieces")
-    parts = materialized(_parts(pieces, gap), "session-parts")
-    sessions, buying = parts.where("opens").agg(F.count("*"), F.count_if("buys")).first()
+    whole = pieces.where("is_whole").select("marks", F.col("bought").alias("buys"))
+    split = pieces.where("NOT is_whole")
+    parts = materialized(_parts(split, gap), "session-parts")
+    outcomes = whole.select("buys").unionByName(parts.where("opens").select("buys"))
+    sessions, buying = outcomes.agg(F.count("*"), F.count_if("buys")).first()
     needed = math.ceil(Fraction(str(min_share)) * sessions)
 
-    marks = materialized(_trail_marks(pieces, parts), "trails")
+    trails = materialized(_trails(whole, split, parts), "trails")
+    short, long = trails.where(~present("long_trail")), trails.where(present("long_trail"))
+    marks = materialized(long.select("long_trail.*", *_COUNTS, "word", F.inline("marks")), "marks")
     ends = marks.select(*_TRAIL, *_COUNTS, F.lit(-1).cast("long").alias("position")).distinct()
     steps, levels = [], []
     for length in range(1, max_steps + 1):
         steps.append(f"step_{length}")
-        grown = _grown(ends, marks).withColumnRenamed("event_type", steps[-1])
+        grown = _grown(ends, _of_common_types(marks, levels))
+        grown = grown.withColumnRenamed("event_type", steps[-1])
         if length < max_steps:
             grown = materialized(grown, "pattern-ends")
-        counted = grown.groupBy(*steps).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        found = _grown_in_place(short, steps, levels).unionByName(grown.select(*steps, *_COUNTS))
+        counted = found.groupBy(*steps).agg(*(F.sum(name).alias(name) for name in _COUNTS))
         levels.append(materialized(counted.where(F.col("sessions") >= needed), "patterns"))
         ends = lookup(grown, levels[-1].select(*steps), steps, "left_semi")
-        if length == 1:
-            common = levels[0].select(F.col("step_1").alias("event_type"))
-            marks = lookup(marks, common, ["event_type"], "left_semi")
 
     patterns = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), levels)
     lift = ratio(ratio("purchase_sessions", "sessions"), ratio(F.lit(buying), F.lit(sessions)))
@@ -73,13 +79,16 @@ def frequent_journey_patterns(
 def _pieces(events: DataFrame, gap: timedelta, purchase: str) -> DataFrame:
     """One row per part and ``word`` of 64 events, with ``marks``: where each type occurs in it.
 
-    Positions rise along a session. Events from a part's first purchase on have no mark.
+    Positions rise along a trail. Events from a part's first purchase on have no mark and take no
+    room. A piece ``is_whole`` if its session can have no other: it is the first word, has room
+    left, and its user's events were not cut into slices.
     """
     slices = slice_hot_keys(timed_events(events, "event_type"), "user_id", EVENT_ORDER)
     along = Window.partitionBy(*slices.partition).orderBy(*EVENT_ORDER)
     so_far = along.rowsBetween(Window.unboundedPreceding, 0)
     place, is_purchase = F.col("place"), F.col("event_type") == purchase
     goes_on = F.col("event_ts") <= F.lag("event_ts").over(along) + F.lit(gap)
+    offset = F.when(F.col("bought"), 0).otherwise(place - F.col("opened"))
     placed = (
         slices.assigned()
         .withColumn("is_copy", F.lag("event_id").over(along).eqNullSafe(F.col("event_id")))
@@ -89,17 +98,26 @@ def _pieces(events: DataFrame, gap: timedelta, purchase: str) -> DataFrame:
         .withColumn("last_purchase", F.max(F.when(is_purchase, place).otherwise(0)).over(so_far))
         .withColumn("bought", F.col("last_purchase") >= F.col("opened"))
         .withColumn("event_type", F.when(~F.col("bought"), F.col("event_type")))
-        .withColumn("position", F.col(SLICE) * F.lit(2**32) + place - F.col("opened"))
+        .withColumn("position", F.col(SLICE) * F.lit(2**32) + offset)
     )
     extent = [F.min("start").alias("start"), F.max("end").alias("end")]
     bought = F.bool_or("bought").alias("bought")
     mark = F.when(present("event_type"), F.struct("event_type", "bits"))
-    return (
+    is_whole = ((F.col("word") == 0) & (F.bit_count(F.bit_or("bits")) < 64)).alias("is_whole")
+    pieces = (
         placed.withColumns(dict.fromkeys(("start", "end"), F.col("event_ts")))
         .groupBy(*_PART, bitsets.word("position"), "event_type")
         .agg(*extent, bought, bitsets.bits("position").alias("bits"))
         .groupBy(*_PART, "word")
-        .agg(*extent, bought, F.sort_array(F.collect_list(mark)).alias("marks"))
+        .agg(*extent, bought, F.sort_array(F.collect_list(mark)).alias("marks"), is_whole)
+    )
+    if not slices.any_hot:
+        return pieces
+    hot_users = slices.cuts.select("user_id", F.lit(True).alias("is_cut"))
+    return (
+        lookup(pieces, F.broadcast(hot_users), ["user_id"])
+        .withColumn("is_whole", F.col("is_whole") & ~present("is_cut"))
+        .drop("is_cut")
     )
 
 
@@ -130,24 +148,55 @@ def _parts(pieces: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def _trail_marks(pieces: DataFrame, parts: DataFrame) -> DataFrame:
-    """The ``bits`` of each trail, ``word`` and type, with the sessions that the trail stands for.
+def _trails(whole: DataFrame, split: DataFrame, parts: DataFrame) -> DataFrame:
+    """The ``marks`` of each trail and ``word``, with the sessions that the trail stands for.
 
-    Most sessions fit in one word and are like many others. One of each kind stands for them all.
+    Most trails fit in one word and are like many others. One row stands for all of a kind, and has
+    no ``long_trail``, which ties together the words of a longer one.
     """
-    trail = F.struct(*_TRAIL)
+    is_long = F.col("is_long")
     return (
-        lookup(pieces, parts.where("NOT follows_purchase"), _PART, "inner")
-        .groupBy(F.when(F.col("is_long"), trail).alias("long_trail"), "word", "marks")
-        .agg(
-            F.min(trail).alias("trail"),
-            F.count("*").alias("sessions"),
-            F.count_if("buys").alias("purchase_sessions"),
+        lookup(split, parts.where("NOT follows_purchase"), _PART, "inner")
+        .unionByName(whole, allowMissingColumns=True)
+        .groupBy(
+            F.when(is_long, F.struct(*_TRAIL)).alias("long_trail"),
+            F.when(is_long, F.col("word")).otherwise(0).alias("word"),
+            "marks",
         )
-        .select("trail.*", *_COUNTS, "word", F.inline("marks"))
+        .agg(F.count("*").alias("sessions"), F.count_if("buys").alias("purchase_sessions"))
     )
 
 
+def _of_common_types(marks: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
+    """The ``marks`` whose ``event_type`` is frequent by itself, once that is known."""
+    if not levels:
+        return marks
+    common = levels[0].select(F.col("step_1").alias("event_type"))
+    return lookup(marks, common, ["event_type"], "left_semi")
+
+
+def _grown_in_place(
+    trails: DataFrame, steps: Sequence[str], levels: Sequence[DataFrame]
+) -> DataFrame:
+    """One-word ``trails``, once per pattern of ``steps`` in them that extends one of ``levels``.
+
+    Finding the shorter patterns again takes a few bit operations, which is less than storing them.
+    """
+
+    def extended(ends: DataFrame) -> DataFrame:
+        marks = ends.drop("bits").select("*", F.inline("marks"))
+        following = marks.withColumn("position", bitsets.least_above("bits", "position"))
+        return following.where(present("position"))
+
+    grown = extended(trails.withColumn("position", F.lit(-1).cast("long")))
+    for length, frequent in enumerate(levels, 1):
+        known = steps[:length]
+        ends = grown.withColumnRenamed("event_type", known[-1])
+        grown = extended(lookup(ends, frequent.select(*known), known, "left_semi"))
+    grown = _of_common_types(grown, levels).withColumnRenamed("event_type", steps[-1])
+    return grown.select(*steps, *_COUNTS)
+
+
 def _grown(ends: DataFrame, marks: DataFrame) -> DataFrame:
     """Each of ``ends`` once per ``event_type`` that follows it, at that type's next ``position``.
 

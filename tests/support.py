@@ -106,6 +106,22 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     assert_same_rows(rows_of(found), rows_of(expected))
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute a result and count the rows that its shuffles write."""
+
+    def written(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(written(children.apply(at)) for at in range(children.size()))
+
+    result.toArrow()
+    return written(result._jdf.queryExecution().executedPlan())
+
+
 def use_tiny_slices(patch: pytest.MonkeyPatch) -> None:
     """Cut keys every few rows, so that small tables have cuts in all sorts of places."""
     patch.setattr(slices, "MIN_SLICE_ROWS", 2)

@@ -14,12 +14,21 @@ import pytest
 
 from shopgauge.functions import neighbours
 from shopgauge.models.lookalikes import lookalike_audience
+from shopgauge.operators import patterns
 from shopgauge.operators.early_habits import retention_drivers
 from shopgauge.operators.patterns import frequent_journey_patterns
 from shopgauge.plans import customers
-from shopgauge.session import settings
+from shopgauge.session import materialized, settings
 from shopgauge.sources.tables import EVENTS, ORDERS
-from tests.support import assert_same_rows, data_folder, frame, rows_of, run_sql, use_tiny_slices
+from tests.support import (
+    assert_same_rows,
+    data_folder,
+    frame,
+    rows_of,
+    run_sql,
+    shuffled_rows,
+    use_tiny_slices,
+)
 
 DAY = date(2024, 5, 1)
 
@@ -69,6 +78,49 @@ def test_patterns_of_short_and_long_sessions_equal_brute_force(spark, monkeypatc
     assert_same_rows(frequent_journey_patterns(rows, min_share=0.02, max_steps=4), expected)
 
 
+def one_session_per_user(sessions: list[list]) -> list[tuple]:
+    steps = ((user, kind) for user, session in enumerate(sessions) for kind in session)
+    return [
+        (number, user, DAY, kind, None, datetime(2024, 5, 1) + timedelta(seconds=number))
+        for number, (user, kind) in enumerate(steps)
+    ]
+
+
+def test_the_patterns_of_short_sessions_are_counted_before_any_shuffle(spark, monkeypatch):
+    shuffled = []
+
+    def measured(rows, purpose):
+        shuffled.append(shuffled_rows(rows))
+        return materialized(rows, purpose)
+
+    monkeypatch.setattr(patterns, "materialized", measured)
+    rng = random.Random(5)
+    events = one_session_per_user([rng.choices("abcd", k=12) for _ in range(300)])
+    assert frequent_journey_patterns(frame(spark, EVENTS, events), max_steps=3).count() == 84
+    assert len(events) <= sum(shuffled) < 1.5 * len(events)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_patterns_of_odd_rows_and_of_trails_that_just_fill_a_word(spark, broadcast_limit):
+    sessions = [["", *[None] * (length - 2), "z"] for length in (63, 64, 65)]
+    sessions += [[*session, "purchase", "y"] for session in sessions]
+    sessions += [[None] * 70, ["purchase", *"y" * 70]]
+    events = one_session_per_user(sessions)
+    unplaced = [(-1, None, DAY, "x", None, datetime(2024, 5, 1)), (-2, 0, DAY, "x", None, None)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert_same_rows(
+            frequent_journey_patterns(frame(spark, EVENTS, (events + unplaced) * 2), max_steps=2),
+            [("", None, 6, 3, 1.0), ("z", None, 6, 3, 1.0), ("", "z", 6, 3, 1.0)],
+        )
+        assert frequent_journey_patterns(frame(spark, EVENTS, unplaced), max_steps=2).isEmpty()
+
+
+def test_patterns_may_have_many_steps(spark):
+    events = frame(spark, EVENTS, one_session_per_user([["a"] * 12, ["a"] * 9]))
+    found = frequent_journey_patterns(events, max_steps=10)
+    assert_same_rows(found.select("step_10", "sessions"), [(None, 2)] * 9 + [("a", 1)])
+
+
 def test_early_counts_are_set_against_retention(spark):
     actions = [(user, 0, "signup") for user in (1, 2, 3, 4)] + [(5, 1, "signup"), (5, 1, "search")]
     actions += [(1, 0, "search"), (1, 6, "search"), (2, 6, "search"), (2, 7, "search")]
