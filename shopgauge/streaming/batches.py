@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import nullcontext
+from contextlib import ExitStack, nullcontext
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -79,7 +79,9 @@ def days_around(
     return days.select(F.date_from_unix_date("number").alias(DAY))
 
 
-def unseen_events(batch: DataFrame, output: str, version: int) -> DataFrame:
+def unseen_events(
+    batch: DataFrame, output: str, version: int, *, reused_within: ExitStack | None = None
+) -> DataFrame:
     """Record the batch's event identifiers, and return its rows that no earlier batch had.
 
     Copies within the batch are left to the caller, which can often drop them at no extra cost.
@@ -87,6 +89,9 @@ def unseen_events(batch: DataFrame, output: str, version: int) -> DataFrame:
     A copy may come any time after its original, so no watermark could expire the state of a
     streaming ``dropDuplicates``: the executors would hold an entry for every event there ever was.
     Here an event takes one bit in a stored table, of which a batch reads only its own ranges.
+
+    If the result is ``reused_within`` a block, those bits are looked up once and kept until it
+    ends. Spark then knows their size, and does not shuffle the batch to join it with only a few.
     """
     schema = "word bigint, members bigint, version bigint"
     seen = StoredTable(batch.sparkSession, f"{output}/seen_events", schema, sort_by=["word"])
@@ -96,6 +101,8 @@ def unseen_events(batch: DataFrame, output: str, version: int) -> DataFrame:
     own = seen.read(version, where=F.col("version") == version).select("word")
     same_words = seen.read(version - 1, near=own, among=own)
     earlier = same_words.groupBy("word").agg(F.bit_or("members").alias("seen"))
+    if reused_within is not None and version > 1:
+        reused_within.enter_context(cached(earlier)).count()
     return (
         lookup(batch.select("*", bitsets.word("event_id")), earlier, ["word"])
         .where(~bitsets.contains("seen", "event_id"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +27,9 @@ def start(events: DataFrame, output: str, *, every: str | None = None) -> Stream
     is_late = (F.col("event_ts") < F.col("received_ts") - F.lit(MAX_DELAY)).eqNullSafe(True)
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        with cached(_without_copies(unseen_events(batch, output, version))) as new:
+        with cached(_without_copies(batch)) as arrived, ExitStack() as both_writes:
+            # Recording the identifiers fills the cache, so neither write computes the batch again.
+            new = unseen_events(arrived, output, version, reused_within=both_writes)
             concurrently(
                 spark,
                 lambda: main.append(new.where(~is_late), version),
