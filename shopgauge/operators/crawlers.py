@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopgauge.functions.columns import or_zero, present
+from shopgauge.functions.columns import or_zero, present, time_cell
 from shopgauge.functions.joins import lookup
 from shopgauge.functions.slices import slice_hot_keys
 from shopgauge.operators.common import EVENT_ORDER
@@ -16,6 +16,19 @@ BURST_EVENTS = 20
 BURST_SPAN = timedelta(seconds=60)
 
 
+def busy_browsers(
+    events: DataFrame, min_events: int = BURST_EVENTS, span: timedelta = BURST_SPAN
+) -> DataFrame:
+    """Each ``visitor_id`` that may have :func:`crawler_event_ids`; no other browser has any.
+
+    A burst lies in at most two cells of time as long as ``span``, so one holds half of its events.
+    """
+    _require_events(min_events)
+    cell = time_cell("event_ts", max(span, timedelta(seconds=1)))
+    counts = events.where(present("visitor_id", "event_ts")).groupBy("visitor_id", cell).count()
+    return counts.where(2 * F.col("count") >= min_events).select("visitor_id").distinct()
+
+
 def crawler_event_ids(
     events: DataFrame, min_events: int = BURST_EVENTS, span: timedelta = BURST_SPAN
 ) -> DataFrame:
@@ -26,8 +39,7 @@ def crawler_event_ids(
     Such an event belongs to a run of just ``min_events`` consecutive ones that fits the span. A hot
     browser's slices overlap by one event less than that, so every run lies whole in one of them.
     """
-    if min_events < 1:
-        raise ValueError(f"A burst must have at least one event, not {min_events}.")
+    _require_events(min_events)
     timed = events.where(present("visitor_id", "event_ts")).select("visitor_id", *EVENT_ORDER)
     slices = slice_hot_keys(timed, "visitor_id", EVENT_ORDER, overlap=min_events - 1)
     along = Window.partitionBy(*slices.partition).orderBy(*EVENT_ORDER)
@@ -45,6 +57,11 @@ def crawler_event_ids(
     )
 
 
+def _require_events(min_events: int) -> None:
+    if min_events < 1:
+        raise ValueError(f"A burst must have at least one event, not {min_events}.")
+
+
 def daily_inflation(crawled: DataFrame, others: DataFrame) -> DataFrame:
     """Per day: all events and users, the crawlers' events and browsers, and the ``clean_dau``.
 
