frequent_journey_patterns: prune short trails by a capped broadcast

Symptom: Where the frequent patterns could not be broadcast, pruning shuffled and sorted whole trails at every step.
Evidence: With automatic broadcasts off, the event log of a local run on 0.01 GB showed 266 MB of shuffle and 135 MB of memory in one task.
Fix: Short trails are pruned by the hash buckets of the frequent patterns, of which there are never more than 2^20. A rare pattern that shares a bucket is still dropped by its exact count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2073 -> 1202 s, shuffle 9.05 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 1.83 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 973 -> 973 MB; at 6 GB of input CPU 7102 -> 3696 s, shuffle 45.56 -> 5.97 GB, spill 0.39 -> 0.00 GB, read 14.85 -> 10.81 GB, longest task 39 -> 42 s, peak JVM execution memory of a task 1174 -> 839 MB; with hot keys, at 1 GB of input CPU 1537 -> 1038 s, shuffle 6.25 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 1.77 GB, longest task 25 -> 32 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -14,7 +14,7 @@ from datetime import timedelta
 from fractions import Fraction
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopgauge.functions import bitsets
@@ -29,6 +29,8 @@ from shopgauge.session import materialized
 _PART = ("user_id", SLICE, "opened")
 _TRAIL = ("user_id", "session")
 _COUNTS = ("sessions", "purchase_sessions")
+# Frequent patterns are broadcast as hash buckets, so never as more than this many numbers.
+_BUCKETS = 1 << 20
 
 
 def frequent_journey_patterns(
@@ -62,14 +64,16 @@ def frequent_journey_patterns(
     steps, levels = [], []
     for length in range(1, max_steps + 1):
         steps.append(f"step_{length}")
-        grown = _grown(ends, _of_common_types(marks, levels))
-        grown = grown.withColumnRenamed("event_type", steps[-1])
+        grown = _grown(ends, marks).withColumnRenamed("event_type", steps[-1])
         if length < max_steps:
             grown = materialized(grown, "pattern-ends")
         found = _grown_in_place(short, steps, levels).unionByName(grown.select(*steps, *_COUNTS))
         counted = found.groupBy(*steps).agg(*(F.sum(name).alias(name) for name in _COUNTS))
         levels.append(materialized(counted.where(F.col("sessions") >= needed), "patterns"))
         ends = lookup(grown, levels[-1].select(*steps), steps, "left_semi")
+        if length == 1:
+            common = levels[0].select(F.col("step_1").alias("event_type"))
+            marks = lookup(marks, common, ["event_type"], "left_semi")
 
     patterns = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), levels)
     lift = ratio(ratio("purchase_sessions", "sessions"), ratio(F.lit(buying), F.lit(sessions)))
@@ -167,12 +171,17 @@ def _trails(whole: DataFrame, split: DataFrame, parts: DataFrame) -> DataFrame:
     )
 
 
-def _of_common_types(marks: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
-    """The ``marks`` whose ``event_type`` is frequent by itself, once that is known."""
-    if not levels:
-        return marks
-    common = levels[0].select(F.col("step_1").alias("event_type"))
-    return lookup(marks, common, ["event_type"], "left_semi")
+def _maybe_frequent(rows: DataFrame, steps: Sequence[str], frequent: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``steps`` share a bucket with a ``frequent`` pattern, without a shuffle.
+
+    A rare pattern that slips through does no harm, since all that grows from it is rare as well.
+    """
+
+    def bucket(names: Sequence[str]) -> Column:
+        return F.pmod(F.xxhash64(*names), F.lit(_BUCKETS))
+
+    buckets = frequent.select(bucket(frequent.drop(*_COUNTS).columns).alias("bucket")).distinct()
+    return rows.join(F.broadcast(buckets), bucket(steps) == F.col("bucket"), "left_semi")
 
 
 def _grown_in_place(
@@ -192,9 +201,10 @@ def _grown_in_place(
     for length, frequent in enumerate(levels, 1):
         known = steps[:length]
         ends = grown.withColumnRenamed("event_type", known[-1])
-        grown = extended(lookup(ends, frequent.select(*known), known, "left_semi"))
-    grown = _of_common_types(grown, levels).withColumnRenamed("event_type", steps[-1])
-    return grown.select(*steps, *_COUNTS)
+        grown = extended(_maybe_frequent(ends, known, frequent))
+    if levels:
+        grown = _maybe_frequent(grown, ["event_type"], levels[0])
+    return grown.withColumnRenamed("event_type", steps[-1]).select(*steps, *_COUNTS)
 
 
 def _grown(ends: DataFrame, marks: DataFrame) -> DataFrame:

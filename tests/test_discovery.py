@@ -96,7 +96,8 @@ def test_the_patterns_of_short_sessions_are_counted_before_any_shuffle(spark, mo
     monkeypatch.setattr(patterns, "materialized", measured)
     rng = random.Random(5)
     events = one_session_per_user([rng.choices("abcd", k=12) for _ in range(300)])
-    assert frequent_journey_patterns(frame(spark, EVENTS, events), max_steps=3).count() == 84
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert frequent_journey_patterns(frame(spark, EVENTS, events), max_steps=3).count() == 84
     assert len(events) <= sum(shuffled) < 1.5 * len(events)
 
 
@@ -115,6 +116,13 @@ def test_patterns_of_odd_rows_and_of_trails_that_just_fill_a_word(spark, broadca
         assert frequent_journey_patterns(frame(spark, EVENTS, unplaced), max_steps=2).isEmpty()
 
 
+def test_rare_patterns_in_the_bucket_of_a_frequent_one_stay_rare(spark, monkeypatch):
+    monkeypatch.setattr(patterns, "_BUCKETS", 1)
+    events = frame(spark, EVENTS, one_session_per_user([["x", "a", "b"], ["a", "y", "b"]]))
+    found = frequent_journey_patterns(events, min_share=1, max_steps=2)
+    assert_same_rows(found.select("step_1", "step_2"), [("a", None), ("b", None), ("a", "b")])
+
+
 def test_patterns_may_have_many_steps(spark):
     events = frame(spark, EVENTS, one_session_per_user([["a"] * 12, ["a"] * 9]))
     found = frequent_journey_patterns(events, max_steps=10)
